@@ -1,0 +1,47 @@
+"""Running NumPy over the partitions of a DataFrame."""
+
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them.
+
+    Executors then need NumPy and Arrow, but no installed copy of this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def as_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """Numeric columns side by side, nulls as NaN."""
+    return np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], float).T
+
+
+def sum_over_tasks(
+    rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+) -> np.ndarray:
+    """Add up the fixed-length vector that ``summarize`` makes of each partition.
+
+    Spark does the adding, so one vector comes back however many partitions there are.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = summarize(batches)
+        yield pa.record_batch({"position": np.arange(len(values)), "value": values})
+
+    parts = rows.mapInArrow(run, "position bigint, value double")
+    totals = parts.groupBy("position").agg(F.sum("value")).collect()
+    return np.array([value for _, value in sorted(totals)])
+
+
+ship_with_tasks(__name__)
