@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
+from tickloom.operators.ordered import MAX_GROUP_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,6 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_slices(spark):
     """Make every group of more than three rows count as too large for one task."""
-    spark.conf.set("spark.tickloom.rowsPerSlice", "3")
+    spark.conf.set(MAX_GROUP_ROWS_SETTING, "3")
     yield
-    spark.conf.unset("spark.tickloom.rowsPerSlice")
+    spark.conf.unset(MAX_GROUP_ROWS_SETTING)

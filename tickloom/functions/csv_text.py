@@ -44,6 +44,6 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(inside, rest)).otherwise(cell)
 
 
-def cell_named(header: Column, cells: Column, name: str) -> Column:
-    """The cell under the first header entry equal to ``name``; null if absent or empty."""
-    return empty_to_null(F.get(cells, F.array_position(header, name).cast("int") - 1))
+def cell_named(name: Column | str) -> Column:
+    """The first of a row's ``cells`` that its ``header`` calls ``name``; null if none or empty."""
+    return empty_to_null(F.get("cells", F.array_position("header", name).cast("int") - 1))

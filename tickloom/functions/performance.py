@@ -22,6 +22,14 @@ def to_date_so_far(keys: Sequence[str]) -> WindowSpec:
     return in_date_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def earlier_dates(keys: Sequence[str]) -> WindowSpec:
+    return in_date_order(keys).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def all_dates(keys: Sequence[str]) -> WindowSpec:
+    return in_date_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def equity(returns: Column, keys: Sequence[str]) -> Column:
     """The running product of ``1 + return``. A true product, as factors may be zero or negative."""
     return F.product(1 + returns).over(to_date_so_far(keys))

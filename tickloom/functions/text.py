@@ -1,23 +1,22 @@
 """Strict parsing of text cells: whatever does not fit becomes null."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import finite
-
-# The characters that count as white space, as the inside of a regular expression class.
-WHITE_SPACE = r"\s\x1c-\x1f\x85\p{Z}"
+# Every Unicode white space character; the last one is the ideographic space.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-_PADDING = rf"\A[{WHITE_SPACE}]++|(?<![{WHITE_SPACE}])[{WHITE_SPACE}]++\z"
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_PADDED_NUMBER = rf"\A[{WHITE_SPACE}]*+({_NUMBER})[{WHITE_SPACE}]*+\z"
+_PADDED_NUMBER = rf"\A[{WHITE_SPACE}]*+{_NUMBER}[{WHITE_SPACE}]*+\z"
 _INTEGER = r"\A[+-]?\d+\z"
 _LEADING_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 
 
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends; ``trim`` would leave tabs."""
-    return F.regexp_replace(text, _PADDING, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def has_text(text: Column) -> Column:
@@ -27,7 +26,7 @@ def has_text(text: Column) -> Column:
 
 def stripped_lines(text: Column) -> Column:
     """The array of lines, ended by LF, CR or CRLF, each stripped."""
-    return F.transform(F.split(text, r"\r\n|\r|\n"), strip)
+    return F.transform(F.split(text, r"\r\n?|\n"), strip)
 
 
 def empty_to_null(text: Column) -> Column:
@@ -36,7 +35,10 @@ def empty_to_null(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal or scientific number. A plain cast would also accept ``1d`` or ``inf``."""
-    return finite(empty_to_null(F.regexp_extract(text, _PADDED_NUMBER, 1)).try_cast("double"))
+    number = F.when(text.rlike(_PADDED_NUMBER), strip(text)).try_cast("double")
+    # The remainder turns an overflow such as 1e999 into NaN and leaves finite numbers as they are.
+    # Testing for infinity instead would make Spark parse the text twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_integer(text: Column) -> Column:

@@ -6,7 +6,7 @@ A saved pipeline holds its input order and its scaling, so it scores without any
 import math
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -15,9 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.classification import logistic
+from tickloom.concurrency import run_together
+from tickloom.functions.classification import logistic, up_entry
 from tickloom.functions.numeric import is_finite
-from tickloom.operators.evaluation import up_entry
 from tickloom.schemas import require_columns
 from tickloom.settings import (
     BASELINE,
@@ -42,12 +42,12 @@ PREDICTION_COLUMNS = (
     "baseline_prediction",
 )
 
-# Market direction is close to a coin toss, so the loss is very flat around its minimum and
-# MLlib's default tolerance would stop well short of it.
-_LOGISTIC_TOLERANCE = 1e-10
+# Market direction is close to a coin toss, so weights are tiny, and an outlier's score needs them
+# more exactly than MLlib's default tolerance gives them.
+_RIDGE_TOLERANCE = 1e-7
 
-_FOREST_MIN_PARTITIONS = 8
-_FOREST_ROWS_PER_PARTITION = 250_000
+_SHARD_STEP = 8
+_ROWS_PER_SHARD = 125_000
 
 # Declares two classes, even if the training rows happen to hold only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -65,6 +65,14 @@ def training_rows(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return rows.where(has_inputs(inputs) & F.isnotnull("label"))
 
 
+def shard_count(rows: DataFrame) -> int:
+    """A number of partitions that follows from the rows alone, so any cluster fits alike."""
+    count = rows.count()
+    if count == 0:
+        raise ValueError("There are no rows to train on")
+    return _SHARD_STEP * math.ceil(count / (_SHARD_STEP * _ROWS_PER_SHARD))
+
+
 def _assembler(inputs: Sequence[str], output: str) -> VectorAssembler:
     return VectorAssembler(inputCols=list(inputs), outputCol=output, handleInvalid="keep")
 
@@ -78,30 +86,36 @@ def fit_logistic_regression(
         maxIter=settings.max_iterations,
         regParam=settings.reg_param,
         elasticNetParam=settings.elastic_net,
-        tol=_LOGISTIC_TOLERANCE,
     )
+    if not settings.elastic_net:
+        classifier.setTol(_RIDGE_TOLERANCE)
     scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=False)
     examples = training_rows(train, inputs).select(*inputs, "label")
     return Pipeline(stages=[_assembler(inputs, "unscaled"), scaler, classifier]).fit(examples)
 
 
-def fit_random_forest(
-    train: DataFrame, inputs: Sequence[str], settings: ForestSettings = ForestSettings()
-) -> PipelineModel:
-    """Fit a seeded forest that depends on the training rows alone, not on how they are stored.
+def fit_random_forests(
+    train: DataFrame, inputs: Sequence[str], shapes: Sequence[ForestSettings]
+) -> list[PipelineModel]:
+    """Fit seeded forests that depend on the training rows alone, not on how they are stored.
 
     MLlib draws its samples per partition, so the rows get a fixed partitioning and order first.
+    Consecutive days of a ticker take similar paths through a tree, which also speeds up the fit.
     """
     rows = training_rows(train, inputs)
-    partitions = max(_FOREST_MIN_PARTITIONS, math.ceil(rows.count() / _FOREST_ROWS_PER_PARTITION))
-    arranged = rows.repartition(partitions, "date", "ticker").sortWithinPartitions("date", "ticker")
+    arranged = rows.repartition(shard_count(rows), "ticker", F.trunc("date", "quarter"))
     assembler = _assembler(inputs, "features")
-    vectors = assembler.transform(arranged).select("features", "label")
-    classifier = RandomForestClassifier(
-        numTrees=settings.trees, maxDepth=settings.max_depth, seed=settings.seed
-    )
-    with cached(vectors.withMetadata("label", _BINARY_LABEL)) as examples:
-        return PipelineModel([assembler, classifier.fit(examples)])
+    vectors = assembler.transform(arranged.sortWithinPartitions("ticker", "date"))
+    examples = vectors.select("features", "label").withMetadata("label", _BINARY_LABEL)
+
+    def fit(shape: ForestSettings) -> PipelineModel:
+        forest = RandomForestClassifier(
+            numTrees=shape.trees, maxDepth=shape.max_depth, impurity="gini", seed=shape.seed
+        )
+        return PipelineModel([assembler, forest.fit(examples)])
+
+    with cached(examples):
+        return run_together(train.sparkSession, *(partial(fit, shape) for shape in shapes))
 
 
 def fit_model(name: str, train: DataFrame, settings: Settings = Settings()) -> PipelineModel | None:
@@ -111,7 +125,7 @@ def fit_model(name: str, train: DataFrame, settings: Settings = Settings()) -> P
         return None
     if name == LOGISTIC_REGRESSION:
         return fit_logistic_regression(train, settings.inputs, settings.logistic)
-    return fit_random_forest(train, settings.inputs, settings.forest)
+    return fit_random_forests(train, settings.inputs, [settings.forest])[0]
 
 
 def model_inputs(model: PipelineModel) -> list[str]:
@@ -168,6 +182,12 @@ def with_scalar_scores(predictions: DataFrame) -> DataFrame:
     return predictions.withColumns(scalars).drop("probability", "raw_prediction")
 
 
+def stack_models(predictions: dict[str, DataFrame]) -> DataFrame:
+    """Several models' prediction tables as one, told apart by ``model``."""
+    tagged = (table.withColumn("model", F.lit(name)) for name, table in predictions.items())
+    return reduce(lambda left, right: left.unionByName(right), tagged)
+
+
 def feature_importance(spark: SparkSession, forest: PipelineModel) -> DataFrame:
     """A forest's inputs ranked by their share of its impurity reduction."""
     shares = zip(model_inputs(forest), forest.stages[-1].featureImportances.toArray().tolist())
@@ -179,8 +199,10 @@ def feature_importance(spark: SparkSession, forest: PipelineModel) -> DataFrame:
     )
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel | None, path: str) -> None:
+    """Replace the model saved at ``path``. The baseline has nothing to save."""
+    if model is not None:
+        model.write().overwrite().save(path)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

@@ -75,7 +75,12 @@ class _Progress:
             origin = design_matrix(np.zeros((1, len(weights))), self.means, self.deviations)
             intercept = float(origin[0] @ self.search.weights)
         return LogisticFit(
-            self.candidate.inputs, self.rows, self.deviations.tolist(), intercept, weights.tolist(), objective
+            inputs=self.candidate.inputs,
+            rows=self.rows,
+            deviations=self.deviations.tolist(),
+            intercept=intercept,
+            weights=weights.tolist(),
+            objective=objective,
         )
 
 

@@ -37,7 +37,8 @@ class NewtonSearch:
 
     def advance(self, terms: np.ndarray) -> None:
         size = len(self.trial)
-        loss, gradient, hessian = terms[0], terms[1 : size + 1], terms[size + 1 :].reshape(size, size)
+        loss, gradient = terms[0], terms[1 : size + 1]
+        hessian = terms[size + 1 :].reshape(size, size)
         objective = loss + self._penalty(self.trial)
         if objective > self.objective + 1e-14:
             self.trial = (self.weights + self.trial) / 2

@@ -49,8 +49,8 @@ def per_ticker_models(
 
     def report(history: pa.Table) -> pa.Table:
         values = as_matrix(history.select(inputs))
-        labels, baseline, side = as_matrix(history.select(["label", "baseline_prediction", "is_test"])).T
-        is_test = side == 1
+        labels, baseline = as_matrix(history.select(["label", "baseline_prediction"])).T
+        is_test = history["is_test"].to_numpy()
         row = {
             "ticker": history["ticker"][0].as_py(),
             "train_rows": np.sum(~is_test),

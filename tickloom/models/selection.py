@@ -2,44 +2,51 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickloom.functions.classification import logistic, squared_error
+from tickloom.concurrency import run_together
+from tickloom.functions.classification import logistic, squared_error, up_entry
 from tickloom.models.classifiers import (
-    fit_random_forest,
+    fit_random_forests,
     predict_from_log_odds,
     training_rows,
     with_forecast,
 )
 from tickloom.models.joint_fit import Candidate, fit_jointly
-from tickloom.operators.evaluation import classifier_metrics, up_entry
+from tickloom.operators.evaluation import classifier_metrics
 from tickloom.operators.splits import TimeSplit, split_by_fraction
 from tickloom.settings import Settings
 from tickloom.sources.tables import small_table
 
+_TRIAL_OUTCOME = "fit_rows bigint, validation_rows bigint, brier_score double, is_best boolean"
+
 
 def logistic_coefficients(train: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The converged model's intercept and weights, each weight per training deviation."""
     (fit,) = fit_jointly(train, [Candidate(settings.inputs, settings.logistic)])
     terms = [("intercept", None, fit.intercept), *zip(fit.inputs, fit.deviations, fit.weights)]
-    has_minimum = fit.objective is not None
-    return small_table(
-        train.sparkSession,
-        [(term, scale, weight if has_minimum else None, fit.objective) for term, scale, weight in terms],
-        "term string, train_sd double, weight double, objective double",
-    )
+    report = [
+        (term, deviation, None if fit.objective is None else weight, fit.objective)
+        for term, deviation, weight in terms
+    ]
+    schema = "term string, train_sd double, weight double, objective double"
+    return small_table(train.sparkSession, report, schema)
 
 
-def forward_selection(train: DataFrame, steps: int = 3, settings: Settings = Settings()) -> DataFrame:
+def forward_selection(
+    train: DataFrame, steps: int = 3, settings: Settings = Settings()
+) -> DataFrame:
     """Add, step by step, the input that lowers the logistic model's penalised loss the most."""
     chosen: tuple[str, ...] = ()
     report = []
     for step in range(1, min(steps, len(settings.inputs)) + 1):
-        others = [name for name in settings.inputs if name not in chosen]
-        fits = fit_jointly(train, [Candidate((*chosen, name), settings.logistic) for name in others])
+        longer_lists = [(*chosen, name) for name in settings.inputs if name not in chosen]
+        fits = fit_jointly(train, [Candidate(names, settings.logistic) for names in longer_lists])
         if any(fit.objective is None for fit in fits):
             break
         best = min(fits, key=lambda fit: fit.objective)
@@ -61,24 +68,18 @@ def tune_logistic_regression(
 ) -> DataFrame:
     """Each penalty's Brier score on the latest training dates; ties go to the stronger penalty."""
     split = _validation_split(train, settings)
-    grid = [(strength, share) for strength in reg_params for share in elastic_nets]
-    candidates = [
-        Candidate(settings.inputs, replace(settings.logistic, reg_param=strength, elastic_net=share))
-        for strength, share in grid
-    ]
-    fits = fit_jointly(split.train, candidates)
+    grid = list(product(reg_params, elastic_nets))
+    penalties = [replace(settings.logistic, reg_param=size, elastic_net=mix) for size, mix in grid]
+    fits = fit_jointly(split.train, [Candidate(settings.inputs, penalty) for penalty in penalties])
     errors = (F.avg(squared_error(logistic(fit.log_odds()))) for fit in fits)
     validation_rows, *scores = split.test.agg(F.count("*"), *errors).first()
     best = max(penalty for penalty, score in zip(grid, scores) if score == min(scores))
-    return small_table(
-        train.sparkSession,
-        [
-            (*penalty, fit.rows, validation_rows, score, penalty == best)
-            for penalty, fit, score in zip(grid, fits, scores)
-        ],
-        "reg_param double, elastic_net double, fit_rows bigint, validation_rows bigint, "
-        "brier_score double, is_best boolean",
-    )
+    report = [
+        (*penalty, fit.rows, validation_rows, score, penalty == best)
+        for penalty, fit, score in zip(grid, fits, scores)
+    ]
+    schema = f"reg_param double, elastic_net double, {_TRIAL_OUTCOME}"
+    return small_table(train.sparkSession, report, schema)
 
 
 def tune_random_forest(
@@ -88,23 +89,20 @@ def tune_random_forest(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Each forest size's Brier score on the latest training dates; ties go to the smaller one."""
-    split = _validation_split(train, settings)
-    grid = [(trees, depth) for trees in tree_counts for depth in depths]
+    spark, split = train.sparkSession, _validation_split(train, settings)
+    grid = list(product(tree_counts, depths))
+    shapes = [replace(settings.forest, trees=trees, max_depth=depth) for trees, depth in grid]
+    forests = fit_random_forests(split.train, settings.inputs, shapes)
 
-    def validate(size: tuple[int, int]) -> tuple[int, float]:
-        shape = replace(settings.forest, trees=size[0], max_depth=size[1])
-        forecasts = with_forecast(fit_random_forest(split.train, settings.inputs, shape), split.test)
-        return forecasts.agg(F.count("*"), F.avg(squared_error(up_entry("probability")))).first()
+    def validate(forest: PipelineModel) -> Row:
+        error = F.avg(squared_error(up_entry("probability")))
+        return with_forecast(forest, split.test).agg(F.count("*"), error).first()
 
-    outcomes = [validate(size) for size in grid]
+    validations = (partial(validate, forest) for forest in forests)
+    fit_rows, *outcomes = run_together(spark, split.train.count, *validations)
     _, best = min((score, size) for size, (_, score) in zip(grid, outcomes))
-    fit_rows = split.train.count()
-    return small_table(
-        train.sparkSession,
-        [(*size, fit_rows, *outcome, size == best) for size, outcome in zip(grid, outcomes)],
-        "trees int, max_depth int, fit_rows bigint, validation_rows bigint, brier_score double, "
-        "is_best boolean",
-    )
+    report = [(*size, fit_rows, *outcome, size == best) for size, outcome in zip(grid, outcomes)]
+    return small_table(spark, report, f"trees int, max_depth int, {_TRIAL_OUTCOME}")
 
 
 def walk_forward_predictions(
@@ -131,11 +129,5 @@ def walk_forward_predictions(
 
 def forecast_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The classifier metrics and ``brier_score`` of forecasts made here, ranked by raw score."""
-    brier_score = squared_error(up_entry("probability"))
-    return classifier_metrics(predictions, keys, up_entry("raw_prediction"), brier_score=brier_score)
-
-
-def stack_models(predictions: dict[str, DataFrame]) -> DataFrame:
-    """Several models' prediction tables as one, told apart by ``model``."""
-    tagged = (table.withColumn("model", F.lit(name)) for name, table in predictions.items())
-    return reduce(lambda left, right: left.unionByName(right), tagged)
+    error = squared_error(up_entry("probability"))
+    return classifier_metrics(predictions, keys, up_entry("raw_prediction"), brier_score=error)

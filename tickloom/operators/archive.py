@@ -5,6 +5,8 @@ keeps only the best candidate per result kind, so a run with any number of files
 everything else about a run follows from its row without a join.
 """
 
+from itertools import chain, starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ LINEAGE = (
 
 _TIMESTAMPED_NAME = r"\A\d{4}-\d\d-\d\d_\d{4}(\d\d)?_limit_\d+_[A-Za-z0-9._-]+\z"
 _LIMIT_IN_NAME = r"(?:\A|_)limit_(\d+)(?:_|\z)"
+_MODELS_IN_NAME = (LOGISTIC_REGRESSION, RANDOM_FOREST, BASELINE)
 
 
 def _files_in_folders(files: DataFrame) -> DataFrame:
@@ -77,48 +80,54 @@ def run_metadata(files: DataFrame) -> DataFrame:
     )
 
 
-def _preferred_copy(name: str) -> Column:
-    """Among a run's files called ``name``: the one in the most usual folder, or else the first."""
-    usual_paths = F.lit([folder + name for folder in RESULT_FOLDERS])
-    place = F.array_position(usual_paths, F.col("inner_path"))
-    candidate = F.struct(
-        (place == 0).alias("is_elsewhere"),
-        place.alias("place"),
-        F.split("path", "/").alias("segments"),
-        "path",
-        "content",
-    )
-    return F.min(F.when(F.col("file_name") == name, candidate))
+def _preferred_copy(kind: str, name: str) -> list[Column]:
+    """Of a run's files called ``name``: their number, and the preferred one's path and content."""
+    preference = F.when(F.col("file_name") == name, F.col("preference"))
+    return [
+        F.count(preference).alias(f"{kind}_copies"),
+        F.min_by("path", preference).alias(f"{kind}_path"),
+        F.min_by("content", preference).alias(f"{kind}_content"),
+    ]
 
 
-def index_runs(files: DataFrame, only_timestamped: bool = False) -> DataFrame:
-    """One row per run: its ``LINEAGE``, ``metadata``, and per result kind its file and copies."""
+def _folders(files: DataFrame) -> DataFrame:
+    """One row per top folder with its metadata and its preferred result files."""
     is_metadata = F.col("inner_path") == METADATA_FILE
-    folders = (
+    is_result = F.col("file_name").isin(*RESULT_FILES.values())
+    usual_places = (
+        F.when(F.col("inner_path") == F.concat(F.lit(folder), "file_name"), place)
+        for place, folder in enumerate(RESULT_FOLDERS)
+    )
+    # The usual folders come first; copies elsewhere are compared segment by segment.
+    place = F.coalesce(*usual_places, F.lit(len(RESULT_FOLDERS)))
+    preference = F.struct(place, F.split("inner_path", "/"))
+    # Logs can be very long, so their text is dropped before anything is sorted.
+    kept_text = F.when(is_metadata | is_result, F.col("content"))
+    return (
         _files_in_folders(files)
+        .withColumns({"preference": preference, "content": kept_text})
         .groupBy("run_id")
         .agg(
             F.count("*").alias("file_count"),
             F.bool_or(is_metadata).alias("has_metadata"),
-            F.bool_or(F.col("file_name").isin(*RESULT_FILES.values())).alias("has_results"),
+            F.bool_or(is_result).alias("has_results"),
             F.max(F.when(is_metadata, _metadata_entries(F.col("content")))).alias("metadata"),
-            *(_preferred_copy(name).alias(f"{kind}_file") for kind, name in RESULT_FILES.items()),
-            *(
-                F.count_if(F.col("file_name") == name).alias(f"{kind}_copies")
-                for kind, name in RESULT_FILES.items()
-            ),
+            *chain.from_iterable(starmap(_preferred_copy, RESULT_FILES.items())),
         )
     )
+
+
+def index_runs(files: DataFrame, only_timestamped: bool = False) -> DataFrame:
+    """One row per run: its ``LINEAGE``, ``metadata``, and per result kind its file and copies."""
     name = F.col("run_id")
     limits = (
         metadata_value("ticker_limit"),
         metadata_value("limit"),
         F.regexp_extract(name, _LIMIT_IN_NAME, 1),
     )
-    named_models = (
-        F.when(name.contains(model), model) for model in (LOGISTIC_REGRESSION, RANDOM_FOREST, BASELINE)
-    )
-    runs = folders.where(F.col("has_metadata") | F.col("has_results")).withColumns(
+    named_models = (F.when(name.contains(model), model) for model in _MODELS_IN_NAME)
+    folders = _folders(files).where(F.col("has_metadata") | F.col("has_results"))
+    runs = folders.withColumns(
         {
             "is_timestamped": name.rlike(_TIMESTAMPED_NAME),
             "ticker_limit": F.coalesce(*map(parse_integer, limits)),
@@ -136,9 +145,9 @@ def result_files(runs: DataFrame, *kinds: str) -> DataFrame:
     slots = (
         F.struct(
             F.lit(kind).alias("result_kind"),
-            F.col(f"{kind}_file.path").alias("source_file"),
+            F.col(f"{kind}_path").alias("source_file"),
             F.col(f"{kind}_copies").alias("copies"),
-            F.col(f"{kind}_file.content").alias("content"),
+            F.col(f"{kind}_content").alias("content"),
         )
         for kind in kinds or RESULT_FILES
     )

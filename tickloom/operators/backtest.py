@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import classification, performance
-from tickloom.functions.classification import CONFUSION, confusion_counts
+from tickloom.functions.casts import as_date, as_number
+from tickloom.functions.classification import CONFUSION, confusion_counts, up_entry
 from tickloom.functions.numeric import finite, indicator
 from tickloom.functions.performance import in_date_order, to_date_so_far
-from tickloom.operators.bars import as_date, as_number
-from tickloom.operators.evaluation import up_entry
 from tickloom.operators.ordered import greatest_per_key
 from tickloom.operators.risk import summary_measures, with_equity
 from tickloom.schemas import REQUIRED_PREDICTION_COLUMNS, RUN_KEY, require_columns

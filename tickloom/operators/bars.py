@@ -7,9 +7,7 @@ however many raw rows it had, and that is what makes windows per ticker safe eve
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import utc_date
-from tickloom.functions.numeric import finite
-from tickloom.functions.text import leading_date, parse_number
+from tickloom.functions.casts import as_date, as_number
 from tickloom.operators.ordered import greatest_per_key
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, MEASURES, REQUIRED_BAR_COLUMNS, require_columns
 
@@ -20,21 +18,6 @@ RIVAL_ORDER = ("volume", "close", "open", "high", "low", "adj_close")
 MAX_TRIAL_TICKERS = 1_000_000
 
 
-def as_date(frame: DataFrame, name: str) -> Column:
-    """A column of text, instants or dates as dates; bad text becomes null."""
-    kind = frame.schema[name].dataType.typeName()
-    if kind == "string":
-        return leading_date(F.col(name))
-    return utc_date(name) if kind == "timestamp" else F.col(name).try_cast("date")
-
-
-def as_number(frame: DataFrame, name: str) -> Column:
-    """A column of text or numbers as finite doubles; anything else becomes null."""
-    if frame.schema[name].dataType.typeName() == "string":
-        return parse_number(F.col(name))
-    return finite(F.col(name).cast("double"))
-
-
 def standard_columns(raw: DataFrame) -> DataFrame:
     """Lower-case the column names and check them. An absent ``adj_close`` copies ``close``."""
     named = raw.toDF(*(name.lower() for name in raw.columns))

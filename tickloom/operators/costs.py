@@ -11,9 +11,11 @@ from tickloom.operators.run_reports import run_outcome
 from tickloom.settings import HOURLY_RATES_USD
 
 DEFAULT_INSTANCE = "t3_large"
+_DEFAULT_RATE = HOURLY_RATES_USD[DEFAULT_INSTANCE]
 
 
-def runtime_cost(seconds: Column, hourly_rate: float = HOURLY_RATES_USD[DEFAULT_INSTANCE]) -> Column:
+def runtime_cost(seconds: Column, hourly_rate: float = _DEFAULT_RATE) -> Column:
+    """The price in dollars of using one machine for that long."""
     return seconds / 3600 * hourly_rate
 
 
@@ -46,7 +48,9 @@ def cost_attribution(rentals: DataFrame, runs: DataFrame) -> DataFrame:
         F.count_if(F.isnull("cost_usd")).alias("unpriced_rentals"),
         F.sum("cost_usd").alias("cost_usd"),
     )
-    known = runs.select("run_id", run_outcome().alias("run_outcome"), "experiment_model", "ticker_limit")
+    known = runs.select(
+        "run_id", run_outcome().alias("run_outcome"), "experiment_model", "ticker_limit"
+    )
     outcome = F.coalesce("run_outcome", F.lit("no_run")).alias("outcome")
     return (
         spending.join(known, "run_id", "left")
@@ -60,9 +64,7 @@ def cost_attribution(rentals: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def runtime_by_engine(
-    timings: DataFrame, hourly_rate: float = HOURLY_RATES_USD[DEFAULT_INSTANCE]
-) -> DataFrame:
+def runtime_by_engine(timings: DataFrame, hourly_rate: float = _DEFAULT_RATE) -> DataFrame:
     """Mean runtime and estimated cost of the feature job per engine and universe size."""
     seconds = finite("runtime_seconds")
     return (

@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import classification
-from tickloom.functions.classification import CONFUSION, confusion_counts, has_binary_label
+from tickloom.functions.classification import (
+    CONFUSION,
+    confusion_counts,
+    has_binary_label,
+    up_entry,
+)
 from tickloom.functions.numeric import finite, indicator, is_finite
 from tickloom.operators.ordered import OrderedGroups
 from tickloom.schemas import RUN_KEY
@@ -18,14 +23,9 @@ CALIBRATION_BUCKETS = 10
 _QUANTILE_ACCURACY = 5000
 
 
-def up_entry(pair: str) -> Column:
-    """The entry for a rise in a ``[down, up]`` array; null if there is none."""
-    return F.get(pair, 1)
-
-
-def _label_counts() -> list[Column]:
-    label = F.col("label")
-    return [F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")]
+def _label_counts(score: str) -> dict[str, Column]:
+    label = F.when(F.isnotnull(score), F.col("label"))
+    return {"positives": F.count_if(label == 1), "negatives": F.count_if(label == 0)}
 
 
 def _area_under_roc() -> Column:
@@ -44,24 +44,18 @@ def classifier_metrics(
     area uses the rows that have a ``score``. Each further keyword adds the mean of its column.
     """
     rows = forecasts.where(has_binary_label() & is_finite("prediction")).withColumn("score", score)
-    groups = OrderedGroups.measure(rows, keys, ["score"])
-    tallies = rows.groupBy(*keys, "score").agg(
+    groups = OrderedGroups.measure(rows.where(F.isnotnull("score")), keys, ["score"])
+    tallies = groups.tally(
+        rows,
         F.count_if(F.col("label") == 1).alias("ups"),
         F.count_if(F.col("label") == 0).alias("downs"),
         *confusion_counts(F.col("prediction")),
         *(F.sum(value).alias(name) for name, value in averaged.items()),
+        **_label_counts("score"),
     )
-    is_scored = F.isnotnull("score").cast("int")
-    scored = tallies.withColumns(
-        {"positives": F.col("ups") * is_scored, "negatives": F.col("downs") * is_scored}
-    )
-    totals = (
-        groups.with_running_sums(scored, "negatives")
-        .groupBy(*keys)
-        .agg(
-            _area_under_roc().alias("area_under_roc"),
-            *(F.sum(name).alias(name) for name in ("ups", "downs", *CONFUSION, *averaged)),
-        )
+    totals = tallies.groupBy(*keys).agg(
+        _area_under_roc().alias("area_under_roc"),
+        *(F.sum(name).alias(name) for name in ("ups", "downs", *CONFUSION, *averaged)),
     )
     count = F.col("ups") + F.col("downs")
     return totals.select(
@@ -99,19 +93,18 @@ def binned_area_under_roc(
             quantiles, lambda score: F.struct(score.alias("score"), F.lit(label).alias("label"))
         )
 
+    counts = _label_counts("score")
     summaries = (
         rows.where(has_binary_label() & is_finite("score"))
         .groupBy(*keys)
-        .agg(F.struct(*_label_counts()).alias("exact"), F.concat(bins_of(1), bins_of(0)).alias("bins"))
-    )
-    tallies = (
-        summaries.select(*keys, "exact", F.inline_outer("bins"))
-        .groupBy(*keys, "exact", "score")
-        .agg(*_label_counts())
+        .agg(
+            F.struct(*(count.alias(name) for name, count in counts.items())).alias("exact"),
+            F.concat(bins_of(1), bins_of(0)).alias("bins"),
+        )
     )
     return (
-        OrderedGroups(keys, ["score"])
-        .with_running_sums(tallies, "negatives")
+        OrderedGroups([*keys, "exact"], ["score"])
+        .tally(summaries.select(*keys, "exact", F.inline_outer("bins")), **counts)
         .groupBy(*keys, "exact")
         .agg(_area_under_roc().alias("area_under_roc"))
         .select(*keys, "exact.*", "area_under_roc")
@@ -123,10 +116,9 @@ def roc_curve(predictions: DataFrame, keys: Sequence[str] = ("model",)) -> DataF
     rows = predictions.withColumn("threshold", up_entry("probability"))
     rows = rows.where(has_binary_label() & is_finite("threshold"))
     groups = OrderedGroups.measure(rows, keys, ["threshold"])
-    tallies = rows.groupBy(*keys, "threshold").agg(*_label_counts())
     caught = F.col("positives_total") - F.col("positives_before")
     mistaken = F.col("negatives_total") - F.col("negatives_before")
-    return groups.with_running_sums(tallies, "positives", "negatives").select(
+    return groups.tally(rows, **_label_counts("threshold")).select(
         *keys,
         "threshold",
         caught.alias("true_positives"),

@@ -4,9 +4,9 @@ All of them share one window per ticker in date order, so they cost one shuffle
 Indicators read only the current and earlier bars; only the label columns look ahead.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import indicator, relative_change
@@ -18,61 +18,67 @@ from tickloom.settings import FeatureSettings
 TREND_MARGIN = 1e-9
 
 
-def trailing(
-    aggregate: Callable[[str], Column], column: str, bars: int, full: bool = False
-) -> Column:
-    """An aggregate of a ticker's last ``bars`` values; with ``full``, null unless all exist."""
-    frame = in_date_order(["ticker"]).rowsBetween(1 - bars, 0)
-    value = aggregate(column).over(frame)
-    return F.when(F.count(column).over(frame) == bars, value) if full else value
+def _last_bars(count: int) -> WindowSpec:
+    return in_date_order(["ticker"]).rowsBetween(1 - count, 0)
 
 
-def trend_signal(fast_average: Column, slow_average: Column) -> Column:
-    """1 while the fast average lies above the slow one, else 0: a state, not a crossing."""
-    return indicator(fast_average - slow_average > TREND_MARGIN)
+def moving_average(bars: int, full: bool = False) -> Column:
+    """The mean close of a ticker's last ``bars`` bars; with ``full``, null until all exist."""
+    # Every bar has a close. Spark adds a frame up anew for each row, and a bare sum is cheapest.
+    seen = F.row_number().over(in_date_order(["ticker"]))
+    divisor = F.when(seen >= bars, bars) if full else F.least(seen, F.lit(bars))
+    return F.sum("close").over(_last_bars(bars)) / divisor
 
 
-def with_indicators(bars: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """Add the columns ``settings.names`` and the trend rule's ``baseline_prediction``."""
-    history = in_date_order(["ticker"])
-    full = settings.full_windows
-    previous_volume = F.lag("volume").over(history)
-    from_bars = {
-        "daily_return": relative_change("close", F.lag("close").over(history)),
-        "volume_change": F.when(previous_volume > 0, relative_change("volume", previous_volume)),
-    } | {f"ma{size}": trailing(F.avg, "close", size, full) for size in settings.moving_averages}
-    fast, slow = settings.trend
-    volatility = trailing(F.stddev_samp, "daily_return", settings.volatility_window, full)
-    derived = {
-        settings.volatility_name: volatility,
-        "baseline_prediction": trend_signal(F.col(f"ma{fast}"), F.col(f"ma{slow}")),
-    } | {f"return_lag_{lag}": F.lag("daily_return", lag).over(history) for lag in settings.return_lags}
-    return bars.withColumns(from_bars).withColumns(derived)
+def rolling_volatility(bars: int, full: bool = False) -> Column:
+    """The sample deviation of the last ``bars`` returns; with ``full``, null unless all exist."""
+    deviation = F.stddev_samp("daily_return").over(_last_bars(bars))
+    if full:
+        return F.when(F.count("daily_return").over(_last_bars(bars)) == bars, deviation)
+    return deviation
 
 
-def with_labels(bars: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """Add ``future_return`` over the horizon, its direction ``label``, and its ``label_date``."""
-    history = in_date_order(["ticker"])
-    future_close = F.lead("close", settings.horizon).over(history)
-    rose = F.col("future_return") > 0
-    return bars.withColumns(
-        {
-            "future_return": relative_change(future_close, "close"),
-            "label_date": F.lead("date", settings.horizon).over(history),
-        }
-    ).withColumn("label", rose.cast("double") if settings.null_unknown_labels else indicator(rose))
+def trend_signal(fast: int, slow: int) -> Column:
+    """1 while the fast average lies above the slow one, else 0: a state, not a crossing."""
+    return indicator(F.col(f"ma{fast}") - F.col(f"ma{slow}") > TREND_MARGIN)
 
 
 def with_features(bars: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """Every bar with its labels and indicators, null where history is too short."""
-    return with_indicators(with_labels(bars, settings), settings)
+    """Every bar with its indicators and labels, null where its history or future is too short.
+
+    The indicators are ``settings.names`` and the trend rule's ``baseline_prediction``. The labels
+    are the ``future_return`` over the horizon, its direction ``label``, and its ``label_date``.
+    """
+    history, full = in_date_order(["ticker"]), settings.full_windows
+    previous_volume = F.lag("volume").over(history)
+    changes = {
+        "daily_return": relative_change("close", F.lag("close").over(history)),
+        "volume_change": F.when(previous_volume > 0, relative_change("volume", previous_volume)),
+        "future_return": relative_change(F.lead("close", settings.horizon).over(history), "close"),
+        "label_date": F.lead("date", settings.horizon).over(history),
+    }
+    averages = {f"ma{size}": moving_average(size, full) for size in settings.moving_averages}
+    rose = F.col("future_return") > 0
+    derived = {
+        "label": rose.cast("double") if settings.null_unknown_labels else indicator(rose),
+        "baseline_prediction": trend_signal(*settings.trend),
+        settings.volatility_name: rolling_volatility(settings.volatility_window, full),
+    }
+    lags = {
+        f"return_lag_{lag}": F.lag("daily_return", lag).over(history)
+        for lag in settings.return_lags
+    }
+    return bars.withColumns(changes | averages).withColumns(derived | lags)
 
 
 def feature_table(
     bars: DataFrame, settings: FeatureSettings = FeatureSettings(), extra: Sequence[str] = ()
 ) -> DataFrame:
     """The table that models read: the bars all of whose features are known."""
-    complete = with_features(bars, settings).dropna(subset=list(settings.names))
+    # A partial average always exists. Not testing it lets Spark skip those that nobody reads.
+    certain = () if settings.full_windows else settings.average_names
+    uncertain = [name for name in settings.names if name not in certain]
+    complete = with_features(bars, settings).dropna(subset=uncertain)
     return complete.select(
         *BAR_COLUMNS, "future_return", "label", "baseline_prediction", *settings.names, *extra
     )
@@ -81,4 +87,5 @@ def feature_table(
 def newest_indicators(bars: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Each ticker's latest bar with its indicators, from at least ``settings.lookback`` bars."""
     marked = bars.withColumn("next_date", F.lead("date").over(in_date_order(["ticker"])))
-    return with_indicators(marked, settings).where(F.isnull("next_date")).drop("next_date")
+    latest = with_features(marked, settings).where(F.isnull("next_date"))
+    return latest.select(*BAR_COLUMNS, "baseline_prediction", *settings.names)

@@ -2,21 +2,24 @@
 
 A window sends a whole group to one task. That suits a series with one row per date, but not the
 scores of a huge run or the updates of a bar that was polled all day. ``OrderedGroups`` measures
-the groups first. If one is too large, it cuts the ordering column into slices at its quantiles,
-runs the window per slice, and gives each slice one extra row that carries in what the slices
-before it amount to. The cuts are plain numbers, so a retried task slices its rows the same way.
+the groups first. If one is too large, it cuts the order into slices, runs the window per slice,
+and gives each slice one extra row that carries in what the slices before it amount to.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-ROWS_PER_SLICE = 100_000
-MAX_SLICES = 20_000
+MAX_GROUP_ROWS_SETTING = "spark.tickloom.maxGroupRows"
+_DEFAULT_MAX_GROUP_ROWS = 200_000
+
+# Cuts fall at random, so the average slice is made well smaller than what one task may hold.
+_SLICES_PER_FULL_TASK = 8
+_MAX_SLICES = 50_000
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
@@ -31,121 +34,129 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str
     return best.select(*keys, "_best.*")
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that may meet in one task."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
+def _slice_number(rows: DataFrame, order: Sequence[str], cuts_per_row: float) -> Column:
+    """How many cuts lie at or before a row, found by binary search.
+
+    The cuts are the positions of a few rows drawn at random. They only balance the work and never
+    change a result, and they enter the plan as a constant, so a retried task slices the same way.
+    """
+    position = F.struct(*order)
+    drawn = rows.select(position.alias("cut")).sample(min(cuts_per_row, 1.0), seed=0)
+    count, listed = drawn.agg(F.count("*"), F.to_json(F.collect_list("cut"))).first()
+    cuts = F.sort_array(F.from_json(F.lit(listed), ArrayType(drawn.schema["cut"].dataType)))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_passed = F.get(cuts, passed + stride - 1) <= position
+        return F.when(is_passed, passed + stride).otherwise(passed)
+
+    strides = [2**power for power in range(count.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _sum_before(name: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(name).over(_earlier(window)), F.lit(0))
+
+
+def _total(name: str, window: WindowSpec) -> Column:
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(name).over(whole)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Groups by ``keys`` whose rows differ in ``order``; ``cuts`` divide its first column."""
+    """Groups by ``keys``, each sorted by ``order`` and, if it must be, cut by ``slice_number``."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[float] = ()
+    slice_number: Column | None = None
+    direction: Callable[[str], Column] = F.asc
 
     @classmethod
-    def measure(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        rows_per_slice: int | None = None,
-    ) -> "OrderedGroups":
-        """Choose cuts for ``rows``, or for anything aggregated from them. This runs Spark jobs.
-
-        The slice size defaults to the session's ``spark.tickloom.rowsPerSlice``.
-        """
-        limit = rows_per_slice or int(
-            rows.sparkSession.conf.get("spark.tickloom.rowsPerSlice", str(ROWS_PER_SLICE))
-        )
+    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Plan for ``rows``, or for anything reduced from them. This runs one or two Spark jobs."""
+        limit = max_group_rows(rows.sparkSession)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
         largest, total = sizes.agg(F.max("_size"), F.sum("_size")).first()
         if not largest or largest <= limit:
             return cls(keys, order)
-        slices = min(math.ceil(total / limit), MAX_SLICES)
-        quantiles = rows.select(F.col(order[0]).cast("double").alias("value")).approxQuantile(
-            "value", [index / slices for index in range(1, slices)], 0.25 / slices
-        )
-        return cls(keys, order, sorted({cut + 0.0 for cut in quantiles if math.isfinite(cut)}))
-
-    def with_running_sums(self, rows: DataFrame, *counts: str) -> DataFrame:
-        """Add ``<count>_before``, the sum over the group's earlier rows, and ``<count>_total``."""
-
-        def before(name: str, window: WindowSpec) -> Column:
-            return F.coalesce(F.sum(name).over(_earlier(window)), F.lit(0))
-
-        if not self.cuts:
-            group = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.select(
-                "*",
-                *(before(name, group).alias(f"{name}_before") for name in counts),
-                *(F.sum(name).over(_whole(group)).alias(f"{name}_total") for name in counts),
-            )
-        sliced = self._slice(rows)
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        sums = sliced.groupBy(*self.keys, _SLICE).agg(*(F.sum(name).alias(name) for name in counts))
-        carried = sums.select(
-            *self.keys,
-            _SLICE,
-            *(F.sum(name).over(_whole(slices)).alias(f"{name}_total") for name in counts),
-            *(before(name, slices).alias(name) for name in counts),
-        )
-        inside = self._inside_slice(F.asc)
-        return self._with_carried(
-            sliced,
-            carried,
-            {f"{name}_before": before(name, inside) for name in counts}
-            | {f"{name}_total": F.first(f"{name}_total").over(_earlier(inside)) for name in counts},
-        )
+        slices = min(math.ceil(_SLICES_PER_FULL_TASK * total / limit), _MAX_SLICES)
+        return cls(keys, order, _slice_number(rows, order, slices / total))
 
-    def with_previous(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add ``name``: ``column`` of the group's row before, null on its first row."""
-        return self._with_neighbour(rows, column, name, F.asc, F.max_by)
-
-    def with_next(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add ``name``: ``column`` of the group's row after, null on its last row."""
-        return self._with_neighbour(rows, column, name, F.desc, F.min_by)
-
-    def _with_neighbour(self, rows, column, name, direction, pick_edge) -> DataFrame:
-        if not self.cuts:
-            group = Window.partitionBy(*self.keys).orderBy(*map(direction, self.order))
-            return rows.withColumn(name, F.lag(column).over(group))
-        sliced = self._slice(rows)
-        slices = Window.partitionBy(*self.keys).orderBy(direction(_SLICE))
-        carried = (
-            sliced.groupBy(*self.keys, _SLICE)
-            .agg(pick_edge(column, F.struct(*self.order)).alias(column))
-            .withColumn(column, F.lag(column).over(slices))
-        )
-        neighbour = F.lag(column).over(self._inside_slice(direction))
-        return self._with_carried(sliced, carried, {name: neighbour})
-
-    def _slice(self, rows: DataFrame) -> DataFrame:
-        # Adding zero turns -0.0 into 0.0, which Spark orders as equal but a Bucketizer does not.
-        position = F.coalesce(F.col(self.order[0]).cast("double") + 0.0, F.lit(-math.inf))
-        slicer = Bucketizer(
-            splits=[-math.inf, *self.cuts, math.inf],
-            inputCol="_position",
-            outputCol="_bucket",
-            handleInvalid="keep",
-        )
-        bucketed = slicer.transform(rows.withColumn("_position", position))
-        return bucketed.select(*rows.columns, F.col("_bucket").cast("int").alias(_SLICE))
+    @property
+    def is_sliced(self) -> bool:
+        return self.slice_number is not None
+
+    def descending(self) -> "OrderedGroups":
+        return replace(self, direction=F.desc)
 
-    def _inside_slice(self, direction) -> WindowSpec:
-        order = map(direction, self.order)
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(F.desc(_CARRIED), *order)
+    def tally(self, rows: DataFrame, *extra: Column, **counts: Column) -> DataFrame:
+        """One row per group and distinct position, with the aggregates ``counts`` and ``extra``.
 
-    @staticmethod
-    def _with_carried(sliced: DataFrame, carried: DataFrame, added: dict) -> DataFrame:
-        both = sliced.withColumn(_CARRIED, F.lit(False)).unionByName(
-            carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True
+        Each count also gets ``<count>_before``, its sum over the group's earlier positions, and
+        ``<count>_total``. Ties are added up before the shuffle, however many there are.
+        """
+        aggregates = [count.alias(name) for name, count in counts.items()]
+        tallies = rows.groupBy(*self.keys, *self.order).agg(*aggregates, *extra)
+        return self._scan(tallies, rows, counts, [])
+
+    def with_previous(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add ``previous_<column>``, ``rows_before`` and ``rows_total`` to rows without ties."""
+        ones = rows.withColumn("rows", F.lit(1))
+        return self._scan(ones, rows, {"rows": F.count("*")}, [column]).drop("rows")
+
+    def _scan(
+        self, rows: DataFrame, source: DataFrame, counts: Mapping[str, Column], lags: Sequence[str]
+    ) -> DataFrame:
+        """Run sums and lags along ``rows``; ``counts`` and ``lags`` also apply to ``source``."""
+        order = list(map(self.direction, self.order))
+
+        def looking_back(window: WindowSpec) -> dict[str, Column]:
+            sums = {f"{name}_before": _sum_before(name, window) for name in counts}
+            return sums | {f"previous_{name}": F.lag(name).over(window) for name in lags}
+
+        if not self.is_sliced:
+            group = Window.partitionBy(*self.keys).orderBy(*order)
+            totals = {f"{name}_total": _total(name, group) for name in counts}
+            return rows.withColumns(looking_back(group) | totals)
+        inside = Window.partitionBy(_SLICE, *self.keys).orderBy(F.desc(_CARRIED), *order)
+        totals = {
+            f"{name}_total": F.first(f"{name}_total").over(_earlier(inside)) for name in counts
+        }
+        return (
+            rows.withColumns({_SLICE: self.slice_number, _CARRIED: F.lit(False)})
+            .unionByName(self._carried_rows(source, counts, lags), allowMissingColumns=True)
+            .withColumns(looking_back(inside) | totals)
+            .where(~F.col(_CARRIED))
+            .drop(_SLICE, _CARRIED)
+        )
+
+    def _carried_rows(
+        self, source: DataFrame, counts: Mapping[str, Column], lags: Sequence[str]
+    ) -> DataFrame:
+        """Per slice, one row that stands for all slices before it and knows the group's totals."""
+        last_by = F.min_by if self.direction is F.desc else F.max_by
+        summaries = source.groupBy(self.slice_number.alias(_SLICE), *self.keys).agg(
+            *(count.alias(name) for name, count in counts.items()),
+            *(last_by(name, F.struct(*self.order)).alias(name) for name in lags),
+        )
+        slices = Window.partitionBy(*self.keys).orderBy(self.direction(_SLICE))
+        return summaries.select(
+            _SLICE,
+            *self.keys,
+            F.lit(True).alias(_CARRIED),
+            *(_total(name, slices).alias(f"{name}_total") for name in counts),
+            *(_sum_before(name, slices).alias(name) for name in counts),
+            *(F.lag(name).over(slices).alias(name) for name in lags),
         )
-        return both.withColumns(added).where(~F.col(_CARRIED)).drop(_SLICE, _CARRIED)
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -153,9 +164,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
     Spark's ``median`` holds all values of a group in one task's memory; this does not.
     """
-    groups = OrderedGroups.measure(rows, keys, [value])
-    tallies = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
-    ranked = groups.with_running_sums(tallies, "ties")
+    ranked = OrderedGroups.measure(rows, keys, [value]).tally(rows, ties=F.count("*"))
     half = F.col("ties_total") / 2
     lower = F.min(F.when(F.col("ties_before") + F.col("ties") >= half, F.col(value)))
     upper = F.max(F.when(F.col("ties_before") <= half, F.col(value)))

@@ -1,65 +1,62 @@
-"""CSV price exports, each bound by its own header.
-
-The input of every operator here is the table of ``tickloom.sources.text_files.csv_records``.
-"""
+"""CSV price exports, each bound by its own header."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.csv_text import cell_named, split_cells
+from tickloom.functions.csv_text import cell_named
+from tickloom.functions.text import empty_to_null
 from tickloom.operators.bars import RIVAL_ORDER, is_usable, typed_bars
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, MEASURES, REQUIRED_BAR_COLUMNS
+from tickloom.sources.csv_files import CsvFiles
 
-
-def _with_header(records: DataFrame) -> DataFrame:
-    return records.withColumn("header", split_cells(F.lower("header_record")))
+_VERDICT = ("path", "status", "missing_columns")
 
 
 def _with_status(files: DataFrame) -> DataFrame:
-    missing = F.array_except(F.lit(list(REQUIRED_BAR_COLUMNS)), "header")
+    absent = (F.when(~F.array_contains("header", name), name) for name in REQUIRED_BAR_COLUMNS)
     status = (
         F.when(~F.col("readable"), "unreadable")
-        .when(F.isnull("header_record"), "empty")
-        .when(F.size(missing) > 0, "missing_columns")
+        .when(F.isnull("header"), "empty")
+        .when(F.isnotnull("missing_columns"), "missing_columns")
         .otherwise("ok")
     )
-    return files.withColumns(
-        {"status": status, "missing_columns": F.nullif(F.array_join(missing, ","), F.lit(""))}
-    )
+    checked = files.withColumn("missing_columns", empty_to_null(F.concat_ws(",", *absent)))
+    return checked.withColumn("status", status)
 
 
-def _typed_rows(records: DataFrame) -> DataFrame:
-    header, cells = F.col("header"), F.col("cells")
-    text = {name: cell_named(header, cells, name) for name in BAR_COLUMNS}
-    has_adjusted = F.array_contains(header, "adj_close")
-    text["adj_close"] = F.when(has_adjusted, text["adj_close"]).otherwise(text["close"])
-    split = _with_status(_with_header(records)).withColumn("cells", split_cells(F.col("record")))
-    return typed_bars(split.withColumns(text))
+def _typed_rows(rows: DataFrame) -> DataFrame:
+    text = {name: cell_named(name) for name in BAR_COLUMNS}
+    has_adjusted = F.array_contains("header", "adj_close")
+    text["adj_close"] = cell_named(F.when(has_adjusted, "adj_close").otherwise("close"))
+    return typed_bars(rows.withColumns(text))
 
 
-def skipped_files(records: DataFrame) -> DataFrame:
+def skipped_files(files: CsvFiles) -> DataFrame:
     """``path``, ``status`` and ``missing_columns`` of the files that cannot be loaded."""
-    files = _with_status(_with_header(records)).where(F.col("status") != "ok")
-    return files.select("path", "status", "missing_columns").distinct()
+    return _with_status(files.headers).where(F.col("status") != "ok").select(*_VERDICT)
 
 
-def validate_files(records: DataFrame) -> DataFrame:
+def validate_files(files: CsvFiles) -> DataFrame:
     """Per file, whether it can be loaded, and its numbers of data, ragged and usable rows."""
-    is_row = F.isnotnull("record")
-    return (
-        _typed_rows(records)
-        .groupBy("path", "status", "missing_columns")
+    counts = (
+        _typed_rows(files.rows)
+        .groupBy(*files.headers.columns)
         .agg(
-            F.count_if(is_row).alias("data_rows"),
-            F.count_if(is_row & (F.size("cells") != F.size("header"))).alias("ragged_rows"),
-            F.count_if((F.col("status") == "ok") & is_usable()).alias("usable_rows"),
+            F.count("cells").alias("data_rows"),
+            F.count_if(F.array_size("cells") != F.array_size("header")).alias("ragged_rows"),
+            F.count_if(is_usable()).alias("usable_rows"),
         )
     )
+    usable = F.when(F.col("status") == "ok", F.col("usable_rows")).otherwise(0)
+    return _with_status(counts).select(
+        *_VERDICT, "data_rows", "ragged_rows", usable.alias("usable_rows")
+    )
 
 
-def file_rows(records: DataFrame) -> DataFrame:
+def file_rows(files: CsvFiles) -> DataFrame:
     """The usable rows of all loadable files, repeats included, with their ``source_file``."""
-    rows = _typed_rows(records).where((F.col("status") == "ok") & is_usable())
+    loadable = _with_status(files.rows).where(F.col("status") == "ok")
+    rows = _typed_rows(loadable).where(is_usable())
     return rows.select(*BAR_COLUMNS, F.col("path").alias("source_file"))
 
 

@@ -2,22 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.performance import volatility
 from tickloom.operators.ordered import OrderedGroups
 from tickloom.operators.splits import TimeSplit
 from tickloom.settings import check_model_inputs
+from tickloom.sources.scratch import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# Values that agree to this many decimals are ties; the rest is floating-point noise.
-_TIE_DECIMALS = 8
+# Values that agree to eight decimals are ties; the rest is floating-point noise.
+_TICKS_PER_UNIT = 1e8
+
+# Histogram bins are about 0.4 percent wide, so all doubles together fill fewer than 400,000.
+_BINS_PER_E_FOLD = 256
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
 
+_RANK_SIGNAL = "date date, feature string, tickers bigint, rank_correlation double"
+
+
+def _ticks(value: str) -> Column:
+    return F.rint(F.col(value) * _TICKS_PER_UNIT)
+
 
 def _by_feature(rows: DataFrame, ids: Sequence[Column | str], features: Sequence[str]) -> DataFrame:
     return rows.unpivot(list(ids), list(features), "feature", "value")
@@ -36,65 +48,130 @@ def scaled_vectors(split: TimeSplit, features: Sequence[str]) -> DataFrame:
 
 def feature_drift(split: TimeSplit, features: Sequence[str]) -> DataFrame:
     """Per feature: both sides' size, mean and deviation, and their Kolmogorov-Smirnov distance."""
-    values = _by_feature(split.with_sides(), ["side"], features)
-    train, test = (F.when(F.col("side") == side, F.col("value")) for side in ("train", "test"))
-    moments = values.groupBy("feature").agg(
-        F.count(train).alias("train_rows"),
-        F.count(test).alias("test_rows"),
-        F.avg(train).alias("train_mean"),
-        F.avg(test).alias("test_mean"),
-        F.stddev_samp(train).alias("train_sd"),
-        F.stddev_samp(test).alias("test_sd"),
-    )
-    groups = OrderedGroups.measure(values, ["feature"], ["value"])
-    tallies = (
-        values.withColumn("value", F.round("value", _TIE_DECIMALS))
-        .groupBy("feature", "value")
-        .agg(F.count(train).alias("train"), F.count(test).alias("test"))
+    is_train = F.col("date") <= split.cut
+
+    def moments(name: str) -> Column:
+        train, test = F.when(is_train, F.col(name)), F.when(~is_train, F.col(name))
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.count(train).alias("train_rows"),
+            F.count(test).alias("test_rows"),
+            F.avg(train).alias("train_mean"),
+            F.avg(test).alias("test_mean"),
+            F.stddev_samp(train).alias("train_sd"),
+            F.stddev_samp(test).alias("test_sd"),
+        )
+
+    described = split.rows.agg(F.array(*map(moments, features)).alias("features"))
+    values = _by_feature(split.rows, [is_train.alias("is_train")], features).dropna(subset="value")
+    return described.select(F.inline("features")).join(_ks_distances(values), "feature", "left")
+
+
+def _ks_distances(values: DataFrame) -> DataFrame:
+    """The exact largest gap between the two sides' distributions, without sorting all values.
+
+    A histogram gives the gap at every bin edge, and bounds it inside every bin. Only the bins that
+    could beat the widest gap at an edge are opened up; each other bin counts as a single value.
+    """
+    value = F.col("value")
+    binned = values.withColumn("value", _ticks("value")).withColumn(
+        "bin", F.signum(value) * F.rint(F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
     )
-    train_share, test_share = (
+    sides = F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("test")
+    histogram = binned.groupBy("feature", "bin").agg(F.max(value).alias("value"), *sides)
+    bins = materialize(_with_open_bins(histogram), "drift-bins")
+    open_bins = F.broadcast(bins.where("is_open").select("feature", "bin"))
+    opened = binned.join(open_bins, ["feature", "bin"]).groupBy("feature", "value").agg(*sides)
+    closed = bins.where(~F.col("is_open")).select(*opened.columns)
+    points = materialize(opened.union(closed), "drift-points")
+
+    groups = OrderedGroups.measure(points, ["feature"], ["value"])
+    train, test = (
         F.try_divide(F.col(f"{side}_before") + F.col(side), f"{side}_total")
         for side in ("train", "test")
     )
-    distances = (
-        groups.with_running_sums(tallies, "train", "test")
+    return (
+        groups.tally(points, train=F.sum("train"), test=F.sum("test"))
         .groupBy("feature")
-        .agg(F.max(F.abs(train_share - test_share)).alias("ks_distance"))
+        .agg(F.max(F.abs(train - test)).alias("ks_distance"))
     )
-    return moments.join(distances, "feature")
+
+
+def _with_open_bins(histogram: DataFrame) -> DataFrame:
+    feature = Window.partitionBy("feature")
+
+    def shares_at_edges(side: str) -> dict[str, Column]:
+        through, total = F.sum(side).over(feature.orderBy("bin")), F.sum(side).over(feature)
+        return {
+            f"{side}_low": F.try_divide(through - F.col(side), total),
+            f"{side}_high": F.try_divide(through, total),
+        }
+
+    shares = shares_at_edges("train") | shares_at_edges("test")
+    train_low, train_high, test_low, test_high = map(F.col, shares)
+    widest_at_an_edge = F.max(F.abs(train_high - test_high)).over(feature)
+    widest_inside = F.greatest(train_high - test_low, test_high - train_low)
+    edges = histogram.withColumns(shares)
+    return edges.select(*histogram.columns, (widest_inside > widest_at_an_edge).alias("is_open"))
 
 
 def rank_signal(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per date and feature, the Spearman correlation of the feature with ``future_return``."""
-    known = rows.where(F.isnotnull("future_return"))
-    # Rows below minus rows above: twice the mean rank of a tie, less its centre.
-    centred_rank = 2.0 * F.col("ties_before") + F.col("ties") - F.col("ties_total")
+    """Per date and feature, the Spearman correlation of the feature with ``future_return``.
 
+    If every day fits into a task, one shuffle is enough. Otherwise days are ranked in slices.
+    """
+    names = ["future_return", *features]
+    known = rows.dropna(subset=names).select("date", *(_ticks(name).alias(name) for name in names))
     days = OrderedGroups.measure(known, ["date"], ["future_return"])
-    rounded = known.withColumn("future_return", F.round("future_return", _TIE_DECIMALS))
-    outcomes = rounded.groupBy("date", "future_return").agg(F.count("*").alias("ties"))
-    outcome_ranks = days.with_running_sums(outcomes, "ties").select(
-        "date", "future_return", centred_rank.alias("y")
-    )
-    ranked = rounded.join(outcome_ranks, ["date", "future_return"])
+    if days.is_sliced:
+        return _rank_signal_in_slices(known, days, features)
+    return _rank_signal_by_day(known, list(features))
 
-    keys = ["date", "feature"]
-    columns = OrderedGroups(keys, ["value"])
-    if days.cuts:
-        columns = OrderedGroups.measure(_by_feature(known, ["date"], features), keys, ["value"])
+
+def _rank_signal_by_day(known: DataFrame, features: list[str]) -> DataFrame:
+    def centred_ranks(column: pa.ChunkedArray) -> np.ndarray:
+        _, tie_of_row, ties = np.unique(column.to_numpy(), return_inverse=True, return_counts=True)
+        return (2.0 * np.cumsum(ties) - ties - len(column))[tie_of_row]
+
+    def correlation(x: np.ndarray, y: np.ndarray) -> float | None:
+        spread = np.sqrt((x @ x) * (y @ y))
+        return np.clip(x @ y / spread, -1, 1) if spread else None
+
+    def correlate(day: pa.Table) -> pa.Table:
+        outcome = centred_ranks(day["future_return"])
+        found = [correlation(centred_ranks(day[name]), outcome) for name in features]
+        return pa.table(
+            {
+                "date": pa.repeat(day["date"][0], len(features)),
+                "feature": features,
+                "tickers": [len(day)] * len(features),
+                "rank_correlation": pa.array(found, pa.float64()),
+            }
+        )
+
+    return known.groupBy("date").applyInArrow(correlate, _RANK_SIGNAL)
+
+
+def _rank_signal_in_slices(
+    known: DataFrame, days: OrderedGroups, features: Sequence[str]
+) -> DataFrame:
+    # Rows below minus rows above: twice the mean rank of a tie, less its centre.
+    x = 2.0 * F.col("ties_before") + F.col("ties") - F.col("ties_total")
     y = F.col("y")
-    tallies = (
-        _by_feature(ranked, ["date", "y"], features)
-        .groupBy(*keys, F.round("value", _TIE_DECIMALS).alias("value"))
-        .agg(F.count("*").alias("ties"), F.sum(y).alias("y"), F.sum(y * y).alias("y_squared"))
-    )
-    x = centred_rank
+    outcomes = days.tally(known, ties=F.count("*")).select("date", "future_return", x.alias("y"))
+    values = _by_feature(known.join(outcomes, ["date", "future_return"]), ["date", "y"], features)
+
+    keys = ["date", "feature"]
+    columns = OrderedGroups.measure(_by_feature(known, ["date"], features), keys, ["value"])
     spread = F.sqrt(F.sum(F.col("ties") * x * x) * F.sum("y_squared"))
     correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.sum(x * y), spread)))
     return (
-        columns.with_running_sums(tallies, "ties")
+        columns.tally(values, F.sum(y).alias("y"), F.sum(y * y).alias("y_squared"), ties=F.count(y))
         .groupBy(*keys)
-        .agg(F.sum("ties").alias("tickers"), F.when(spread > 0, correlation).alias("rank_correlation"))
+        .agg(
+            F.sum("ties").alias("tickers"),
+            F.when(spread > 0, correlation).alias("rank_correlation"),
+        )
     )
 
 
@@ -107,9 +184,9 @@ def monthly_quantiles(
         F.count("*").alias("row_count"),
         *(F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias(name) for name in features),
     )
-    quantiles = F.map_from_arrays(F.lit(list(percentiles)), "value")
+    quantiles = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "value"))
     return (
         _by_feature(months, ["month_start", "row_count"], features)
-        .select("month_start", "feature", "row_count", F.explode(quantiles).alias("percentile", "value"))
+        .select("month_start", "feature", "row_count", quantiles.alias("percentile", "value"))
         .select("month_start", "feature", "percentile", "row_count", "value")
     )

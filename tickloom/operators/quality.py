@@ -1,11 +1,11 @@
 """Reports on the completeness and plausibility of price data."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date, utc_hour
 from tickloom.functions.numeric import relative_change
-from tickloom.functions.performance import in_date_order
+from tickloom.functions.performance import earlier_dates, in_date_order
 from tickloom.operators.bars import RIVAL_ORDER, is_usable, typed_bars, usable_bars
 from tickloom.operators.ordered import greatest_per_key
 from tickloom.schemas import BAR_KEY
@@ -26,10 +26,10 @@ def quality_report(raw: DataFrame) -> DataFrame:
         )
         .select(*BAR_KEY, "raw_rows", "usable_rows", "bar.*")
     )
-    earlier = in_date_order(["ticker"]).rowsBetween(Window.unboundedPreceding, -1)
     close, is_bar = F.col("close"), F.isnotnull("close")
+    previous_close = F.last(close, ignorenulls=True).over(earlier_dates(["ticker"]))
     return (
-        days.withColumn("previous_close", F.last(close, ignorenulls=True).over(earlier))
+        days.withColumn("previous_close", previous_close)
         .groupBy("ticker")
         .agg(
             F.sum("raw_rows").alias("raw_rows"),
@@ -77,9 +77,9 @@ def ticker_coverage(raw: DataFrame) -> DataFrame:
         .groupBy(F.trunc("date", "month").alias("month"))
         .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
     return (
-        months.withColumn("period", F.explode(periods))
+        months.withColumn("period", F.explode(F.array(month, year, F.lit("all"))))
         .groupBy("period")
         .agg(
             F.sum("row_count").alias("row_count"),

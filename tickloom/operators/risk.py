@@ -94,6 +94,21 @@ def observed_ratios(
     return measured.select(*keys, F.inline("rates"))
 
 
+def monthly_returns(returns: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Each series' compounded return per calendar month, and in its year up to that month."""
+    months = (
+        filled_returns(returns, keys)
+        .groupBy(*keys, F.trunc("date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("periods"),
+            performance.cumulative_return(F.col("daily_return")).alias("month_return"),
+        )
+    )
+    year_so_far = Window.partitionBy(*keys, F.year("month_start")).orderBy("month_start")
+    growth = F.product(1 + F.col("month_return")).over(year_so_far)
+    return months.withColumn("year_to_date_return", growth - 1)
+
+
 def rolling_risk(
     returns: DataFrame,
     periods: int = 20,

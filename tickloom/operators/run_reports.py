@@ -7,6 +7,9 @@ from tickloom.operators.archive import RESULT_FILES, STAGES, TOTAL_STAGE, metada
 from tickloom.operators.backtest import BUY_HOLD_STRATEGY, MODEL_STRATEGY
 from tickloom.operators.ordered import exact_medians
 from tickloom.operators.summaries import parse_results, result_rows, result_value, typed_summary
+from tickloom.sources.scratch import materialize
+
+_TIMING_COLUMNS = ("engine", "ticker_count", "partitions", "runtime_seconds")
 
 
 def comparable_benchmarks(benchmarks: DataFrame) -> DataFrame:
@@ -15,9 +18,8 @@ def comparable_benchmarks(benchmarks: DataFrame) -> DataFrame:
     Only if no run has any does each run's largest timed size stand in. Deciding that runs a job,
     which stops at the first match.
     """
-    sized = benchmarks.dropna(subset=["ticker_limit", "ticker_count"]).select(
-        "run_id", "row_index", "ticker_limit", "engine", "ticker_count", "partitions", "runtime_seconds"
-    )
+    timings = benchmarks.select("run_id", "row_index", "ticker_limit", *_TIMING_COLUMNS)
+    sized = timings.where(F.isnotnull("ticker_limit"))
     matching = sized.where(F.col("ticker_count") == F.col("ticker_limit"))
     if not matching.isEmpty():
         return matching
@@ -25,35 +27,38 @@ def comparable_benchmarks(benchmarks: DataFrame) -> DataFrame:
     return sized.join(largest, ["run_id", "ticker_count"], "left_semi").select(*sized.columns)
 
 
-def split_stage_times(stages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of single stages, a null stage among them, and the rows of whole runs."""
-    is_total = F.col("stage").eqNullSafe(TOTAL_STAGE)
-    return stages.where(~is_total), stages.where(is_total)
+def _series_points(rows: DataFrame, group: str, *measures: str) -> DataFrame:
+    points = rows.withColumnRenamed(group, "group_value")
+    return points.unpivot(["group_value", "ticker_limit"], list(measures), "series", "value")
 
 
-def _series_points(rows: DataFrame, group: str, **measures: str) -> DataFrame:
-    points = (
-        F.struct(F.lit(series).alias("series"), F.col(measure).alias("value"))
-        for series, measure in measures.items()
+def _runtime_points(stages: DataFrame) -> DataFrame:
+    """Whole runs are grouped by model; single stages, a null one among them, by stage."""
+    is_total = F.col("stage") == TOTAL_STAGE
+    return stages.select(
+        F.when(is_total, F.col("model")).otherwise(F.col("stage")).alias("group_value"),
+        "ticker_limit",
+        F.when(is_total, "total_runtime").otherwise("stage_runtime").alias("series"),
+        F.col("runtime_seconds").alias("value"),
     )
-    return rows.select(F.col(group).alias("group_value"), "ticker_limit", F.inline(F.array(*points)))
 
 
 def metric_series(results: DataFrame) -> DataFrame:
     """Mean runtimes, model quality and backtest results by universe size, as eight series."""
-    benchmarks = comparable_benchmarks(typed_summary(results, "benchmark"))
-    stages, totals = split_stage_times(typed_summary(results, "stage"))
-    models, backtests = typed_summary(results, "model"), typed_summary(results, "backtest")
-    outcomes = {name: name for name in ("cumulative_return", "sharpe_ratio", "max_drawdown")}
-    points = (
-        _series_points(benchmarks, "engine", engine_runtime="runtime_seconds")
-        .union(_series_points(stages, "stage", stage_runtime="runtime_seconds"))
-        .union(_series_points(totals, "model", total_runtime="runtime_seconds"))
-        .union(_series_points(models, "model", accuracy="accuracy", f1="f1"))
-        .union(_series_points(backtests, "strategy", **outcomes))
-    )
+
+    def points_of(kind: str, group: str, *measures: str) -> DataFrame:
+        return _series_points(typed_summary(results, kind, [group, *measures]), group, *measures)
+
+    benchmarks = comparable_benchmarks(typed_summary(results, "benchmark", _TIMING_COLUMNS))
+    engines = benchmarks.withColumnRenamed("runtime_seconds", "engine_runtime")
+    stages = typed_summary(results, "stage", ["ticker_limit", "model", "stage", "runtime_seconds"])
+    outcomes = ("cumulative_return", "sharpe_ratio", "max_drawdown")
     return (
-        points.where(F.isnotnull("ticker_limit"))
+        _series_points(engines, "engine", "engine_runtime")
+        .unionByName(_runtime_points(stages))
+        .unionByName(points_of("model", "model", "accuracy", "f1"))
+        .unionByName(points_of("backtest", "strategy", *outcomes))
+        .where(F.isnotnull("ticker_limit"))
         .groupBy("series", "group_value", "ticker_limit")
         .agg(F.count("value").alias("samples"), F.avg("value").alias("mean_value"))
     )
@@ -61,8 +66,8 @@ def metric_series(results: DataFrame) -> DataFrame:
 
 def run_outcome() -> Column:
     """``succeeded``, ``failed`` or ``unrecorded``, from the exit code of an indexed run."""
-    exit_code = metadata_value("exit_code")
-    return F.when(exit_code == "0", "succeeded").when(exit_code.isNull(), "unrecorded").otherwise("failed")
+    succeeded = metadata_value("exit_code") == "0"
+    return F.when(succeeded, "succeeded").when(~succeeded, "failed").otherwise("unrecorded")
 
 
 def audit_runs(runs: DataFrame) -> DataFrame:
@@ -71,6 +76,12 @@ def audit_runs(runs: DataFrame) -> DataFrame:
     A stage that fails is still recorded, so a failed run restarts at its last recorded stage. A
     run that was killed recorded only finished stages, so it restarts at the first one missing.
     """
+    absent = (F.when(F.col(f"{kind}_copies") == 0, kind) for kind in RESULT_FILES)
+    described = runs.select(
+        "run_id",
+        run_outcome().alias("outcome"),
+        F.array_compact(F.array(*absent)).alias("missing_results"),
+    )
     stage = result_value("stage", "stage")
     named = (
         result_rows(parse_results(runs, "stage"))
@@ -81,16 +92,13 @@ def audit_runs(runs: DataFrame) -> DataFrame:
     unrecorded = F.coalesce(F.array_except(all_stages, "named_stages"), all_stages)
     recorded = F.array_except(all_stages, unrecorded)
     last_recorded = F.coalesce(F.try_element_at(recorded, F.lit(-1)), F.lit(STAGES[0]))
-    outcome = F.col("outcome")
-    restart = F.when(outcome == "failed", last_recorded).when(outcome == "unrecorded", F.get(unrecorded, 0))
-    absent = (F.when(F.col(f"{kind}_copies") == 0, kind) for kind in RESULT_FILES)
-    described = runs.select(
-        "run_id",
-        run_outcome().alias("outcome"),
-        F.array_compact(F.array(*absent)).alias("missing_results"),
+    restart = F.when(F.col("outcome") == "failed", last_recorded).when(
+        F.col("outcome") == "unrecorded", F.get(unrecorded, 0)
     )
     return described.join(named, "run_id", "left").select(
-        *described.columns, F.size(recorded).alias("stages_recorded"), restart.alias("restart_stage")
+        *described.columns,
+        F.size(recorded).alias("stages_recorded"),
+        restart.alias("restart_stage"),
     )
 
 
@@ -101,12 +109,15 @@ def leaderboard(runs: DataFrame, places: int = 10) -> DataFrame:
         matches = (F.col("result_kind") == kind) & (result_value(kind, column) == wanted)
         return F.max_by(result_value(kind, name), F.when(matches, F.col("row_index")))
 
+    def sharpe_of(strategy: str) -> Column:
+        return last_value("backtest", "sharpe_ratio", "strategy", strategy)
+
     scores = (
         result_rows(parse_results(runs.dropna(subset="ticker_limit"), "backtest", "model"))
         .groupBy("run_id", "ticker_limit", "experiment_model")
         .agg(
-            last_value("backtest", "sharpe_ratio", "strategy", MODEL_STRATEGY).alias("sharpe_ratio"),
-            last_value("backtest", "sharpe_ratio", "strategy", BUY_HOLD_STRATEGY).alias("buy_hold_sharpe"),
+            sharpe_of(MODEL_STRATEGY).alias("sharpe_ratio"),
+            sharpe_of(BUY_HOLD_STRATEGY).alias("buy_hold_sharpe"),
             last_value("model", "accuracy", "model", F.col("experiment_model")).alias("accuracy"),
         )
     )
@@ -122,8 +133,11 @@ def stage_slowdowns(stages: DataFrame) -> DataFrame:
     """Per commit and stage, runtimes relative to the median for the same model and size."""
     setting = ["stage", "model", "ticker_limit"]
     timings = stages.select(*setting, "git_commit", "runtime_seconds").dropna()
-    usual = exact_medians(timings, setting, "runtime_seconds").where(F.col("median") > 0)
-    ratios = timings.join(usual, setting).withColumn("ratio", F.try_divide("runtime_seconds", "median"))
+    medians = exact_medians(timings, setting, "runtime_seconds").select(*setting, "median")
+    # Once written, the medians have a known size, and Spark broadcasts them only if it is small.
+    usual = materialize(medians.where(F.col("median") > 0), "usual-times")
+    ratio = F.try_divide("runtime_seconds", "median")
+    ratios = timings.join(usual, setting).withColumn("ratio", ratio)
     return exact_medians(ratios, ["git_commit", "stage"], "ratio").withColumnsRenamed(
         {"median": "median_ratio", "maximum": "worst_ratio"}
     )

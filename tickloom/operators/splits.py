@@ -80,5 +80,5 @@ def split_by_time(rows: DataFrame, settings: SplitSettings = SplitSettings()) ->
         if first is not None and first <= settings.train_end < last:
             return TimeSplit(rows, settings.train_end)
     split = split_by_fraction(rows, settings.train_fraction)
-    log.warning("Cut %s does not divide the rows; falling back to %s", settings.train_end, split.cut)
+    log.warning("Cut %s leaves a side empty; falling back to %s", settings.train_end, split.cut)
     return split

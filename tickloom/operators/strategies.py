@@ -6,18 +6,19 @@ reduced to daily means, and only those few rows are then spread out, one per set
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import performance
 from tickloom.functions.numeric import indicator
-from tickloom.functions.performance import in_date_order, to_date_so_far
-from tickloom.operators.features import trailing, trend_signal, with_labels
+from tickloom.functions.performance import all_dates, earlier_dates, in_date_order, to_date_so_far
+from tickloom.operators.features import trend_signal, with_features
 from tickloom.operators.risk import summary_measures, with_equity
 from tickloom.operators.splits import side_of
 from tickloom.schemas import RUN_KEY
-from tickloom.settings import BacktestSettings, SplitSettings
+from tickloom.settings import BacktestSettings, FeatureSettings, SplitSettings
 
 # Gross equity must exceed 1 by this much to count as a profit rather than rounding noise.
 _PROFIT_MARGIN = 1e-9
@@ -113,18 +114,13 @@ def trend_window_grid(
     settings: BacktestSettings = BacktestSettings(),
 ) -> DataFrame:
     """Backtest the trend rule for every pair of windows, on either side of ``train_end``."""
-    sizes = sorted({*fast_windows, *slow_windows})
+    sizes = tuple(sorted({*fast_windows, *slow_windows}))
     rows = (
-        with_labels(bars)
-        .withColumns({f"ma{size}": trailing(F.avg, "close", size) for size in sizes})
+        with_features(bars, FeatureSettings(moving_averages=sizes))
         .where(F.isnotnull("future_return"))
         .withColumn("side", side_of(train_end))
     )
-    rules = {
-        (fast, slow): trend_signal(F.col(f"ma{fast}"), F.col(f"ma{slow}"))
-        for fast in fast_windows
-        for slow in slow_windows
-    }
+    rules = {pair: trend_signal(*pair) for pair in product(fast_windows, slow_windows)}
     measured = backtest_rules(rows, ["side"], ["fast", "slow"], rules, settings).drop("exposure")
     return measured.select("fast", "slow", *measured.drop("fast", "slow").columns)
 
@@ -152,9 +148,10 @@ def break_even_cost(daily: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFram
         .otherwise("solved")
     )
     solution = F.aggregate(halvings, F.lit(0.0), raise_if_profitable)
+    days = F.sort_array(F.collect_list(F.struct("date", "gross_return", "turnover")))
     return (
         daily.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("date", "gross_return", "turnover"))).alias("days"))
+        .agg(days.alias("days"))
         .withColumn("gross_equity", final_equity(0.0))
         .withColumn("status", status)
         .withColumn("break_even_cost", F.when(F.col("status") == "solved", solution))
@@ -184,9 +181,9 @@ def top_k_portfolio(
     kept = F.size(F.array_intersect("holdings", "previous"))
     shared_weight = kept / F.greatest(F.size("holdings"), F.size("previous"))
     turnover = F.when(F.isnull("previous"), 1.0).otherwise(2 * (1 - shared_weight))
+    net_return = F.col("gross_return") - transaction_cost * turnover
     return (
-        days.withColumn("turnover", turnover)
-        .withColumn("portfolio_return", F.col("gross_return") - transaction_cost * F.col("turnover"))
+        days.withColumns({"turnover": turnover, "portfolio_return": net_return})
         .withColumn("equity", performance.equity(F.col("portfolio_return"), keys))
         .drop("previous", "gross_return")
     )
@@ -197,10 +194,9 @@ def unrebalanced_buy_hold(tradable: DataFrame, keys: Sequence[str] = RUN_KEY) ->
 
     Each row contributes only its ticker's gain of that day, so missing days need no filling.
     """
-    earlier = in_date_order([*keys, "ticker"]).rowsBetween(Window.unboundedPreceding, -1)
     returns = F.col("future_return")
     days = (
-        tradable.withColumn("stake", F.product(1 + returns).over(earlier))
+        tradable.withColumn("stake", F.product(1 + returns).over(earlier_dates([*keys, "ticker"])))
         .groupBy(*keys, "date")
         .agg(
             F.sum(F.coalesce("stake", F.lit(1.0)) * returns).alias("gain"),
@@ -208,8 +204,8 @@ def unrebalanced_buy_hold(tradable: DataFrame, keys: Sequence[str] = RUN_KEY) ->
             F.avg(returns).alias("mean_return"),
         )
     )
-    every_day = in_date_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    mean_gain = F.sum("gain").over(to_date_so_far(keys)) / F.sum("new_tickers").over(every_day)
+    tickers = F.sum("new_tickers").over(all_dates(keys))
+    mean_gain = F.sum("gain").over(to_date_so_far(keys)) / tickers
     return days.select(
         *keys,
         "date",

@@ -21,7 +21,9 @@ RESULT_COLUMNS = {
         "engine ticker_count partitions rows runtime_seconds memory_delta_mb "
         "estimated_t3_large_cost_usd"
     ).split(),
-    "stage": "run_id ticker_limit model stage runtime_seconds timestamp git_commit hostname".split(),
+    "stage": (
+        "run_id ticker_limit model stage runtime_seconds timestamp git_commit hostname"
+    ).split(),
 }
 _TEXT_COLUMNS = {"timestamp_utc", "model", "split_date", "strategy", "engine"}
 
@@ -42,11 +44,16 @@ VIEW_COLUMNS = {
         "experiment_model strategy cumulative_return annualized_return sharpe_ratio max_drawdown "
         "win_rate"
     ).split(),
-    "benchmark": "engine ticker_count partitions runtime_seconds estimated_t3_large_cost_usd".split(),
+    "benchmark": (
+        "engine ticker_count partitions runtime_seconds estimated_t3_large_cost_usd"
+    ).split(),
     "stage": "model stage runtime_seconds timestamp git_commit hostname".split(),
 }
 VIEW_ROWS = {"model": 30, "backtest": 30, "benchmark": 30, "stage": 60}
 
+# Spark's CSV source reads some 20,000 columns. More names than that mean headers that hold data.
+_MAX_SUMMARY_COLUMNS = 20_000
+
 
 def parse_results(runs: DataFrame, *kinds: str) -> DataFrame:
     """Per indexed run and result kind: ``header``, data ``rows``, and any ``problem``.
@@ -104,7 +111,7 @@ def result_cells(results: DataFrame) -> DataFrame:
 
 def result_text(kind: str, name: str) -> Column:
     """A column of ``result_rows`` as written; a stage row's gaps are filled from its run."""
-    cell = cell_named(F.col("header"), F.col("cells"), name)
+    cell = cell_named(name)
     if kind == "stage" and name in _STAGE_FILLS:
         return F.coalesce(cell, F.col(_STAGE_FILLS[name]).cast("string"))
     return cell
@@ -127,36 +134,32 @@ def _rows_of(results: DataFrame, kind: str) -> DataFrame:
     return result_rows(results.where(F.col("result_kind") == kind))
 
 
-def typed_summary(results: DataFrame, kind: str) -> DataFrame:
-    """The expected columns of one result kind, typed, behind the lineage of their run."""
-    values = (result_value(kind, name).alias(name) for name in RESULT_COLUMNS[kind])
+def typed_summary(results: DataFrame, kind: str, names: Sequence[str] = ()) -> DataFrame:
+    """The expected columns of a result kind, or only ``names``, typed and behind their lineage."""
+    values = (result_value(kind, name).alias(name) for name in names or RESULT_COLUMNS[kind])
     summary = _rows_of(results, kind).select(*_lineage_of(kind), "row_index", *values)
     return summary.withColumnRenamed("rows", "row_count")
 
 
-def column_names(results: DataFrame) -> dict[str, list[str]]:
-    """Per result kind, the expected columns and then all others that its files have. Runs a job."""
-    found = (
-        results.select("result_kind", F.explode_outer(F.when(F.isnull("problem"), F.col("header"))))
-        .groupBy("result_kind")
-        .agg(F.collect_set("col"))
-    )
-    others = dict(found.collect())
-    return {
-        kind: [*expected, *sorted(set(others.get(kind, ())) - set(expected))]
-        for kind, expected in RESULT_COLUMNS.items()
-    }
+def _column_names(results: DataFrame, kind: str) -> list[str]:
+    """The expected columns of a result kind, and then all others that its files have."""
+    usable = results.where((F.col("result_kind") == kind) & F.isnull("problem"))
+    found = usable.select(F.explode("header")).distinct().take(_MAX_SUMMARY_COLUMNS + 1)
+    if len(found) > _MAX_SUMMARY_COLUMNS:
+        raise ValueError(f"The {kind} files have over {_MAX_SUMMARY_COLUMNS} different columns")
+    expected = RESULT_COLUMNS[kind]
+    return [*expected, *sorted(name for (name,) in found if name not in expected)]
 
 
-def text_summary(results: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
-    """The named columns of one result kind as written, behind the lineage of their run.
+def text_summary(results: DataFrame, kind: str) -> DataFrame:
+    """All columns of one result kind as written, behind the lineage of their run. Runs a job.
 
     A name that is already taken, in any case, gets underscores appended.
     """
     lineage = (*_lineage_of(kind), "row_index")
     taken = {"", *lineage}
     columns = []
-    for name in names:
+    for name in _column_names(results, kind):
         label = name
         while label.lower() in taken:
             label += "_"
@@ -167,22 +170,22 @@ def text_summary(results: DataFrame, kind: str, names: Sequence[str]) -> DataFra
 
 def summary_view(results: DataFrame, kind: str) -> DataFrame:
     """The first rows of a summary as numbered lines of text, numbers with four decimals."""
-    names = ("run_id", "ticker_limit", *VIEW_COLUMNS[kind])
-    summary = typed_summary(results, kind)
-    order = (F.substring_index("source_file", "/", 1).alias("folder"), "row_index")
-    lines = (
-        summary.select(*order, *names)
-        .orderBy("folder", "row_index")
+    order = ("run_id", "row_index")
+    rows = _rows_of(results, kind)
+    first_rows = (
+        rows.orderBy(*order)
         .limit(VIEW_ROWS[kind])
-        .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
-        .select(F.posexplode("rows").alias("index", "row"))
+        .agg(F.collect_list(F.struct(*order, *rows.drop(*order).columns)).alias("rows"))
+        .select(F.posexplode(F.sort_array("rows")).alias("index", "row"))
+        .select((F.col("index") + 1).alias("line"), "row.*")
     )
+    names = ("run_id", "ticker_limit", *VIEW_COLUMNS[kind])
+    own = {name: result_value(kind, name) for name in names if name in RESULT_COLUMNS[kind]}
+    typed = first_rows.withColumns(own).select("line", *names)
 
     def as_text(name: str) -> Column:
-        if summary.schema[name].dataType.typeName() == "double":
-            return fixed_decimals(F.col("row")[name], 4)
-        return F.coalesce(F.col("row")[name].cast("string"), F.lit(""))
+        if typed.schema[name].dataType.typeName() == "double":
+            return fixed_decimals(name, 4)
+        return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
-    return lines.select(
-        (F.col("index") + 1).alias("line"), *(as_text(name).alias(name) for name in names)
-    )
+    return typed.withColumns({name: as_text(name) for name in names})

@@ -6,7 +6,7 @@ Every rule here picks a greatest row, so arrival order, batching and redelivery
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.bars import is_usable, typed_bars, usable_bars
+from tickloom.operators.bars import deduplicate_bars, is_usable, typed_bars, usable_bars
 from tickloom.operators.ordered import OrderedGroups, greatest_per_key
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, MEASURES
 
@@ -35,9 +35,9 @@ def as_history(bars: DataFrame) -> DataFrame:
     )
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
+def newest_versions(stored: DataFrame, usable: DataFrame) -> DataFrame:
     """Per ticker and date, the version fetched last; ties go to the greatest ``update_id``."""
-    newest = greatest_per_key(versions, BAR_KEY, (*VERSION_ORDER, *MEASURES))
+    newest = greatest_per_key(stored.unionByName(usable), BAR_KEY, (*VERSION_ORDER, *MEASURES))
     return newest.select(*VERSIONED_BAR_COLUMNS)
 
 
@@ -65,27 +65,31 @@ def latest_bars(bars: DataFrame, count: int) -> DataFrame:
     return bars.withColumn("age", age).where(F.col("age") <= count).drop("age")
 
 
-def revision_history(bars: DataFrame, usable: DataFrame) -> DataFrame:
-    """Every distinct successive state of each updated bar, with the time span it was valid for."""
-    # A bar that is polled all day has no bound on its updates, so they are ordered in slices.
+def revision_history(raw: DataFrame, usable: DataFrame) -> DataFrame:
+    """Every distinct successive state of each updated bar, with the time span it was valid for.
+
+    ``raw`` holds the usable bars from before the feed. Only those that it updates are deduplicated.
+    """
+    # A bar that is polled all day has no bound on its updates, so they may be ordered in slices.
     timeline = OrderedGroups.measure(usable, BAR_KEY, VERSION_ORDER)
-    originals = as_history(bars).join(usable.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
+    originals = raw.join(usable.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
     entries = (
-        originals.unionByName(usable)
+        as_history(deduplicate_bars(originals))
+        .unionByName(usable)
         .distinct()
         .select(*BAR_KEY, *VERSION_ORDER, F.struct(*MEASURES).alias("state"))
     )
     changes = (
-        timeline.with_previous(entries, "state", "previous_state")
+        timeline.with_previous(entries, "state")
         .where(~F.col("state").eqNullSafe(F.col("previous_state")))
-        .select(*BAR_KEY, *VERSION_ORDER, "state", F.lit(1).alias("changes"))
+        .select(*entries.columns)
     )
-    numbered = timeline.with_running_sums(changes, "changes")
-    return timeline.with_next(numbered, "fetched_at", "valid_to").select(
+    newest_first = timeline.descending().with_previous(changes, "fetched_at")
+    return newest_first.select(
         *BAR_KEY,
         "state.*",
-        (F.col("changes_before") + 1).cast("int").alias("version"),
+        (F.col("rows_total") - F.col("rows_before")).cast("int").alias("version"),
         F.col("fetched_at").alias("valid_from"),
-        "valid_to",
-        F.isnull("valid_to").alias("is_current"),
+        F.col("previous_fetched_at").alias("valid_to"),
+        (F.col("rows_before") == 0).alias("is_current"),
     )

@@ -4,7 +4,7 @@ A download's header is resolved once, to the cell positions of each requested ti
 then only look up those positions, so the work per bar does not depend on the frame's width.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import leading_date, parse_number, strip
@@ -12,76 +12,70 @@ from tickloom.operators.universe import with_requested_tickers
 from tickloom.schemas import BAR_COLUMNS, MEASURES
 
 
-def _field_name(text: Column) -> Column:
-    return F.translate(F.lower(strip(text)), " ", "_")
-
-
-def _column_key(ticker: Column, field: Column) -> Column:
-    return F.struct(ticker.alias("ticker"), field.alias("field"))
-
-
 def plan_downloads(downloads: DataFrame, ticker_limit: int | None = None) -> DataFrame:
-    """Per download: requested ``tickers``, ``layout``, ``status`` and cell ``positions``.
+    """Per download: its requested ``tickers``, its ``layout`` and ``status``, and how to read it.
 
-    ``positions`` has one entry per requested ticker in the header, giving each measure's cell
-    index, or -1 if the column is absent. It is null unless the status is ``ok``.
+    ``column_tickers`` and ``column_fields`` name the frame's columns, whichever header level held
+    them. ``sent`` lists the requested tickers that can be read; it is empty unless all is ``ok``.
     """
-    tickers, header, keys = F.col("tickers"), F.col("header"), F.col("keys")
+    tickers, first, second = F.col("tickers"), F.col("header.level_0"), F.col("header.level_1")
+    first_names_a_ticker = F.size(F.array_intersect(tickers, F.transform(first, F.upper))) > 0
     layout = (
-        F.when(F.forall(header["level_1"], F.isnull), "flat")
-        .when(F.arrays_overlap(F.transform(header["level_0"], lambda name: F.upper(name)), tickers), "ticker_first")
+        F.when(F.forall(second, F.isnull), "flat")
+        .when(first_names_a_ticker, "ticker_first")
         .otherwise("field_first")
     )
     is_flat, is_ticker_first = F.col("layout") == "flat", F.col("layout") == "ticker_first"
-
-    def key_of(column: Column) -> Column:
-        first, second = column["level_0"], column["level_1"]
-        ticker = F.when(is_flat, F.get(tickers, 0)).when(is_ticker_first, first).otherwise(second)
-        return _column_key(ticker, _field_name(F.when(is_ticker_first, second).otherwise(first)))
-
-    def positions_of(ticker: Column) -> Column:
-        index = {
-            name: F.array_position(keys, _column_key(ticker, F.lit(name))).cast("int") - 1
-            for name in MEASURES
-        }
-        adjusted = index["adj_close"]
-        index["adj_close"] = F.when(adjusted >= 0, adjusted).otherwise(index["close"])
-        return F.struct(ticker.alias("ticker"), *(index[name].alias(name) for name in MEASURES))
-
+    only_ticker = F.when(F.size(tickers) == 1, F.get(tickers, 0))
+    column_tickers = (
+        F.when(is_flat, F.array_repeat(only_ticker, F.size(first)))
+        .when(is_ticker_first, first)
+        .otherwise(second)
+    )
+    column_fields = F.when(is_ticker_first, second).otherwise(first)
     status = (
         F.when(F.size(tickers) == 0, "no_tickers")
         .when(is_flat & (F.size(tickers) > 1), "flat_needs_one_ticker")
         .when(~is_flat & (F.size("sent") == 0), "no_usable_ticker")
         .otherwise("ok")
     )
+    named = {"column_tickers": column_tickers, "column_fields": column_fields}
     return (
         with_requested_tickers(downloads, ticker_limit)
         .withColumn("layout", layout)
-        .withColumn("keys", F.transform(header, key_of))
-        .withColumn("sent", F.array_intersect(tickers, keys["ticker"]))
-        .withColumn("status", status)
-        .select(
-            "download_id",
-            "tickers",
-            "layout",
-            "status",
-            F.when(F.col("status") == "ok", F.transform("sent", positions_of)).alias("positions"),
-        )
+        .withColumns(named)
+        .withColumn("sent", F.array_intersect(tickers, "column_tickers"))
+        .select("download_id", "tickers", "layout", status.alias("status"), "sent", *named)
+    )
+
+
+def _cell_positions(plans: DataFrame) -> DataFrame:
+    """Per download and ticker that was sent, each measure's cell index; null if it has none."""
+    columns = plans.select(
+        "download_id", F.posexplode(F.arrays_zip("column_tickers", "column_fields"))
+    )
+    field = F.translate(F.lower(strip(F.col("col.column_fields"))), " ", "_")
+    first_index = {name: F.min(F.when(field == name, F.col("pos"))) for name in MEASURES}
+    first_index["adj_close"] = F.coalesce(first_index["adj_close"], first_index["close"])
+    sent = plans.select("download_id", F.explode("sent").alias("ticker"))
+    return (
+        columns.groupBy("download_id", F.col("col.column_tickers").alias("ticker"))
+        .agg(*(index.alias(name) for name, index in first_index.items()))
+        .join(sent, ["download_id", "ticker"], "left_semi")
     )
 
 
 def long_bars(plans: DataFrame, download_rows: DataFrame) -> DataFrame:
     """One bar per frame row and ticker that has a date and a close; repeats stay.
 
-    Nothing is grouped, so adaptive execution can split the join for a download of any size.
+    Frame rows are never grouped, so adaptive execution can split the join for a huge download.
     """
     rows = download_rows.select(
         "download_id", leading_date(F.col("bar_time")).alias("date"), "cells"
-    ).dropna(subset="date")
-    by_ticker = rows.join(plans.select("download_id", "positions"), "download_id").select(
-        "download_id", "date", "cells", F.inline_outer("positions")
+    ).where(F.isnotnull("date"))
+    bars = rows.join(_cell_positions(plans), "download_id").withColumns(
+        {name: parse_number(F.get("cells", name)) for name in MEASURES}
     )
-    bars = by_ticker.withColumns({name: parse_number(F.get("cells", name)) for name in MEASURES})
     return bars.where(F.isnotnull("close")).select("download_id", *BAR_COLUMNS)
 
 

@@ -1,41 +1,53 @@
 """Jobs that backtest saved predictions, alone or at the end of the whole chain from raw bars."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.concurrency import run_together
+from tickloom.models.classifiers import stack_models
 from tickloom.operators import backtest
 from tickloom.operators.archive import RESULT_FILES
 from tickloom.plans.features import build_features
 from tickloom.plans.outputs import OutputPaths
 from tickloom.plans.training import train_models
 from tickloom.schemas import run_keys
-from tickloom.settings import LOGISTIC_REGRESSION, Settings, check_model_name
-from tickloom.sources.scratch import cached
+from tickloom.settings import ALL_MODELS, LOGISTIC_REGRESSION, Settings, chosen_models
+from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_parquet, replace_csv
 
 EQUITY_CURVE_FILE = "equity_curve.csv"
 
 
-def _daily_portfolios(spark: SparkSession, predictions: str, settings: Settings) -> tuple[DataFrame, list[str]]:
-    saved = read_parquet(spark, predictions, "predictions")
-    keys = run_keys(saved)
-    tradable = backtest.clean_predictions(saved, keys)
+def _daily_portfolios(predictions: DataFrame, settings: Settings) -> DataFrame:
+    keys = run_keys(predictions)
+    tradable = backtest.clean_predictions(predictions, keys)
     held = backtest.positions(tradable, keys, settings.backtest.transaction_cost)
-    return backtest.daily_portfolio(held, keys), keys
+    return backtest.daily_portfolio(held, keys)
 
 
-def _replace_curves(daily: DataFrame, keys: Sequence[str], output: str) -> DataFrame:
+def _replace_curves(daily: DataFrame, output: str) -> DataFrame:
+    keys = run_keys(daily)
     # Compounding has put each curve into one partition, so a local sort orders it.
     curves = backtest.equity_curves(daily, keys).sortWithinPartitions(*keys, "date")
     return replace_csv(curves, f"{output}/{EQUITY_CURVE_FILE}")
 
 
+def _backtest(predictions: DataFrame, output: str, settings: Settings) -> DataFrame:
+    daily = materialize(_daily_portfolios(predictions, settings), "daily-portfolios")
+    report = backtest.backtest_report(daily, run_keys(daily), settings.backtest)
+    stored, _ = run_together(
+        daily.sparkSession,
+        lambda: replace_csv(report, f"{output}/{RESULT_FILES['backtest']}"),
+        lambda: _replace_curves(daily, output),
+    )
+    return stored
+
+
 def write_equity_curves(
     spark: SparkSession, predictions: str, output: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Replace the equity curve report in the folder ``output``, each curve in date order."""
-    return _replace_curves(*_daily_portfolios(spark, predictions, settings), output)
+    saved = read_parquet(spark, predictions, "predictions")
+    return _replace_curves(_daily_portfolios(saved, settings), output)
 
 
 def run_backtest(
@@ -46,11 +58,7 @@ def run_backtest(
     ``settings.backtest`` holds the transaction cost. The metrics report, which is returned, and
     the equity curves replace their predecessors in the folder ``output``.
     """
-    portfolios, keys = _daily_portfolios(spark, predictions, settings)
-    with cached(portfolios) as daily:
-        _replace_curves(daily, keys, output)
-        report = backtest.backtest_report(daily, keys, settings.backtest)
-        return replace_csv(report, f"{output}/{RESULT_FILES['backtest']}")
+    return _backtest(read_parquet(spark, predictions, "predictions"), output, settings)
 
 
 def forecast_and_backtest(
@@ -60,13 +68,14 @@ def forecast_and_backtest(
     model: str = LOGISTIC_REGRESSION,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Go from raw bars through features and one model to the backtest of that model.
+    """Go from raw bars through features and one model, or ``all``, to the backtest report.
 
     Each stage reads what the one before it stored under ``output`` and replaces its own result,
     so the chain stops at the first failure and can simply be started again.
     """
-    check_model_name(model)
-    paths = OutputPaths(output)
+    names, paths = chosen_models(model), OutputPaths(output)
     build_features(spark, prices, paths.features, settings=settings)
     train_models(spark, paths.features, output, model, settings)
-    return run_backtest(spark, paths.predictions(model), paths.results, settings)
+    saved = {name: read_parquet(spark, paths.predictions(name), "predictions") for name in names}
+    predictions = stack_models(saved) if model == ALL_MODELS else saved[model]
+    return _backtest(predictions, paths.results, settings)

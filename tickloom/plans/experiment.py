@@ -1,105 +1,22 @@
 """One whole experiment, from vendor frames to benchmark, recorded in a folder of the archive."""
 
-import csv
-import io
-import logging
-import platform
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.archive import METADATA_FILE, RESULT_FILES, TOTAL_STAGE
-from tickloom.operators.summaries import RESULT_COLUMNS
 from tickloom.plans.backtesting import run_backtest
 from tickloom.plans.features import build_features, scaling_sweep
 from tickloom.plans.ingest import ingest_downloads
 from tickloom.plans.outputs import OutputPaths
+from tickloom.plans.run_record import RunRecord
 from tickloom.plans.training import train_models
 from tickloom.settings import LOGISTIC_REGRESSION, Settings, check_model_name
-from tickloom.sources.filesystem import exists, write_text
+from tickloom.sources.filesystem import write_text
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import read_parquet, small_table
 
-log = logging.getLogger(__name__)
-
-
-def _now() -> str:
-    return datetime.now(UTC).isoformat(timespec="seconds")
-
-
-@dataclass
-class RunRecord:
-    """A run's metadata and stage times, saved as they change so that a killed run leaves both."""
-
-    spark: SparkSession
-    run_id: str
-    folder: str
-    metadata: dict
-    stages: list[dict] = field(default_factory=list)
-
-    @classmethod
-    def start(cls, spark: SparkSession, archive: str, ticker_limit: int, model: str, git_commit: str) -> "RunRecord":
-        """Claim a new folder named after the start time. An existing run is never written to."""
-        while True:
-            started = datetime.now(UTC).strftime("%Y-%m-%d_%H%M%S")
-            run_id = f"{started}_limit_{ticker_limit}_{model}"
-            if not exists(spark, f"{archive}/{run_id}"):
-                break
-            time.sleep(1)
-        metadata = {
-            "timestamp": started,
-            "hostname": platform.node(),
-            "git_commit": git_commit,
-            "ticker_limit": ticker_limit,
-            "model": model,
-            "python_version": platform.python_version(),
-            "spark_version": spark.version,
-            "os_information": platform.platform(),
-        }
-        record = cls(spark, run_id, f"{archive}/{run_id}", metadata)
-        record._save_metadata(overwrite=False)
-        record._save_stages()
-        return record
-
-    @contextmanager
-    def stage(self, name: str) -> Iterator[None]:
-        """Record how long the block takes, whether or not it succeeds."""
-        started = time.monotonic()
-        try:
-            yield
-        finally:
-            seconds = int(time.monotonic() - started)
-            log.info("Run %s: %s took %d s", self.run_id, name, seconds)
-            self.stages.append({"stage": name, "runtime_seconds": seconds, "timestamp": _now()})
-            self._save_stages()
-
-    @contextmanager
-    def whole_run(self) -> Iterator[None]:
-        """Record the total time, the completion time and the exit code of the block."""
-        exit_code = 1
-        try:
-            with self.stage(TOTAL_STAGE):
-                yield
-            exit_code = 0
-        finally:
-            self.metadata |= {"completed_at": _now(), "exit_code": exit_code}
-            self._save_metadata(overwrite=True)
-
-    def _save_metadata(self, overwrite: bool) -> None:
-        text = "".join(f"{key}={value}\n" for key, value in self.metadata.items())
-        write_text(self.spark, f"{self.folder}/{METADATA_FILE}", text, overwrite)
-
-    def _save_stages(self) -> None:
-        # Object stores cannot append, so the few lines are written anew each time.
-        text = io.StringIO()
-        writer = csv.DictWriter(text, RESULT_COLUMNS["stage"], extrasaction="ignore", lineterminator="\n")
-        writer.writeheader()
-        writer.writerows({"run_id": self.run_id} | self.metadata | stage for stage in self.stages)
-        write_text(self.spark, f"{self.folder}/{RESULT_FILES['stage']}", text.getvalue())
+_STAGE_REPORT = (
+    "run_id string, ticker_limit int, model string, stage_order int, stage string, "
+    "output_rows bigint, runtime_seconds bigint"
+)
 
 
 def run_experiment(
@@ -145,18 +62,14 @@ def run_experiment(
 
     output_rows = {}
     with record.whole_run():
-        write_text(spark, f"{record.folder}/config/settings.json", settings.to_json())
+        write_text(spark, kept.settings, settings.to_json())
         for stage in (download, feature_engineering, train, backtest, benchmark):
             with record.stage(stage.__name__):
                 output_rows[stage.__name__] = stage()
 
-    run = record.run_id, ticker_limit, model
-    return small_table(
-        spark,
-        [
-            (*run, order, timing["stage"], output_rows.get(timing["stage"]), timing["runtime_seconds"])
-            for order, timing in enumerate(record.stages, start=1)
-        ],
-        "run_id string, ticker_limit int, model string, stage_order int, stage string, "
-        "output_rows bigint, runtime_seconds bigint",
-    )
+    seconds = {timing["stage"]: timing["runtime_seconds"] for timing in record.stages}
+    report = [
+        (record.run_id, ticker_limit, model, order, name, output_rows.get(name), seconds[name])
+        for order, name in enumerate(seconds, start=1)
+    ]
+    return small_table(spark, report, _STAGE_REPORT)

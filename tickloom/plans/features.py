@@ -1,26 +1,37 @@
 """Jobs that write, refresh and time the feature table."""
 
+import logging
+import math
 import time
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.bars import first_tickers
+from tickloom.operators.bars import deduplicate_bars, first_tickers
 from tickloom.operators.costs import DEFAULT_INSTANCE, runtime_cost
 from tickloom.operators.features import feature_table
 from tickloom.operators.updates import usable_updates
-from tickloom.plans.ingest import read_bars, read_usable_bars
-from tickloom.plans.outputs import beside
+from tickloom.plans.ingest import read_bars, read_csv_rows, read_usable_bars
 from tickloom.plans.updates import BarStore
 from tickloom.settings import Settings
+from tickloom.sources.filesystem import exists, total_bytes
 from tickloom.sources.partitioned import Layout, PartitionedTable, read_table
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import read_parquet, replace_csv, replace_parquet, small_table
+from tickloom.sources.tables import (
+    SCAN_TASK_BYTES,
+    read_parquet,
+    replace_csv,
+    replace_parquet,
+    small_table,
+)
 
+log = logging.getLogger(__name__)
 
-def _stored_features(spark: SparkSession, path: str, partitions: int | None, settings: Settings) -> PartitionedTable:
-    layout = Layout.by_hash("ticker", partitions or settings.storage.buckets, ("date",))
-    return PartitionedTable(spark, path, layout)
+_MIN_RAW_BYTES_PER_PARTITION = 512 * 1024
+_MAX_DEFAULT_PARTITIONS = 100_000
+
+_TIMINGS = "engine string, ticker_count int, partitions int, rows bigint, runtime_seconds double"
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -28,6 +39,13 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "feature table")
 
 
+def _default_partitions(spark: SparkSession, source: str) -> int:
+    """One per scan task of the raw data, and one per core if there is enough to go round."""
+    size = total_bytes(spark, source)
+    per_core = min(spark.sparkContext.defaultParallelism, 1 + size // _MIN_RAW_BYTES_PER_PARTITION)
+    return max(per_core, min(math.ceil(size / SCAN_TASK_BYTES), _MAX_DEFAULT_PARTITIONS))
+
+
 def build_features(
     spark: SparkSession,
     prices: str,
@@ -38,14 +56,23 @@ def build_features(
 ) -> DataFrame:
     """Replace the feature table by the features of the raw prices.
 
-    ``settings.features`` holds the windows, lags and horizon. Tickers are hashed into
-    ``partitions`` folders, and each ticker's rows lie in one file in date order. The tasks that
-    compute the windows write their rows themselves, so the write adds no shuffle.
+    ``settings.features`` holds the windows, lags and horizon. The CSV files at ``fallback_csv``
+    are read only if ``prices`` does not exist, never because it is faulty.
+
+    Tickers are hashed into ``partitions`` files, each ticker's rows together in date order. The
+    task that computes a partition's windows also writes it, so the write adds no shuffle.
     """
-    bars = read_bars(spark, prices, beside(output, "skipped_files"), fallback_csv)
-    table = _stored_features(spark, output, partitions, settings)
-    table.replace(feature_table(bars, settings.features))
-    return table.read()
+    if exists(spark, prices) or fallback_csv is None:
+        source, bars = prices, read_bars(spark, prices, output)
+    elif exists(spark, fallback_csv):
+        log.warning("No raw prices at %s; reading the CSV files at %s", prices, fallback_csv)
+        source, bars = fallback_csv, deduplicate_bars(read_csv_rows(spark, fallback_csv, output))
+    else:
+        raise FileNotFoundError(f"No raw prices at {prices} or {fallback_csv}")
+    buckets = partitions or _default_partitions(spark, source)
+    rows = feature_table(bars.repartition(buckets, "ticker"), settings.features)
+    layout = Layout("ticker", buckets=buckets, order=("ticker", "date"), single_files=True)
+    return PartitionedTable.create(rows, output, layout).read()
 
 
 def refresh_features(
@@ -53,7 +80,6 @@ def refresh_features(
     updates: str,
     bar_table: str,
     features: str,
-    partitions: int | None = None,
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Apply updates to the stored bars and recompute the features of the tickers they touch.
@@ -61,14 +87,11 @@ def refresh_features(
     The tickers follow from the updates and not from what changed in the bars, so a refresh that
     stopped between the two tables is completed by running it again.
     """
-    store = BarStore.at(spark, bar_table, settings.storage)
-    table = _stored_features(spark, features, partitions, settings)
-    store.bars.require()
-    table.require()
+    bars, table = (PartitionedTable.open(spark, path) for path in (bar_table, features))
     feed = read_parquet(spark, updates, "price updates")
-    store.apply(feed)
+    BarStore.at(spark, bar_table, settings.storage).apply(feed)
     tickers = usable_updates(feed).select("ticker").distinct()
-    histories = store.bars.read().join(tickers, "ticker", "left_semi")
+    histories = bars.read().join(tickers, "ticker", "left_semi")
     table.replace_keys(tickers, feature_table(histories, settings.features))
     return table.read()
 
@@ -78,23 +101,23 @@ def scaling_sweep(
 ) -> DataFrame:
     """Time and price the feature job for each universe size and partition count of the sweep.
 
-    The bars are cleaned once beforehand, so a timing covers making and writing the features only.
+    ``settings.sweep`` holds both lists. Each setting writes its features to a folder of its own
+    under ``output``. The bars are cleaned once beforehand, so that a timing covers only making and
+    writing the features.
     """
     sweep = settings.sweep
-    usable = read_usable_bars(spark, prices, beside(output, "skipped_files"))
+    usable = read_usable_bars(spark, prices, output)
     universe = materialize(first_tickers(usable, max(sweep.ticker_counts)), "sweep-bars")
     if universe.isEmpty():
         raise ValueError(f"No usable bars at {prices}")
     timings = []
-    for tickers in sweep.ticker_counts:
-        for partitions in sweep.partition_counts:
-            bars = universe.where(F.col("ticker_rank") <= tickers).repartition(partitions, "ticker")
-            features = feature_table(bars, settings.features)
-            started = time.perf_counter()
-            stored = replace_parquet(features, f"{output}/tickers_{tickers}_partitions_{partitions}")
-            seconds = time.perf_counter() - started
-            timings.append(("spark", tickers, partitions, stored.count(), seconds))
-    schema = "engine string, ticker_count int, partitions int, rows bigint, runtime_seconds double"
+    for tickers, partitions in product(sweep.ticker_counts, sweep.partition_counts):
+        bars = universe.where(F.col("ticker_rank") <= tickers).repartition(partitions, "ticker")
+        features = feature_table(bars, settings.features)
+        started = time.perf_counter()
+        stored = replace_parquet(features, f"{output}/tickers_{tickers}_partitions_{partitions}")
+        seconds = time.perf_counter() - started
+        timings.append(("spark", tickers, partitions, stored.count(), seconds))
     cost = runtime_cost(F.col("runtime_seconds"), settings.hourly_rates[DEFAULT_INSTANCE])
-    priced = small_table(spark, timings, schema).withColumn("estimated_t3_large_cost_usd", cost)
+    priced = small_table(spark, timings, _TIMINGS).withColumn("estimated_t3_large_cost_usd", cost)
     return replace_csv(priced, report)

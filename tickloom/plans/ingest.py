@@ -1,59 +1,60 @@
 """Jobs that bring vendor frames and CSV exports into the raw price table."""
 
-import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.concurrency import run_together
 from tickloom.operators import universe, vendor
 from tickloom.operators.bars import deduplicate_bars, usable_bars
 from tickloom.operators.price_files import file_rows, skipped_files
 from tickloom.plans.outputs import beside, report_findings
-from tickloom.sources.filesystem import exists
-from tickloom.sources.partitioned import is_table, read_table
+from tickloom.schemas import BAR_COLUMNS, require_columns
+from tickloom.sources.csv_files import read_csv_files
+from tickloom.sources.filesystem import require_path
+from tickloom.sources.partitioned import PartitionedTable, is_table
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import is_parquet, read_parquet, replace_csv, replace_parquet
-from tickloom.sources.text_files import read_csv_records
+from tickloom.sources.tables import (
+    is_parquet,
+    leaves_cores_idle,
+    read_parquet,
+    replace_csv,
+    replace_parquet,
+)
 
-log = logging.getLogger(__name__)
 
+def read_csv_rows(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """The usable rows of CSV exports. Skipped files are listed beside the job's ``output``."""
+    files = read_csv_files(spark, path)
+    report_findings(skipped_files(files), "Skipped price files", beside(output, "skipped.csv"))
+    return file_rows(files)
 
-def _read_csv_rows(spark: SparkSession, path: str, skipped_report: str) -> DataFrame:
-    records = read_csv_records(spark, path)
-    report_findings(skipped_files(records), "Skipped price files", skipped_report)
-    return file_rows(records)
 
+def read_usable_bars(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Typed, complete bars, repeats included, from a stored table or a ``.parquet`` path.
 
-def read_usable_bars(
-    spark: SparkSession, path: str, skipped_report: str, fallback_csv: str | None = None
-) -> DataFrame:
-    """Typed, complete bars, repeats included, from a ``.parquet`` path or a stored table.
-
-    Any other path is read as CSV, and files that cannot be loaded are listed in the report.
-    ``fallback_csv`` is read only if ``path`` does not exist, never because it is faulty.
+    Any other path is read as by ``read_csv_rows``.
     """
-    if not exists(spark, path):
-        if fallback_csv is None or not exists(spark, fallback_csv):
-            tried = " or ".join(filter(None, (path, fallback_csv)))
-            raise FileNotFoundError(f"No raw prices at {tried}")
-        log.warning("No raw prices at %s; reading the CSV files at %s", path, fallback_csv)
-        return _read_csv_rows(spark, fallback_csv, skipped_report)
-    if is_parquet(path) or is_table(spark, path):
-        return usable_bars(read_table(spark, path, "raw prices"))
-    return _read_csv_rows(spark, path, skipped_report)
-
-
-def read_bars(
-    spark: SparkSession, path: str, skipped_report: str, fallback_csv: str | None = None
-) -> DataFrame:
-    """Like ``read_usable_bars``, with one bar per ticker and date."""
-    return deduplicate_bars(read_usable_bars(spark, path, skipped_report, fallback_csv))
+    require_path(spark, path, "raw prices")
+    if is_table(spark, path):
+        stored = PartitionedTable.open(spark, path).read()
+        require_columns(stored, BAR_COLUMNS, "prices")
+        return stored.select(*BAR_COLUMNS)
+    if is_parquet(path):
+        return usable_bars(spark.read.parquet(path))
+    return read_csv_rows(spark, path, output)
+
+
+def read_bars(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Like ``read_usable_bars``, with one bar per ticker and date, as a stored table has."""
+    usable = read_usable_bars(spark, path, output)
+    return usable if is_table(spark, path) else deduplicate_bars(usable)
 
 
 def load_price_files(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Replace a Parquet bar table by the bars of a folder of CSV exports."""
-    rows = _read_csv_rows(spark, files, beside(output, "skipped_files"))
-    return replace_parquet(deduplicate_bars(rows), output)
+    return replace_parquet(deduplicate_bars(read_csv_rows(spark, files, output)), output)
 
 
 def resolve_universe(spark: SparkSession, downloads: str, empty_report: str) -> DataFrame:
@@ -64,6 +65,18 @@ def resolve_universe(spark: SparkSession, downloads: str, empty_report: str) ->
     return universe.resolve_universe(requests)
 
 
+def read_downloads(
+    spark: SparkSession, downloads: str, download_rows: str, ticker_limit: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The plan of every vendor download, and the bars of their frames."""
+    requests = read_parquet(spark, downloads, "downloads")
+    rows = read_parquet(spark, download_rows, "download rows")
+    if leaves_cores_idle(spark, download_rows):
+        rows = rows.hint("rebalance")
+    plans = materialize(vendor.plan_downloads(requests, ticker_limit), "download-plans")
+    return plans, vendor.long_bars(plans, rows)
+
+
 def ingest_downloads(
     spark: SparkSession,
     downloads: str,
@@ -71,20 +84,29 @@ def ingest_downloads(
     output_parquet: str,
     output_csv: str,
     ticker_limit: int | None = None,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """Replace the raw price table, as Parquet and as CSV, by the bars of all vendor downloads.
 
-    Rejected downloads, and requested tickers without data, are reported beside the Parquet table.
+    If given, ``start`` is the first date to keep and ``end`` the first to leave out. Rejected
+    downloads, and requested tickers without data, are reported beside the Parquet table.
     """
-    requests = read_parquet(spark, downloads, "downloads")
-    rows = read_parquet(spark, download_rows, "download rows")
-    plans = materialize(vendor.plan_downloads(requests, ticker_limit), "download-plans")
-    bars = replace_parquet(vendor.long_bars(plans, rows), output_parquet)
-    replace_csv(bars, output_csv)
+    plans, bars = read_downloads(spark, downloads, download_rows, ticker_limit)
+    if start is not None:
+        bars = bars.where(F.col("date") >= start)
+    if end is not None:
+        bars = bars.where(F.col("date") < end)
+    stored = replace_parquet(bars, output_parquet)
     problems = (
-        vendor.audit_downloads(plans, bars)
-        .select("download_id", "status", F.explode_outer("empty_tickers").alias("ticker_without_data"))
-        .where((F.col("status") != "ok") | F.isnotnull("ticker_without_data"))
+        vendor.audit_downloads(plans, stored)
+        .select("download_id", "status", F.explode_outer("empty_tickers").alias("empty_ticker"))
+        .where((F.col("status") != "ok") | F.isnotnull("empty_ticker"))
+    )
+    report = beside(output_parquet, "problems.csv")
+    run_together(
+        spark,
+        lambda: replace_csv(stored, output_csv),
+        lambda: report_findings(problems, "Rejected downloads and tickers without data", report),
     )
-    report_findings(problems, "Rejected downloads and empty tickers", beside(output_parquet, "problems"))
-    return bars
+    return stored

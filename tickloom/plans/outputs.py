@@ -43,6 +43,10 @@ class OutputPaths:
     def timings(self) -> str:
         return f"{self.results}/{RESULT_FILES['benchmark']}"
 
+    @property
+    def settings(self) -> str:
+        return f"{self.root}/config/settings.json"
+
     def predictions(self, model: str) -> str:
         return f"{self.root}/data/predictions/{model}_predictions.parquet"
 
@@ -54,10 +58,10 @@ def report_findings(findings: DataFrame, title: str, path: str) -> None:
     """Replace the CSV report at ``path`` with all findings, and show the first few in the log."""
     examples = replace_csv(findings, path).take(_LOGGED_FINDINGS)
     if examples:
-        shown = "; ".join(" ".join(str(cell) for cell in row if cell is not None) for row in examples)
+        shown = "; ".join(", ".join(map(str, row)) for row in examples)
         log.warning("%s, all listed in %s: %s", title, path, shown)
 
 
 def beside(path: str, name: str) -> str:
-    """The place of a side report that belongs to the output at ``path``."""
-    return f"{path.rstrip('/')}.{name}.csv"
+    """The place of a side report or table that belongs to the output at ``path``."""
+    return f"{path.rstrip('/')}.{name}"

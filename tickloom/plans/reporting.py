@@ -1,12 +1,17 @@
-"""Jobs that summarise the experiment archive across runs."""
+"""Jobs that summarise the experiment archive across runs, and what the runs cost."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import summaries
+from tickloom.concurrency import run_together
+from tickloom.operators import run_reports, summaries
 from tickloom.operators.archive import METADATA_FILE, RESULT_FILES, index_runs
+from tickloom.operators.costs import fleet_cost
 from tickloom.plans.outputs import report_findings
+from tickloom.settings import Settings
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import replace_csv
+from tickloom.sources.tables import read_parquet, replace_csv
 from tickloom.sources.text_files import read_text_files
 
 SUMMARY_FILES = {
@@ -15,6 +20,8 @@ SUMMARY_FILES = {
     "benchmark": "summary_benchmark.csv",
     "stage": "summary_stage_times.csv",
 }
+PROBLEMS_FILE = "summary_problems.csv"
+SERIES_FILE = "metric_series.csv"
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -27,10 +34,10 @@ def read_runs(spark: SparkSession, archive: str, only_timestamped: bool = False)
     return index_runs(read_archive(spark, archive), only_timestamped)
 
 
-def read_all_results(spark: SparkSession, archive: str, only_timestamped: bool = False) -> DataFrame:
+def read_results(spark: SparkSession, archive: str, only_timestamped: bool = False) -> DataFrame:
     """Every run's result files, parsed once and stored for the reports that read several kinds."""
     results = summaries.parse_results(read_runs(spark, archive, only_timestamped))
-    return materialize(results, "run-results")
+    return materialize(results, "run-results", partition_by="result_kind")
 
 
 def summarize_archive(
@@ -40,11 +47,16 @@ def summarize_archive(
 
     Missing and unusable files are reported and passed over. Returns the collected cells.
     """
-    results = read_all_results(spark, archive, only_timestamped)
-    problems = summaries.result_problems(results)
-    report_findings(problems, "Missing and unusable result files", f"{output}/summary_problems.csv")
-    for kind, names in summaries.column_names(results).items():
-        replace_csv(summaries.text_summary(results, kind, names), f"{output}/{SUMMARY_FILES[kind]}")
+    results = read_results(spark, archive, only_timestamped)
+
+    def write_summary(kind: str) -> None:
+        replace_csv(summaries.text_summary(results, kind), f"{output}/{SUMMARY_FILES[kind]}")
+
+    def write_problems() -> None:
+        problems = summaries.result_problems(results)
+        report_findings(problems, "Missing and unusable result files", f"{output}/{PROBLEMS_FILE}")
+
+    run_together(spark, write_problems, *(partial(write_summary, kind) for kind in RESULT_FILES))
     return summaries.result_cells(results)
 
 
@@ -60,8 +72,27 @@ def write_summary_views(
     spark: SparkSession, archive: str, output: str, only_timestamped: bool = False
 ) -> dict[str, DataFrame]:
     """Replace the short, formatted view of each summary in ``output``, and return them by kind."""
-    results = read_all_results(spark, archive, only_timestamped)
-    return {
-        kind: replace_csv(summaries.summary_view(results, kind), f"{output}/view_{kind}.csv")
-        for kind in RESULT_FILES
-    }
+    results = read_results(spark, archive, only_timestamped)
+
+    def write_view(kind: str) -> DataFrame:
+        return replace_csv(summaries.summary_view(results, kind), f"{output}/view_{kind}.csv")
+
+    views = run_together(spark, *(partial(write_view, kind) for kind in RESULT_FILES))
+    return dict(zip(RESULT_FILES, views))
+
+
+def write_metric_series(
+    spark: SparkSession, archive: str, output: str, only_timestamped: bool = False
+) -> DataFrame:
+    """Replace the table in ``output`` from which results by universe size can be charted."""
+    series = run_reports.metric_series(read_results(spark, archive, only_timestamped))
+    in_order = series.orderBy("series", "group_value", "ticker_limit")
+    return replace_csv(in_order, f"{output}/{SERIES_FILE}")
+
+
+def write_rental_costs(
+    spark: SparkSession, usage: str, report: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Replace the CSV report that prices every machine rental by ``settings.hourly_rates``."""
+    rentals = read_parquet(spark, usage, "instance usage")
+    return replace_csv(fleet_cost(rentals, settings.hourly_rates), report)

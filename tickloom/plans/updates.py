@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.concurrency import run_together
 from tickloom.operators import updates as rules
-from tickloom.plans.ingest import read_bars
+from tickloom.plans.ingest import read_bars, read_usable_bars
 from tickloom.plans.outputs import beside
 from tickloom.schemas import BARS
 from tickloom.settings import Settings, StorageSettings
@@ -16,52 +17,63 @@ from tickloom.sources.tables import read_parquet, replace_parquet
 _VERSIONED_BARS = f"{BARS}, update_id bigint, fetched_at timestamp"
 
 
+def bar_layout(storage: StorageSettings) -> Layout:
+    """Bars are divided by date, so that a day's new bars leave older folders alone."""
+    return Layout("date", period=storage.period, order=("date", "ticker"))
+
+
 @dataclass(frozen=True)
 class BarStore:
-    """The newest version of every bar, partitioned by date, and the updates that were rejected."""
+    """The newest version of every bar, and beside it the updates that were rejected."""
 
     bars: PartitionedTable
     rejected: PartitionedTable
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, storage: StorageSettings = StorageSettings()) -> "BarStore":
+    def at(cls, spark: SparkSession, path: str, storage: StorageSettings) -> "BarStore":
+        """The store at ``path``; it starts empty if there is none."""
+        bars = f"{_VERSIONED_BARS}, change string", bar_layout(storage)
+        rejected = f"{_VERSIONED_BARS}, missing string", Layout("fetched_at", storage.period)
         return cls(
-            PartitionedTable(spark, path, Layout.by_date("date", storage.period, ("ticker", "date"))),
-            PartitionedTable(spark, f"{path.rstrip('/')}.rejected", Layout.by_instant("fetched_at", storage.period)),
+            PartitionedTable.open_or_start(spark, path, *bars),
+            PartitionedTable.open_or_start(spark, beside(path, "rejected"), *rejected),
         )
 
-    def store_history(self, bars: DataFrame) -> None:
-        """Make clean bars the whole table."""
-        self.bars.replace(rules.as_history(bars).withColumn("change", F.lit("kept")))
-
-    def create_if_missing(self) -> None:
-        self.bars.create_if_missing(f"{_VERSIONED_BARS}, change string")
-        self.rejected.create_if_missing(f"{_VERSIONED_BARS}, missing string")
-
     def apply(self, updates: DataFrame) -> None:
         """Upsert a batch of updates. Applying it again, or in another order, changes nothing."""
-        self.create_if_missing()
         usable = rules.usable_updates(updates)
-        self.bars.rewrite(usable, lambda stored: rules.merge_updates(stored, usable))
-        self.rejected.add_distinct(rules.rejected_updates(updates))
+        run_together(
+            self.bars.spark,
+            lambda: self.bars.rewrite(usable, lambda stored: rules.merge_updates(stored, usable)),
+            lambda: self.rejected.add_distinct(rules.rejected_updates(updates)),
+        )
 
 
-def store_history(spark: SparkSession, prices: str, table: str, settings: Settings = Settings()) -> DataFrame:
+def store_history(
+    spark: SparkSession, prices: str, table: str, settings: Settings = Settings()
+) -> DataFrame:
     """Replace the stored bar table by the clean bars of the raw prices."""
-    store = BarStore.at(spark, table, settings.storage)
-    store.store_history(read_bars(spark, prices, beside(table, "skipped_files")))
-    return store.bars.read()
+    history = rules.as_history(read_bars(spark, prices, table)).withColumn("change", F.lit("kept"))
+    return PartitionedTable.create(history, table, bar_layout(settings.storage)).read()
+
 
+def merge_updates(
+    spark: SparkSession, updates: str, table: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Upsert new and corrected bars into the stored bar table, rewriting only their periods.
 
-def merge_updates(spark: SparkSession, updates: str, table: str, settings: Settings = Settings()) -> DataFrame:
-    """Upsert new and corrected bars into the stored bar table, rewriting only their periods."""
+    Updates without a date, a ticker or a finite close go to the table ``<table>.rejected``.
+    """
+    feed = read_parquet(spark, updates, "price updates")
     store = BarStore.at(spark, table, settings.storage)
-    store.apply(read_parquet(spark, updates, "price updates"))
+    store.apply(feed)
     return store.bars.read()
 
 
-def write_revision_history(spark: SparkSession, prices: str, updates: str, output: str) -> DataFrame:
+def write_revision_history(
+    spark: SparkSession, prices: str, updates: str, output: str
+) -> DataFrame:
     """Replace the table of all versions of the bars that the feed has touched."""
-    bars = read_bars(spark, prices, beside(output, "skipped_files"))
+    raw = read_usable_bars(spark, prices, output)
     usable = rules.usable_updates(read_parquet(spark, updates, "price updates"))
-    return replace_parquet(rules.revision_history(bars, usable), output)
+    return replace_parquet(rules.revision_history(raw, usable), output)

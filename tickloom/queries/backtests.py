@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import backtest, strategies
-from tickloom.plans import backtesting
-from tickloom.queries.inputs import bars, new_outputs, table, table_path
+from tickloom.plans import backtesting, training
+from tickloom.queries.inputs import bars, new_outputs, outputs_with_features, table, table_path
 from tickloom.schemas import RUN_KEY
-from tickloom.settings import BASELINE, LOGISTIC_REGRESSION
+from tickloom.settings import ALL_MODELS, BASELINE, LOGISTIC_REGRESSION
 
 
 def clean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,20 @@ def forecast_and_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtesting.forecast_and_backtest(spark, prices, output, LOGISTIC_REGRESSION)
 
 
+def backtest_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw bars to one report: which of the three models trades best after costs?"""
+    prices, output = table_path(data_dir, "prices"), new_outputs(spark).root
+    return backtesting.forecast_and_backtest(spark, prices, output, ALL_MODELS)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest of a classifier that is refitted every quarter, as it would be in live use."""
+    paths = outputs_with_features(spark, data_dir)
+    predictions = paths.predictions("walk_forward")
+    training.write_walk_forward_predictions(spark, paths.features, predictions)
+    return backtesting.run_backtest(spark, predictions, paths.results)
+
+
 def active_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's skill apart from its market exposure: beta, alpha and information ratio."""
     return backtest.active_performance(_daily_portfolios(spark, data_dir))

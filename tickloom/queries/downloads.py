@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import vendor
 from tickloom.plans import ingest
-from tickloom.queries.inputs import new_outputs, table, table_path
-from tickloom.sources.scratch import materialize, scratch_folder
+from tickloom.queries.inputs import download_paths, new_outputs, table_path
+from tickloom.sources.scratch import scratch_folder
 
 
 def resolve_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,13 +16,11 @@ def resolve_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_vendor_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw price table made from all wide vendor frames: a bar per frame row and ticker."""
-    sources = table_path(data_dir, "downloads"), table_path(data_dir, "download_rows")
-    paths = new_outputs(spark)
+    sources, paths = download_paths(data_dir), new_outputs(spark)
     return ingest.ingest_downloads(spark, *sources, paths.raw_parquet, paths.raw_csv)
 
 
 def audit_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which downloads were rejected, and which requested tickers came back without data."""
-    plans = materialize(vendor.plan_downloads(table(spark, data_dir, "downloads")), "download-plans")
-    bars = vendor.long_bars(plans, table(spark, data_dir, "download_rows"))
+    plans, bars = ingest.read_downloads(spark, *download_paths(data_dir))
     return vendor.audit_downloads(plans, bars)

@@ -15,6 +15,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def download_paths(data_dir: str) -> tuple[str, str]:
+    return table_path(data_dir, "downloads"), table_path(data_dir, "download_rows")
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), f"{name} table")
 

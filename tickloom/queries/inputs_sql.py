@@ -26,7 +26,8 @@ def leading_date(text: str) -> str:
 
 
 def lines(text: str) -> str:
-    return rf"list_transform(regexp_split_to_array({text}, '\r\n|\r|\n'), lambda l: {stripped('l')})"
+    pieces = rf"regexp_split_to_array({text}, '\r\n|\r|\n')"
+    return f"list_transform({pieces}, lambda l: {stripped('l')})"
 
 
 def csv_rows(content: str) -> str:

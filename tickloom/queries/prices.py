@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import quality
+from tickloom.operators import adjustments, quality
 from tickloom.operators.bars import first_tickers, usable_bars
 from tickloom.operators.price_files import validate_files
 from tickloom.plans import ingest, updates
 from tickloom.queries.inputs import bars, new_outputs, table, table_path
+from tickloom.sources.csv_files import read_csv_files
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.text_files import read_csv_records
 
 
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,21 @@ def first_n_tickers(spark: SparkSession, data_dir: str, count: int = 10) -> Data
     return first_tickers(usable_bars(table(spark, data_dir, "prices")), count)
 
 
+def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bars with all prices adjusted for splits and payouts."""
+    return adjustments.adjust_prices(bars(spark, data_dir))
+
+
+def unadjusted_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock splits that the raw closes, and so the features, show as a crash or a surge."""
+    return adjustments.unadjusted_splits(bars(spark, data_dir))
+
+
+def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar per ticker and week, dated by its Monday, to forecast at a slower pace."""
+    return adjustments.resample_bars(bars(spark, data_dir), "week")
+
+
 def price_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, what cleaning removes and which suspicious bars remain to distort features."""
     return quality.quality_report(table(spark, data_dir, "prices"))
@@ -44,7 +59,7 @@ def load_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV export, whether it can be loaded, the columns it lacks and its usable rows."""
-    return validate_files(read_csv_records(spark, table_path(data_dir, "price_files")))
+    return validate_files(read_csv_files(spark, table_path(data_dir, "price_files")))
 
 
 def merge_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,43 @@ SELECT *, (dense_rank() OVER (ORDER BY ticker))::INT AS ticker_rank
 FROM ({CLEAN_PRICES}) QUALIFY ticker_rank <= 10
 """
 
+_STATED_ADJUSTMENTS = f"""
+SELECT *, CASE WHEN close > 0 AND adj_close > 0 THEN adj_close / close END AS stated
+FROM ({CLEAN_PRICES})
+"""
+
+ADJUSTED_PRICES = f"""
+WITH bars AS ({_STATED_ADJUSTMENTS}),
+known AS (SELECT ticker, date, stated AS latest FROM bars WHERE stated IS NOT NULL)
+SELECT date, ticker, open * adjustment AS open, high * adjustment AS high,
+    low * adjustment AS low, close * adjustment AS close, close * adjustment AS adj_close,
+    volume, adjustment
+FROM (
+    SELECT bars.*, coalesce(latest, earliest, 1) AS adjustment
+    FROM bars ASOF LEFT JOIN known USING (ticker, date)
+    LEFT JOIN (SELECT ticker, arg_min(latest, date) AS earliest FROM known GROUP BY ALL)
+        USING (ticker)
+)
+"""
+
+UNADJUSTED_SPLITS = f"""
+SELECT ticker, date, stated / lag(stated) OVER w AS split_ratio,
+    close / lag(close) OVER w - 1 AS daily_return,
+    adj_close / lag(adj_close) OVER w - 1 AS adjusted_return
+FROM ({_STATED_ADJUSTMENTS}) WHERE stated IS NOT NULL
+WINDOW w AS (PARTITION BY ticker ORDER BY date)
+QUALIFY abs(ln(split_ratio)) > ln(1.2)
+"""
+
+WEEKLY_BARS = f"""
+SELECT monday AS date, ticker, first(open ORDER BY day) FILTER (open IS NOT NULL) AS open,
+    max(high) AS high, min(low) AS low, last(close ORDER BY day) AS close,
+    last(adj_close ORDER BY day) FILTER (adj_close IS NOT NULL) AS adj_close,
+    sum(volume) AS volume, count(*) AS days
+FROM (SELECT * RENAME (date AS day), date - (isodow(date) - 1)::INT AS monday FROM ({CLEAN_PRICES}))
+GROUP BY monday, ticker
+"""
+
 PRICE_QUALITY_REPORT = f"""
 WITH raw AS (
     SELECT ticker, count(*) AS raw_rows, count(*) FILTER (NOT ({_USABLE})) AS incomplete_rows
@@ -63,7 +100,8 @@ def _cell(name: str) -> str:
 
 
 _FILE_ROWS = f"""
-SELECT * EXCLUDE (names) REPLACE (if(list_contains(names, 'adj_close'), adj_close, close) AS adj_close)
+SELECT * EXCLUDE (names)
+    REPLACE (if(list_contains(names, 'adj_close'), adj_close, close) AS adj_close)
 FROM (
     SELECT {leading_date(_cell("date"))} AS date, upper({_cell("ticker")}) AS ticker,
         {", ".join(f"{number(_cell(name))} AS {name}" for name in MEASURES)},

@@ -16,6 +16,11 @@ def observed_return_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.observed_ratios(table(spark, data_dir, "portfolio_returns"))
 
 
+def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' return month by month and year to date, to see when it gained and lost."""
+    return risk.monthly_returns(table(spark, data_dir, "portfolio_returns"))
+
+
 def rolling_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' return, volatility and Sharpe ratio over its trailing 20 dates."""
     return risk.rolling_risk(table(spark, data_dir, "portfolio_returns"))

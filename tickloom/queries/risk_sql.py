@@ -2,7 +2,9 @@
 
 from tickloom.queries.inputs_sql import finite
 
-_KNOWN = f"SELECT DISTINCT series_id, strategy, date, {finite('daily_return')} AS r FROM portfolio_returns"
+_KNOWN = f"""
+SELECT DISTINCT series_id, strategy, date, {finite("daily_return")} AS r FROM portfolio_returns
+"""
 _FILLED = f"SELECT * REPLACE (coalesce(r, 0) AS r) FROM ({_KNOWN})"
 
 
@@ -22,7 +24,8 @@ def measured(series: str, keys: str) -> str:
     return f"""
     SELECT {keys}, periods, final - 1 AS cumulative_return,
         CASE WHEN final >= 0 THEN pow(final, 252 / periods) - 1 END AS annualized_return,
-        if(daily_volatility = 0, 0, sqrt(252) * mean_daily_return / daily_volatility) AS sharpe_ratio,
+        if(daily_volatility = 0, 0, sqrt(252) * mean_daily_return / daily_volatility)
+            AS sharpe_ratio,
         max_drawdown, win_rate, mean_daily_return, daily_volatility
     FROM (
         SELECT {keys}, count(*) AS periods, arg_max(equity, date) AS final,
@@ -48,6 +51,16 @@ FROM (
 ) GROUP BY series_id, strategy, risk_free_percent
 """
 
+MONTHLY_RETURNS = f"""
+SELECT series_id, strategy, date_trunc('month', date)::DATE AS month_start, count(*) AS periods,
+    product(1 + r) - 1 AS month_return, arg_max(this_year, date) - 1 AS year_to_date_return
+FROM (
+    SELECT *, product(1 + r) OVER (PARTITION BY series_id, strategy, year(date) ORDER BY date)
+        AS this_year
+    FROM ({_FILLED})
+) GROUP BY series_id, strategy, month_start
+"""
+
 ROLLING_RISK = f"""
 SELECT series_id, strategy, date, (count(*) OVER w)::INT AS window_periods,
     product(1 + r) OVER w - 1 AS window_return,

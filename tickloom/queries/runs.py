@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import archive, run_reports, summaries
 from tickloom.plans import experiment, reporting
-from tickloom.queries.inputs import new_outputs, table_path
+from tickloom.queries.inputs import download_paths, new_outputs, table_path
 from tickloom.sources.scratch import materialize, scratch_folder
 
 
@@ -23,7 +23,7 @@ def _written_summary(spark: SparkSession, data_dir: str, kind: str) -> DataFrame
 
 def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stages of one archived experiment with ten tickers per download and the default model."""
-    sources = table_path(data_dir, "downloads"), table_path(data_dir, "download_rows")
+    sources = download_paths(data_dir)
     return experiment.run_experiment(spark, *sources, scratch_folder(spark, "archive"))
 
 
@@ -36,7 +36,8 @@ def discover_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one authoritative copy of each result file in every run folder."""
     files = archive.result_files(reporting.read_runs(spark, _archive(data_dir)))
-    return files.dropna(subset="source_file").select("run_id", "result_kind", "source_file", "copies")
+    found = files.dropna(subset="source_file")
+    return found.select("run_id", "result_kind", "source_file", "copies")
 
 
 def parse_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def comparable_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight series of how runtime, model quality and backtests change with universe size."""
-    return run_reports.metric_series(reporting.read_all_results(spark, _archive(data_dir)))
+    return run_reports.metric_series(reporting.read_results(spark, _archive(data_dir)))
 
 
 def audit_runs(spark: SparkSession, data_dir: str) -> DataFrame:

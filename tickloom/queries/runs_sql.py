@@ -203,7 +203,8 @@ WITH backtests AS (
     FROM ({SUMMARY_MODEL_METRICS}) WHERE model = experiment_model GROUP BY run_id
 )
 SELECT ticker_limit,
-    (row_number() OVER (PARTITION BY ticker_limit ORDER BY model_sharpe DESC, run_id))::INT AS place,
+    (row_number() OVER (PARTITION BY ticker_limit ORDER BY model_sharpe DESC, run_id))::INT
+        AS place,
     run_id, experiment_model, model_sharpe AS sharpe_ratio, buy_hold_sharpe, accuracy
 FROM ({DISCOVER_RUNS}) JOIN ({RUN_CATALOG}) USING (run_id) JOIN backtests USING (run_id)
 LEFT JOIN models USING (run_id)

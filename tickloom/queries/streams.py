@@ -13,7 +13,9 @@ from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming import bars, monitoring, signals
 
 
-def _work_off(spark: SparkSession, follow: Callable[..., StreamingQuery], *sources: str) -> DataFrame:
+def _work_off(
+    spark: SparkSession, follow: Callable[..., StreamingQuery], *sources: str
+) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     follow(spark, *sources, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
     return read_table(spark, f"{folder}/table", "stream table")

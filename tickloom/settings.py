@@ -1,16 +1,19 @@
 """Job parameters, their defaults, and loading them from a TOML or JSON file."""
 
 import json
+import operator
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, fields, is_dataclass
 from datetime import date
+from functools import reduce
 from pathlib import Path
 
 BASELINE = "baseline"
 LOGISTIC_REGRESSION = "logistic_regression"
 RANDOM_FOREST = "random_forest"
 MODEL_NAMES = (BASELINE, LOGISTIC_REGRESSION, RANDOM_FOREST)
+ALL_MODELS = "all"
 
 # On-demand machine prices in US dollars per hour.
 HOURLY_RATES_USD = {"t3_medium": 0.0418, "t3_large": 0.0835}
@@ -24,16 +27,22 @@ def _require(condition: bool, message: str) -> None:
         raise ValueError(message)
 
 
-def check_model_inputs(names: tuple[str, ...]) -> None:
+def check_model_inputs(names: Sequence[str]) -> None:
     """Refuse an empty list of model inputs, and any input that looks ahead."""
     leaks = [name for name in names if name.lower() in LOOK_AHEAD_COLUMNS]
     _require(not leaks, f"Model inputs must not look ahead: {', '.join(leaks)}")
     _require(len(names) > 0, "A model needs at least one input")
 
 
-def check_model_name(name: str) -> None:
-    """Refuse a name that is none of ``MODEL_NAMES``."""
-    _require(name in MODEL_NAMES, f"Unknown model {name!r}; use one of {', '.join(MODEL_NAMES)}")
+def check_model_name(name: str, known: Sequence[str] = MODEL_NAMES) -> None:
+    """Refuse a name that is not among the ``known`` ones."""
+    _require(name in known, f"Unknown model {name!r}; use one of {', '.join(known)}")
+
+
+def chosen_models(choice: str) -> tuple[str, ...]:
+    """The models that a name, or ``all``, stands for."""
+    check_model_name(choice, (*MODEL_NAMES, ALL_MODELS))
+    return MODEL_NAMES if choice == ALL_MODELS else (choice,)
 
 
 @dataclass(frozen=True)
@@ -67,6 +76,10 @@ class FeatureSettings:
     def trend(self) -> tuple[int, int]:
         return self.trend_windows or (min(self.moving_averages), max(self.moving_averages))
 
+    @property
+    def average_names(self) -> tuple[str, ...]:
+        return tuple(f"ma{window}" for window in self.moving_averages)
+
     @property
     def volatility_name(self) -> str:
         return f"rolling_volatility_{self.volatility_window}"
@@ -76,7 +89,7 @@ class FeatureSettings:
         """The feature columns, in the order in which models read them."""
         return (
             "daily_return",
-            *(f"ma{window}" for window in self.moving_averages),
+            *self.average_names,
             self.volatility_name,
             "volume_change",
             *(f"return_lag_{lag}" for lag in self.return_lags),
@@ -154,8 +167,8 @@ class StorageSettings:
     """How tables that change in place are divided into folders.
 
     A change rewrites only the folders it touches. Dated tables get one folder per ``period`` (day,
-    month or year); tables keyed by ticker, run or series get ``buckets`` folders. Neither limits
-    the number of tasks. Large tables want ``day`` and some thousands of buckets.
+    month or year); stream tables keyed by ticker or series get ``buckets`` folders. Neither limits
+    the number of tasks, and a table keeps the layout that it was created with.
     """
 
     period: str = "month"
@@ -205,24 +218,33 @@ class Settings:
         return json.dumps(asdict(self), indent=2, default=str)
 
     @classmethod
-    def from_file(cls, path: str) -> "Settings":
-        """Read a local ``.toml`` or ``.json`` file; whatever it leaves out keeps its default."""
-        parse = json.loads if path.lower().endswith(".json") else tomllib.loads
-        return _from_mapping(cls, parse(Path(path).read_text(encoding="utf-8")))
+    def load(cls, path: str | None = None, changes: Sequence[str] = ()) -> "Settings":
+        """The defaults, overlaid by a local ``.toml`` or ``.json`` file and then by ``changes``.
+
+        A change is a line of TOML, such as ``features.moving_averages=[10, 50]``.
+        """
+        layers = [tomllib.loads("\n".join(changes))]
+        if path is not None:
+            parse = json.loads if path.lower().endswith(".json") else tomllib.loads
+            layers.insert(0, parse(Path(path).read_text(encoding="utf-8")))
+        return _from_layers(cls, layers)
 
 
-def _from_mapping(kind: type, values: Mapping):
+def _from_layers(kind: type, layers: Sequence[Mapping]):
+    """Build a settings class from nested mappings, of which later ones override earlier ones."""
     known = {item.name: item.type for item in fields(kind)}
-    unknown = sorted(set(values) - set(known))
-    _require(not unknown, f"Unknown settings: {', '.join(unknown)}")
-    typed = dict(values)
-    for name, value in values.items():
+    given = {name for layer in layers for name in layer}
+    _require(given <= set(known), f"Unknown settings: {', '.join(sorted(given - set(known)))}")
+
+    def value_of(name: str):
+        values = [layer[name] for layer in layers if name in layer]
+        last = values[-1]
         if is_dataclass(known[name]):
-            typed[name] = _from_mapping(known[name], value)
-        elif isinstance(value, list):
-            typed[name] = tuple(value)
-        elif name == "train_end" and isinstance(value, str):
-            typed[name] = date.fromisoformat(value) if value else None
-        elif name == "hourly_rates":
-            typed[name] = HOURLY_RATES_USD | value
-    return kind(**typed)
+            return _from_layers(known[name], values)
+        if name == "hourly_rates":
+            return reduce(operator.or_, values, HOURLY_RATES_USD)
+        if name == "train_end" and isinstance(last, str):
+            return date.fromisoformat(last) if last else None
+        return tuple(last) if isinstance(last, list) else last
+
+    return kind(**{name: value_of(name) for name in given})

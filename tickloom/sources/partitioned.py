@@ -7,133 +7,131 @@ has one writer at a time.
 """
 
 import json
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import utc_date
+from tickloom.functions.casts import as_date
 from tickloom.sources.filesystem import exists, read_text, write_text
-from tickloom.sources.tables import read_parquet
+from tickloom.sources.tables import parquet_writer, read_parquet
 
 _PART = "part"
-_PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
+_DESCRIPTION = "_table.json"
+_PENDING_ROWS = "_pending/rows"
+_PENDING_PARTS = "_pending/partitions.json"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The rule that sends a row to its partition. The calendar or the bucket count bounds them."""
-
-    name: str
-    partition: Column
-    order: tuple[str, ...]
-    regroup: bool
-
-    @classmethod
-    def by_date(cls, column: str, period: str, order: tuple[str, ...] = ()) -> "Layout":
-        partition = F.date_format(column, _PERIOD_FORMATS[period])
-        return cls(f"{period} of {column}", partition, order, regroup=True)
-
-    @classmethod
-    def by_instant(cls, column: str, period: str) -> "Layout":
-        partition = F.date_format(utc_date(column), _PERIOD_FORMATS[period])
-        return cls(f"UTC {period} of {column}", partition, (column,), regroup=True)
-
-    @classmethod
-    def by_hash(cls, column: str, buckets: int, order: tuple[str, ...] = ()) -> "Layout":
-        """Buckets follow Spark's shuffle hash, so rows grouped by ``column`` need no shuffle."""
-        partition = F.pmod(F.hash(column), F.lit(buckets)).cast("string")
-        return cls(f"{buckets} buckets of {column}", partition, (column, *order), regroup=False)
-
-
-def _manifest(spark: SparkSession, path: str) -> dict | None:
-    text = read_text(spark, f"{path}/_table.json")
-    return json.loads(text) if text else None
-
-
-def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(StructType(list(schema)).add(_PART, "string")).parquet(path)
+    """Rows are divided by the ``period`` of their ``column``, or else into hash ``buckets`` of it.
+
+    Either way the number of partitions does not grow with the rows. Files are sorted by ``order``.
+    A large partition is written by many tasks, unless ``single_files`` asks for one per bucket.
+    """
+
+    column: str
+    period: str | None = None
+    buckets: int | None = None
+    order: Sequence[str] = ()
+    single_files: bool = False
+
+    def partition_of(self, rows: DataFrame) -> Column:
+        if self.period is None:
+            # This is Spark's own shuffle hash, so each bucket is one partition of a shuffle.
+            return F.pmod(F.hash(self.column), F.lit(self.buckets))
+        date = as_date(rows, self.column)
+        month = F.year(date) * 100 + F.month(date)
+        return {"year": F.year(date), "month": month, "day": month * 100 + F.day(date)}[self.period]
+
+    def group(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column and bring each partition's rows together."""
+        placed = rows.withColumn(_PART, self.partition_of(rows))
+        if self.single_files:
+            return placed.repartition(self.buckets, self.column)
+        return placed.hint("rebalance", _PART)
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
-    """Whether this module keeps a table at ``path``."""
-    return _manifest(spark, path) is not None
+    """Whether a ``PartitionedTable`` is stored at ``path``."""
+    return bool(read_text(spark, f"{path}/{_DESCRIPTION}"))
 
 
 def read_table(spark: SparkSession, path: str, what: str) -> DataFrame:
-    """Read a table kept by this module, even an empty one, or any other Parquet table."""
-    manifest = _manifest(spark, path)
-    if manifest is None:
-        return read_parquet(spark, path, what)
-    return _scan(spark, path, StructType.fromJson(manifest["schema"])).drop(_PART)
+    """Read a ``PartitionedTable``, even an empty one, or any other Parquet table."""
+    if is_table(spark, path):
+        return PartitionedTable.open(spark, path).read()
+    return read_parquet(spark, path, what)
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table at ``path``. Rows with the same key must fall into the same partition."""
+    """A stored table. Rows with the same key must fall into the same partition."""
 
     spark: SparkSession
     path: str
+    schema: StructType
     layout: Layout
 
-    def exists(self) -> bool:
-        return is_table(self.spark, self.path)
+    @classmethod
+    def create(cls, rows: DataFrame, path: str, layout: Layout) -> "PartitionedTable":
+        """Store ``rows`` as a table in place of whatever is at ``path``."""
+        table = cls(rows.sparkSession, path, rows.schema, layout)
+        table._write(layout.group(rows), path)
+        table._describe()
+        return table
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "PartitionedTable":
+        """The table at ``path``, with the schema and layout that it was created with."""
+        text = read_text(spark, f"{path}/{_DESCRIPTION}")
+        if not text:
+            raise FileNotFoundError(f"No stored table at {path}")
+        stored = json.loads(text)
+        return cls(spark, path, StructType.fromJson(stored["schema"]), Layout(**stored["layout"]))
 
-    def require(self) -> StructType:
-        """The stored schema; an error if the table is missing or laid out by another rule."""
-        manifest = _manifest(self.spark, self.path)
-        if manifest is None:
-            raise FileNotFoundError(f"No stored table at {self.path}")
-        if manifest["layout"] != self.layout.name:
-            raise ValueError(f"{self.path} is laid out by {manifest['layout']}, not {self.layout.name}")
-        return StructType.fromJson(manifest["schema"])
+    @classmethod
+    def open_or_start(
+        cls, spark: SparkSession, path: str, schema: StructType | str, layout: Layout
+    ) -> "PartitionedTable":
+        """The table at ``path``, or else a new empty one. Other data there is never taken over."""
+        if is_table(spark, path):
+            return cls.open(spark, path)
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        table = cls(spark, path, fields, layout)
+        if exists(spark, path) and table._scan(path).inputFiles():
+            raise FileExistsError(f"{path} holds data that was not stored as a whole table")
+        table._describe()
+        return table
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows, or only the partitions into which rows of ``near`` would fall."""
-        rows = _scan(self.spark, self.path, self.require())
+        rows = self._scan(self.path)
         if near is not None:
             rows = rows.where(F.col(_PART).isin(self._partitions_of(near)))
         return rows.drop(_PART)
 
-    def create_if_missing(self, schema: StructType | str) -> None:
-        """Start an empty table, unless there is one. Other data at the path is never taken over."""
-        if self.exists():
-            return
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        if exists(self.spark, self.path) and _scan(self.spark, self.path, schema).inputFiles():
-            raise FileExistsError(f"{self.path} holds data that was not stored as a whole table")
-        self._write_manifest(schema)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(self._arrange(rows), self.path, "overwrite", "static")
-        self._write_manifest(rows.schema)
-
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading any. A replay adds copies, so readers must ignore copies."""
-        self._write(self._arrange(rows.select(*self.require().names)), self.path, "append", "static")
+        self._write(self._grouped(rows), self.path, mode="append")
 
     def rewrite(self, near: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions into which ``near`` falls by ``revise`` of their stored rows.
 
         ``revise`` must change nothing when applied to its own result, as a replay does just that.
         """
-        schema = self.require()
-        self._publish_pending(schema)
-        stored = _scan(self.spark, self.path, schema)
+        self._publish_pending()
+        stored = self._scan(self.path)
         if not stored.inputFiles():
-            first_rows = revise(stored.drop(_PART).limit(0)).select(*schema.names)
-            self._write(self._arrange(first_rows), self.path, "overwrite", "dynamic")
-            return
-        touched = self._partitions_of(near)
-        if touched:
+            first_rows = revise(stored.drop(_PART).limit(0))
+            self._write(self._grouped(first_rows), self.path, scope="dynamic")
+        elif touched := self._partitions_of(near):
             revised = revise(stored.where(F.col(_PART).isin(touched)).drop(_PART))
-            self._write(self._arrange(revised.select(*schema.names)), self._pending_rows, "overwrite", "static")
-            write_text(self.spark, self._pending_list, json.dumps(touched))
-            self._publish_pending(schema)
+            self._write(self._grouped(revised), f"{self.path}/{_PENDING_ROWS}")
+            write_text(self.spark, f"{self.path}/{_PENDING_PARTS}", json.dumps(touched))
+            self._publish_pending()
 
     def add_distinct(self, rows: DataFrame) -> None:
         """Insert the rows that the table does not hold yet."""
@@ -145,42 +143,34 @@ class PartitionedTable:
             keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows)
         )
 
-    @property
-    def _pending_rows(self) -> str:
-        return f"{self.path}/_pending/rows"
-
-    @property
-    def _pending_list(self) -> str:
-        return f"{self.path}/_pending/partitions.json"
-
-    def _publish_pending(self, schema: StructType) -> None:
-        listed = read_text(self.spark, self._pending_list)
+    def _publish_pending(self) -> None:
+        listed = read_text(self.spark, f"{self.path}/{_PENDING_PARTS}")
         if not listed:
             return
-        pending = _scan(self.spark, self._pending_rows, schema)
-        ordered = pending.sortWithinPartitions(_PART, *self.layout.order)
-        self._write(ordered, self.path, "overwrite", "dynamic")
+        pending = self._scan(f"{self.path}/{_PENDING_ROWS}")
+        self._write(pending, self.path, scope="dynamic")
         # A dynamic overwrite leaves alone the partitions that have lost all their rows.
         filled = {name.rsplit("/", 2)[1] for name in pending.inputFiles()}
         for folder in {f"{_PART}={value}" for value in json.loads(listed)} - filled:
-            pending.drop(_PART).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        write_text(self.spark, self._pending_list, "")
-
-    def _write_manifest(self, schema: StructType) -> None:
-        manifest = {"layout": self.layout.name, "schema": schema.jsonValue()}
-        write_text(self.spark, f"{self.path}/_table.json", json.dumps(manifest))
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return rows.agg(F.collect_set(self.layout.partition)).first()[0]
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn(_PART, self.layout.partition)
-        if self.layout.regroup:
-            # Rebalancing gives few files to a small partition and many tasks to a large one.
-            rows = rows.hint("rebalance", _PART)
-        return rows.sortWithinPartitions(_PART, *self.layout.order)
-
-    @staticmethod
-    def _write(rows: DataFrame, path: str, mode: str, scope: str) -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
-        writer.partitionBy(_PART).parquet(path)
+            pending.drop(_PART).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        write_text(self.spark, f"{self.path}/{_PENDING_PARTS}", "")
+
+    def _describe(self) -> None:
+        description = {"layout": asdict(self.layout), "schema": self.schema.jsonValue()}
+        write_text(self.spark, f"{self.path}/{_DESCRIPTION}", json.dumps(description))
+
+    def _scan(self, path: str) -> DataFrame:
+        with_partition = StructType(list(self.schema)).add(_PART, "integer")
+        return self.spark.read.schema(with_partition).parquet(path)
+
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(self.layout.partition_of(rows))).first()[0]
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        return self.layout.group(rows.select(*self.schema.names))
+
+    def _write(
+        self, grouped: DataFrame, path: str, mode: str = "overwrite", scope: str = "static"
+    ) -> None:
+        writer = parquet_writer(grouped.sortWithinPartitions(_PART, *self.layout.order))
+        writer.partitionBy(_PART).save(path, mode=mode, partitionOverwriteMode=scope)

@@ -2,11 +2,14 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.sources.filesystem import require_path
+from tickloom.sources.filesystem import require_path, total_bytes
+
+# What one scan task reads under Spark's default settings.
+SCAN_TASK_BYTES = 128 * 1024 * 1024
 
 # Standard CSV: inner quotes doubled, padding kept, instants in UTC with microseconds.
 _CSV_OPTIONS = {
@@ -29,9 +32,24 @@ def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    """Whether the data is too small to give every core a scan task of its own.
+
+    Rows that are costly to parse are then worth a shuffle, whose size this test also bounds.
+    """
+    return total_bytes(spark, path) < spark.sparkContext.defaultParallelism * SCAN_TASK_BYTES
+
+
+def parquet_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries for doubles, since they hardly ever repeat."""
+    doubles = (name for name, kind in frame.dtypes if kind == "double")
+    plain = {f"parquet.enable.dictionary#{name}": False for name in doubles}
+    return frame.write.format("parquet").options(**plain)
+
+
 def replace_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` and return what is stored there."""
-    frame.write.mode("overwrite").parquet(path)
+    parquet_writer(frame).save(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -55,4 +73,5 @@ def append_csv(frame: DataFrame, path: str) -> None:
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of result rows as a one-partition table of literals; it needs no Python worker."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))
+    typed = structs.cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))

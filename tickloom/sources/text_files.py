@@ -11,15 +11,10 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.csv_text import data_records, header_record
-from tickloom.functions.text import has_text
 from tickloom.schemas import TEXT_FILES
 from tickloom.sources.filesystem import is_file, qualified, require_path
-from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import is_parquet
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 _CSV_PART = r"(?<=\.csv)/part-[^/]*\.csv\z"
 
@@ -42,61 +37,6 @@ def whole_files(scan: DataFrame, root: str) -> DataFrame:
     )
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """One row per data ``record`` of each file, beside the file's ``header_record``.
-
-    A file without data keeps one row with a null record, so that it can still be reported.
-    """
-    content = F.col("content")
-    described = files.withColumns(
-        {"readable": content.isNotNull(), "header_record": header_record(content)}
-    )
-    return described.select(
-        "path",
-        "readable",
-        "header_record",
-        F.explode_outer(data_records(content)).alias("record"),
-    )
-
-
-def read_csv_records(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The ``csv_records`` of a CSV file, a folder of them, or a packed collection.
-
-    Files above ``whole_file_bytes`` are read line by line by many tasks. As with Spark's own CSV
-    source, their cells cannot hold line breaks, and lines equal to their header are skipped.
-    """
-    require_path(spark, path, "CSV files")
-    if is_parquet(path):
-        return csv_records(spark.read.schema(TEXT_FILES).parquet(path))
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
-    records = csv_records(whole_files(small, path))
-    large = spark.read.text(path, recursiveFileLookup=True).where(is_large)
-    return records if large.isEmpty() else records.unionByName(_split_file_records(large, path))
-
-
-def _split_file_records(scan: DataFrame, root: str) -> DataFrame:
-    lines = scan.where(has_text(F.col("value"))).select(
-        relative_path(scan.sparkSession, root).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.make_valid_utf8("value").alias("record"),
-    )
-    headers = (
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .groupBy("path")
-        .agg(F.min_by("record", F.struct("block", "line")).alias("header_record"))
-    )
-    # Once written, the headers have a known size, and Spark broadcasts them only if it is small.
-    return lines.join(materialize(headers, "csv-headers"), "path").select(
-        "path",
-        F.lit(True).alias("readable"),
-        "header_record",
-        F.nullif("record", "header_record").alias("record"),
-    )
-
-
 def read_text_files(spark: SparkSession, path: str, names: Collection[str], what: str) -> DataFrame:
     """``path`` and ``content`` of every file; in a real folder only ``names`` are opened.
 

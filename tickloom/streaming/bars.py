@@ -3,22 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.concurrency import run_together
 from tickloom.operators.price_files import best_sourced_bars, file_rows, skipped_files
-from tickloom.plans.updates import BarStore
+from tickloom.plans.outputs import beside
+from tickloom.plans.updates import BarStore, bar_layout
 from tickloom.schemas import BARS, PRICE_UPDATES
 from tickloom.settings import Settings
+from tickloom.sources.csv_files import parse_csv_files
 from tickloom.sources.partitioned import Layout, PartitionedTable
-from tickloom.sources.text_files import csv_records
 from tickloom.streaming import feeds
 
 
 def follow_latest_bars(
     spark: SparkSession, updates: str, table: str, checkpoint: str, settings: Settings = Settings()
 ) -> StreamingQuery:
-    """Upsert the price feed into the stored bar table, keeping rejected updates beside it."""
-    store = BarStore.at(spark, table, settings.storage)
+    """Upsert the price feed into the stored bar table.
+
+    Updates without a date, a ticker or a finite close go to the table ``<table>.rejected``.
+    """
     feed = feeds.read_feed(spark, updates, PRICE_UPDATES, settings.stream)
-    store.create_if_missing()
+    store = BarStore.at(spark, table, settings.storage)
     return feeds.start(feed, store.apply, checkpoint, settings.stream)
 
 
@@ -27,18 +31,27 @@ def follow_price_files(
 ) -> StreamingQuery:
     """Load each CSV export once as it lands, keeping one bar per ticker and date.
 
-    Files that cannot be loaded are listed in the table ``<table>.skipped_files``.
+    Files that cannot be loaded are listed in the table ``<table>.skipped``.
     """
     landed = feeds.read_landing_files(spark, files, settings.stream)
-    bars = PartitionedTable(spark, table, Layout.by_date("date", settings.storage.period, ("ticker", "date")))
-    skipped = PartitionedTable(spark, f"{table.rstrip('/')}.skipped_files", Layout.by_hash("path", settings.storage.buckets))
-    bars.create_if_missing(f"{BARS}, source_file string")
-    skipped.create_if_missing("path string, status string, missing_columns string")
+    bars = PartitionedTable.open_or_start(
+        spark, table, f"{BARS}, source_file string", bar_layout(settings.storage)
+    )
+    skipped = PartitionedTable.open_or_start(
+        spark,
+        beside(table, "skipped"),
+        "path string, status string, missing_columns string",
+        Layout("path", buckets=settings.storage.buckets),
+    )
 
     def load(batch: DataFrame) -> None:
-        records = csv_records(batch)
-        rows = file_rows(records)
-        bars.rewrite(rows, lambda stored: best_sourced_bars(stored.unionByName(rows)))
-        skipped.add_distinct(skipped_files(records))
+        # A batch often holds fewer files than there are cores.
+        exports = parse_csv_files(batch, spread=True)
+        rows = file_rows(exports)
+        run_together(
+            spark,
+            lambda: bars.rewrite(rows, lambda stored: best_sourced_bars(stored.unionByName(rows))),
+            lambda: skipped.add_distinct(skipped_files(exports)),
+        )
 
     return feeds.start(landed, load, checkpoint, settings.stream)

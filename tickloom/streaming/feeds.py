@@ -8,12 +8,13 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tickloom.schemas import TEXT_FILES
 from tickloom.settings import StreamSettings
 from tickloom.sources.filesystem import is_file, require_path
-from tickloom.sources.scratch import cached
 from tickloom.sources.tables import is_parquet
 from tickloom.sources.text_files import whole_files
 
 
-def _open(spark: SparkSession, reader: DataStreamReader, path: str, pace: StreamSettings) -> DataFrame:
+def _open(
+    spark: SparkSession, reader: DataStreamReader, path: str, pace: StreamSettings
+) -> DataFrame:
     require_path(spark, path, "feed")
     if is_file(spark, path):
         # A file stream needs a folder or a pattern; this pattern matches just the one file.
@@ -40,11 +41,6 @@ def start(
     stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, pace: StreamSettings
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``handle``, which must tolerate a replay."""
-
-    def run_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            handle(batch)
-
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(run_batch).trigger(**trigger).start()
+    return writer.foreachBatch(lambda batch, _: handle(batch)).trigger(**trigger).start()

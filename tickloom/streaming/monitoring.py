@@ -1,10 +1,6 @@
-"""Streams that watch the price feed, the models' hit rates and the portfolios' risk.
+"""Streams that watch the price feed, the models' hit rates and the portfolios' risk."""
 
-Two of them append what arrives to a ledger beside their checkpoint and then recompute only the
-hours or series that the batch touched. Their results ignore copies, so a replay does no harm.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,28 +8,34 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators.evaluation import monthly_quality
 from tickloom.operators.quality import feed_messages, hourly_activity
 from tickloom.operators.risk import current_risk
-from tickloom.schemas import PORTFOLIO_RETURNS, PREDICTIONS, PRICE_UPDATES, RUN_KEY, SERIES_KEY
+from tickloom.schemas import PORTFOLIO_RETURNS, PREDICTIONS, PRICE_UPDATES, RUN_KEY
 from tickloom.settings import Settings, StreamSettings
 from tickloom.sources.partitioned import Layout, PartitionedTable
+from tickloom.sources.scratch import cached
 from tickloom.streaming import feeds
 
 
 def _follow_ledger(
     entries: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    published: PartitionedTable,
+    layout: Layout,
+    table: str,
     checkpoint: str,
     pace: StreamSettings,
 ) -> StreamingQuery:
-    ledger = PartitionedTable(published.spark, f"{checkpoint}/ledger", published.layout)
-    ledger.create_if_missing(entries.schema)
-    published.create_if_missing(summarize(ledger.read()).schema)
+    """Keep all entries beside the checkpoint, and summarize anew the keys that a batch touches.
+
+    The key is the layout's column. ``summarize`` must ignore copies, so that a replay is harmless.
+    """
+    spark, key = entries.sparkSession, layout.column
+    ledger = PartitionedTable.open_or_start(spark, f"{checkpoint}/ledger", entries.schema, layout)
+    summaries = summarize(ledger.read())
+    published = PartitionedTable.open_or_start(spark, table, summaries.schema, layout)
 
     def publish(batch: DataFrame) -> None:
         ledger.append(batch.distinct())
-        touched = batch.select(*keys).distinct()
-        known = ledger.read(near=batch).join(touched, list(keys), "left_semi")
+        touched = batch.select(key).distinct()
+        known = ledger.read(near=batch).join(touched, key, "left_semi")
         published.replace_keys(touched, summarize(known))
 
     return feeds.start(entries, publish, f"{checkpoint}/progress", pace)
@@ -42,23 +44,27 @@ def _follow_ledger(
 def follow_feed_activity(
     spark: SparkSession, updates: str, table: str, checkpoint: str, settings: Settings = Settings()
 ) -> StreamingQuery:
-    """Keep the hourly counts of the price feed's messages, rejects, late bars and tickers current."""
+    """Keep hourly counts of the price feed's messages, rejects, late bars and tickers current."""
     messages = feed_messages(feeds.read_feed(spark, updates, PRICE_UPDATES, settings.stream))
-    hours = PartitionedTable(spark, table, Layout.by_instant("window_start", settings.storage.period))
-    return _follow_ledger(messages, hourly_activity, ["window_start"], hours, checkpoint, settings.stream)
+    by_hour = Layout("window_start", period=settings.storage.period)
+    return _follow_ledger(messages, hourly_activity, by_hour, table, checkpoint, settings.stream)
 
 
 def follow_portfolio_risk(
     spark: SparkSession, returns: str, table: str, checkpoint: str, settings: Settings = Settings()
 ) -> StreamingQuery:
-    """Keep each return series' equity and drawdown current; a late return takes its place by date."""
+    """Keep each series' equity and drawdown current; a late return takes its place by date."""
     feed = feeds.read_feed(spark, returns, PORTFOLIO_RETURNS, settings.stream)
-    series = PartitionedTable(spark, table, Layout.by_hash("series_id", settings.storage.buckets))
-    return _follow_ledger(feed, current_risk, SERIES_KEY, series, checkpoint, settings.stream)
+    by_series = Layout("series_id", buckets=settings.storage.buckets)
+    return _follow_ledger(feed, current_risk, by_series, table, checkpoint, settings.stream)
 
 
 def follow_prediction_quality(
-    spark: SparkSession, predictions: str, table: str, checkpoint: str, settings: Settings = Settings()
+    spark: SparkSession,
+    predictions: str,
+    table: str,
+    checkpoint: str,
+    settings: Settings = Settings(),
 ) -> StreamingQuery:
     """Keep each model's monthly confusion counts, accuracy and F1 current.
 
@@ -66,10 +72,12 @@ def follow_prediction_quality(
     batch exactly once; the table only receives the totals that changed.
     """
     totals = monthly_quality(feeds.read_feed(spark, predictions, PREDICTIONS, settings.stream))
-    months = PartitionedTable(spark, table, Layout.by_date("month_start", "month", RUN_KEY))
-    months.create_if_missing(totals.schema)
+    by_month = Layout("month_start", period="month", order=RUN_KEY)
+    months = PartitionedTable.open_or_start(spark, table, totals.schema, by_month)
 
-    def publish(changed: DataFrame) -> None:
-        months.replace_keys(changed.select(*RUN_KEY, "month_start"), changed)
+    def publish(batch: DataFrame) -> None:
+        # Without the cache, each use of the batch would load the state store again.
+        with cached(batch) as changed:
+            months.replace_keys(changed.select(*RUN_KEY, "month_start"), changed)
 
     return feeds.start(totals, publish, checkpoint, settings.stream)

@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.classification import up_entry
 from tickloom.models.classifiers import load_model, with_forecast
-from tickloom.operators.evaluation import up_entry
 from tickloom.operators.features import newest_indicators
 from tickloom.operators.updates import as_history, latest_bars, newest_versions, usable_updates
 from tickloom.plans.ingest import read_bars
-from tickloom.plans.outputs import beside
 from tickloom.schemas import PRICE_UPDATES
 from tickloom.settings import Settings
-from tickloom.sources.partitioned import Layout, PartitionedTable
+from tickloom.sources.partitioned import Layout, PartitionedTable, is_table
 from tickloom.streaming import feeds
 
 
@@ -34,21 +33,27 @@ def _follow_tickers(
 ) -> StreamingQuery:
     """After each batch, publish ``describe`` of the newest indicators of the tickers it touched."""
     feed = feeds.read_feed(spark, updates, PRICE_UPDATES, settings.stream)
-    layout = Layout.by_hash("ticker", settings.storage.buckets)
-    lookback = settings.features.lookback
-    recent = PartitionedTable(spark, f"{checkpoint}/recent_bars", layout)
-    if not recent.exists():
-        bars = read_bars(spark, history, beside(table, "skipped_files"))
-        recent.replace(latest_bars(as_history(bars), lookback))
-    published = PartitionedTable(spark, table, layout)
-    published.create_if_missing(describe(newest_indicators(recent.read(), settings.features)).schema)
+    layout = Layout("ticker", buckets=settings.storage.buckets, order=("ticker",))
+    lookback, state = settings.features.lookback, f"{checkpoint}/recent_bars"
+    if not is_table(spark, state):
+        bars = read_bars(spark, history, table)
+        PartitionedTable.create(as_history(latest_bars(bars, lookback)), state, layout)
+    recent = PartitionedTable.open(spark, state)
+
+    def described(windows: DataFrame) -> DataFrame:
+        return describe(newest_indicators(windows, settings.features))
+
+    schema = described(recent.read()).schema
+    published = PartitionedTable.open_or_start(spark, table, schema, layout)
 
     def publish(batch: DataFrame) -> None:
         usable = usable_updates(batch)
         tickers = usable.select("ticker").distinct()
-        recent.rewrite(usable, lambda stored: latest_bars(newest_versions(stored.unionByName(usable)), lookback))
+        recent.rewrite(
+            usable, lambda stored: latest_bars(newest_versions(stored, usable), lookback)
+        )
         windows = recent.read(near=usable).join(tickers, "ticker", "left_semi")
-        published.replace_keys(tickers, describe(newest_indicators(windows, settings.features)))
+        published.replace_keys(tickers, described(windows))
 
     return feeds.start(feed, publish, f"{checkpoint}/progress", settings.stream)
 
@@ -62,11 +67,11 @@ def follow_trend_signals(
     settings: Settings = Settings(),
 ) -> StreamingQuery:
     """Keep the indicators and trend signal of every updated ticker's latest bar current."""
-    averages = (f"ma{window}" for window in dict.fromkeys(settings.features.trend))
-    columns = ["ticker", "date", "close", "daily_return", *averages, settings.features.volatility_name]
+    averages = [f"ma{window}" for window in dict.fromkeys(settings.features.trend)]
+    indicators = ["daily_return", *averages, settings.features.volatility_name]
 
     def signals(latest: DataFrame) -> DataFrame:
-        return latest.select(*columns, "baseline_prediction")
+        return latest.select("ticker", "date", "close", *indicators, "baseline_prediction")
 
     return _follow_tickers(spark, history, updates, table, checkpoint, settings, signals)
 
