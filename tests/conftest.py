@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.market import write_market
 from tests.odd_tables import write_odd_tables
 from tickloom.operators.ordered import MAX_GROUP_ROWS_SETTING
 
@@ -34,13 +35,21 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     """Small tables full of edge cases."""
     folder = tmp_path_factory.mktemp("odd tables")
     write_odd_tables(folder)
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def market_dir(spark, tmp_path_factory) -> str:
+    """Two years of prices from which models can learn, and a feed that continues them."""
+    folder = tmp_path_factory.mktemp("market")
+    write_market(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Make every group of more than three rows count as too large for one task."""

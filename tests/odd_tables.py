@@ -7,9 +7,7 @@ import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
-
-from tests.support import INF, NAN, arrow_table, day
+from tests.support import INF, NAN, day, write_parquet
 from tickloom import schemas
 
 DOWNLOADS = (
@@ -24,7 +22,7 @@ USAGE = "usage_id bigint, run_id string, instance_type string, hours double, ins
 TICKERS = ["AAA", "aaa ", "", "NULL", "éqt", 'Q"1,X', "\U0001f4c8", "Ａ", "HOT", "SHORT"]
 BAD_NUMBERS = [None, NAN, INF, -INF]
 NUMBER_CELLS = [
-    *("12.5", "7", " 3.25\t", "1e2", "-4.5E-1", "+.5", "6.", "0", "-0.0", " 9"),
+    *("12.5", "7", " 3.25\t", "1e2", "-4.5E-1", "+.5", "6.", "0", "-0.0", "\u00a09"),
     *("", "n/a", "NaN", "inf", "-", "1d", "0x1p3", "1e999", "1_000", "1,204.50", "١٢"),
 ]
 DATE_CELLS = [
@@ -86,6 +84,10 @@ def _csv(rng: random.Random, header: list[str], rows: list[list[str]]) -> str:
     return ending.join(lines) + rng.choice(["", ending])
 
 
+def _random_rows(rng: random.Random, choices_per_column: list, count: int) -> list[list[str]]:
+    return [[rng.choice(choices) for choices in choices_per_column] for _ in range(count)]
+
+
 def _price_files(rng: random.Random) -> list:
     usual = ",".join(schemas.BAR_COLUMNS)
     files = [("null.csv", None), ("empty.csv", ""), ("blank.csv", " \n\t\r\n"), ("head.csv", usual)]
@@ -99,8 +101,8 @@ def _price_files(rng: random.Random) -> list:
     for number in range(24):
         header = [*schemas.BAR_COLUMNS, *rng.sample(["remark", "close", "Adj Close", ""], 2)]
         rng.shuffle(header)
-        header = [_spoil(rng, name, 0.2, [name.upper(), name.title(), f" {name}"]) for name in header]
-        rows = [[rng.choice(choices.get(name.lower(), NUMBER_CELLS)) for name in header] for _ in range(25)]
+        header = [_spoil(rng, n, 0.2, [n.upper(), n.title(), f" {n}"]) for n in header]
+        rows = _random_rows(rng, [choices.get(name.lower(), NUMBER_CELLS) for name in header], 25)
         ragged = [_spoil(rng, cells, 0.2, [cells[:-3], [*cells, "9"]]) for cells in rows]
         files.append((f"raw/export {number}.csv", _csv(rng, header, ragged + ragged[:2])))
     for part, numbers in enumerate((range(0, 14), range(10, 30))):
@@ -125,10 +127,12 @@ def _downloads(rng: random.Random) -> tuple[list, list]:
         sent = rng.sample(["AAA", "BBB", "ccc", "ÉQT", "CLOSE", "OTHER", None], 4)
         columns = [(ticker, name) for ticker in sent for name in rng.sample(fields, 6)]
         flat = [(name, None) for name in rng.sample(fields, 6)]
-        header = rng.choice([columns, columns, [column[::-1] for column in columns], flat, flat, []])
+        swapped = [column[::-1] for column in columns]
+        header = rng.choice([columns, columns, swapped, flat, flat, []])
         sources = (some_symbols(), ticker_file(), ticker_file(), some_symbols())
         limit = rng.choice([None, 0, -1, 1, 2, 2**31 - 1])
-        downloads.append((download_id, *(_spoil(rng, s, 0.5, [None]) for s in sources), limit, header))
+        given = (_spoil(rng, source, 0.5, [None]) for source in sources)
+        downloads.append((download_id, *given, limit, header))
         for _ in range(rng.choice([0, 6, 12])):
             cells = rng.choices([*NUMBER_CELLS, None], k=rng.choice([len(header)] * 3 + [3, 40]))
             rows.append((download_id, rng.choice([*DATE_CELLS, *DATE_CELLS[:4], None]), cells))
@@ -140,15 +144,16 @@ def _predictions(rng: random.Random) -> list:
         ("one day", "baseline", day(1), "A", 1.0, 0.01, 1.0, 1.0),
         ("no labels", "baseline", day(1), "A", 1.0, 0.01, None, 1.0),
         ("unusable", "baseline", day(1), "A", 1.0, INF, 1.0, NAN),
-        ("one class", "random_forest", day(1), "A", 1.0, 1.5, 1.0, 1.0, 0.0, [0.0, 1.0], [0.0, 80.0]),
+        ("one class", "random_forest", day(1), "A", 1.0, 1.5, 1.0, 1.0, 0.0, [0, 1], [0, 80]),
     ]
     rows += [("in cash", "baseline", day(n), "A", 1.0, 0.0, 0.0, 0.0) for n in range(4)]
     for run in ("hot", "", ' r,"2"\n'):
         for model in ("baseline", "logistic_regression", "random_forest"):
             for _ in range(150 if run == "hot" else 40):
                 move = _spoil(rng, rng.gauss(0.004, 0.02), 0.04, [-1.0, -2.5, 0.0])
-                chance = _spoil(rng, rng.choice([0.1, 0.45, 0.5, 0.55, 0.6, 0.7, 1.0]), 0.1, [*BAD_NUMBERS, 1.2])
-                scores = _spoil(rng, [0.5, chance], 0.1, [None, [], [0.5]]) if model != "baseline" else None
+                chance = rng.choice([0.1, 0.45, 0.5, 0.55, 0.6, 0.7, 1.0])
+                pair = [0.5, _spoil(rng, chance, 0.1, [*BAD_NUMBERS, 1.2])]
+                scores = None if model == "baseline" else _spoil(rng, pair, 0.1, [None, [], [0.5]])
                 rows.append(
                     (
                         run,
@@ -190,6 +195,39 @@ def _portfolio_returns(rng: random.Random) -> list:
     return rows + rows[::3]
 
 
+RESULT_HEADERS = {
+    "model_metrics.csv": "timestamp_utc model test_rows accuracy f1".split(),
+    "backtest_metrics.csv": "strategy cumulative_return sharpe_ratio max_drawdown win_rate".split(),
+    "benchmark_results.csv": "engine ticker_count partitions rows runtime_seconds".split(),
+    "stage_times.csv": "run_id ticker_limit model stage runtime_seconds git_commit".split(),
+}
+RESULT_NUMBERS = [*NUMBER_CELLS[:12], *"10 10.0 0.00005 0.03125 -0.00001 1e23 0.12345".split()]
+RESULT_TEXTS = {
+    "model": ["random_forest", "random_forest", "baseline", ""],
+    "strategy": ["model_long_cash", "model_long_cash", "equal_weight_buy_hold", " other", ""],
+    "engine": ["spark", "Spark", ""],
+    "stage": ["download", "feature_engineering", "train", "benchmark", "total_pipeline", ""],
+    "ticker_limit": ["10", "10.0", " 1e1", "10.5", "ten", "", ""],
+    "git_commit": ["0041377", "1e5", ""],
+    "note": ['tagged "nightly", cold', "two\nlines"],
+}
+METADATA_LINES = [
+    *("ticker_limit=10", "ticker_limit = +50", "ticker_limit=10.0", "limit=-3", "Limit=8"),
+    *("model=random_forest", "model=", "\thostname = a=b ", "git_commit=0041377", "git_commit="),
+    *("timestamp=noon:", "timestamp=2025", "- model=x", "-key=1", "=only value", "no sign", ""),
+    *("exit_code=0", "exit_code=0", "exit_code=1", "exit_code=00"),
+]
+
+
+def _result_file(rng: random.Random, usual: list[str]) -> str | None:
+    header = [*usual, *rng.sample(["note", "F1", "", "a.b`c", "hostname", usual[1]], 2)]
+    header = rng.sample(header, len(header) - rng.choice([0, 0, 1]))
+    choices = [RESULT_TEXTS.get(name, RESULT_NUMBERS) for name in header]
+    rows = _random_rows(rng, choices, rng.choice([0, 3, 8]))
+    ragged = [_spoil(rng, cells, 0.06, [cells[:2], cells[:-1], [*cells, ""]]) for cells in rows]
+    return _spoil(rng, _csv(rng, header, ragged), 0.1, [None, "", "\n "])
+
+
 def _run_files(rng: random.Random) -> list:
     folders = [
         *(f"2025-01-{n:02}_1200{'30' * (n % 2)}_limit_10_random_forest" for n in range(1, 25)),
@@ -198,41 +236,20 @@ def _run_files(rng: random.Random) -> list:
         *("limit_99999999999999999999_limit_4", "limit_5x_limit_6", ""),
     ]
     places = ["", "results/", "data/results/", "backup/z/", "backup-2/", "out/data/results/"]
-    lines = [
-        *("ticker_limit=10", "ticker_limit = +50", "ticker_limit=10.0", "limit=-3", "Limit=8"),
-        *("model=random_forest", "model=", "\thostname = a=b ", "git_commit=0041377", "git_commit="),
-        *("timestamp=noon:", "timestamp=2025", "- model=x", "-key=1", "=only value", "no sign", ""),
-        *("exit_code=0", "exit_code=0", "exit_code=1", "exit_code=00"),
-    ]
-    numbers = [*NUMBER_CELLS[:12], "10", "10.0", "0.00005", "0.03125", "-0.00001", "1e23", "0.12345"]
-    texts = {
-        "model": ["random_forest", "random_forest", "baseline", ""],
-        "strategy": ["model_long_cash", "model_long_cash", "equal_weight_buy_hold", " other", ""],
-        "engine": ["spark", "Spark", ""],
-        "stage": ["download", "feature_engineering", "train", "benchmark", "total_pipeline", ""],
-        "ticker_limit": ["10", "10.0", " 1e1", "10.5", "ten", "", ""],
-        "git_commit": ["0041377", "1e5", ""],
-        "note": ['tagged "nightly", cold', "two\nlines"],
-    }
-    columns = {
-        "model_metrics.csv": "timestamp_utc model test_rows accuracy f1".split(),
-        "backtest_metrics.csv": "strategy cumulative_return sharpe_ratio max_drawdown win_rate".split(),
-        "benchmark_results.csv": "engine ticker_count partitions rows runtime_seconds".split(),
-        "stage_times.csv": "run_id ticker_limit model stage runtime_seconds git_commit".split(),
+    files = {
+        "model_metrics.csv": "model\nroot",
+        "notes/old/metadata.txt": "model=x",
+        "bare/metadata.txt": None,
+        "done/stage_times.csv": "stage\ndownload\nfeature_engineering\ntrain\nbacktest\nbenchmark",
     }
-    files = {"model_metrics.csv": "model\nroot", "notes/old/metadata.txt": "model=x", "bare/metadata.txt": None}
-    files["done/stage_times.csv"] = "stage\ndownload\nfeature_engineering\ntrain\nbacktest\nbenchmark"
     for folder in folders:
         files[f"{folder}/run.log"] = "made-up log"
         if rng.random() < 0.8:
-            files[f"{folder}/metadata.txt"] = rng.choice(["\n", "\r", "\r\n"]).join(rng.choices(lines, k=7))
-        for name, usual in columns.items():
+            ending = rng.choice(["\n", "\r", "\r\n"])
+            files[f"{folder}/metadata.txt"] = ending.join(rng.choices(METADATA_LINES, k=7))
+        for name, usual in RESULT_HEADERS.items():
             for place in rng.sample(places, rng.choice([0, 1, 1, 2, 3])):
-                header = [*usual, *rng.sample(["note", "F1", "", "a.b`c", "hostname", usual[1]], 2)]
-                header = rng.sample(header, len(header) - rng.choice([0, 0, 1]))
-                rows = [[rng.choice(texts.get(column, numbers)) for column in header] for _ in range(rng.choice([0, 3, 8]))]
-                ragged = [_spoil(rng, cells, 0.06, [cells[:2], cells[:-1], [*cells, ""]]) for cells in rows]
-                files[f"{folder}/{place}{name}"] = _spoil(rng, _csv(rng, header, ragged), 0.1, [None, "", "\n "])
+                files[f"{folder}/{place}{name}"] = _result_file(rng, usual)
     return list(files.items())
 
 
@@ -281,4 +298,4 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "instance_usage": (_instance_usage(rng, run_files), USAGE),
     }
     for name, (rows, schema) in tables.items():
-        pq.write_table(arrow_table(rng.sample(rows, len(rows)), schema), folder / f"{name}.parquet")
+        write_parquet(folder / f"{name}.parquet", rng.sample(rows, len(rows)), schema)

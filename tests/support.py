@@ -1,5 +1,6 @@
 """Helpers for building small inputs and for comparing tables regardless of row order."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +32,33 @@ def frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) ->
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def write_parquet(path: Path, rows: Iterable[Sequence | dict], schema: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), path)
+    return str(path)
+
+
+def write_files(folder: Path, texts: dict[str, str | bytes]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode() if isinstance(text, str) else text)
+    return str(folder)
+
+
+def read_report(path: Path | str) -> list[dict]:
+    """A folder of CSV parts as Python's own reader sees it."""
+    rows = []
+    for part in sorted(Path(path).glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+def bar(number: int, ticker: str | None, close: float | None, volume: float = 100.0) -> tuple:
+    """The bar of ``day(number)`` whose prices all equal its close."""
+    return (day(number), ticker, close, close, close, close, close, volume)
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -39,13 +68,15 @@ def _sort_key(row: tuple) -> tuple:
     """Exact columns first, so that rounding noise cannot reorder rows that have a key."""
     exact = [repr(value) for value in row if isinstance(value, str | int)]
     dates = [value.isoformat() for value in row if isinstance(value, date)]
-    rest = [f"{value + 0.0:.6e}" if isinstance(value, float) else str(value is None) for value in row]
-    return exact, dates, rest
+    nulls = [value is None for value in row]
+    numbers = [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+    return exact, dates, nulls, numbers
 
 
 def _agree(left, right, tolerance: float) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
-        return len(left) == len(right) and all(_agree(*pair, tolerance) for pair in zip(left, right))
+        pairs = zip(left, right)
+        return len(left) == len(right) and all(_agree(*pair, tolerance) for pair in pairs)
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
@@ -59,7 +90,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> int:
         for rows in (actual, expected)
     )
     wrong = [pair for pair in zip(actual, expected) if not _agree(*pair, tolerance)]
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}: {wrong[:1]}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}: {wrong[:1]}"
     assert not wrong, f"{len(wrong)} of {len(actual)} rows differ (actual, expected): {wrong[:2]}"
     return len(actual)
 

@@ -1,28 +1,20 @@
 """Every query that SQL can state returns what DuckDB makes of that statement."""
 
 import importlib
-import pkgutil
 
 import pytest
 
-import tickloom.queries
 from tests.support import assert_matches_sql, connect
+from tickloom.queries.catalog import all_queries
 
 
-def _stated_queries() -> dict:
-    """Each query beside the constant of the same name in its module's SQL companion."""
-    stated = {}
-    for found in pkgutil.iter_modules(tickloom.queries.__path__, "tickloom.queries."):
-        if found.name.endswith("_sql"):
-            queries = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, sql in vars(importlib.import_module(found.name)).items():
-                query = getattr(queries, name.lower(), None)
-                if name.isupper() and getattr(query, "__module__", None) == queries.__name__:
-                    stated[query.__name__] = query, sql
-    return stated
+def _statement(query) -> str | None:
+    """The constant named like the query in its module's SQL companion."""
+    companion = importlib.import_module(f"{query.__module__}_sql")
+    return getattr(companion, query.__name__.upper(), None)
 
 
-STATED = _stated_queries()
+STATED = {name: query for name, query in all_queries().items() if _statement(query)}
 
 SLICED = [
     "bar_revision_history",
@@ -36,9 +28,9 @@ SLICED = [
 
 
 def _check(spark, name: str, data_dir: str) -> None:
-    query, sql = STATED[name]
+    query = STATED[name]
     with connect(data_dir) as connection:
-        assert assert_matches_sql(query(spark, data_dir), connection, sql) > 0
+        assert assert_matches_sql(query(spark, data_dir), connection, _statement(query)) > 0
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -65,12 +65,11 @@ def training_rows(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return rows.where(has_inputs(inputs) & F.isnotnull("label"))
 
 
-def shard_count(rows: DataFrame) -> int:
+def shard_count(rows: int) -> int:
     """A number of partitions that follows from the rows alone, so any cluster fits alike."""
-    count = rows.count()
-    if count == 0:
+    if rows == 0:
         raise ValueError("There are no rows to train on")
-    return _SHARD_STEP * math.ceil(count / (_SHARD_STEP * _ROWS_PER_SHARD))
+    return _SHARD_STEP * math.ceil(rows / (_SHARD_STEP * _ROWS_PER_SHARD))
 
 
 def _assembler(inputs: Sequence[str], output: str) -> VectorAssembler:
@@ -103,7 +102,7 @@ def fit_random_forests(
     Consecutive days of a ticker take similar paths through a tree, which also speeds up the fit.
     """
     rows = training_rows(train, inputs)
-    arranged = rows.repartition(shard_count(rows), "ticker", F.trunc("date", "quarter"))
+    arranged = rows.repartition(shard_count(rows.count()), "ticker", F.trunc("date", "quarter"))
     assembler = _assembler(inputs, "features")
     vectors = assembler.transform(arranged.sortWithinPartitions("ticker", "date"))
     examples = vectors.select("features", "label").withMetadata("label", _BINARY_LABEL)

@@ -18,7 +18,6 @@ from tickloom.models.classifiers import (
     with_forecast,
 )
 from tickloom.models.joint_fit import Candidate, fit_jointly
-from tickloom.operators.evaluation import classifier_metrics
 from tickloom.operators.splits import TimeSplit, split_by_fraction
 from tickloom.settings import Settings
 from tickloom.sources.tables import small_table
@@ -125,9 +124,3 @@ def walk_forward_predictions(
     terms = (F.col(name) * F.col("slopes")[index] for index, name in enumerate(settings.inputs))
     folds = rows.join(F.broadcast(models), "fold_start")
     return predict_from_log_odds(folds, sum(terms, F.col("intercept")), "fold_start", "train_rows")
-
-
-def forecast_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The classifier metrics and ``brier_score`` of forecasts made here, ranked by raw score."""
-    error = squared_error(up_entry("probability"))
-    return classifier_metrics(predictions, keys, up_entry("raw_prediction"), brier_score=error)

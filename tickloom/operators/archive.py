@@ -140,14 +140,16 @@ def index_runs(files: DataFrame, only_timestamped: bool = False) -> DataFrame:
     return runs.where("is_timestamped") if only_timestamped else runs
 
 
-def result_files(runs: DataFrame, *kinds: str) -> DataFrame:
-    """One row per indexed run and result kind; ``source_file`` is null if the run lacks it."""
+def result_files(runs: DataFrame, detail: str, *kinds: str) -> DataFrame:
+    """One row per indexed run and result kind; ``source_file`` is null if the run lacks it.
+
+    ``detail`` is the further column wanted: the number of ``copies``, or the file's ``content``.
+    """
     slots = (
         F.struct(
             F.lit(kind).alias("result_kind"),
             F.col(f"{kind}_path").alias("source_file"),
-            F.col(f"{kind}_copies").alias("copies"),
-            F.col(f"{kind}_content").alias("content"),
+            F.col(f"{kind}_{detail}").alias(detail),
         )
         for kind in kinds or RESULT_FILES
     )

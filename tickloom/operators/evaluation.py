@@ -1,8 +1,8 @@
 """Quality measures of saved direction forecasts, for any number of runs and models at once."""
 
+import json
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +19,30 @@ from tickloom.schemas import RUN_KEY
 
 CALIBRATION_BUCKETS = 10
 
-# A sketched quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 5000
+# A sketched quantile's rank is off by at most this share of a bin.
+_SKETCH_ERROR_IN_BINS = 0.25
+
+_HITS = ("ups", "downs", *CONFUSION)
+
+
+def _judged(forecasts: DataFrame, score: Column) -> DataFrame:
+    """The rows with a label of 0 or 1 and a finite prediction, with their ``score``."""
+    return forecasts.where(has_binary_label() & is_finite("prediction")).withColumn("score", score)
+
+
+def _hit_counts() -> list[Column]:
+    ups, downs = (F.count_if(F.col("label") == label) for label in (1, 0))
+    return [ups.alias("ups"), downs.alias("downs"), *confusion_counts(F.col("prediction"))]
+
+
+def _hit_measures() -> list[Column]:
+    """From the ``_hit_counts``. A prediction such as 0.7 is in no confusion count: it is wrong."""
+    rows = F.col("ups") + F.col("downs")
+    return [
+        rows.alias("test_rows"),
+        F.try_divide(F.col("tp") + F.col("tn"), rows).alias("accuracy"),
+        classification.weighted_f1(F.col("ups"), F.col("downs")).alias("f1"),
+    ]
 
 
 def _label_counts(score: str) -> dict[str, Column]:
@@ -32,83 +54,69 @@ def _area_under_roc() -> Column:
     """Over tallies per ascending score: the share of pairs ranked rightly, ties counting half."""
     outscored = F.col("negatives_before") + F.col("negatives") / 2
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return F.try_divide(F.sum(F.col("positives") * outscored), pairs)
+    return F.try_divide(F.sum(F.col("positives") * outscored), pairs).alias("area_under_roc")
 
 
-def classifier_metrics(
-    forecasts: DataFrame, keys: Sequence[str], score: Column, **averaged: Column
-) -> DataFrame:
-    """Per key: ``test_rows``, ``accuracy``, class-weighted ``f1`` and exact ``area_under_roc``.
+def _binned_area(rows: DataFrame, keys: Sequence[str], bins: int, *exact: Column) -> DataFrame:
+    """Per key, the ``exact`` aggregates and an estimate of the area, shuffling only sketches.
 
-    Rows need a label of 0 or 1 and a finite prediction; a prediction such as 0.7 is wrong. The
-    area uses the rows that have a ``score``. Each further keyword adds the mean of its column.
+    Each label's scores are summarised by their own quantiles. The error is then at most
+    ``1.5 / bins`` for any range of scores, any ties and any imbalance between the labels.
     """
-    rows = forecasts.where(has_binary_label() & is_finite("prediction")).withColumn("score", score)
-    groups = OrderedGroups.measure(rows.where(F.isnotnull("score")), keys, ["score"])
-    tallies = groups.tally(
-        rows,
-        F.count_if(F.col("label") == 1).alias("ups"),
-        F.count_if(F.col("label") == 0).alias("downs"),
-        *confusion_counts(F.col("prediction")),
-        *(F.sum(value).alias(name) for name, value in averaged.items()),
-        **_label_counts("score"),
-    )
-    totals = tallies.groupBy(*keys).agg(
-        _area_under_roc().alias("area_under_roc"),
-        *(F.sum(name).alias(name) for name in ("ups", "downs", *CONFUSION, *averaged)),
+    centres = json.dumps([(index + 0.5) / bins for index in range(bins)])
+    shares, accuracy = F.from_json(F.lit(centres), "array<double>"), bins / _SKETCH_ERROR_IN_BINS
+
+    def bins_of(label: int) -> Column:
+        scores = F.when(F.col("label") == label, F.col("score"))
+        return F.transform(
+            F.percentile_approx(scores, shares, round(accuracy)),
+            lambda score: F.struct(score.alias("score"), F.lit(label).alias("label")),
+        )
+
+    summaries = rows.groupBy(*keys).agg(
+        F.struct(*exact).alias("exact"), F.concat(bins_of(1), bins_of(0)).alias("bins")
     )
-    count = F.col("ups") + F.col("downs")
-    return totals.select(
-        *keys,
-        count.alias("test_rows"),
-        F.try_divide(F.col("tp") + F.col("tn"), count).alias("accuracy"),
-        classification.weighted_f1(F.col("ups"), F.col("downs")).alias("f1"),
-        "area_under_roc",
-        *(F.try_divide(name, count).alias(name) for name in averaged),
+    return (
+        OrderedGroups([*keys, "exact"], ["score"])
+        .tally(summaries.select(*keys, "exact", F.inline_outer("bins")), **_label_counts("score"))
+        .groupBy(*keys, "exact")
+        .agg(_area_under_roc())
+        .select(*keys, "exact.*", "area_under_roc")
     )
 
 
 def evaluate_predictions(predictions: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
-    """The ``classifier_metrics`` of saved predictions, ranked by their finite raw scores."""
+    """Per key: ``test_rows``, ``accuracy``, class-weighted ``f1`` and exact ``area_under_roc``.
+
+    Rows need a label of 0 or 1 and a finite prediction. The area uses those with a finite score.
+    """
     has_scores = "raw_prediction" in predictions.columns
     score = finite(up_entry("raw_prediction")) if has_scores else F.lit(None).cast("double")
-    return classifier_metrics(predictions, keys, score)
+    rows = _judged(predictions, score)
+    groups = OrderedGroups.measure(rows.where(F.isnotnull("score")), keys, ["score"])
+    return (
+        groups.tally(rows, *_hit_counts(), **_label_counts("score"))
+        .groupBy(*keys)
+        .agg(_area_under_roc(), *(F.sum(name).alias(name) for name in _HITS))
+        .select(*keys, *_hit_measures(), "area_under_roc")
+    )
+
+
+def forecast_metrics(predictions: DataFrame, keys: Sequence[str], bins: int = 4000) -> DataFrame:
+    """Like ``evaluate_predictions`` in one pass, with an estimated area and the ``brier_score``."""
+    brier_score = F.avg(classification.squared_error(up_entry("probability"))).alias("brier_score")
+    rows = _judged(predictions, up_entry("raw_prediction"))
+    measured = _binned_area(rows, keys, bins, *_hit_counts(), brier_score)
+    return measured.select(*keys, *_hit_measures(), "area_under_roc", "brier_score")
 
 
 def binned_area_under_roc(
     predictions: DataFrame, keys: Sequence[str] = RUN_KEY, bins: int = 1000
 ) -> DataFrame:
-    """Estimate the area from equally filled score bins, in one pass that shuffles only sketches.
-
-    Each label's scores are summarised by their own quantiles. The error is then little more than
-    ``1 / bins`` for any range of scores, any ties and any imbalance between the labels.
-    """
+    """Per key, both labels' rows with a finite score, and the area estimated from score bins."""
     rows = predictions.withColumn("score", up_entry("raw_prediction"))
-    centres = F.lit((np.arange(bins) + 0.5) / bins)
-
-    def bins_of(label: int) -> Column:
-        scores = F.when(F.col("label") == label, F.col("score"))
-        quantiles = F.percentile_approx(scores, centres, _QUANTILE_ACCURACY)
-        return F.transform(
-            quantiles, lambda score: F.struct(score.alias("score"), F.lit(label).alias("label"))
-        )
-
-    counts = _label_counts("score")
-    summaries = (
-        rows.where(has_binary_label() & is_finite("score"))
-        .groupBy(*keys)
-        .agg(
-            F.struct(*(count.alias(name) for name, count in counts.items())).alias("exact"),
-            F.concat(bins_of(1), bins_of(0)).alias("bins"),
-        )
-    )
-    return (
-        OrderedGroups([*keys, "exact"], ["score"])
-        .tally(summaries.select(*keys, "exact", F.inline_outer("bins")), **counts)
-        .groupBy(*keys, "exact")
-        .agg(_area_under_roc().alias("area_under_roc"))
-        .select(*keys, "exact.*", "area_under_roc")
-    )
+    counts = (count.alias(name) for name, count in _label_counts("score").items())
+    return _binned_area(rows.where(has_binary_label() & is_finite("score")), keys, bins, *counts)
 
 
 def roc_curve(predictions: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:

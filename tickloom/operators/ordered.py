@@ -10,12 +10,13 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+# The session setting for the most rows of one group that may meet in one task.
 MAX_GROUP_ROWS_SETTING = "spark.tickloom.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 200_000
+_DEFAULT_MAX_GROUP_ROWS = "200000"
 
 # Cuts fall at random, so the average slice is made well smaller than what one task may hold.
 _SLICES_PER_FULL_TASK = 8
@@ -34,28 +35,33 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str
     return best.select(*keys, "_best.*")
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that may meet in one task."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-
-
-def _slice_number(rows: DataFrame, order: Sequence[str], cuts_per_row: float) -> Column:
-    """How many cuts lie at or before a row, found by binary search.
+@dataclass(frozen=True)
+class Cuts:
+    """``count`` sorted ``positions`` in an order, at which it is cut into slices.
 
-    The cuts are the positions of a few rows drawn at random. They only balance the work and never
-    change a result, and they enter the plan as a constant, so a retried task slices the same way.
+    They are those of a few rows drawn at random. They only balance the work and never change a
+    result, and they enter the plan as a constant, so a retried task slices its rows the same way.
     """
-    position = F.struct(*order)
-    drawn = rows.select(position.alias("cut")).sample(min(cuts_per_row, 1.0), seed=0)
-    count, listed = drawn.agg(F.count("*"), F.to_json(F.collect_list("cut"))).first()
-    cuts = F.sort_array(F.from_json(F.lit(listed), ArrayType(drawn.schema["cut"].dataType)))
 
-    def advance(passed: Column, stride: Column) -> Column:
-        is_passed = F.get(cuts, passed + stride - 1) <= position
-        return F.when(is_passed, passed + stride).otherwise(passed)
+    order: Sequence[str]
+    positions: Column
+    count: int
 
-    strides = [2**power for power in range(count.bit_length(), -1, -1)]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    @classmethod
+    def draw(cls, rows: DataFrame, order: Sequence[str], cuts_per_row: float) -> "Cuts":
+        drawn = rows.select(F.struct(*order).alias("cut")).sample(min(cuts_per_row, 1.0), seed=0)
+        count, listed = drawn.agg(F.count("*"), F.to_json(F.collect_list("cut"))).first()
+        positions = F.from_json(F.lit(listed), ArrayType(drawn.schema["cut"].dataType))
+        return cls(order, F.sort_array(positions), count)
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Number each row by the cuts at or before it, found by binary search."""
+        rows = rows.withColumn(_SLICE, F.lit(0))
+        for power in reversed(range(self.count.bit_length())):
+            further = F.col(_SLICE) + 2**power
+            is_passed = F.get(self.positions, further - 1) <= F.struct(*self.order)
+            rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
+        return rows
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -73,27 +79,23 @@ def _total(name: str, window: WindowSpec) -> Column:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Groups by ``keys``, each sorted by ``order`` and, if it must be, cut by ``slice_number``."""
+    """Groups by ``keys``, each sorted by ``order`` and, if one is too large, sliced at ``cuts``."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_number: Column | None = None
+    cuts: Cuts | None = None
     direction: Callable[[str], Column] = F.asc
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Plan for ``rows``, or for anything reduced from them. This runs one or two Spark jobs."""
-        limit = max_group_rows(rows.sparkSession)
+        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, _DEFAULT_MAX_GROUP_ROWS))
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
         largest, total = sizes.agg(F.max("_size"), F.sum("_size")).first()
         if not largest or largest <= limit:
             return cls(keys, order)
         slices = min(math.ceil(_SLICES_PER_FULL_TASK * total / limit), _MAX_SLICES)
-        return cls(keys, order, _slice_number(rows, order, slices / total))
-
-    @property
-    def is_sliced(self) -> bool:
-        return self.slice_number is not None
+        return cls(keys, order, Cuts.draw(rows, order, slices / total))
 
     def descending(self) -> "OrderedGroups":
         return replace(self, direction=F.desc)
@@ -123,18 +125,19 @@ class OrderedGroups:
             sums = {f"{name}_before": _sum_before(name, window) for name in counts}
             return sums | {f"previous_{name}": F.lag(name).over(window) for name in lags}
 
-        if not self.is_sliced:
+        if self.cuts is None:
             group = Window.partitionBy(*self.keys).orderBy(*order)
             totals = {f"{name}_total": _total(name, group) for name in counts}
-            return rows.withColumns(looking_back(group) | totals)
+            return rows.withColumns(totals | looking_back(group))
         inside = Window.partitionBy(_SLICE, *self.keys).orderBy(F.desc(_CARRIED), *order)
         totals = {
             f"{name}_total": F.first(f"{name}_total").over(_earlier(inside)) for name in counts
         }
         return (
-            rows.withColumns({_SLICE: self.slice_number, _CARRIED: F.lit(False)})
+            self.cuts.with_slice(rows)
+            .withColumn(_CARRIED, F.lit(False))
             .unionByName(self._carried_rows(source, counts, lags), allowMissingColumns=True)
-            .withColumns(looking_back(inside) | totals)
+            .withColumns(totals | looking_back(inside))
             .where(~F.col(_CARRIED))
             .drop(_SLICE, _CARRIED)
         )
@@ -144,7 +147,8 @@ class OrderedGroups:
     ) -> DataFrame:
         """Per slice, one row that stands for all slices before it and knows the group's totals."""
         last_by = F.min_by if self.direction is F.desc else F.max_by
-        summaries = source.groupBy(self.slice_number.alias(_SLICE), *self.keys).agg(
+        sliced = self.cuts.with_slice(source)
+        summaries = sliced.groupBy(_SLICE, *self.keys).agg(
             *(count.alias(name) for name, count in counts.items()),
             *(last_by(name, F.struct(*self.order)).alias(name) for name in lags),
         )

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.barrier import computed_once
 from tickloom.functions.performance import volatility
 from tickloom.operators.ordered import OrderedGroups
 from tickloom.operators.splits import TimeSplit
@@ -18,8 +19,9 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # Values that agree to eight decimals are ties; the rest is floating-point noise.
 _TICKS_PER_UNIT = 1e8
 
-# Histogram bins are about 0.4 percent wide, so all doubles together fill fewer than 400,000.
-_BINS_PER_E_FOLD = 256
+# Histogram bins are 0.1 percent wide, up to a last one for huge values: some 100,000 per feature.
+_BINS_PER_E_FOLD = 1000
+_MAX_E_FOLDS = 50
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
@@ -62,43 +64,45 @@ def feature_drift(split: TimeSplit, features: Sequence[str]) -> DataFrame:
             F.stddev_samp(test).alias("test_sd"),
         )
 
-    described = split.rows.agg(F.array(*map(moments, features)).alias("features"))
-    values = _by_feature(split.rows, [is_train.alias("is_train")], features).dropna(subset="value")
-    return described.select(F.inline("features")).join(_ks_distances(values), "feature", "left")
+    summary = split.rows.agg(F.array(*map(moments, features)).alias("features"))
+    described = summary.select(F.posexplode("features").alias("index", "moments"))
+    each_value = F.posexplode(F.array(*map(_ticks, features))).alias("index", "value")
+    values = split.rows.select(is_train.alias("is_train"), each_value).dropna(subset="value")
+    return described.join(_ks_distances(values), "index", "left").select("moments.*", "ks_distance")
 
 
 def _ks_distances(values: DataFrame) -> DataFrame:
-    """The exact largest gap between the two sides' distributions, without sorting all values.
+    """Per feature ``index``, the largest gap between the sides' distributions, without a full sort.
 
     A histogram gives the gap at every bin edge, and bounds it inside every bin. Only the bins that
     could beat the widest gap at an edge are opened up; each other bin counts as a single value.
+    The result is exact.
     """
     value = F.col("value")
-    binned = values.withColumn("value", _ticks("value")).withColumn(
-        "bin", F.signum(value) * F.rint(F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
-    )
+    magnitude = F.least(F.log1p(F.abs(value)), F.lit(_MAX_E_FOLDS)) * _BINS_PER_E_FOLD
+    binned = values.withColumn("bin", computed_once((F.signum(value) * magnitude).cast("int")))
     sides = F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("test")
-    histogram = binned.groupBy("feature", "bin").agg(F.max(value).alias("value"), *sides)
+    histogram = binned.groupBy("index", "bin").agg(F.max(value).alias("value"), *sides)
     bins = materialize(_with_open_bins(histogram), "drift-bins")
-    open_bins = F.broadcast(bins.where("is_open").select("feature", "bin"))
-    opened = binned.join(open_bins, ["feature", "bin"]).groupBy("feature", "value").agg(*sides)
+    open_bins = F.broadcast(bins.where("is_open").select("index", "bin"))
+    opened = binned.join(open_bins, ["index", "bin"]).groupBy("index", "value").agg(*sides)
     closed = bins.where(~F.col("is_open")).select(*opened.columns)
     points = materialize(opened.union(closed), "drift-points")
 
-    groups = OrderedGroups.measure(points, ["feature"], ["value"])
+    groups = OrderedGroups.measure(points, ["index"], ["value"])
     train, test = (
         F.try_divide(F.col(f"{side}_before") + F.col(side), f"{side}_total")
         for side in ("train", "test")
     )
     return (
         groups.tally(points, train=F.sum("train"), test=F.sum("test"))
-        .groupBy("feature")
+        .groupBy("index")
         .agg(F.max(F.abs(train - test)).alias("ks_distance"))
     )
 
 
 def _with_open_bins(histogram: DataFrame) -> DataFrame:
-    feature = Window.partitionBy("feature")
+    feature = Window.partitionBy("index")
 
     def shares_at_edges(side: str) -> dict[str, Column]:
         through, total = F.sum(side).over(feature.orderBy("bin")), F.sum(side).over(feature)
@@ -123,7 +127,7 @@ def rank_signal(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     names = ["future_return", *features]
     known = rows.dropna(subset=names).select("date", *(_ticks(name).alias(name) for name in names))
     days = OrderedGroups.measure(known, ["date"], ["future_return"])
-    if days.is_sliced:
+    if days.cuts:
         return _rank_signal_in_slices(known, days, features)
     return _rank_signal_by_day(known, list(features))
 

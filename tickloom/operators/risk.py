@@ -24,7 +24,7 @@ DRAWDOWN_NOISE = 1e-12
 # Shorter series get no bootstrap interval: too few returns to stand for their distribution.
 MIN_BOOTSTRAP_PERIODS = 30
 
-_DRAWS_PER_BLOCK = 2**18
+_DRAWS_PER_BLOCK = 2**15
 
 
 def known_returns(returns: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -209,6 +209,7 @@ def bootstrap_sharpe(
     daily = F.col("daily_return")
     series = (
         filled_returns(returns, keys)
+        .repartition(*keys)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("periods"),

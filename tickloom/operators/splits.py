@@ -75,10 +75,11 @@ def split_by_fraction(rows: DataFrame, fraction: float) -> TimeSplit:
 
 def split_by_time(rows: DataFrame, settings: SplitSettings = SplitSettings()) -> TimeSplit:
     """Cut at the configured date, or by fraction if there is none or it leaves a side empty."""
-    if settings.train_end is not None:
-        first, last = rows.agg(F.min("date"), F.max("date")).first()
-        if first is not None and first <= settings.train_end < last:
-            return TimeSplit(rows, settings.train_end)
+    if settings.train_end is None:
+        return split_by_fraction(rows, settings.train_fraction)
+    first, last = rows.agg(F.min("date"), F.max("date")).first()
+    if first is not None and first <= settings.train_end < last:
+        return TimeSplit(rows, settings.train_end)
     split = split_by_fraction(rows, settings.train_fraction)
     log.warning("Cut %s leaves a side empty; falling back to %s", settings.train_end, split.cut)
     return split

@@ -62,7 +62,7 @@ def parse_results(runs: DataFrame, *kinds: str) -> DataFrame:
     it shows that the file's cells do not line up with their names.
     """
     content = F.col("content")
-    split = result_files(runs, *kinds).withColumns(
+    split = result_files(runs, "content", *kinds).withColumns(
         {
             "header": split_cells(header_record(content)),
             "rows": F.transform(data_records(content), split_cells),
@@ -75,7 +75,7 @@ def parse_results(runs: DataFrame, *kinds: str) -> DataFrame:
         .when(F.isnull("header"), "empty")
         .when(widest > F.size("header"), "overlong_row")
     )
-    checked = split.withColumn("problem", problem).drop("content", "copies")
+    checked = split.withColumn("problem", problem).drop("content")
     return checked.withColumn("rows", F.when(F.isnull("problem"), F.col("rows")))
 
 

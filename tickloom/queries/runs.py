@@ -35,7 +35,7 @@ def discover_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one authoritative copy of each result file in every run folder."""
-    files = archive.result_files(reporting.read_runs(spark, _archive(data_dir)))
+    files = archive.result_files(reporting.read_runs(spark, _archive(data_dir)), "copies")
     found = files.dropna(subset="source_file")
     return found.select("run_id", "result_kind", "source_file", "copies")
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.barrier import computed_once
 from tickloom.functions.csv_text import data_records, header_record, split_cells
 from tickloom.functions.text import has_text
 from tickloom.schemas import TEXT_FILES
@@ -32,12 +33,11 @@ class CsvFiles:
 
 
 def _names(record: Column) -> Column:
-    return split_cells(F.lower(record))
+    return computed_once(split_cells(F.lower(record)))
 
 
 def _with_cells(records: DataFrame) -> DataFrame:
-    # Spark copies a projected expression into every filter on it, but never a generated one.
-    cells = F.explode(F.array(split_cells(F.col("record"))))
+    cells = computed_once(split_cells(F.col("record")))
     return records.select(*_FILE_COLUMNS, cells.alias("cells"))
 
 
