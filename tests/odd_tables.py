@@ -10,15 +10,6 @@ from pathlib import Path
 from tests.support import INF, NAN, day, write_parquet
 from tickloom import schemas
 
-DOWNLOADS = (
-    "download_id bigint, arg_tickers array<string>, arg_ticker_file string, "
-    "config_ticker_file string, config_tickers array<string>, ticker_limit int, "
-    "header array<struct<level_0 string, level_1 string>>"
-)
-DOWNLOAD_ROWS = "download_id bigint, bar_time string, cells array<string>"
-TIMINGS = "sweep_id bigint, engine string, ticker_count int, partitions int, runtime_seconds double"
-USAGE = "usage_id bigint, run_id string, instance_type string, hours double, instances int"
-
 TICKERS = ["AAA", "aaa ", "", "NULL", "éqt", 'Q"1,X', "\U0001f4c8", "Ａ", "HOT", "SHORT"]
 BAD_NUMBERS = [None, NAN, INF, -INF]
 NUMBER_CELLS = [
@@ -289,13 +280,13 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "prices": (_prices(rng), schemas.BARS),
         "price_updates": (_price_updates(rng), schemas.PRICE_UPDATES),
         "price_files": (_price_files(rng), schemas.TEXT_FILES),
-        "downloads": (downloads, DOWNLOADS),
-        "download_rows": (download_rows, DOWNLOAD_ROWS),
+        "downloads": (downloads, schemas.DOWNLOADS),
+        "download_rows": (download_rows, schemas.DOWNLOAD_ROWS),
         "predictions": (_predictions(rng), schemas.PREDICTIONS),
         "portfolio_returns": (_portfolio_returns(rng), schemas.PORTFOLIO_RETURNS),
         "run_files": (run_files, schemas.TEXT_FILES),
-        "benchmark_timings": (_benchmark_timings(rng), TIMINGS),
-        "instance_usage": (_instance_usage(rng, run_files), USAGE),
+        "benchmark_timings": (_benchmark_timings(rng), schemas.BENCHMARK_TIMINGS),
+        "instance_usage": (_instance_usage(rng, run_files), schemas.INSTANCE_USAGE),
     }
     for name, (rows, schema) in tables.items():
         write_parquet(folder / f"{name}.parquet", rng.sample(rows, len(rows)), schema)

@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 
 from tests.market import reverting_bars
-from tests.odd_tables import DOWNLOAD_ROWS, DOWNLOADS
 from tests.support import (
     assert_same_rows,
     frame,
@@ -23,6 +22,7 @@ from tickloom.plans import experiment, reporting
 from tickloom.plans.outputs import OutputPaths
 from tickloom.queries import runs
 from tickloom.queries.inputs import download_paths
+from tickloom.schemas import DOWNLOAD_ROWS, DOWNLOADS
 from tickloom.settings import Settings, SweepSettings
 from tickloom.sources.metrics_log import append_metrics, read_metrics
 

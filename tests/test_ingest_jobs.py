@@ -6,12 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.odd_tables import DOWNLOAD_ROWS, DOWNLOADS
 from tests.support import assert_same_rows, day, read_report, rows_of, write_files, write_parquet
 from tickloom.operators.price_files import file_rows, validate_files
 from tickloom.plans import features, ingest
 from tickloom.queries import features as feature_queries
 from tickloom.queries.inputs import download_paths
+from tickloom.schemas import DOWNLOAD_ROWS, DOWNLOADS
 from tickloom.settings import FeatureSettings, Settings, SweepSettings
 from tickloom.sources.csv_files import read_csv_files
 from tickloom.sources.tables import read_csv

@@ -208,8 +208,8 @@ def test_inputs_that_look_ahead_are_refused(split, leak):
 
 def test_unknown_models_and_missing_inputs_are_errors(spark, features, tmp_path):
     nowhere, output = str(tmp_path / "nowhere"), str(tmp_path / "output")
-    with pytest.raises(ValueError, match="Unknown model 'oracle'"):
-        jobs.train_models(spark, features, output, "oracle")
+    with pytest.raises(ValueError, match="Unknown model 'crystal_ball'"):
+        jobs.train_models(spark, features, output, "crystal_ball")
     with pytest.raises(FileNotFoundError, match="feature table"):
         jobs.train_models(spark, nowhere, output)
     with pytest.raises(FileNotFoundError, match="saved model"):

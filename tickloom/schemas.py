@@ -25,6 +25,20 @@ PREDICTIONS = (
 )
 PORTFOLIO_RETURNS = "series_id bigint, strategy string, date date, daily_return double"
 
+# A request to the vendor with four sources of its ticker list, strongest first, and the two-level
+# column header of the wide frame that came back; and the rows of those frames.
+DOWNLOADS = (
+    "download_id bigint, arg_tickers array<string>, arg_ticker_file string, "
+    "config_ticker_file string, config_tickers array<string>, ticker_limit int, "
+    "header array<struct<level_0 string, level_1 string>>"
+)
+DOWNLOAD_ROWS = "download_id bigint, bar_time string, cells array<string>"
+
+BENCHMARK_TIMINGS = (
+    "sweep_id bigint, engine string, ticker_count int, partitions int, runtime_seconds double"
+)
+INSTANCE_USAGE = "usage_id bigint, run_id string, instance_type string, hours double, instances int"
+
 
 def require_columns(frame: DataFrame, required: Iterable[str], table: str) -> None:
     """Fail, naming every required column that ``frame`` lacks. No Spark job runs."""
