@@ -6,7 +6,7 @@ Every rule here picks a greatest row, so arrival order, batching and redelivery
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.bars import deduplicate_bars, is_usable, typed_bars, usable_bars
+from tickloom.operators.bars import is_usable, typed_bars, usable_bars
 from tickloom.operators.ordered import OrderedGroups, greatest_per_key
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, MEASURES
 
@@ -65,16 +65,13 @@ def latest_bars(bars: DataFrame, count: int) -> DataFrame:
     return bars.withColumn("age", age).where(F.col("age") <= count).drop("age")
 
 
-def revision_history(raw: DataFrame, usable: DataFrame) -> DataFrame:
-    """Every distinct successive state of each updated bar, with the time span it was valid for.
-
-    ``raw`` holds the usable bars from before the feed. Only those that it updates are deduplicated.
-    """
+def revision_history(bars: DataFrame, usable: DataFrame) -> DataFrame:
+    """Every distinct successive state of each updated bar, with the time span it was valid for."""
     # A bar that is polled all day has no bound on its updates, so they may be ordered in slices.
     timeline = OrderedGroups.measure(usable, BAR_KEY, VERSION_ORDER)
-    originals = raw.join(usable.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
+    originals = bars.join(usable.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
     entries = (
-        as_history(deduplicate_bars(originals))
+        as_history(originals)
         .unionByName(usable)
         .distinct()
         .select(*BAR_KEY, *VERSION_ORDER, F.struct(*MEASURES).alias("state"))

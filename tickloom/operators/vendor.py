@@ -82,8 +82,12 @@ def long_bars(plans: DataFrame, download_rows: DataFrame) -> DataFrame:
 def audit_downloads(plans: DataFrame, bars: DataFrame) -> DataFrame:
     """Per download: its status, the bars it yielded and the requested tickers that yielded none."""
     # A download's tickers all stand in its one header row, which bounds the set collected here.
-    yields = bars.groupBy("download_id").agg(
-        F.count("*").alias("bar_rows"), F.collect_set("ticker").alias("delivered")
+    # Grouping by the bare id would reuse the partitions of the join that made the bars, and Spark
+    # could then no longer split a huge download.
+    yields = (
+        bars.groupBy(F.struct("download_id").alias("download"))
+        .agg(F.count("*").alias("bar_rows"), F.collect_set("ticker").alias("delivered"))
+        .withColumn("download_id", F.col("download.download_id"))
     )
     return plans.join(yields, "download_id", "left").select(
         "download_id",

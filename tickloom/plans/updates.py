@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.concurrency import run_together
 from tickloom.operators import updates as rules
-from tickloom.plans.ingest import read_bars, read_usable_bars
+from tickloom.plans.ingest import read_bars
 from tickloom.plans.outputs import beside
 from tickloom.schemas import BARS
 from tickloom.settings import Settings, StorageSettings
@@ -74,6 +74,6 @@ def write_revision_history(
     spark: SparkSession, prices: str, updates: str, output: str
 ) -> DataFrame:
     """Replace the table of all versions of the bars that the feed has touched."""
-    raw = read_usable_bars(spark, prices, output)
+    bars = read_bars(spark, prices, output)
     usable = rules.usable_updates(read_parquet(spark, updates, "price updates"))
-    return replace_parquet(rules.revision_history(raw, usable), output)
+    return replace_parquet(rules.revision_history(bars, usable), output)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.casts import as_date
-from tickloom.sources.filesystem import exists, read_text, write_text
+from tickloom.sources.filesystem import exists, is_file, read_text, write_text
 from tickloom.sources.tables import parquet_writer, read_parquet
 
 _PART = "part"
@@ -56,7 +56,7 @@ class Layout:
 
 def is_table(spark: SparkSession, path: str) -> bool:
     """Whether a ``PartitionedTable`` is stored at ``path``."""
-    return bool(read_text(spark, f"{path}/{_DESCRIPTION}"))
+    return not is_file(spark, path) and bool(read_text(spark, f"{path}/{_DESCRIPTION}"))
 
 
 def read_table(spark: SparkSession, path: str, what: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.evaluation import monthly_quality
@@ -35,6 +36,9 @@ def _follow_ledger(
     def publish(batch: DataFrame) -> None:
         ledger.append(batch.distinct())
         touched = batch.select(key).distinct()
+        if layout.period:
+            # The calendar bounds such keys, and shuffling by them would send a burst to one task.
+            touched = F.broadcast(touched)
         known = ledger.read(near=batch).join(touched, key, "left_semi")
         published.replace_keys(touched, summarize(known))
 
