@@ -41,6 +41,8 @@ def _bar(rng: random.Random, date, ticker, close: float) -> tuple:
 def _prices(rng: random.Random) -> list:
     rows = [(day(1), "NEVER", 1.0, 1.0, 1.0, NAN), (None,) * 8]
     rows += [(day(n), "FLAT", 0.1, 0.1, 0.1, 0.1, 0.1, 10.0) for n in range(-30, 10)]
+    for number, close in enumerate([30.0, 30.0, 10.0, 10.5, 0.0, 100.0, 80.0]):
+        rows.append((day(number), "SPLITS", close, close, close, close, 10.0, 1.0))
     for ticker in TICKERS:
         close = rng.uniform(20, 200)
         for number in range(-2, 1) if ticker == "SHORT" else range(-50, 40):

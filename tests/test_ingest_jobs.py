@@ -68,6 +68,10 @@ def test_ingestion_reports_what_yielded_nothing_and_keeps_to_its_dates(spark, tm
     ingest.resolve_universe(spark, downloads, empty_report)
     assert read_report(empty_report) == [{"download_id": "3", "source": "arg_ticker_file"}]
 
+    chosen = write_files(tmp_path, {"tickers.txt": "# only one\n a \n"}) + "/tickers.txt"
+    stored = ingest.ingest_downloads(spark, downloads, frames, *outputs, ticker_file=chosen)
+    assert rows_of(stored.select("ticker")) == [("A",)] * 9
+
 
 def test_a_real_folder_is_loaded_and_its_skipped_files_are_reported(spark, exports, tmp_path):
     write_files(Path(exports), {"binary.csv": b"\xff\xfe\x00"})

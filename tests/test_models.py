@@ -16,6 +16,7 @@ from tickloom import schemas
 from tickloom.models import classifiers
 from tickloom.models.recurrent import Lstm, with_sequences
 from tickloom.plans import training as jobs
+from tickloom.plans.backtesting import run_backtest
 from tickloom.plans.outputs import OutputPaths
 from tickloom.queries import streams, training
 from tickloom.queries.features_sql import REFRESH_FEATURES, indicators
@@ -124,6 +125,18 @@ def test_a_loaded_model_scores_exactly_as_before(spark, split, tmp_path, name):
     assert_same_rows(*scores, tolerance=0)
 
 
+def test_predictions_saved_straight_from_mllib_can_be_used(spark, split, tmp_path):
+    model = classifiers.fit_model("logistic_regression", split.train)
+    model.transform(split.test).write.parquet(str(tmp_path / "vectors"))
+    classifiers.predict(model, split.test).write.parquet(str(tmp_path / "arrays"))
+    for job in (jobs.evaluate_predictions, run_backtest):
+        results = (
+            job(spark, str(tmp_path / name), str(tmp_path / f"{job.__name__} of {name}"))
+            for name in ("vectors", "arrays")
+        )
+        assert assert_same_rows(*(result.drop("timestamp_utc") for result in results)) > 0
+
+
 def test_the_saved_model_scores_the_bars_that_came_after_it(spark, market_dir):
     refreshed = stated_rows(market_dir, REFRESH_FEATURES)
     later = refreshed[refreshed.date > day(LAST_DAY)]

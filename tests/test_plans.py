@@ -75,7 +75,8 @@ def test_writing_the_feature_table_adds_no_shuffle(spark, odd_dir, plan_of):
     [
         ("discover_runs", "content"),
         ("resolve_result_files", "content"),
-        ("backtest_positions", "raw_prediction"),
+        ("backtest_positions", "probability"),
+        ("custom_window_features", "high"),
         ("approx_ticker_coverage", "volume"),
     ],
 )

@@ -1,12 +1,14 @@
 """Streams give the same tables however their feed is batched, stopped and resumed."""
 
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of, write_files
+from tests.support import assert_matches_sql, assert_same_rows, connect, day, rows_of, write_files
 from tickloom.plans.training import fit_and_save
 from tickloom.queries import streams, streams_sql
 from tickloom.queries.inputs import outputs_with_features
@@ -66,6 +68,20 @@ def test_resuming_loses_and_doubles_nothing(spark, odd_dir, tmp_path, follow, fe
         assert_matches_sql(table.drop("change"), connection, getattr(streams_sql, statement))
 
 
+def test_returns_that_arrive_in_order_continue_the_published_risk(spark, odd_dir, tmp_path):
+    returns = pq.read_table(f"{odd_dir}/portfolio_returns.parquet")
+    landing, table, checkpoint = (tmp_path / name for name in ("landing", "table", "checkpoint"))
+    landing.mkdir()
+    for first, end in pairwise((0, 1, 3, 7, 60, 999)):
+        dated = (pc.field("date") >= day(first)) & (pc.field("date") < day(end))
+        pq.write_table(returns.filter(dated), landing / f"{first}.parquet")
+        paths = map(str, (landing, table, checkpoint))
+        monitoring.follow_portfolio_risk(spark, *paths).awaitTermination()
+    with connect(odd_dir) as connection:
+        published = PartitionedTable.open(spark, str(table)).read()
+        assert_matches_sql(published, connection, streams_sql.STREAM_PORTFOLIO_RISK)
+
+
 def test_resumed_signals_follow_corrections_of_any_age(spark, odd_dir, tmp_path):
     feed, history = f"{odd_dir}/price_updates.parquet", [f"{odd_dir}/prices.parquet"]
     table = _follow_with_a_stop(spark, signals.follow_trend_signals, feed, tmp_path, history)

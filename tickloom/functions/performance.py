@@ -35,9 +35,9 @@ def equity(returns: Column, keys: Sequence[str]) -> Column:
     return F.product(1 + returns).over(to_date_so_far(keys))
 
 
-def drawdown(wealth: Column, keys: Sequence[str]) -> Column:
-    """The fall from the running peak, which starts at the first day's wealth; 0 for a zero peak."""
-    return F.coalesce(relative_change(wealth, F.max(wealth).over(to_date_so_far(keys))), F.lit(0.0))
+def drawdown(wealth: Column, peak: Column) -> Column:
+    """The relative fall from the peak; 0 for a zero peak."""
+    return F.coalesce(relative_change(wealth, peak), F.lit(0.0))
 
 
 def growth(returns: Column) -> Column:

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames; they take no paths."""
+"""Transformations from DataFrames to DataFrames.
+
+They take no paths. Most are lazy; a few first measure their input or store a small step of it.
+"""

@@ -19,6 +19,7 @@ from tickloom.operators.ordered import greatest_per_key
 from tickloom.operators.risk import summary_measures, with_equity
 from tickloom.schemas import REQUIRED_PREDICTION_COLUMNS, RUN_KEY, require_columns
 from tickloom.settings import BacktestSettings
+from tickloom.sources.scratch import materialize
 
 MODEL_STRATEGY = "model_long_cash"
 BUY_HOLD_STRATEGY = "equal_weight_buy_hold"
@@ -163,7 +164,9 @@ def ticker_backtests(
     held: DataFrame, keys: Sequence[str] = RUN_KEY, settings: BacktestSettings = BacktestSettings()
 ) -> DataFrame:
     """Each ticker backtested alone, and its ``contribution`` to the portfolio's summed returns."""
-    breadth = held.groupBy(*keys, "date").agg(F.count("*").alias("tickers"))
+    counts = held.groupBy(*keys, "date").agg(F.count("*").alias("tickers"))
+    # Spark can split the day of a huge run in a join with a table, but not with an aggregate.
+    breadth = materialize(counts, "daily-breadth")
     rows = with_equity(held, [*keys, "ticker"], "strategy").join(breadth, [*keys, "date"])
     returns = F.col("strategy_return")
     sharpe = performance.sharpe_ratio(returns, settings.periods_per_year, settings.risk_free_rate)

@@ -54,6 +54,11 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     return deduplicate_bars(usable_bars(raw))
 
 
+def clean_closes(raw: DataFrame) -> DataFrame:
+    """Only the ``volume`` and ``close`` of the clean bars, for half the scan and shuffle."""
+    return greatest_per_key(usable_bars(raw), BAR_KEY, RIVAL_ORDER[:2])
+
+
 def first_tickers(usable: DataFrame, count: int) -> DataFrame:
     """The clean bars of the first ``count`` tickers in code point order, with ``ticker_rank``.
 

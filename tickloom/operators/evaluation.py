@@ -15,7 +15,7 @@ from tickloom.functions.classification import (
 )
 from tickloom.functions.numeric import finite, indicator, is_finite
 from tickloom.operators.ordered import OrderedGroups
-from tickloom.schemas import RUN_KEY
+from tickloom.schemas import RUN_KEY, require_columns
 
 CALIBRATION_BUCKETS = 10
 
@@ -90,6 +90,7 @@ def evaluate_predictions(predictions: DataFrame, keys: Sequence[str] = RUN_KEY)
 
     Rows need a label of 0 or 1 and a finite prediction. The area uses those with a finite score.
     """
+    require_columns(predictions, ("label", "prediction"), "predictions")
     has_scores = "raw_prediction" in predictions.columns
     score = finite(up_entry("raw_prediction")) if has_scores else F.lit(None).cast("double")
     rows = _judged(predictions, score)

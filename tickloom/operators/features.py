@@ -79,9 +79,9 @@ def feature_table(
     certain = () if settings.full_windows else settings.average_names
     uncertain = [name for name in settings.names if name not in certain]
     complete = with_features(bars, settings).dropna(subset=uncertain)
-    return complete.select(
-        *BAR_COLUMNS, "future_return", "label", "baseline_prediction", *settings.names, *extra
-    )
+    given = [name for name in BAR_COLUMNS if name in bars.columns]
+    targets = ("future_return", "label", "baseline_prediction")
+    return complete.select(*given, *targets, *settings.names, *extra)
 
 
 def newest_indicators(bars: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:

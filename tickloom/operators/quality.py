@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import utc_date, utc_hour
 from tickloom.functions.numeric import relative_change
 from tickloom.functions.performance import earlier_dates, in_date_order
-from tickloom.operators.bars import RIVAL_ORDER, is_usable, typed_bars, usable_bars
-from tickloom.operators.ordered import greatest_per_key
+from tickloom.operators.bars import RIVAL_ORDER, clean_closes, is_usable, typed_bars, usable_bars
 from tickloom.schemas import BAR_KEY
 
 # 2^14 registers give a standard error of 0.8 percent in a sketch of some 8 KB.
@@ -48,12 +47,10 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
 def trading_gaps(raw: DataFrame) -> DataFrame:
     """Consecutive bars of a ticker between which other tickers traded."""
-    usable = usable_bars(raw)
     # One row per trading day: the calendar bounds it, not the number of bars.
-    calendar = usable.agg(F.sort_array(F.collect_set("date")).alias("dates")).select(
-        F.posexplode("dates").alias("day", "date")
-    )
-    closes = greatest_per_key(usable, BAR_KEY, RIVAL_ORDER[: RIVAL_ORDER.index("close") + 1])
+    dates = usable_bars(raw).agg(F.sort_array(F.collect_set("date")).alias("dates"))
+    calendar = dates.select(F.posexplode("dates").alias("day", "date"))
+    closes = clean_closes(raw)
     history = in_date_order(["ticker"])
     steps = closes.join(F.broadcast(calendar), "date").select(
         "ticker",

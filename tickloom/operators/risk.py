@@ -24,6 +24,11 @@ DRAWDOWN_NOISE = 1e-12
 # Shorter series get no bootstrap interval: too few returns to stand for their distribution.
 MIN_BOOTSTRAP_PERIODS = 30
 
+CURRENT_RISK = (
+    "series_id bigint, strategy string, periods bigint, last_date date, equity double, "
+    "peak_equity double, drawdown double, max_drawdown double"
+)
+
 _DRAWS_PER_BLOCK = 2**15
 
 
@@ -39,12 +44,11 @@ def filled_returns(returns: DataFrame, keys: Sequence[str] = SERIES_KEY) -> Data
 
 def with_equity(series: DataFrame, keys: Sequence[str], prefix: str = "daily") -> DataFrame:
     """Compound ``<prefix>_return`` into ``<prefix>_equity`` and add ``<prefix>_drawdown``."""
-    compounded = series.withColumn(
-        f"{prefix}_equity", performance.equity(F.col(f"{prefix}_return"), keys)
-    )
-    return compounded.withColumn(
-        f"{prefix}_drawdown", performance.drawdown(F.col(f"{prefix}_equity"), keys)
-    )
+    wealth = f"{prefix}_equity"
+    compounded = series.withColumn(wealth, performance.equity(F.col(f"{prefix}_return"), keys))
+    # The peak starts at the first day's equity, not at the starting capital.
+    peak = F.max(wealth).over(to_date_so_far(keys))
+    return compounded.withColumn(f"{prefix}_drawdown", performance.drawdown(F.col(wealth), peak))
 
 
 def summary_measures(prefix: str, settings: BacktestSettings) -> list[Column]:
@@ -159,18 +163,30 @@ def drawdown_episodes(returns: DataFrame, keys: Sequence[str] = SERIES_KEY) -> D
     )
 
 
-def current_risk(returns: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Per series: equity, peak and drawdown on its latest date, and its worst drawdown."""
+def advance_risk(so_far: DataFrame, later_returns: DataFrame) -> DataFrame:
+    """Per series: equity, peak and drawdown on its latest date, and its worst drawdown.
+
+    ``so_far`` holds such ``CURRENT_RISK`` rows, each of which stands for all days up to its last.
+    """
+    keys = SERIES_KEY
+    days = filled_returns(later_returns).withColumns(
+        {"factor": 1 + F.col("daily_return"), "periods": F.lit(1)}
+    )
+    past = so_far.withColumnsRenamed({"last_date": "date", "equity": "factor"})
+    peak = F.max(F.greatest("equity", "peak_equity")).over(to_date_so_far(keys))
     return (
-        with_equity(filled_returns(returns, keys), keys)
+        days.unionByName(past, allowMissingColumns=True)
+        .withColumn("equity", F.product("factor").over(to_date_so_far(keys)))
+        .withColumn("peak_equity", peak)
+        .withColumn("drawdown", performance.drawdown(F.col("equity"), F.col("peak_equity")))
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("periods"),
+            F.sum("periods").alias("periods"),
             F.max("date").alias("last_date"),
-            F.max_by("daily_equity", "date").alias("equity"),
-            F.max("daily_equity").alias("peak_equity"),
-            F.max_by("daily_drawdown", "date").alias("drawdown"),
-            F.min("daily_drawdown").alias("max_drawdown"),
+            F.max_by("equity", "date").alias("equity"),
+            F.max("peak_equity").alias("peak_equity"),
+            F.max_by("drawdown", "date").alias("drawdown"),
+            F.min(F.least("drawdown", "max_drawdown")).alias("max_drawdown"),
         )
     )
 

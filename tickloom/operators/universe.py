@@ -6,41 +6,57 @@ from pyspark.sql import functions as F
 from tickloom.functions.text import strip, stripped_lines
 
 
+def _no_tickers() -> Column:
+    return F.array().cast("array<string>")
+
+
 def ticker_file_entries(text: Column) -> Column:
     """The symbols of a ticker file, in order: one per line, without blanks and ``#`` comments."""
     return F.filter(stripped_lines(text), lambda line: (line != "") & ~line.startswith("#"))
 
 
-def with_requested_tickers(downloads: DataFrame, ticker_limit: int | None = None) -> DataFrame:
+def override_requests(
+    downloads: DataFrame, ticker_limit: int | None = None, ticker_file_text: str | None = None
+) -> DataFrame:
+    """Give every download this limit, or the tickers of this file, in place of its own."""
+    if ticker_limit is not None:
+        downloads = downloads.withColumn("ticker_limit", F.lit(ticker_limit))
+    if ticker_file_text is not None:
+        listed = {"arg_tickers": _no_tickers(), "arg_ticker_file": F.lit(ticker_file_text)}
+        downloads = downloads.withColumns(listed)
+    return downloads
+
+
+def with_requested_tickers(downloads: DataFrame) -> DataFrame:
     """Add the array ``tickers``, and ``source``, the column that it came from.
 
     The strongest available source decides, even if it holds no usable symbol. A positive limit
-    counts entries before blanks and repeats go; ``ticker_limit`` replaces each download's own.
+    counts entries before blanks and repeats go.
     """
     sources = {
         "arg_tickers": F.when(F.size("arg_tickers") > 0, F.col("arg_tickers")),
         "arg_ticker_file": ticker_file_entries(F.col("arg_ticker_file")),
         "config_ticker_file": ticker_file_entries(F.col("config_ticker_file")),
-        "config_tickers": F.coalesce("config_tickers", F.array().cast("array<string>")),
+        "config_tickers": F.coalesce("config_tickers", _no_tickers()),
     }
     source = F.coalesce(*(F.when(entries.isNotNull(), name) for name, entries in sources.items()))
-    limit = F.coalesce(F.lit(ticker_limit), F.col("ticker_limit"), F.lit(0))
+    limit = F.coalesce("ticker_limit", F.lit(0))
     leading = F.filter(F.coalesce(*sources.values()), lambda _, at: (limit <= 0) | (at < limit))
     symbols = F.transform(leading, lambda entry: F.upper(strip(entry)))
     tickers = F.array_distinct(F.filter(symbols, lambda symbol: symbol != ""))
     return downloads.withColumns({"tickers": tickers, "source": source})
 
 
-def resolve_universe(downloads: DataFrame, ticker_limit: int | None = None) -> DataFrame:
+def resolve_universe(downloads: DataFrame) -> DataFrame:
     """One row per download and requested ticker, with its ``position`` from 0."""
-    requests = with_requested_tickers(downloads, ticker_limit)
+    requests = with_requested_tickers(downloads)
     entries = requests.select(
         "download_id", "source", F.posexplode_outer("tickers").alias("position", "ticker")
     )
     return entries.dropna(subset="ticker").select("download_id", "ticker", "position", "source")
 
 
-def downloads_without_tickers(downloads: DataFrame, ticker_limit: int | None = None) -> DataFrame:
+def downloads_without_tickers(downloads: DataFrame) -> DataFrame:
     """``download_id`` and ``source`` of the downloads whose list came out empty."""
-    requests = with_requested_tickers(downloads, ticker_limit)
+    requests = with_requested_tickers(downloads)
     return requests.where(F.size("tickers") == 0).select("download_id", "source")

@@ -12,7 +12,7 @@ from tickloom.operators.universe import with_requested_tickers
 from tickloom.schemas import BAR_COLUMNS, MEASURES
 
 
-def plan_downloads(downloads: DataFrame, ticker_limit: int | None = None) -> DataFrame:
+def plan_downloads(downloads: DataFrame) -> DataFrame:
     """Per download: its requested ``tickers``, its ``layout`` and ``status``, and how to read it.
 
     ``column_tickers`` and ``column_fields`` name the frame's columns, whichever header level held
@@ -41,7 +41,7 @@ def plan_downloads(downloads: DataFrame, ticker_limit: int | None = None) -> Dat
     )
     named = {"column_tickers": column_tickers, "column_fields": column_fields}
     return (
-        with_requested_tickers(downloads, ticker_limit)
+        with_requested_tickers(downloads)
         .withColumn("layout", layout)
         .withColumns(named)
         .withColumn("sent", F.array_intersect(tickers, "column_tickers"))
@@ -51,17 +51,18 @@ def plan_downloads(downloads: DataFrame, ticker_limit: int | None = None) -> Dat
 
 def _cell_positions(plans: DataFrame) -> DataFrame:
     """Per download and ticker that was sent, each measure's cell index; null if it has none."""
-    columns = plans.select(
-        "download_id", F.posexplode(F.arrays_zip("column_tickers", "column_fields"))
-    )
-    field = F.translate(F.lower(strip(F.col("col.column_fields"))), " ", "_")
-    first_index = {name: F.min(F.when(field == name, F.col("pos"))) for name in MEASURES}
+    # The tickers that were sent follow the columns, so a wanted one also has an index beyond them.
+    entries = F.arrays_zip(F.concat("column_tickers", "sent").alias("ticker"), "column_fields")
+    width = F.size("column_fields").alias("width")
+    columns = plans.select("download_id", width, F.posexplode(entries).alias("index", "entry"))
+    field = F.translate(F.lower(strip(F.col("entry.column_fields"))), " ", "_")
+    first_index = {name: F.min(F.when(field == name, F.col("index"))) for name in MEASURES}
     first_index["adj_close"] = F.coalesce(first_index["adj_close"], first_index["close"])
-    sent = plans.select("download_id", F.explode("sent").alias("ticker"))
+    is_wanted = F.bool_or(F.col("index") >= F.col("width")).alias("is_wanted")
     return (
-        columns.groupBy("download_id", F.col("col.column_tickers").alias("ticker"))
-        .agg(*(index.alias(name) for name, index in first_index.items()))
-        .join(sent, ["download_id", "ticker"], "left_semi")
+        columns.groupBy("download_id", "entry.ticker")
+        .agg(is_wanted, *(index.alias(name) for name, index in first_index.items()))
+        .where("is_wanted")
     )
 
 

@@ -11,15 +11,16 @@ from tickloom.plans.outputs import OutputPaths
 from tickloom.plans.training import train_models
 from tickloom.schemas import run_keys
 from tickloom.settings import ALL_MODELS, LOGISTIC_REGRESSION, Settings, chosen_models
+from tickloom.sources.predictions import read_predictions
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import read_parquet, replace_csv
+from tickloom.sources.tables import replace_csv
 
 EQUITY_CURVE_FILE = "equity_curve.csv"
 
 
 def _daily_portfolios(predictions: DataFrame, settings: Settings) -> DataFrame:
     keys = run_keys(predictions)
-    tradable = backtest.clean_predictions(predictions, keys)
+    tradable = backtest.clean_predictions(predictions.drop("probability"), keys)
     held = backtest.positions(tradable, keys, settings.backtest.transaction_cost)
     return backtest.daily_portfolio(held, keys)
 
@@ -46,7 +47,7 @@ def write_equity_curves(
     spark: SparkSession, predictions: str, output: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Replace the equity curve report in the folder ``output``, each curve in date order."""
-    saved = read_parquet(spark, predictions, "predictions")
+    saved = read_predictions(spark, predictions)
     return _replace_curves(_daily_portfolios(saved, settings), output)
 
 
@@ -58,7 +59,7 @@ def run_backtest(
     ``settings.backtest`` holds the transaction cost. The metrics report, which is returned, and
     the equity curves replace their predecessors in the folder ``output``.
     """
-    return _backtest(read_parquet(spark, predictions, "predictions"), output, settings)
+    return _backtest(read_predictions(spark, predictions), output, settings)
 
 
 def forecast_and_backtest(
@@ -76,6 +77,6 @@ def forecast_and_backtest(
     names, paths = chosen_models(model), OutputPaths(output)
     build_features(spark, prices, paths.features, settings=settings)
     train_models(spark, paths.features, output, model, settings)
-    saved = {name: read_parquet(spark, paths.predictions(name), "predictions") for name in names}
+    saved = {name: read_predictions(spark, paths.predictions(name)) for name in names}
     predictions = stack_models(saved) if model == ALL_MODELS else saved[model]
     return _backtest(predictions, paths.results, settings)

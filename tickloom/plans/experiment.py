@@ -10,8 +10,9 @@ from tickloom.plans.run_record import RunRecord
 from tickloom.plans.training import train_models
 from tickloom.settings import LOGISTIC_REGRESSION, Settings, check_model_name
 from tickloom.sources.filesystem import write_text
+from tickloom.sources.predictions import read_predictions
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import read_parquet, small_table
+from tickloom.sources.tables import small_table
 
 _STAGE_REPORT = (
     "run_id string, ticker_limit int, model string, stage_order int, stage string, "
@@ -51,7 +52,7 @@ def run_experiment(
 
     def train() -> int:
         train_models(spark, work.features, kept.root, model, settings)
-        return read_parquet(spark, kept.predictions(model), "predictions").count()
+        return read_predictions(spark, kept.predictions(model)).count()
 
     def backtest() -> int:
         return run_backtest(spark, kept.predictions(model), kept.results, settings).first().periods

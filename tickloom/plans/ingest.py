@@ -12,7 +12,7 @@ from tickloom.operators.price_files import file_rows, skipped_files
 from tickloom.plans.outputs import beside, report_findings
 from tickloom.schemas import BAR_COLUMNS, require_columns
 from tickloom.sources.csv_files import read_csv_files
-from tickloom.sources.filesystem import require_path
+from tickloom.sources.filesystem import read_text, require_path
 from tickloom.sources.partitioned import PartitionedTable, is_table
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import (
@@ -65,18 +65,20 @@ def resolve_universe(spark: SparkSession, downloads: str, empty_report: str) ->
     return universe.resolve_universe(requests)
 
 
-def read_downloads(
-    spark: SparkSession, downloads: str, download_rows: str, ticker_limit: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The plan of every vendor download, and the bars of their frames."""
-    requests = read_parquet(spark, downloads, "downloads")
-    rows = read_parquet(spark, download_rows, "download rows")
-    if leaves_cores_idle(spark, download_rows):
+def reshape_frames(requests: DataFrame, download_rows: str) -> tuple[DataFrame, DataFrame]:
+    """The plan of every vendor download, and the bars of the frames at ``download_rows``."""
+    rows = read_parquet(requests.sparkSession, download_rows, "download rows")
+    if leaves_cores_idle(requests.sparkSession, download_rows):
         rows = rows.hint("rebalance")
-    plans = materialize(vendor.plan_downloads(requests, ticker_limit), "download-plans")
+    plans = materialize(vendor.plan_downloads(requests), "download-plans")
     return plans, vendor.long_bars(plans, rows)
 
 
+def _ticker_file_text(spark: SparkSession, path: str) -> str:
+    require_path(spark, path, "ticker file")
+    return read_text(spark, path)
+
+
 def ingest_downloads(
     spark: SparkSession,
     downloads: str,
@@ -84,15 +86,20 @@ def ingest_downloads(
     output_parquet: str,
     output_csv: str,
     ticker_limit: int | None = None,
+    ticker_file: str | None = None,
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
     """Replace the raw price table, as Parquet and as CSV, by the bars of all vendor downloads.
 
-    If given, ``start`` is the first date to keep and ``end`` the first to leave out. Rejected
-    downloads, and requested tickers without data, are reported beside the Parquet table.
+    If given, ``ticker_limit`` and ``ticker_file``, with a symbol per line, replace what each
+    download asked for; ``start`` is the first date to keep and ``end`` the first to leave out.
+    Rejected downloads, and requested tickers without data, are reported beside the Parquet table.
     """
-    plans, bars = read_downloads(spark, downloads, download_rows, ticker_limit)
+    listed = _ticker_file_text(spark, ticker_file) if ticker_file else None
+    asked = read_parquet(spark, downloads, "downloads")
+    requests = universe.override_requests(asked, ticker_limit, listed)
+    plans, bars = reshape_frames(requests, download_rows)
     if start is not None:
         bars = bars.where(F.col("date") >= start)
     if end is not None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import backtest, strategies
 from tickloom.plans import backtesting, training
-from tickloom.queries.inputs import bars, new_outputs, outputs_with_features, table, table_path
+from tickloom.queries.inputs import closes, new_outputs, outputs_with_features, table, table_path
 from tickloom.schemas import RUN_KEY
 from tickloom.settings import ALL_MODELS, BASELINE, LOGISTIC_REGRESSION
 
@@ -15,7 +15,8 @@ def clean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backtest.positions(clean_predictions(spark, data_dir))
+    calls = table(spark, data_dir, "predictions").drop("probability")
+    return backtest.positions(backtest.clean_predictions(calls))
 
 
 def _daily_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def probability_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame
 
 def trend_window_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend rule backtested for several pairs of windows, in and out of sample."""
-    return strategies.trend_window_grid(bars(spark, data_dir))
+    return strategies.trend_window_grid(closes(spark, data_dir))
 
 
 def top_k_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import vendor
 from tickloom.plans import ingest
-from tickloom.queries.inputs import download_paths, new_outputs, table_path
+from tickloom.queries.inputs import download_paths, new_outputs, table, table_path
 from tickloom.sources.scratch import scratch_folder
 
 
@@ -22,5 +22,6 @@ def ingest_vendor_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which downloads were rejected, and which requested tickers came back without data."""
-    plans, bars = ingest.read_downloads(spark, *download_paths(data_dir))
+    requests = table(spark, data_dir, "downloads")
+    plans, bars = ingest.reshape_frames(requests, table_path(data_dir, "download_rows"))
     return vendor.audit_downloads(plans, bars)

@@ -7,7 +7,14 @@ from tickloom.operators.features import feature_table, with_features
 from tickloom.operators.splits import split_by_fraction, split_by_time
 from tickloom.plans import features as jobs
 from tickloom.plans.updates import store_history
-from tickloom.queries.inputs import bars, feature_split, new_outputs, table_path
+from tickloom.queries.inputs import (
+    bars,
+    closes,
+    feature_rows,
+    feature_split,
+    new_outputs,
+    table_path,
+)
 from tickloom.settings import FeatureSettings, Settings, SplitSettings, SweepSettings
 from tickloom.sources.scratch import materialize, scratch_folder
 
@@ -39,7 +46,7 @@ def custom_window_features(
     """Indicators and labels of every bar under the caller's own windows, lags and horizon."""
     changes = ("daily_return", "volume_change")
     rolling = (name for name in settings.names if name not in changes)
-    rows = with_features(bars(spark, data_dir), settings)
+    rows = with_features(closes(spark, data_dir), settings)
     return rows.withColumnRenamed("baseline_prediction", "trend_signal").select(
         "date", "ticker", "close", *changes, *rolling, "future_return", "label", "trend_signal"
     )
@@ -67,7 +74,7 @@ def feature_scaling_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = feature_table(bars(spark, data_dir)).select("date", "ticker", "label")
+    labels = feature_table(closes(spark, data_dir)).select("date", "ticker", "label")
     return materialize(labels, "labels")
 
 
@@ -87,7 +94,7 @@ def purged_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split in which no training label uses a test price and no unknown future is a fall."""
     columns = ["date", "ticker", "label_date", "future_return", "label"]
     settings = FeatureSettings(null_unknown_labels=True)
-    rows = feature_table(bars(spark, data_dir), settings, extra=["label_date"]).select(*columns)
+    rows = feature_table(closes(spark, data_dir), settings, extra=["label_date"]).select(*columns)
     return split_by_time(materialize(rows, "labels")).with_purged_sides().select(*columns, "side")
 
 
@@ -104,9 +111,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rank_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, how well each feature ranks the tickers by their next return."""
-    return profiling.rank_signal(build_features(spark, data_dir), MODEL_FEATURES)
+    return profiling.rank_signal(feature_rows(spark, data_dir), MODEL_FEATURES)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's approximate percentiles month by month, to spot outliers and shifts."""
-    return profiling.monthly_quantiles(feature_table(bars(spark, data_dir)), MODEL_FEATURES)
+    return profiling.monthly_quantiles(feature_table(closes(spark, data_dir)), MODEL_FEATURES)

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.bars import clean_bars
-from tickloom.operators.splits import TimeSplit
+from tickloom.operators.bars import clean_bars, clean_closes
+from tickloom.operators.features import feature_table
+from tickloom.operators.splits import TimeSplit, split_by_time
 from tickloom.plans.features import build_features
 from tickloom.plans.outputs import OutputPaths
-from tickloom.plans.training import read_split
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import read_parquet
 
 
@@ -28,6 +28,11 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(table(spark, data_dir, "prices"))
 
 
+def closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes and volumes of those bars, which is all that features are made from."""
+    return clean_closes(table(spark, data_dir, "prices"))
+
+
 def new_outputs(spark: SparkSession) -> OutputPaths:
     """A fresh output folder for the jobs of one query."""
     return OutputPaths(scratch_folder(spark, "query"))
@@ -40,6 +45,11 @@ def outputs_with_features(spark: SparkSession, data_dir: str) -> OutputPaths:
     return paths
 
 
+def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels and features of ``prices``, stored for a query that reads them several times."""
+    return materialize(feature_table(closes(spark, data_dir)).drop("close", "volume"), "features")
+
+
 def feature_split(spark: SparkSession, data_dir: str) -> TimeSplit:
-    """The stored feature table of ``prices``, divided into training and test rows."""
-    return read_split(spark, outputs_with_features(spark, data_dir).features)
+    """Those rows, divided into training and test rows."""
+    return split_by_time(feature_rows(spark, data_dir))

@@ -1,6 +1,8 @@
-"""Streams that watch the price feed, the models' hit rates and the portfolios' risk."""
+"""Streams that watch the price feed, the models' hit rates and the portfolios' risk.
 
-from collections.abc import Callable
+Two of them keep what has arrived in a ledger beside their checkpoint. A replay adds copies to it,
+which their results ignore.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,59 +10,61 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.evaluation import monthly_quality
 from tickloom.operators.quality import feed_messages, hourly_activity
-from tickloom.operators.risk import current_risk
-from tickloom.schemas import PORTFOLIO_RETURNS, PREDICTIONS, PRICE_UPDATES, RUN_KEY
-from tickloom.settings import Settings, StreamSettings
+from tickloom.operators.risk import CURRENT_RISK, advance_risk
+from tickloom.schemas import PORTFOLIO_RETURNS, PREDICTIONS, PRICE_UPDATES, RUN_KEY, SERIES_KEY
+from tickloom.settings import Settings
 from tickloom.sources.partitioned import Layout, PartitionedTable
 from tickloom.sources.scratch import cached
 from tickloom.streaming import feeds
 
 
-def _follow_ledger(
-    entries: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
-    layout: Layout,
-    table: str,
-    checkpoint: str,
-    pace: StreamSettings,
+def follow_feed_activity(
+    spark: SparkSession, updates: str, table: str, checkpoint: str, settings: Settings = Settings()
 ) -> StreamingQuery:
-    """Keep all entries beside the checkpoint, and summarize anew the keys that a batch touches.
+    """Keep hourly counts of the price feed's messages, rejects, late bars and tickers current.
 
-    The key is the layout's column. ``summarize`` must ignore copies, so that a replay is harmless.
+    Each batch counts anew only the hours that it touches, so a redelivery of any age counts once.
     """
-    spark, key = entries.sparkSession, layout.column
-    ledger = PartitionedTable.open_or_start(spark, f"{checkpoint}/ledger", entries.schema, layout)
-    summaries = summarize(ledger.read())
-    published = PartitionedTable.open_or_start(spark, table, summaries.schema, layout)
+    messages = feed_messages(feeds.read_feed(spark, updates, PRICE_UPDATES, settings.stream))
+    layout = Layout("window_start", period=settings.storage.period)
+    ledger = PartitionedTable.open_or_start(spark, f"{checkpoint}/ledger", messages.schema, layout)
+    counts = hourly_activity(ledger.read())
+    published = PartitionedTable.open_or_start(spark, table, counts.schema, layout)
 
     def publish(batch: DataFrame) -> None:
-        ledger.append(batch.distinct())
-        touched = batch.select(key).distinct()
-        if layout.period:
-            # The calendar bounds such keys, and shuffling by them would send a burst to one task.
-            touched = F.broadcast(touched)
-        known = ledger.read(near=batch).join(touched, key, "left_semi")
-        published.replace_keys(touched, summarize(known))
+        ledger.append(batch)
+        # The calendar bounds the hours, and shuffling by them would send a burst to one task.
+        hours = F.broadcast(batch.select("window_start").distinct())
+        known = ledger.read(near=batch).join(hours, "window_start", "left_semi")
+        published.replace_keys(hours, hourly_activity(known))
 
-    return feeds.start(entries, publish, f"{checkpoint}/progress", pace)
-
-
-def follow_feed_activity(
-    spark: SparkSession, updates: str, table: str, checkpoint: str, settings: Settings = Settings()
-) -> StreamingQuery:
-    """Keep hourly counts of the price feed's messages, rejects, late bars and tickers current."""
-    messages = feed_messages(feeds.read_feed(spark, updates, PRICE_UPDATES, settings.stream))
-    by_hour = Layout("window_start", period=settings.storage.period)
-    return _follow_ledger(messages, hourly_activity, by_hour, table, checkpoint, settings.stream)
+    return feeds.start(messages, publish, f"{checkpoint}/progress", settings.stream)
 
 
 def follow_portfolio_risk(
     spark: SparkSession, returns: str, table: str, checkpoint: str, settings: Settings = Settings()
 ) -> StreamingQuery:
-    """Keep each series' equity and drawdown current; a late return takes its place by date."""
+    """Keep each series' equity and drawdown current; a late return takes its place by date.
+
+    A series goes on from its published row. Only one that gets a return for a date it has already
+    passed is worked out again from the ledger.
+    """
     feed = feeds.read_feed(spark, returns, PORTFOLIO_RETURNS, settings.stream)
-    by_series = Layout("series_id", buckets=settings.storage.buckets)
-    return _follow_ledger(feed, current_risk, by_series, table, checkpoint, settings.stream)
+    layout, keys = Layout("series_id", buckets=settings.storage.buckets), list(SERIES_KEY)
+    ledger = PartitionedTable.open_or_start(spark, f"{checkpoint}/ledger", feed.schema, layout)
+    published = PartitionedTable.open_or_start(spark, table, CURRENT_RISK, layout)
+
+    def advance(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        arrivals = batch.groupBy(*keys).agg(F.min("date").alias("date"))
+        late = stored.join(arrivals, keys).where(F.col("date") <= F.col("last_date"))
+        histories = ledger.read(near=late).join(late, keys, "left_semi")
+        return advance_risk(stored.join(late, keys, "left_anti"), batch.unionByName(histories))
+
+    def publish(batch: DataFrame) -> None:
+        ledger.append(batch.distinct())
+        published.rewrite(batch, lambda stored: advance(stored, batch))
+
+    return feeds.start(feed, publish, f"{checkpoint}/progress", settings.stream)
 
 
 def follow_prediction_quality(
