@@ -67,6 +67,12 @@ def test_a_change_leaves_other_partitions_alone_and_can_empty_one(spark, table):
     assert_same_rows(spark.read.parquet(table.path).drop("part"), table.read())
 
 
+def test_rows_without_a_date_and_empty_changes_are_handled(spark, table):
+    for rows in ([(None, 5)], [], [(None, 5), (None, 6)]):
+        table.add_distinct(frame(spark, rows, SCHEMA))
+    assert sorted(value for _, value in rows_of(table.read())) == [1, 2, 3, 4, 5, 6]
+
+
 def test_the_next_change_completes_one_that_stopped(spark, table):
     with stop_while_publishing(table.path):
         table.add_distinct(frame(spark, [(day(2), 5)], SCHEMA))

@@ -1,4 +1,4 @@
-"""Small files and existence checks on whichever file system a path names."""
+"""Small files, listings and existence checks on whichever file system a path names."""
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """What lies directly in a folder, except for the names that Spark treats as hidden."""
+    system, location = _locate(spark, folder)
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, location = _locate(spark, path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.casts import as_date
-from tickloom.sources.filesystem import exists, is_file, read_text, write_text
+from tickloom.sources.filesystem import exists, is_file, names_in, read_text, write_text
 from tickloom.sources.tables import parquet_writer, read_parquet
 
 _PART = "part"
@@ -44,7 +44,8 @@ class Layout:
             return F.pmod(F.hash(self.column), F.lit(self.buckets))
         date = as_date(rows, self.column)
         month = F.year(date) * 100 + F.month(date)
-        return {"year": F.year(date), "month": month, "day": month * 100 + F.day(date)}[self.period]
+        periods = {"year": F.year(date), "month": month, "day": month * 100 + F.day(date)}
+        return F.coalesce(periods[self.period], F.lit(0))
 
     def group(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and bring each partition's rows together."""
@@ -101,17 +102,16 @@ class PartitionedTable:
             return cls.open(spark, path)
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         table = cls(spark, path, fields, layout)
-        if exists(spark, path) and table._scan(path).inputFiles():
+        if exists(spark, path) and names_in(spark, path):
             raise FileExistsError(f"{path} holds data that was not stored as a whole table")
         table._describe()
         return table
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows, or only the partitions into which rows of ``near`` would fall."""
-        rows = self._scan(self.path)
-        if near is not None:
-            rows = rows.where(F.col(_PART).isin(self._partitions_of(near)))
-        return rows.drop(_PART)
+        if near is None:
+            return self._scan(self.path).drop(_PART)
+        return self._read_partitions(self._partitions_of(near) & self._partitions_in(self.path))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading any. A replay adds copies, so readers must ignore copies."""
@@ -123,15 +123,15 @@ class PartitionedTable:
         ``revise`` must change nothing when applied to its own result, as a replay does just that.
         """
         self._publish_pending()
-        stored = self._scan(self.path)
-        if not stored.inputFiles():
-            first_rows = revise(stored.drop(_PART).limit(0))
-            self._write(self._grouped(first_rows), self.path, scope="dynamic")
-        elif touched := self._partitions_of(near):
-            revised = revise(stored.where(F.col(_PART).isin(touched)).drop(_PART))
-            self._write(self._grouped(revised), f"{self.path}/{_PENDING_ROWS}")
-            write_text(self.spark, f"{self.path}/{_PENDING_PARTS}", json.dumps(touched))
+        stored = self._partitions_in(self.path)
+        replaced = stored and stored & self._partitions_of(near)
+        revised = self._grouped(revise(self._read_partitions(replaced)))
+        if replaced:
+            self._write(revised, f"{self.path}/{_PENDING_ROWS}")
+            write_text(self.spark, f"{self.path}/{_PENDING_PARTS}", json.dumps(sorted(replaced)))
             self._publish_pending()
+        else:
+            self._write(revised, self.path, scope="dynamic")
 
     def add_distinct(self, rows: DataFrame) -> None:
         """Insert the rows that the table does not hold yet."""
@@ -147,12 +147,11 @@ class PartitionedTable:
         listed = read_text(self.spark, f"{self.path}/{_PENDING_PARTS}")
         if not listed:
             return
-        pending = self._scan(f"{self.path}/{_PENDING_ROWS}")
-        self._write(pending, self.path, scope="dynamic")
+        pending = f"{self.path}/{_PENDING_ROWS}"
+        self._write(self._scan(pending), self.path, scope="dynamic")
         # A dynamic overwrite leaves alone the partitions that have lost all their rows.
-        filled = {name.rsplit("/", 2)[1] for name in pending.inputFiles()}
-        for folder in {f"{_PART}={value}" for value in json.loads(listed)} - filled:
-            pending.drop(_PART).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        for emptied in set(json.loads(listed)) - self._partitions_in(pending):
+            self._read_partitions(set()).write.parquet(self._folder(emptied), mode="overwrite")
         write_text(self.spark, f"{self.path}/{_PENDING_PARTS}", "")
 
     def _describe(self) -> None:
@@ -163,8 +162,20 @@ class PartitionedTable:
         with_partition = StructType(list(self.schema)).add(_PART, "integer")
         return self.spark.read.schema(with_partition).parquet(path)
 
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        return rows.agg(F.collect_set(self.layout.partition_of(rows))).first()[0]
+    def _folder(self, partition: int) -> str:
+        return f"{self.path}/{_PART}={partition}"
+
+    def _read_partitions(self, partitions: set[int]) -> DataFrame:
+        """Naming the folders spares Spark from listing the files of all the others."""
+        if not partitions:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, sorted(partitions)))
+
+    def _partitions_in(self, path: str) -> set[int]:
+        return {int(name.removeprefix(f"{_PART}=")) for name in names_in(self.spark, path)}
+
+    def _partitions_of(self, rows: DataFrame) -> set[int]:
+        return set(rows.agg(F.collect_set(self.layout.partition_of(rows))).first()[0])
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
         return self.layout.group(rows.select(*self.schema.names))
