@@ -56,6 +56,17 @@ def test_worked_features(spark):
     assert_same_rows(rows.select(columns.split()), expected, tolerance=1e-6)
 
 
+@pytest.mark.parametrize("full", [False, True])
+@pytest.mark.parametrize("windows", [(1,), (2, 3), (1, 7, 23, 61), (12, 26, 200)])
+def test_moving_averages_of_any_length_equal_plain_means(spark, windows, full):
+    history = reverting_bars("A", 0, 80)
+    settings = FeatureSettings(windows, full_windows=full)
+    rows = with_features(_bars(spark, history), settings).orderBy("date").toPandas()
+    for size in windows:
+        expected = rows.close.rolling(size, min_periods=size if full else 1).mean()
+        np.testing.assert_allclose(rows[f"ma{size}"], expected, rtol=1e-12)
+
+
 @pytest.mark.parametrize(("full_windows", "kept"), [(False, 24), (True, 10)])
 def test_warm_up_rows_are_dropped(spark, full_windows, kept):
     bars = _bars(spark, reverting_bars("A", 1, 30))

@@ -69,9 +69,10 @@ def test_tuning_scores_penalties_and_saves_the_best(spark, market_dir, train, fi
         scores[penalty] = brute_force.brier_score(validation, chances)
     best = min(scores, key=scores.get)
     expected = [(*each, len(fit), len(validation), scores[each], each == best) for each in scores]
-    paths = outputs_with_features(spark, market_dir)
-    assert_same_rows(jobs.tune_model(spark, paths.features, paths.root), expected, tolerance=1e-6)
+    assert_same_rows(training.tune_logistic_regression(spark, market_dir), expected, tolerance=1e-6)
 
+    paths = outputs_with_features(spark, market_dir)
+    jobs.tune_model(spark, paths.features, paths.root)
     _, scaler, saved = classifiers.load_model(spark, paths.model("logistic_regression")).stages
     assert (saved.getRegParam(), saved.getElasticNetParam()) == best
     np.testing.assert_allclose(scaler.std.toArray(), train[FEATURES].std())

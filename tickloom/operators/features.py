@@ -22,15 +22,31 @@ def _last_bars(count: int) -> WindowSpec:
     return in_date_order(["ticker"]).rowsBetween(1 - count, 0)
 
 
-def moving_average(bars: int, full: bool = False) -> Column:
-    """The mean close of a ticker's last ``bars`` bars; with ``full``, null until all exist."""
-    # Every bar has a close. Spark adds a frame up anew for each row, and a bare sum is cheapest.
-    seen = F.row_number().over(in_date_order(["ticker"]))
-    divisor = F.when(seen >= bars, bars) if full else F.least(seen, F.lit(bars))
-    return F.sum("close").over(_last_bars(bars)) / divisor
+def _block_size(windows: Sequence[int]) -> int:
+    """The block size that needs the fewest additions per bar; a lookup costs about two."""
 
+    def additions(block: int) -> int:
+        return block + 2 * (max(windows) // block) + sum(size % block for size in windows)
 
-def rolling_volatility(bars: int, full: bool = False) -> Column:
+    return min(range(1, max(windows) + 1), key=additions)
+
+
+def _moving_average(bars: int, block: int, full: bool) -> Column:
+    """The mean close of a ticker's last ``bars`` bars; with ``full``, null until all exist.
+
+    Spark adds a frame up anew for every row. So a window is put together from earlier values of
+    ``block_sum``, the sum of the last ``block`` closes, and from the closes that are left over.
+    """
+    history, covered = in_date_order(["ticker"]), bars - bars % block
+    sums = [F.lag("block_sum", back, 0.0).over(history) for back in range(0, covered, block)]
+    if covered < bars:
+        oldest = F.sum("close").over(history.rowsBetween(1 - bars, -covered))
+        sums.append(F.coalesce(oldest, F.lit(0.0)))
+    seen = F.row_number().over(history)
+    return sum(sums) / (F.when(seen >= bars, bars) if full else F.least(seen, F.lit(bars)))
+
+
+def _rolling_volatility(bars: int, full: bool) -> Column:
     """The sample deviation of the last ``bars`` returns; with ``full``, null unless all exist."""
     deviation = F.stddev_samp("daily_return").over(_last_bars(bars))
     if full:
@@ -50,25 +66,27 @@ def with_features(bars: DataFrame, settings: FeatureSettings = FeatureSettings()
     are the ``future_return`` over the horizon, its direction ``label``, and its ``label_date``.
     """
     history, full = in_date_order(["ticker"]), settings.full_windows
+    block = _block_size(settings.moving_averages)
     previous_volume = F.lag("volume").over(history)
-    changes = {
+    from_bars = {
         "daily_return": relative_change("close", F.lag("close").over(history)),
         "volume_change": F.when(previous_volume > 0, relative_change("volume", previous_volume)),
         "future_return": relative_change(F.lead("close", settings.horizon).over(history), "close"),
         "label_date": F.lead("date", settings.horizon).over(history),
+        "block_sum": F.sum("close").over(_last_bars(block)),
     }
-    averages = {f"ma{size}": moving_average(size, full) for size in settings.moving_averages}
+    rolling = {settings.volatility_name: _rolling_volatility(settings.volatility_window, full)}
+    for size in settings.moving_averages:
+        rolling[f"ma{size}"] = _moving_average(size, block, full)
+    for lag in settings.return_lags:
+        rolling[f"return_lag_{lag}"] = F.lag("daily_return", lag).over(history)
     rose = F.col("future_return") > 0
-    derived = {
+    directions = {
         "label": rose.cast("double") if settings.null_unknown_labels else indicator(rose),
         "baseline_prediction": trend_signal(*settings.trend),
-        settings.volatility_name: rolling_volatility(settings.volatility_window, full),
-    }
-    lags = {
-        f"return_lag_{lag}": F.lag("daily_return", lag).over(history)
-        for lag in settings.return_lags
     }
-    return bars.withColumns(changes | averages).withColumns(derived | lags)
+    rows = bars.withColumns(from_bars).withColumns(rolling).withColumns(directions)
+    return rows.drop("block_sum")
 
 
 def feature_table(
