@@ -26,7 +26,7 @@ def _export(ticker: str, days: range) -> str:
 @pytest.fixture
 def exports(tmp_path) -> str:
     texts = {
-        "2024/first half.csv": _export("a", range(0, 12)),
+        "2024/first half.csv": "\ufeff" + _export("a", range(0, 12)),
         "2024/50% more+.CSV": _export("A", range(8, 20)).replace("\n", "\r\n"),
         "turned.csv": "\nVOLUME,Close,low,high,open,ticker,date\n5,4,3,2,1,b,2024-01-01\n",
         "no volume.csv": "date,ticker,open,high,low,close\n2024-01-01,C,1,1,1,1\n",
@@ -113,6 +113,17 @@ def test_csv_is_the_fallback_only_for_a_missing_source(spark, odd_dir, exports,
             tickers(missing, fallback)
 
 
+def test_restated_bars_can_stand_in_for_raw_prices(spark, odd_dir, tmp_path):
+    prices, weekly = f"{odd_dir}/prices.parquet", str(tmp_path / "weekly.parquet")
+    restated = ingest.restate_prices(spark, prices, weekly, adjust=True, interval="week")
+    split = restated.where("ticker = 'SPLITS'").select("open", "close", "days")
+    assert_same_rows(split, [(10.0, 10.0, 7)])
+    rows = rows_of(features.build_features(spark, weekly, str(tmp_path / "features")))
+    assert {row[0].strftime("%A") for row in rows} == {"Monday"}
+    with pytest.raises(ValueError, match="fortnight"):
+        ingest.restate_prices(spark, prices, weekly, interval="fortnight")
+
+
 def test_each_ticker_lies_in_one_file_in_date_order(spark, market_dir, tmp_path):
     prices, output = f"{market_dir}/prices.parquet", tmp_path / "features"
     features.build_features(spark, prices, str(output), partitions=7)

@@ -76,6 +76,8 @@ def test_rows_without_a_date_and_empty_changes_are_handled(spark, table):
 def test_the_next_change_completes_one_that_stopped(spark, table):
     with stop_while_publishing(table.path):
         table.add_distinct(frame(spark, [(day(2), 5)], SCHEMA))
+    with pytest.raises(RuntimeError, match="half changed"):
+        table.read()
     table.add_distinct(frame(spark, [(day(71), 6)], SCHEMA))
     assert sorted(value for _, value in rows_of(table.read())) == [1, 2, 3, 4, 5, 6]
 

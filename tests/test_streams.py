@@ -8,15 +8,29 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_same_rows, connect, day, rows_of, write_files
+from tests.market import as_updates
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    bar,
+    connect,
+    day,
+    frame,
+    rows_of,
+    write_files,
+)
 from tickloom.plans.training import fit_and_save
 from tickloom.queries import streams, streams_sql
 from tickloom.queries.inputs import outputs_with_features
+from tickloom.schemas import PRICE_UPDATES
 from tickloom.settings import Settings, StorageSettings, StreamSettings
 from tickloom.sources.partitioned import PartitionedTable
 from tickloom.streaming import bars, feeds, monitoring, signals
 
-FILE_BY_FILE = Settings(storage=StorageSettings(buckets=3), stream=StreamSettings(None, 1))
+FILE_BY_FILE = Settings(
+    storage=StorageSettings(buckets=3),
+    stream=StreamSettings(files_per_batch=1, batches_per_compaction=3),
+)
 
 
 def _follow_with_a_stop(spark, follow, feed: str, folder: Path, before=(), after=()):
@@ -33,8 +47,8 @@ def _follow_with_a_stop(spark, follow, feed: str, folder: Path, before=(), after
         follow(spark, *paths, FILE_BY_FILE).awaitTermination()
 
     def start_to_fail(stream, handle, *rest, start=feeds.start):
-        def handle_and_fail(batch) -> None:
-            handle(batch)
+        def handle_and_fail(batch, number) -> None:
+            handle(batch, number)
             raise RuntimeError("stopped on purpose")
 
         return start(stream, handle_and_fail, *rest)
@@ -66,6 +80,8 @@ def test_resuming_loses_and_doubles_nothing(spark, odd_dir, tmp_path, follow, fe
     table = _follow_with_a_stop(spark, follow, f"{odd_dir}/{feed}.parquet", tmp_path)
     with connect(odd_dir) as connection:
         assert_matches_sql(table.drop("change"), connection, getattr(streams_sql, statement))
+    for compacted in (tmp_path / "checkpoint/ledger").glob("part=*"):
+        assert len(list(compacted.glob("*.parquet"))) == 1
 
 
 def test_returns_that_arrive_in_order_continue_the_published_risk(spark, odd_dir, tmp_path):
@@ -97,6 +113,21 @@ def test_resumed_forecasts_equal_those_of_a_single_batch(spark, odd_dir, tmp_pat
     assert_same_rows(table, streams.stream_model_inference(spark, odd_dir))
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    landing, table, checkpoint = (tmp_path / name for name in ("landing", "table", "checkpoint"))
+    landing.mkdir()
+    live = Settings(stream=StreamSettings(interval="100 milliseconds"))
+    query = bars.follow_latest_bars(spark, str(landing), str(table), str(checkpoint), live)
+    try:
+        for update in as_updates([bar(0, "A", 1.0), bar(0, "a", 2.0)]):
+            frame(spark, [update], PRICE_UPDATES).write.parquet(str(landing), mode="append")
+            query.processAllAvailable()
+            stored = PartitionedTable.open(spark, str(table)).read()
+            assert rows_of(stored.select("ticker", "update_id")) == [("A", update[0])]
+    finally:
+        query.stop()
+
+
 def test_files_that_land_in_a_real_folder_are_loaded_or_reported(spark, tmp_path):
     # Both exports are made up for the test.
     export = "date,ticker,open,high,low,close,volume\n2024-01-02,a,1,1,1,{},{}\n"

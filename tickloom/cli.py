@@ -18,6 +18,7 @@ from tickloom.streaming import bars, monitoring, signals
 COMMANDS: dict[str, Callable] = {
     "ingest": ingest.ingest_downloads,
     "load-files": ingest.load_price_files,
+    "clean": ingest.restate_prices,
     "store-history": updates.store_history,
     "merge-updates": updates.merge_updates,
     "revisions": updates.write_revision_history,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.concurrency import run_together
-from tickloom.operators import universe, vendor
+from tickloom.operators import adjustments, universe, vendor
 from tickloom.operators.bars import deduplicate_bars, usable_bars
 from tickloom.operators.price_files import file_rows, skipped_files
 from tickloom.plans.outputs import beside, report_findings
@@ -57,6 +57,22 @@ def load_price_files(spark: SparkSession, files: str, output: str) -> DataFrame:
     return replace_parquet(deduplicate_bars(read_csv_rows(spark, files, output)), output)
 
 
+def restate_prices(
+    spark: SparkSession, prices: str, output: str, adjust: bool = False, interval: str | None = None
+) -> DataFrame:
+    """Replace a Parquet bar table by the clean bars of the raw prices, restated if asked.
+
+    ``adjust`` takes out splits and payouts, and an ``interval`` such as ``week`` combines days.
+    The result can stand in for the raw prices in every other job.
+    """
+    bars = read_bars(spark, prices, output)
+    if adjust:
+        bars = adjustments.adjust_prices(bars)
+    if interval is not None:
+        bars = adjustments.resample_bars(bars, interval)
+    return replace_parquet(bars, output)
+
+
 def resolve_universe(spark: SparkSession, downloads: str, empty_report: str) -> DataFrame:
     """Each download's requested tickers. Downloads left without any are listed in the report."""
     requests = read_parquet(spark, downloads, "downloads")

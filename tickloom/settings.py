@@ -184,11 +184,17 @@ class StreamSettings:
     """How a stream takes in files.
 
     Without an ``interval``, such as ``"1 minute"``, it works off what has landed and then stops.
-    A backlog is divided into batches of ``files_per_batch`` files.
+    A backlog is divided into batches of ``files_per_batch`` files. A stream that keeps a ledger
+    merges its small files once in ``batches_per_compaction`` batches.
     """
 
     interval: str | None = None
     files_per_batch: int = 1000
+    batches_per_compaction: int = 50
+
+    def __post_init__(self) -> None:
+        counts = self.files_per_batch, self.batches_per_compaction
+        _require(min(counts) >= 1, "Files per batch and batches per compaction must be positive")
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 The folders are plain Parquet that any tool can read. Spark's dynamic partition overwrite is not
 atomic, so new partition contents are first written to ``_pending`` beside them. If a job stops
-while publishing them, the next change publishes them again before it does anything else. A table
+while publishing them, reading is refused until the next change has published them again. A table
 has one writer at a time.
 """
 
@@ -109,12 +109,18 @@ class PartitionedTable:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows, or only the partitions into which rows of ``near`` would fall."""
+        if self._pending_partitions():
+            raise RuntimeError(f"{self.path} is half changed; let its job finish, or run it again")
         if near is None:
             return self._scan(self.path).drop(_PART)
         return self._read_partitions(self._partitions_of(near) & self._partitions_in(self.path))
 
+    def no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading any. A replay adds copies, so readers must ignore copies."""
+        self._publish_pending()
         self._write(self._grouped(rows), self.path, mode="append")
 
     def rewrite(self, near: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
@@ -143,15 +149,18 @@ class PartitionedTable:
             keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows)
         )
 
+    def _pending_partitions(self) -> set[int]:
+        return set(json.loads(read_text(self.spark, f"{self.path}/{_PENDING_PARTS}") or "[]"))
+
     def _publish_pending(self) -> None:
-        listed = read_text(self.spark, f"{self.path}/{_PENDING_PARTS}")
-        if not listed:
+        replaced = self._pending_partitions()
+        if not replaced:
             return
         pending = f"{self.path}/{_PENDING_ROWS}"
         self._write(self._scan(pending), self.path, scope="dynamic")
         # A dynamic overwrite leaves alone the partitions that have lost all their rows.
-        for emptied in set(json.loads(listed)) - self._partitions_in(pending):
-            self._read_partitions(set()).write.parquet(self._folder(emptied), mode="overwrite")
+        for emptied in replaced - self._partitions_in(pending):
+            self.no_rows().write.parquet(self._folder(emptied), mode="overwrite")
         write_text(self.spark, f"{self.path}/{_PENDING_PARTS}", "")
 
     def _describe(self) -> None:
@@ -168,7 +177,7 @@ class PartitionedTable:
     def _read_partitions(self, partitions: set[int]) -> DataFrame:
         """Naming the folders spares Spark from listing the files of all the others."""
         if not partitions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.no_rows()
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, sorted(partitions)))
 
     def _partitions_in(self, path: str) -> set[int]:

@@ -29,11 +29,16 @@ def relative_path(spark: SparkSession, root: str) -> Column:
     return F.substr(decoded, F.lit(len(prefix) + 2))
 
 
+def _as_text(content: Column) -> Column:
+    """UTF-8 without a byte order mark; anything else is unreadable, which null stands for."""
+    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"\A\uFEFF", "")
+
+
 def whole_files(scan: DataFrame, root: str) -> DataFrame:
-    """``path`` and ``content`` of a whole-text scan; text that is not UTF-8 is unreadable."""
+    """``path`` and ``content`` of a whole-text scan."""
     return scan.select(
         relative_path(scan.sparkSession, root).alias("path"),
-        F.try_validate_utf8("value").alias("content"),
+        _as_text(F.col("value")).alias("content"),
     )
 
 
@@ -49,7 +54,7 @@ def read_text_files(spark: SparkSession, path: str, names: Collection[str], what
     files = scan.select(
         F.regexp_replace(relative_path(spark, path), _CSV_PART, "").alias("path"),
         F.struct("modificationTime", F.col("path").alias("name")).alias("part"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+        _as_text(F.col("content")).alias("content"),
     )
     is_wanted = F.substring_index("path", "/", -1).isin(*names)
     parts = F.sort_array(F.collect_list(F.struct("part", "content")))["content"]

@@ -23,7 +23,7 @@ def follow_latest_bars(
     """
     feed = feeds.read_feed(spark, updates, PRICE_UPDATES, settings.stream)
     store = BarStore.at(spark, table, settings.storage)
-    return feeds.start(feed, store.apply, checkpoint, settings.stream)
+    return feeds.start(feed, lambda batch, _: store.apply(batch), checkpoint, settings.stream)
 
 
 def follow_price_files(
@@ -44,7 +44,7 @@ def follow_price_files(
         Layout("path", buckets=settings.storage.buckets),
     )
 
-    def load(batch: DataFrame) -> None:
+    def load(batch: DataFrame, _: int) -> None:
         # A batch often holds fewer files than there are cores.
         exports = parse_csv_files(batch, spread=True)
         rows = file_rows(exports)

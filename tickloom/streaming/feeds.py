@@ -11,6 +11,9 @@ from tickloom.sources.filesystem import is_file, require_path
 from tickloom.sources.tables import is_parquet
 from tickloom.sources.text_files import whole_files
 
+# Takes a batch and its number.
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 def _open(
     spark: SparkSession, reader: DataStreamReader, path: str, pace: StreamSettings
@@ -38,9 +41,9 @@ def read_landing_files(spark: SparkSession, path: str, pace: StreamSettings) ->
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, pace: StreamSettings
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: StreamSettings
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``handle``, which must tolerate a replay."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda batch, _: handle(batch)).trigger(**trigger).start()
+    return writer.foreachBatch(handle).trigger(**trigger).start()

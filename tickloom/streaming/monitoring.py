@@ -18,6 +18,14 @@ from tickloom.sources.scratch import cached
 from tickloom.streaming import feeds
 
 
+def _record(ledger: PartitionedTable, entries: DataFrame, batch: int, settings: Settings) -> None:
+    """Append entries, or now and then rewrite their partitions, to merge files and drop copies."""
+    if (batch + 1) % settings.stream.batches_per_compaction:
+        ledger.append(entries)
+    else:
+        ledger.add_distinct(entries)
+
+
 def follow_feed_activity(
     spark: SparkSession, updates: str, table: str, checkpoint: str, settings: Settings = Settings()
 ) -> StreamingQuery:
@@ -28,11 +36,11 @@ def follow_feed_activity(
     messages = feed_messages(feeds.read_feed(spark, updates, PRICE_UPDATES, settings.stream))
     layout = Layout("window_start", period=settings.storage.period)
     ledger = PartitionedTable.open_or_start(spark, f"{checkpoint}/ledger", messages.schema, layout)
-    counts = hourly_activity(ledger.read())
+    counts = hourly_activity(ledger.no_rows())
     published = PartitionedTable.open_or_start(spark, table, counts.schema, layout)
 
-    def publish(batch: DataFrame) -> None:
-        ledger.append(batch)
+    def publish(batch: DataFrame, number: int) -> None:
+        _record(ledger, batch, number, settings)
         # The calendar bounds the hours, and shuffling by them would send a burst to one task.
         hours = F.broadcast(batch.select("window_start").distinct())
         known = ledger.read(near=batch).join(hours, "window_start", "left_semi")
@@ -60,8 +68,8 @@ def follow_portfolio_risk(
         histories = ledger.read(near=late).join(late, keys, "left_semi")
         return advance_risk(stored.join(late, keys, "left_anti"), batch.unionByName(histories))
 
-    def publish(batch: DataFrame) -> None:
-        ledger.append(batch.distinct())
+    def publish(batch: DataFrame, number: int) -> None:
+        _record(ledger, batch.distinct(), number, settings)
         published.rewrite(batch, lambda stored: advance(stored, batch))
 
     return feeds.start(feed, publish, f"{checkpoint}/progress", settings.stream)
@@ -83,7 +91,7 @@ def follow_prediction_quality(
     by_month = Layout("month_start", period="month", order=RUN_KEY)
     months = PartitionedTable.open_or_start(spark, table, totals.schema, by_month)
 
-    def publish(batch: DataFrame) -> None:
+    def publish(batch: DataFrame, _: int) -> None:
         # Without the cache, each use of the batch would load the state store again.
         with cached(batch) as changed:
             months.replace_keys(changed.select(*RUN_KEY, "month_start"), changed)

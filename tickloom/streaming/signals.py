@@ -43,10 +43,10 @@ def _follow_tickers(
     def described(windows: DataFrame) -> DataFrame:
         return describe(newest_indicators(windows, settings.features))
 
-    schema = described(recent.read()).schema
+    schema = described(recent.no_rows()).schema
     published = PartitionedTable.open_or_start(spark, table, schema, layout)
 
-    def publish(batch: DataFrame) -> None:
+    def publish(batch: DataFrame, _: int) -> None:
         usable = usable_updates(batch)
         tickers = usable.select("ticker").distinct()
         recent.rewrite(
