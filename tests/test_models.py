@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, bar, day, rows_of, write_parquet
 from tickloom import schemas
 from tickloom.models import classifiers
 from tickloom.models.recurrent import Lstm, with_sequences
+from tickloom.plans import scoring
 from tickloom.plans import training as jobs
 from tickloom.plans.backtesting import run_backtest
 from tickloom.plans.outputs import OutputPaths
@@ -117,19 +118,22 @@ def test_training_again_replaces_predictions_and_extends_the_log(spark, features
 
 
 @pytest.mark.parametrize("name", FITTED)
-def test_a_loaded_model_scores_exactly_as_before(spark, split, tmp_path, name):
+def test_a_loaded_model_scores_exactly_as_before(spark, features, split, tmp_path, name):
     model = classifiers.fit_model(name, split.train, SMALL_FOREST)
-    classifiers.save_model(model, str(tmp_path / name))
-    loaded = classifiers.load_model(spark, str(tmp_path / name))
+    saved = str(tmp_path / name)
+    classifiers.save_model(model, saved)
+    loaded = classifiers.load_model(spark, saved)
     scores = (classifiers.predict(each, split.test) for each in (loaded, model))
     assert_same_rows(*scores, tolerance=0)
+    stored = scoring.score_features(spark, features, saved, str(tmp_path / "out"), split.cut)
+    assert_same_rows(stored, classifiers.predict(model, split.test), tolerance=0)
 
 
 def test_predictions_saved_straight_from_mllib_can_be_used(spark, split, tmp_path):
     model = classifiers.fit_model("logistic_regression", split.train)
     model.transform(split.test).write.parquet(str(tmp_path / "vectors"))
     classifiers.predict(model, split.test).write.parquet(str(tmp_path / "arrays"))
-    for job in (jobs.evaluate_predictions, run_backtest):
+    for job in (scoring.evaluate_predictions, run_backtest):
         results = (
             job(spark, str(tmp_path / name), str(tmp_path / f"{job.__name__} of {name}"))
             for name in ("vectors", "arrays")
@@ -226,5 +230,5 @@ def test_unknown_models_and_missing_inputs_are_errors(spark, features, tmp_path)
     with pytest.raises(FileNotFoundError, match="feature table"):
         jobs.train_models(spark, nowhere, output)
     with pytest.raises(FileNotFoundError, match="saved model"):
-        jobs.score_features(spark, features, nowhere, output)
+        scoring.score_features(spark, features, nowhere, output)
     assert not Path(output).exists()

@@ -19,9 +19,8 @@ from tests.support import (
     rows_of,
     write_files,
 )
-from tickloom.plans.training import fit_and_save
 from tickloom.queries import streams, streams_sql
-from tickloom.queries.inputs import outputs_with_features
+from tickloom.queries.inputs import saved_default_model
 from tickloom.schemas import PRICE_UPDATES
 from tickloom.settings import Settings, StorageSettings, StreamSettings
 from tickloom.sources.partitioned import PartitionedTable
@@ -107,8 +106,7 @@ def test_resumed_signals_follow_corrections_of_any_age(spark, odd_dir, tmp_path)
 
 def test_resumed_forecasts_equal_those_of_a_single_batch(spark, odd_dir, tmp_path):
     feed, history = f"{odd_dir}/price_updates.parquet", [f"{odd_dir}/prices.parquet"]
-    model = str(tmp_path / "model")
-    fit_and_save(spark, outputs_with_features(spark, odd_dir).features, model)
+    model = saved_default_model(spark, odd_dir)
     table = _follow_with_a_stop(spark, signals.follow_forecasts, feed, tmp_path, history, [model])
     assert_same_rows(table, streams.stream_model_inference(spark, odd_dir))
 

@@ -10,7 +10,16 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.plans import backtesting, experiment, features, ingest, reporting, training, updates
+from tickloom.plans import (
+    backtesting,
+    experiment,
+    features,
+    ingest,
+    reporting,
+    scoring,
+    training,
+    updates,
+)
 from tickloom.queries.catalog import run_query
 from tickloom.settings import Settings
 from tickloom.streaming import bars, monitoring, signals
@@ -29,8 +38,9 @@ COMMANDS: dict[str, Callable] = {
     "compare-lstm": training.compare_with_sequence_model,
     "tune": training.tune_model,
     "walk-forward": training.walk_forward,
-    "score": training.score_features,
-    "evaluate": training.evaluate_predictions,
+    "score": scoring.score_features,
+    "score-new-bars": scoring.score_new_bars,
+    "evaluate": scoring.evaluate_predictions,
     "backtest": backtesting.run_backtest,
     "forecast": backtesting.forecast_and_backtest,
     "experiment": experiment.run_experiment,

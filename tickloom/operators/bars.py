@@ -49,14 +49,19 @@ def deduplicate_bars(bars: DataFrame) -> DataFrame:
     return greatest_per_key(bars, BAR_KEY, RIVAL_ORDER).select(*BAR_COLUMNS)
 
 
+def deduplicate_closes(bars: DataFrame) -> DataFrame:
+    """Only the ``volume`` and ``close`` of those bars, for half the scan and shuffle."""
+    return greatest_per_key(bars, BAR_KEY, RIVAL_ORDER[:2])
+
+
 def clean_bars(raw: DataFrame) -> DataFrame:
     """Type raw bars, drop the incomplete ones and keep one per ticker and date."""
     return deduplicate_bars(usable_bars(raw))
 
 
 def clean_closes(raw: DataFrame) -> DataFrame:
-    """Only the ``volume`` and ``close`` of the clean bars, for half the scan and shuffle."""
-    return greatest_per_key(usable_bars(raw), BAR_KEY, RIVAL_ORDER[:2])
+    """The closes and volumes of the clean bars, which is all that features are made from."""
+    return deduplicate_closes(usable_bars(raw))
 
 
 def first_tickers(usable: DataFrame, count: int) -> DataFrame:

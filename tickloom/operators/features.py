@@ -106,4 +106,4 @@ def newest_indicators(bars: DataFrame, settings: FeatureSettings = FeatureSettin
     """Each ticker's latest bar with its indicators, from at least ``settings.lookback`` bars."""
     marked = bars.withColumn("next_date", F.lead("date").over(in_date_order(["ticker"])))
     latest = with_features(marked, settings).where(F.isnull("next_date"))
-    return latest.select(*BAR_COLUMNS, "baseline_prediction", *settings.names)
+    return latest.select(*bars.columns, "baseline_prediction", *settings.names)

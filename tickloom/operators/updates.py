@@ -3,6 +3,8 @@
 Every rule here picks a greatest row, so arrival order, batching and redelivery do not matter.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,17 +30,20 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
 
 def as_history(bars: DataFrame) -> DataFrame:
     """Clean bars as versions that any update replaces."""
-    return bars.select(
-        *BAR_COLUMNS,
-        F.lit(None).cast("bigint").alias("update_id"),
-        F.lit(None).cast("timestamp").alias("fetched_at"),
+    unknown = F.lit(None)
+    return bars.withColumns(
+        {"update_id": unknown.cast("bigint"), "fetched_at": unknown.cast("timestamp")}
     )
 
 
 def newest_versions(stored: DataFrame, usable: DataFrame) -> DataFrame:
-    """Per ticker and date, the version fetched last; ties go to the greatest ``update_id``."""
-    newest = greatest_per_key(stored.unionByName(usable), BAR_KEY, (*VERSION_ORDER, *MEASURES))
-    return newest.select(*VERSIONED_BAR_COLUMNS)
+    """Per ticker and date, the version fetched last; ties go to the greatest ``update_id``.
+
+    Only the measures that ``stored`` has are kept.
+    """
+    versions = stored.union(usable.select(*stored.columns))
+    measures = (name for name in MEASURES if name in stored.columns)
+    return greatest_per_key(versions, BAR_KEY, (*VERSION_ORDER, *measures))
 
 
 def merge_updates(stored: DataFrame, usable: DataFrame) -> DataFrame:
@@ -65,6 +70,12 @@ def latest_bars(bars: DataFrame, count: int) -> DataFrame:
     return bars.withColumn("age", age).where(F.col("age") <= count).drop("age")
 
 
+def bars_with_lookback(bars: DataFrame, after: date, lookback: int) -> DataFrame:
+    """The bars dated ``after`` a day, and the earlier ones that their features need."""
+    is_new = F.col("date") > after
+    return latest_bars(bars.where(~is_new), lookback).union(bars.where(is_new))
+
+
 def revision_history(bars: DataFrame, usable: DataFrame) -> DataFrame:
     """Every distinct successive state of each updated bar, with the time span it was valid for."""
     # A bar that is polled all day has no bound on its updates, so they may be ordered in slices.

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import evaluation
 from tickloom.operators.backtest import clean_predictions
-from tickloom.plans import training
+from tickloom.plans import scoring
 from tickloom.queries.inputs import new_outputs, table, table_path
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, class-weighted F1 and exact area under the ROC curve of every run and model."""
     predictions = table_path(data_dir, "predictions")
-    logged = training.evaluate_predictions(spark, predictions, new_outputs(spark).metrics_log)
+    logged = scoring.evaluate_predictions(spark, predictions, new_outputs(spark).metrics_log)
     return logged.select("run_id", "model", "test_rows", "accuracy", "f1", "area_under_roc")
 
 

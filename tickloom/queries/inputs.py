@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.models.classifiers import fit_model, save_model
 from tickloom.operators.bars import clean_bars, clean_closes
 from tickloom.operators.features import feature_table
 from tickloom.operators.splits import TimeSplit, split_by_time
 from tickloom.plans.features import build_features
 from tickloom.plans.outputs import OutputPaths
+from tickloom.settings import LOGISTIC_REGRESSION
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import read_parquet
 
@@ -29,7 +31,7 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closes and volumes of those bars, which is all that features are made from."""
+    """The closes and volumes of those bars."""
     return clean_closes(table(spark, data_dir, "prices"))
 
 
@@ -53,3 +55,10 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_split(spark: SparkSession, data_dir: str) -> TimeSplit:
     """Those rows, divided into training and test rows."""
     return split_by_time(feature_rows(spark, data_dir))
+
+
+def saved_default_model(spark: SparkSession, data_dir: str) -> str:
+    """The path of a logistic model that was just fitted on the training rows of ``prices``."""
+    path = new_outputs(spark).model(LOGISTIC_REGRESSION)
+    save_model(fit_model(LOGISTIC_REGRESSION, feature_split(spark, data_dir).train), path)
+    return path

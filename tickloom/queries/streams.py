@@ -5,9 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.plans.training import fit_and_save
-from tickloom.queries.inputs import outputs_with_features, table_path
-from tickloom.settings import LOGISTIC_REGRESSION
+from tickloom.queries.inputs import saved_default_model, table_path
 from tickloom.sources.partitioned import read_table
 from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming import bars, monitoring, signals
@@ -40,9 +38,7 @@ def stream_trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each updated ticker's next-day forecast from a model saved before the stream started."""
-    paths = outputs_with_features(spark, data_dir)
-    saved = paths.model(LOGISTIC_REGRESSION)
-    fit_and_save(spark, paths.features, saved)
+    saved = saved_default_model(spark, data_dir)
     sources = table_path(data_dir, "prices"), table_path(data_dir, "price_updates")
     return _work_off(spark, signals.follow_forecasts, *sources, saved)
 

@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.classification import up_entry
 from tickloom.models.classifiers import load_model, with_forecast
+from tickloom.operators.bars import deduplicate_closes
 from tickloom.operators.features import newest_indicators
 from tickloom.operators.updates import as_history, latest_bars, newest_versions, usable_updates
-from tickloom.plans.ingest import read_bars
+from tickloom.plans.ingest import read_usable_bars
 from tickloom.schemas import PRICE_UPDATES
 from tickloom.settings import Settings
 from tickloom.sources.partitioned import Layout, PartitionedTable, is_table
@@ -36,7 +37,7 @@ def _follow_tickers(
     layout = Layout("ticker", buckets=settings.storage.buckets, order=("ticker",))
     lookback, state = settings.features.lookback, f"{checkpoint}/recent_bars"
     if not is_table(spark, state):
-        bars = read_bars(spark, history, table)
+        bars = deduplicate_closes(read_usable_bars(spark, history, table))
         PartitionedTable.create(as_history(latest_bars(bars, lookback)), state, layout)
     recent = PartitionedTable.open(spark, state)
 
