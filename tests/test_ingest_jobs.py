@@ -114,7 +114,7 @@ def test_csv_is_the_fallback_only_for_a_missing_source(spark, odd_dir, exports,
 
 
 def test_restated_bars_can_stand_in_for_raw_prices(spark, odd_dir, tmp_path):
-    prices, weekly = f"{odd_dir}/prices.parquet", str(tmp_path / "weekly.parquet")
+    prices, weekly = f"{odd_dir}/prices.parquet", str(tmp_path / "weekly")
     restated = ingest.restate_prices(spark, prices, weekly, adjust=True, interval="week")
     split = restated.where("ticker = 'SPLITS'").select("open", "close", "days")
     assert_same_rows(split, [(10.0, 10.0, 7)])

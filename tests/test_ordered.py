@@ -27,7 +27,7 @@ def test_slices_change_no_result(spark, tiny_slices, rows, descending):
 
     def both_ways(*order: str) -> list[OrderedGroups]:
         sliced, whole = OrderedGroups.measure(table, ["key"], order), OrderedGroups(["key"], order)
-        assert sliced.cuts.count > 50
+        assert len(sliced.cuts.positions) > 50
         return [groups.descending() if descending else groups for groups in (sliced, whole)]
 
     assert_same_rows(*(groups.tally(table, ties=F.count("*")) for groups in both_ways("value")))

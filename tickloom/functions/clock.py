@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ISO 8601 with microseconds, so that text keeps an instant exactly.
+INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _HOUR = 3600
 _DAY = 24 * _HOUR
 

@@ -46,8 +46,7 @@ PREDICTION_COLUMNS = (
 # more exactly than MLlib's default tolerance gives them.
 _RIDGE_TOLERANCE = 1e-7
 
-_SHARD_STEP = 8
-_ROWS_PER_SHARD = 125_000
+_SHARDS_FOR_A_MILLION_ROWS = 8
 
 # Declares two classes, even if the training rows happen to hold only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -66,10 +65,13 @@ def training_rows(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 
 def shard_count(rows: int) -> int:
-    """A number of partitions that follows from the rows alone, so any cluster fits alike."""
+    """A number of partitions that follows from the rows alone, so any cluster fits alike.
+
+    Every shard sends back statistics of the model's size, so shards grow larger as they grow more.
+    """
     if rows == 0:
         raise ValueError("There are no rows to train on")
-    return _SHARD_STEP * math.ceil(rows / (_SHARD_STEP * _ROWS_PER_SHARD))
+    return _SHARDS_FOR_A_MILLION_ROWS * math.ceil((rows / 1e6) ** (2 / 3))
 
 
 def _assembler(inputs: Sequence[str], output: str) -> VectorAssembler:

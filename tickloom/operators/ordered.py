@@ -6,13 +6,16 @@ the groups first. If one is too large, it cuts the order into slices, runs the w
 and gives each slice one extra row that carries in what the slices before it amount to.
 """
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
+
+from tickloom.functions.clock import INSTANT_FORMAT
 
 # The session setting for the most rows of one group that may meet in one task.
 MAX_GROUP_ROWS_SETTING = "spark.tickloom.maxGroupRows"
@@ -24,6 +27,7 @@ _MAX_SLICES = 50_000
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
+_EXACT_INSTANTS = {"timestampFormat": INSTANT_FORMAT, "timeZone": "UTC"}
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
@@ -37,30 +41,30 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str
 
 @dataclass(frozen=True)
 class Cuts:
-    """``count`` sorted ``positions`` in an order, at which it is cut into slices.
+    """The sorted ``positions`` at which an order is sliced, as JSON values of ``kind``.
 
     They are those of a few rows drawn at random. They only balance the work and never change a
     result, and they enter the plan as a constant, so a retried task slices its rows the same way.
     """
 
     order: Sequence[str]
-    positions: Column
-    count: int
+    positions: list[dict]
+    kind: DataType
 
     @classmethod
     def draw(cls, rows: DataFrame, order: Sequence[str], cuts_per_row: float) -> "Cuts":
         drawn = rows.select(F.struct(*order).alias("cut")).sample(min(cuts_per_row, 1.0), seed=0)
-        count, listed = drawn.agg(F.count("*"), F.to_json(F.collect_list("cut"))).first()
-        positions = F.from_json(F.lit(listed), ArrayType(drawn.schema["cut"].dataType))
-        return cls(order, F.sort_array(positions), count)
+        listed = F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_INSTANTS)
+        return cls(order, json.loads(drawn.agg(listed).first()[0]), drawn.schema["cut"].dataType)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row by the cuts at or before it, found by binary search."""
+        """Number each row by the cuts at or before it; a binary search finds one bit per step."""
         rows = rows.withColumn(_SLICE, F.lit(0))
-        for power in reversed(range(self.count.bit_length())):
-            further = F.col(_SLICE) + 2**power
-            is_passed = F.get(self.positions, further - 1) <= F.struct(*self.order)
-            rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
+        for power in reversed(range(len(self.positions).bit_length())):
+            midpoints = json.dumps(self.positions[2**power - 1 :: 2 ** (power + 1)])
+            reachable = F.from_json(F.lit(midpoints), ArrayType(self.kind), _EXACT_INSTANTS)
+            bit = F.when(F.get(reachable, _SLICE) <= F.struct(*self.order), 1).otherwise(0)
+            rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + bit)
         return rows
 
 

@@ -12,7 +12,7 @@ from tickloom.operators.price_files import file_rows, skipped_files
 from tickloom.plans.outputs import beside, report_findings
 from tickloom.schemas import BAR_COLUMNS, require_columns
 from tickloom.sources.csv_files import read_csv_files
-from tickloom.sources.filesystem import read_text, require_path
+from tickloom.sources.filesystem import holds_any, read_text, require_path
 from tickloom.sources.partitioned import PartitionedTable, is_table
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import (
@@ -32,7 +32,7 @@ def read_csv_rows(spark: SparkSession, path: str, output: str) -> DataFrame:
 
 
 def read_usable_bars(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """Typed, complete bars, repeats included, from a stored table or a ``.parquet`` path.
+    """Typed, complete bars, repeats included, from a stored table or from Parquet files.
 
     Any other path is read as by ``read_csv_rows``.
     """
@@ -41,7 +41,7 @@ def read_usable_bars(spark: SparkSession, path: str, output: str) -> DataFrame:
         stored = PartitionedTable.open(spark, path).read()
         require_columns(stored, BAR_COLUMNS, "prices")
         return stored.select(*BAR_COLUMNS)
-    if is_parquet(path):
+    if is_parquet(path) or holds_any(spark, path, "*.parquet"):
         return usable_bars(spark.read.parquet(path))
     return read_csv_rows(spark, path, output)
 

@@ -25,6 +25,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith(("_", "."))]
 
 
+def holds_any(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether the name of anything directly in a folder matches a glob pattern."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return bool(system.globStatus(location))
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, location = _locate(spark, path)

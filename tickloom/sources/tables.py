@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.functions.clock import INSTANT_FORMAT
 from tickloom.sources.filesystem import require_path, total_bytes
 
 # What one scan task reads under Spark's default settings.
@@ -18,7 +19,7 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampFormat": INSTANT_FORMAT,
 }
 
 
