@@ -4,10 +4,14 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support import frame
+from tickloom.operators import backtest, vendor
 from tickloom.operators.features import feature_table
 from tickloom.queries.catalog import all_queries
 from tickloom.queries.inputs import bars
+from tickloom.schemas import DOWNLOADS
 from tickloom.sources.partitioned import Layout
 from tickloom.sources.scratch import materialize, scratch_folder
 
@@ -85,6 +89,47 @@ def test_scans_skip_the_columns_that_a_query_does_not_need(plan_of, name, unread
     assert unread not in schema
 
 
+@pytest.fixture
+def nothing_is_small(spark):
+    """Scale Spark's size limits down, so that small test tables are treated as huge ones."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    yield
+    for name in limits:
+        spark.conf.unset(name)
+
+
+def test_a_huge_download_is_split_among_tasks(spark, plan_of, nothing_is_small):
+    request = {"download_id": 1, "arg_tickers": ["A"], "header": [("Close", None)]}
+    plans = vendor.plan_downloads(frame(spark, [request], DOWNLOADS))
+    rows = spark.range(50_000, numPartitions=8).select(
+        F.least("id", F.lit(1)).alias("download_id"),
+        F.lit("2024-01-02").alias("bar_time"),
+        F.array(F.col("id").cast("string")).alias("cells"),
+    )
+    audit = vendor.audit_downloads(plans, vendor.long_bars(plans, rows))
+    assert [row.bar_rows for row in audit.collect()] == [49_999]
+    assert "skew=true" in plan_of(audit)
+
+
+def test_a_day_with_a_huge_universe_is_split_among_tasks(spark, plan_of, nothing_is_small):
+    tradable = spark.range(50_000).select(
+        F.col("id").cast("string").alias("ticker"),
+        F.date_from_unix_date(F.least("id", F.lit(1))).alias("date"),
+        F.sin("id").alias("future_return"),
+        F.lit(1.0).alias("prediction"),
+    )
+    tickers = backtest.ticker_backtests(backtest.positions(tradable, keys=[]), keys=[])
+    assert len(tickers.collect()) == 50_000
+    assert "skew=true" in plan_of(tickers)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
