@@ -4,12 +4,15 @@ A download's header is resolved once, to the cell positions of each requested ti
 then only look up those positions, so the work per bar does not depend on the frame's width.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.casts import as_date
 from tickloom.functions.text import leading_date, parse_number, strip
 from tickloom.operators.universe import with_requested_tickers
-from tickloom.schemas import BAR_COLUMNS, MEASURES
+from tickloom.schemas import BAR_COLUMNS, DOWNLOADS, MEASURES
 
 
 def plan_downloads(downloads: DataFrame) -> DataFrame:
@@ -66,20 +69,50 @@ def _cell_positions(plans: DataFrame) -> DataFrame:
     )
 
 
-def long_bars(plans: DataFrame, download_rows: DataFrame) -> DataFrame:
-    """One bar per frame row and ticker that has a date and a close; repeats stay.
-
-    Frame rows are never grouped, so adaptive execution can split the join for a huge download.
-    """
+def _look_up_cells(download_rows: DataFrame, positions: DataFrame) -> DataFrame:
     rows = download_rows.select(
         "download_id", leading_date(F.col("bar_time")).alias("date"), "cells"
     ).where(F.isnotnull("date"))
-    bars = rows.join(_cell_positions(plans), "download_id").withColumns(
+    bars = rows.join(positions, "download_id").withColumns(
         {name: parse_number(F.get("cells", name)) for name in MEASURES}
     )
     return bars.where(F.isnotnull("close")).select("download_id", *BAR_COLUMNS)
 
 
+def long_bars(plans: DataFrame, download_rows: DataFrame) -> DataFrame:
+    """One bar per frame row and ticker that has a date and a close; repeats stay.
+
+    Frame rows are never grouped, so adaptive execution can split the join for a huge download.
+    """
+    return _look_up_cells(download_rows, _cell_positions(plans))
+
+
+def wide_to_long(frame: DataFrame, tickers: Sequence[str], separator: str = "|") -> DataFrame:
+    """The bars of one wide DataFrame; a frame that a download would be rejected for is an error.
+
+    Its columns are named like ``ABC|Close``, ``Close|ABC`` or, for a single ticker, ``Close``. The
+    date is the column ``date`` or ``datetime``, in any case, or else the first.
+    """
+    levels = [(*name.split(separator), None)[:2] for name in frame.columns]
+    plain = [first.strip().lower() for first, _ in levels]
+    date_index = next((plain.index(name) for name in ("date", "datetime") if name in plain), 0)
+    numbered = frame.toDF(*(f"column_{index}" for index in range(len(levels))))
+    date_column = numbered.columns[date_index]
+    del levels[date_index]
+    cells = (F.col(name).cast("string") for name in numbered.drop(date_column).columns)
+    rows = numbered.select(
+        F.lit(0).alias("download_id"),
+        as_date(numbered, date_column).cast("string").alias("bar_time"),
+        F.array(*cells).alias("cells"),
+    )
+    request = {"download_id": 0, "arg_tickers": list(tickers), "header": levels}
+    plans = plan_downloads(frame.sparkSession.createDataFrame([request], DOWNLOADS))
+    if (status := plans.first().status) != "ok":
+        raise ValueError(f"The frame cannot be reshaped: {status}")
+    # One row per ticker of the frame's own schema, which is small however many rows it has.
+    return _look_up_cells(rows, F.broadcast(_cell_positions(plans))).drop("download_id")
+
+
 def audit_downloads(plans: DataFrame, bars: DataFrame) -> DataFrame:
     """Per download: its status, the bars it yielded and the requested tickers that yielded none."""
     # A download's tickers all stand in its one header row, which bounds the set collected here.
