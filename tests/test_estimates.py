@@ -11,9 +11,9 @@ from tests import brute_force
 from tests.brute_force import FEATURES, stated_rows
 from tests.support import assert_same_rows, bar, day, frame, rows_of
 from tickloom import schemas
+from tickloom.operators.bootstrap import bootstrap_sharpe
 from tickloom.operators.evaluation import binned_area_under_roc
 from tickloom.operators.quality import ticker_coverage
-from tickloom.operators.risk import bootstrap_sharpe
 from tickloom.queries import backtests, evaluation, features, prices, risk
 from tickloom.queries.backtests_sql import BACKTEST_POSITIONS
 from tickloom.queries.risk_sql import PORTFOLIO_EQUITY

@@ -86,6 +86,12 @@ def test_forest_tuning_marks_the_size_that_validates_best(spark, market_dir, fit
     assert list(trials.brier_score[trials.is_best]) == [trials.brier_score.min()]
     assert trials.brier_score.max() < 0.245
 
+    paths = outputs_with_features(spark, market_dir)
+    best = jobs.tune_model(spark, paths.features, paths.root, "random_forest").where("is_best")
+    assert_same_rows(best, list(trials[trials.is_best].itertuples(index=False)))
+    _, saved = classifiers.load_model(spark, paths.model("random_forest")).stages
+    assert (len(saved.trees), saved.getMaxDepth()) == best.first()[:2]
+
 
 def test_each_quarter_is_scored_by_a_model_of_all_earlier_rows(spark, market_dir, folds):
     expected = [

@@ -73,6 +73,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose help texts and options come from the jobs' docstrings and signatures."""
     parser = argparse.ArgumentParser(prog="tickloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():

@@ -30,6 +30,7 @@ def confusion_counts(predicted_class: Column) -> list[Column]:
 
 
 def accuracy() -> Column:
+    """The share of counted rows that were classed right; 0 without any."""
     tp, fp, fn, tn = map(F.col, CONFUSION)
     return ratio_or_zero(tp + tn, tp + fp + fn + tn)
 
@@ -54,4 +55,5 @@ def squared_error(probability: Column) -> Column:
 
 
 def logistic(log_odds: Column) -> Column:
+    """The chance that log-odds stand for."""
     return 1 / (1 + F.exp(-log_odds))

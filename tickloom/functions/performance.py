@@ -19,6 +19,7 @@ def in_date_order(keys: Sequence[str]) -> WindowSpec:
 
 
 def to_date_so_far(keys: Sequence[str]) -> WindowSpec:
+    """A series' rows up to and including the current one."""
     return in_date_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -41,6 +42,7 @@ def drawdown(wealth: Column, peak: Column) -> Column:
 
 
 def growth(returns: Column) -> Column:
+    """What a capital of 1 grows to."""
     return F.coalesce(F.product(1 + returns), F.lit(1.0))
 
 

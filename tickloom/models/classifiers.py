@@ -130,6 +130,7 @@ def fit_model(name: str, train: DataFrame, settings: Settings = Settings()) -> P
 
 
 def model_inputs(model: PipelineModel) -> list[str]:
+    """The columns that a fitted model reads, in its own order."""
     return model.stages[0].getInputCols()
 
 
@@ -207,5 +208,6 @@ def save_model(model: PipelineModel | None, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model saved at ``path``; a missing one is an error."""
     require_path(spark, path, "saved model")
     return PipelineModel.load(path)

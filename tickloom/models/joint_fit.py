@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.models.classifiers import training_rows
 from tickloom.models.newton import NewtonSearch, design_matrix, loss_terms
-from tickloom.models.tasks import as_matrix, sum_over_tasks
+from tickloom.numpy_tasks import as_matrix, sum_over_tasks
 from tickloom.settings import LogisticSettings
 
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tickloom.models.tasks import ship_with_tasks, sigmoid
+from tickloom.numpy_tasks import ship_with_tasks, sigmoid
 
 # Newton's method squares its error, so after a step this small the rest is negligible.
 _FINAL_STEP = 1e-4
@@ -36,6 +36,7 @@ class NewtonSearch:
         self.done = False
 
     def advance(self, terms: np.ndarray) -> None:
+        """Accept the trial and propose the next, or halve the step if it made things worse."""
         size = len(self.trial)
         loss, gradient = terms[0], terms[1 : size + 1]
         hessian = terms[size + 1 :].reshape(size, size)

@@ -1,5 +1,7 @@
 """One logistic model per ticker, each fitted inside the task that holds the ticker's history."""
 
+from dataclasses import asdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.models.newton import NewtonSearch, design_matrix, loss_terms
-from tickloom.models.tasks import as_matrix, sigmoid
+from tickloom.numpy_tasks import as_matrix, ship_with_tasks, sigmoid
 from tickloom.operators.splits import TimeSplit
 from tickloom.settings import Settings
 
@@ -24,6 +26,44 @@ _REPORT = pa.schema(
 )
 
 
+def _fit_and_score(
+    values: np.ndarray, labels: np.ndarray, unseen: np.ndarray, logistic: dict
+) -> tuple[float, np.ndarray]:
+    """The penalised loss of the model fitted on ``values``, and its chances for ``unseen``."""
+    means = values.mean(axis=0)
+    deviations = values.std(axis=0, ddof=1) * (np.ptp(values, axis=0) > 0)
+    design = design_matrix(values, means, deviations)
+    search = NewtonSearch(len(means), labels.mean(), logistic["reg_param"], logistic["elastic_net"])
+    for _ in range(logistic["max_iterations"]):
+        search.advance(loss_terms(design, labels, search.trial) / len(labels))
+        if search.done:
+            break
+    return search.objective, sigmoid(design_matrix(unseen, means, deviations) @ search.weights)
+
+
+def _measure(history: pa.Table, inputs: list[str], min_train_rows: int, logistic: dict) -> dict:
+    """One ticker's row of the report, without the measures that it lacks the rows for."""
+    values = as_matrix(history.select(inputs))
+    labels, baseline = as_matrix(history.select(["label", "baseline_prediction"])).T
+    is_test = history["is_test"].to_numpy()
+    is_known = np.isfinite(values).all(axis=1) & np.isfinite(labels)
+    train, test = is_known & ~is_test, is_known & is_test
+    row = {
+        "ticker": history["ticker"][0].as_py(),
+        "train_rows": np.sum(~is_test),
+        "test_rows": np.sum(is_test),
+    }
+    if test.any():
+        row["baseline_accuracy"] = np.mean(baseline[test] == labels[test])
+    if train.sum() < min_train_rows or len(np.unique(labels[train])) < 2:
+        return row
+    row["objective"], chances = _fit_and_score(values[train], labels[train], values[test], logistic)
+    if test.any():
+        row["brier_score"] = np.mean((chances - labels[test]) ** 2)
+        row["accuracy"] = np.mean((chances > 0.5) == labels[test])
+    return row
+
+
 def per_ticker_models(
     split: TimeSplit, min_train_rows: int = 100, settings: Settings = Settings()
 ) -> DataFrame:
@@ -32,41 +72,15 @@ def per_ticker_models(
     A ticker with too few training rows, or with one label only, gets no model. The feature table
     has one row per ticker and date, so the calendar bounds the rows of a group.
     """
-    inputs = list(settings.inputs)
-    penalty = settings.logistic.reg_param, settings.logistic.elastic_net
-    max_iterations = settings.logistic.max_iterations
-
-    def fit_and_score(values: np.ndarray, labels: np.ndarray, unseen: np.ndarray):
-        means = values.mean(axis=0)
-        deviations = values.std(axis=0, ddof=1) * (np.ptp(values, axis=0) > 0)
-        design = design_matrix(values, means, deviations)
-        search = NewtonSearch(len(inputs), labels.mean(), *penalty)
-        for _ in range(max_iterations):
-            search.advance(loss_terms(design, labels, search.trial) / len(labels))
-            if search.done:
-                break
-        return search.objective, sigmoid(design_matrix(unseen, means, deviations) @ search.weights)
+    # Tasks get plain values, so that they need not import the settings classes.
+    inputs, logistic = list(settings.inputs), asdict(settings.logistic)
 
     def report(history: pa.Table) -> pa.Table:
-        values = as_matrix(history.select(inputs))
-        labels, baseline = as_matrix(history.select(["label", "baseline_prediction"])).T
-        is_test = history["is_test"].to_numpy()
-        row = {
-            "ticker": history["ticker"][0].as_py(),
-            "train_rows": np.sum(~is_test),
-            "test_rows": np.sum(is_test),
-        }
-        is_known = np.isfinite(values).all(axis=1) & np.isfinite(labels)
-        train, test = is_known & ~is_test, is_known & is_test
-        if test.any():
-            row["baseline_accuracy"] = np.mean(baseline[test] == labels[test])
-        if train.sum() >= min_train_rows and len(np.unique(labels[train])) == 2:
-            row["objective"], chances = fit_and_score(values[train], labels[train], values[test])
-            if test.any():
-                row["brier_score"] = np.mean((chances - labels[test]) ** 2)
-                row["accuracy"] = np.mean((chances > 0.5) == labels[test])
-        return pa.Table.from_pylist([row], _REPORT)
+        return pa.Table.from_pylist([_measure(history, inputs, min_train_rows, logistic)], _REPORT)
 
     is_test = (F.col("date") > split.cut).alias("is_test")
     rows = split.rows.select("ticker", "label", "baseline_prediction", is_test, *inputs)
     return rows.groupBy("ticker").applyInArrow(report, from_arrow_schema(_REPORT))
+
+
+ship_with_tasks(__name__)

@@ -53,6 +53,7 @@ class Cuts:
 
     @classmethod
     def draw(cls, rows: DataFrame, order: Sequence[str], cuts_per_row: float) -> "Cuts":
+        """Cut at about ``cuts_per_row`` of the rows, which the caller keeps to a bounded number."""
         drawn = rows.select(F.struct(*order).alias("cut")).sample(min(cuts_per_row, 1.0), seed=0)
         listed = F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_INSTANTS)
         return cls(order, json.loads(drawn.agg(listed).first()[0]), drawn.schema["cut"].dataType)

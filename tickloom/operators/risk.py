@@ -4,11 +4,8 @@ A series has one row per date, so the calendar bounds what any window or task he
 """
 
 import math
-import zlib
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,16 +18,11 @@ from tickloom.settings import BacktestSettings
 # Equity that returns to its peak may miss it by rounding noise, which is no drawdown.
 DRAWDOWN_NOISE = 1e-12
 
-# Shorter series get no bootstrap interval: too few returns to stand for their distribution.
-MIN_BOOTSTRAP_PERIODS = 30
-
 CURRENT_RISK = (
     "series_id bigint, strategy string, periods bigint, last_date date, equity double, "
     "peak_equity double, drawdown double, max_drawdown double"
 )
 
-_DRAWS_PER_BLOCK = 2**15
-
 
 def known_returns(returns: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """One row per series and date, with ``daily_return`` null unless it is finite."""
@@ -189,54 +181,3 @@ def advance_risk(so_far: DataFrame, later_returns: DataFrame) -> DataFrame:
             F.min(F.least("drawdown", "max_drawdown")).alias("max_drawdown"),
         )
     )
-
-
-def bootstrap_sharpe(
-    returns: DataFrame,
-    resamples: int = 1000,
-    confidence: float = 0.95,
-    seed: int = 42,
-    keys: Sequence[str] = SERIES_KEY,
-    periods_per_year: int = BacktestSettings.periods_per_year,
-) -> DataFrame:
-    """Each series' Sharpe ratio with a percentile bootstrap interval around it.
-
-    A series' draws depend only on ``seed`` and its own keys, so retries and reruns repeat them.
-    """
-    tail = (1 - confidence) / 2
-
-    def interval(name: str, values: np.ndarray) -> np.ndarray | None:
-        if len(values) < MIN_BOOTSTRAP_PERIODS:
-            return None
-        generator = np.random.default_rng([seed, zlib.crc32(name.encode())])
-        ratios = np.zeros(resamples)
-        block_size = max(1, _DRAWS_PER_BLOCK // len(values))
-        for start in range(0, resamples, block_size):
-            block = ratios[start : start + block_size]
-            draws = generator.choice(values, (len(block), len(values)))
-            varies = np.ptp(draws, axis=1) > 0
-            np.divide(draws.mean(axis=1), draws.std(axis=1, ddof=1), out=block, where=varies)
-        return math.sqrt(periods_per_year) * np.quantile(ratios, [tail, 1 - tail])
-
-    @F.pandas_udf("array<double>")
-    def intervals(names: pd.Series, histories: pd.Series) -> pd.Series:
-        return pd.Series(map(interval, names, histories), dtype=object)
-
-    daily = F.col("daily_return")
-    series = (
-        filled_returns(returns, keys)
-        .repartition(*keys)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("periods"),
-            performance.sharpe_ratio(daily, periods_per_year).alias("sharpe_ratio"),
-            F.sort_array(F.collect_list(daily)).alias("history"),
-        )
-    )
-    return series.withColumn("bounds", intervals(F.concat_ws("/", *keys), "history")).select(
-        *keys,
-        "periods",
-        "sharpe_ratio",
-        F.get("bounds", 0).alias("lower_bound"),
-        F.get("bounds", 1).alias("upper_bound"),
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import risk
+from tickloom.operators import bootstrap, risk
 from tickloom.queries.inputs import table
 
 
@@ -33,4 +33,4 @@ def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_sharpe_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95 percent interval around every series' Sharpe ratio, to tell skill from luck."""
-    return risk.bootstrap_sharpe(table(spark, data_dir, "portfolio_returns"))
+    return bootstrap.bootstrap_sharpe(table(spark, data_dir, "portfolio_returns"))

@@ -124,6 +124,8 @@ class LogisticSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """A random forest by Gini impurity; ``seed`` fixes its samples of rows and features."""
+
     trees: int = 80
     max_depth: int = 6
     seed: int = 42

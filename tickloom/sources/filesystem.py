@@ -44,6 +44,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def require_path(spark: SparkSession, path: str, what: str) -> None:
+    """Fail if there is nothing at ``path``; ``what`` says what should have been there."""
     if not exists(spark, path):
         raise FileNotFoundError(f"No {what} at {path}")
 

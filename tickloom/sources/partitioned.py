@@ -39,6 +39,7 @@ class Layout:
     single_files: bool = False
 
     def partition_of(self, rows: DataFrame) -> Column:
+        """A row's bucket, or its period as a number such as 202401; 0 if it has no date."""
         if self.period is None:
             # This is Spark's own shuffle hash, so each bucket is one partition of a shuffle.
             return F.pmod(F.hash(self.column), F.lit(self.buckets))
