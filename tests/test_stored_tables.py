@@ -20,6 +20,7 @@ from tests.support import (
 from tickloom import schemas
 from tickloom.plans import features, updates
 from tickloom.queries import features_sql, prices_sql
+from tickloom.settings import FeatureSettings, Settings
 from tickloom.sources.partitioned import Layout, PartitionedTable
 
 SCHEMA = "date date, value int"
@@ -137,6 +138,16 @@ def test_a_refresh_rewrites_only_the_file_of_an_updated_ticker(spark, tmp_path):
     assert len(before - _files(tables[1])) == 1 < len(before)
 
 
+def test_a_refresh_with_other_feature_settings_is_refused(spark, odd_dir, tmp_path):
+    tables = str(tmp_path / "bars"), str(tmp_path / "features")
+    feed, weekly = f"{odd_dir}/price_updates.parquet", Settings(FeatureSettings(horizon=5))
+    updates.store_history(spark, f"{odd_dir}/prices.parquet", tables[0])
+    features.build_features(spark, *tables, settings=weekly)
+    with pytest.raises(ValueError, match="other settings"):
+        features.refresh_features(spark, feed, *tables)
+    assert not features.refresh_features(spark, feed, *tables, weekly).isEmpty()
+
+
 def test_writing_the_revision_history_again_adds_no_versions(spark, odd_dir, tmp_path):
     sources = f"{odd_dir}/prices.parquet", f"{odd_dir}/price_updates.parquet"
     first = rows_of(updates.write_revision_history(spark, *sources, str(tmp_path / "history")))

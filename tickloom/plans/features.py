@@ -1,8 +1,10 @@
 """Jobs that write, refresh and time the feature table."""
 
+import json
 import logging
 import math
 import time
+from dataclasses import asdict
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,11 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "feature table")
 
 
+def _made_with(settings: Settings) -> dict[str, str]:
+    """What a feature table's schema records of its settings, which column names alone do not."""
+    return {"feature_settings": json.dumps(asdict(settings.features))}
+
+
 def _default_partitions(spark: SparkSession, source: str) -> int:
     """One per scan task of the raw data, and one per core if there is enough to go round."""
     size = total_bytes(spark, source)
@@ -62,6 +69,8 @@ def build_features(
     Tickers are hashed into ``partitions`` files, each ticker's rows together in date order. The
     task that computes a partition's windows also writes it, so the write adds no shuffle.
     """
+    if partitions is not None and partitions < 1:
+        raise ValueError(f"The number of partitions must be positive, not {partitions}")
     if exists(spark, prices) or fallback_csv is None:
         source, bars = prices, read_bars(spark, prices, output)
     elif exists(spark, fallback_csv):
@@ -72,7 +81,8 @@ def build_features(
     buckets = partitions or _default_partitions(spark, source)
     rows = feature_table(bars.repartition(buckets, "ticker"), settings.features)
     layout = Layout("ticker", buckets=buckets, order=("ticker", "date"), single_files=True)
-    return PartitionedTable.create(rows, output, layout).read()
+    described = rows.withMetadata("label", _made_with(settings))
+    return PartitionedTable.create(described, output, layout).read()
 
 
 def refresh_features(
@@ -88,6 +98,8 @@ def refresh_features(
     stopped between the two tables is completed by running it again.
     """
     bars, table = (PartitionedTable.open(spark, path) for path in (bar_table, features))
+    if (made_with := table.schema["label"].metadata) != _made_with(settings):
+        raise ValueError(f"{features} was built with other settings: {made_with}")
     feed = read_parquet(spark, updates, "price updates")
     BarStore.at(spark, bar_table, settings.storage).apply(feed)
     tickers = usable_updates(feed).select("ticker").distinct()
