@@ -27,7 +27,7 @@ def test_slices_change_no_result(spark, tiny_slices, rows, descending):
 
     def both_ways(*order: str) -> list[OrderedGroups]:
         sliced, whole = OrderedGroups.measure(table, ["key"], order), OrderedGroups(["key"], order)
-        assert len(sliced.cuts.positions) > 50
+        assert len(sliced.cuts.values) > 50
         return [groups.descending() if descending else groups for groups in (sliced, whole)]
 
     assert_same_rows(*(groups.tally(table, ties=F.count("*")) for groups in both_ways("value")))
@@ -43,11 +43,14 @@ def test_medians_are_exact(spark, tiny_slices, rows):
     assert_same_rows(exact_medians(frame(spark, known, SCHEMA), ["key"], "value"), expected)
 
 
-def test_a_group_that_ties_on_its_first_column_is_still_divided(spark):
-    table = spark.range(1_000_000).withColumns({"key": F.lit("hot"), "first": F.lit(0)})
-    groups = OrderedGroups.measure(table, ["key"], ["first", "id"])
-    sliced = groups.cuts.with_slice(table).drop(*table.columns)
-    assert sliced.groupBy(*sliced.columns).count().agg(F.max("count")).first()[0] <= 200_000
+def test_a_huge_group_is_divided_even_if_it_ties_and_small_ones_seldom_are(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    table = spark.range(1_000_000).withColumns({"key": key, "tie": F.lit(0)})
+    groups = OrderedGroups.measure(table, ["key"], ["tie", "id"])
+    sliced = groups.cuts.with_slice(table).drop("tie", "id")
+    pieces = sliced.groupBy(*sliced.columns).count()
+    assert pieces.agg(F.max("count")).first()[0] <= 200_000
+    assert pieces.count() <= 1001 + len(groups.cuts.values)
 
 
 def test_small_groups_are_left_whole(spark, rows):

@@ -46,3 +46,8 @@ def test_on_sample_tables(spark, sample_dir, name):
 @pytest.mark.parametrize("name", SLICED)
 def test_with_groups_too_large_for_one_task(spark, odd_dir, tiny_slices, name):
     _check(spark, name, odd_dir)
+
+
+def test_with_too_many_updated_bars_to_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.updates.MAX_BROADCAST_BARS", 1)
+    _check(spark, "bar_revision_history", odd_dir)

@@ -25,6 +25,7 @@ _DEFAULT_MAX_GROUP_ROWS = "200000"
 _SLICES_PER_FULL_TASK = 8
 _MAX_SLICES = 50_000
 
+_POSITION = "_position"
 _SLICE = "_slice"
 _CARRIED = "_carried"
 _EXACT_INSTANTS = {"timestampFormat": INSTANT_FORMAT, "timeZone": "UTC"}
@@ -41,32 +42,32 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str
 
 @dataclass(frozen=True)
 class Cuts:
-    """The sorted ``positions`` at which an order is sliced, as JSON values of ``kind``.
+    """Where rows are sliced: sorted ``values`` of their ``position``, as JSON of type ``kind``.
 
     They are those of a few rows drawn at random. They only balance the work and never change a
     result, and they enter the plan as a constant, so a retried task slices its rows the same way.
     """
 
-    order: Sequence[str]
-    positions: list[dict]
+    position: Column
     kind: DataType
+    values: list[dict]
 
     @classmethod
-    def draw(cls, rows: DataFrame, order: Sequence[str], cuts_per_row: float) -> "Cuts":
+    def draw(cls, rows: DataFrame, position: Column, cuts_per_row: float) -> "Cuts":
         """Cut at about ``cuts_per_row`` of the rows, which the caller keeps to a bounded number."""
-        drawn = rows.select(F.struct(*order).alias("cut")).sample(min(cuts_per_row, 1.0), seed=0)
+        drawn = rows.select(position.alias("cut")).sample(min(cuts_per_row, 1.0), seed=0)
         listed = F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_INSTANTS)
-        return cls(order, json.loads(drawn.agg(listed).first()[0]), drawn.schema["cut"].dataType)
+        return cls(position, drawn.schema["cut"].dataType, json.loads(drawn.agg(listed).first()[0]))
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row by the cuts at or before it; a binary search finds one bit per step."""
-        rows = rows.withColumn(_SLICE, F.lit(0))
-        for power in reversed(range(len(self.positions).bit_length())):
-            midpoints = json.dumps(self.positions[2**power - 1 :: 2 ** (power + 1)])
+        rows = rows.withColumns({_POSITION: self.position, _SLICE: F.lit(0)})
+        for power in reversed(range(len(self.values).bit_length())):
+            midpoints = json.dumps(self.values[2**power - 1 :: 2 ** (power + 1)])
             reachable = F.from_json(F.lit(midpoints), ArrayType(self.kind), _EXACT_INSTANTS)
-            bit = F.when(F.get(reachable, _SLICE) <= F.struct(*self.order), 1).otherwise(0)
+            bit = F.when(F.get(reachable, _SLICE) <= F.col(_POSITION), 1).otherwise(0)
             rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + bit)
-        return rows
+        return rows.drop(_POSITION)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -100,7 +101,9 @@ class OrderedGroups:
         if not largest or largest <= limit:
             return cls(keys, order)
         slices = min(math.ceil(_SLICES_PER_FULL_TASK * total / limit), _MAX_SLICES)
-        return cls(keys, order, Cuts.draw(rows, order, slices / total))
+        # Groups follow one another in the order of their hash, so a small one is seldom cut.
+        position = F.struct(F.xxhash64(F.lit(0), *keys).alias("_group"), *order)
+        return cls(keys, order, Cuts.draw(rows, position, slices / total))
 
     def descending(self) -> "OrderedGroups":
         return replace(self, direction=F.desc)

@@ -8,13 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.bars import is_usable, typed_bars, usable_bars
+from tickloom.operators.bars import deduplicate_bars, is_usable, typed_bars, usable_bars
 from tickloom.operators.ordered import OrderedGroups, greatest_per_key
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, MEASURES
+from tickloom.sources.scratch import materialize
 
 VERSION_ORDER = ("fetched_at", "update_id")
 VERSIONED_BAR_COLUMNS = (*BAR_COLUMNS, "update_id", "fetched_at")
 
+# The most keys of bars that are sent to every task: some tens of megabytes.
+MAX_BROADCAST_BARS = 500_000
+
 
 def usable_updates(updates: DataFrame) -> DataFrame:
     """The typed updates that have a date, a ticker and a finite close."""
@@ -76,13 +80,23 @@ def bars_with_lookback(bars: DataFrame, after: date, lookback: int) -> DataFrame
     return latest_bars(bars.where(~is_new), lookback).union(bars.where(is_new))
 
 
-def revision_history(bars: DataFrame, usable: DataFrame) -> DataFrame:
-    """Every distinct successive state of each updated bar, with the time span it was valid for."""
+def _bars_before_update(raw: DataFrame, usable: DataFrame) -> DataFrame:
+    """The clean bars that have an update. If those are few, no other rows are shuffled."""
+    updated = materialize(usable.select(*BAR_KEY).distinct(), "updated-bars")
+    if updated.count() <= MAX_BROADCAST_BARS:
+        return deduplicate_bars(raw.join(F.broadcast(updated), list(BAR_KEY), "left_semi"))
+    return deduplicate_bars(raw).join(updated, list(BAR_KEY), "left_semi")
+
+
+def revision_history(raw: DataFrame, usable: DataFrame) -> DataFrame:
+    """Every distinct successive state of each updated bar, with the time span it was valid for.
+
+    ``raw`` holds the usable bars from before the feed, repeats included.
+    """
     # A bar that is polled all day has no bound on its updates, so they may be ordered in slices.
     timeline = OrderedGroups.measure(usable, BAR_KEY, VERSION_ORDER)
-    originals = bars.join(usable.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
     entries = (
-        as_history(originals)
+        as_history(_bars_before_update(raw, usable))
         .unionByName(usable)
         .distinct()
         .select(*BAR_KEY, *VERSION_ORDER, F.struct(*MEASURES).alias("state"))
