@@ -61,6 +61,14 @@ def test_stages_can_be_run_one_by_one(spark, odd_dir, tmp_path):
     assert [row["transaction_cost"] for row in report] == ["0.02", "0.02"]
 
 
+def test_rentals_are_priced_with_the_rates_that_were_set(spark, odd_dir, tmp_path):
+    usage, report = f"{odd_dir}/instance_usage.parquet", str(tmp_path / "costs.csv")
+    rate = "hourly_rates.T3_LARGE=2"
+    cli.main(["rental-costs", "--usage", usage, "--report", report, "--set", rate])
+    rates = {row["instance_type"]: row["hourly_rate_usd"] for row in read_report(report)}
+    assert (rates["T3_LARGE"], rates["t3_large"], rates["t3.large"]) == ("2.0", "0.0835", "")
+
+
 def test_a_query_is_shown_and_stored(spark, odd_dir, tmp_path, capsys):
     output = str(tmp_path / "costs")
     cli.main(["query", "--name", "fleet_cost", "--tables", odd_dir, "--output", output])
