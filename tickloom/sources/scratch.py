@@ -30,10 +30,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, label: str, partition_by: str | None = None, **writer_options: str
+) -> DataFrame:
     """Compute ``frame`` once, into the shared folder, and read it back without its lineage."""
     path = scratch_folder(frame.sparkSession, label)
-    parquet_writer(frame).save(path, partitionBy=partition_by)
+    parquet_writer(frame).save(path, partitionBy=partition_by, **writer_options)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
