@@ -15,13 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import derive, document_id, owners, places, run_starts, whole_text
-from tickloom.llm.ngram_counts import GRAM_FIELDS, Layout, counts_in_key_order, join_counts
+from tickloom.llm.ngram_counts import (
+    EMPTY_GRAM,
+    GRAM_FIELDS,
+    Layout,
+    counts_in_key_order,
+    join_counts,
+)
 from tickloom.llm.words import hash_windows, hash_words
 
 _SCORE_FIELDS = "doc_id long, n_words long, log10_score double, n_backoffs long, n_unknown long"
 
-# The key of the n-gram of no words. It occurs once per word, so its count is the corpus's size.
-_EMPTY_GRAM = np.zeros(1, np.uint64)
+# What a document takes in a block besides its text.
 _ROW_BYTES = 64
 
 
@@ -62,7 +67,7 @@ class _Block:
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """The sorted keys of all n-grams, and how often the counted documents hold each."""
-        present, uncounted = [_EMPTY_GRAM], [_EMPTY_GRAM]
+        present, uncounted = [EMPTY_GRAM], [EMPTY_GRAM]
         for keys, ends in map(self._grams, range(1, self._model.order + 1)):
             present.append(keys)
             uncounted.append(keys[~self._counted[self._owners[ends]]])

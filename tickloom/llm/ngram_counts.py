@@ -23,6 +23,9 @@ from tickloom.llm.batches import pack, run_starts, unpack
 GRAM_FIELDS = "sender long, bucket long, keys binary, counts binary"
 _ANSWER_FIELDS = "sender long, bucket long, counts binary"
 
+# The key of the n-gram of no words. It occurs once per word, so its count is the corpus's size.
+EMPTY_GRAM = np.zeros(1, np.uint64)
+
 # A bucket holds some four million keys, so this many bits confuse one n-gram in 60 million.
 _BITS_WITHIN_BUCKET = 48
 
@@ -106,7 +109,7 @@ def count_table(grams: DataFrame, layout: Layout, min_count: int) -> DataFrame:
 
     def total(rows: pa.Table) -> pa.Table:
         keys, counts = _merge(rows)
-        kept = counts >= min_count
+        kept = (counts >= min_count) | (keys == EMPTY_GRAM)
         return layout.cut(0, keys[kept], counts[kept], layout.bucket_bits)
 
     return grams.groupBy("bucket").applyInArrow(total, GRAM_FIELDS)
