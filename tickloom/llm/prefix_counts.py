@@ -87,18 +87,19 @@ class PrefixCounter:
         return counts[1:]
 
     def _of_ordinary_text(self, text: str) -> list[int]:
-        counts, previous = [0], ""
+        # The tokens of all whole pre-tokens so far are ``done``, and without the last ``earlier``.
+        counts, previous, earlier, done = [0], "", 0, 0
         for _, (start, stop) in self._splitter.pre_tokenize_str(text):
             word, at = text[start:stop].encode(), len(counts) - 1
-            counts += [counts[at] + count for count in self.of_word(word)]
+            within = self.of_word(word)
+            counts += [done + count for count in within]
             if word in _CONTRACTIONS:
-                counts[at + 2] = counts[at] + 2
+                counts[at + 2] = done + 2
             # A run of white space lends its last character to what follows, if anything does.
             run = previous + text[start]
             if previous and run.isspace() and len(self._splitter.pre_tokenize_str(run)) == 1:
-                before, data = at - len(previous.encode()), run.encode()
-                counts[before + len(data)] = counts[before] + self.of_word(data)[-1]
-            previous = text[start:stop]
+                counts[at + len(text[start].encode())] = earlier + self.of_word(run.encode())[-1]
+            previous, earlier, done = text[start:stop], done, done + within[-1]
         return counts[1:]
 
     def of_piece(self, piece: bytes) -> list[int]:
