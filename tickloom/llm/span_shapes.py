@@ -165,7 +165,7 @@ SHAPES = (
     ),
     Shape(
         "account",
-        _STARTS_NUMBER + r"(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{8,19}+)(?![\w-])",
+        _STARTS_NUMBER + r"(?:(?<![0-9] )[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{8,19}+)(?![\w-])",
         _suggested_by(r"^(?:[0-9]{4}\D?){4}$"),
         listed=_NOTHING,
         harmless="^(?:19|20)[0-9]{2}[01][0-9][0-3][0-9](?:[0-9]{6})?$",
