@@ -67,7 +67,8 @@ def test_good_and_failed_runs_are_archived_and_summarised(spark, vendor_dir, tmp
     assert Settings.load(kept.settings) == ONE_TRIAL
     assert Path(kept.model("random_forest")).exists()
 
-    audit = run_reports.audit_runs(reporting.read_runs(spark, str(archive), only_timestamped=True))
+    archived = reporting.read_archive(spark, str(archive), only_timestamped=True)
+    audit = run_reports.audit_runs(archived)
     failed = ("failed", ["model", "backtest", "benchmark"], 3, "train")
     assert_same_rows(audit.drop("run_id"), [("succeeded", [], 5, None), failed])
     reporting.summarize_archive(spark, str(archive), str(archive))

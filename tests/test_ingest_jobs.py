@@ -7,13 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, day, read_report, rows_of, write_files, write_parquet
-from tickloom.operators.price_files import file_rows, validate_files
 from tickloom.plans import features, ingest
 from tickloom.queries import features as feature_queries
 from tickloom.queries.inputs import download_paths
 from tickloom.schemas import DOWNLOAD_ROWS, DOWNLOADS
 from tickloom.settings import FeatureSettings, Settings, SweepSettings
-from tickloom.sources.csv_files import read_csv_files
 from tickloom.sources.tables import read_csv
 
 HEADER = "date,ticker,open,high,low,close,volume\n"
@@ -86,18 +84,6 @@ def test_a_real_folder_is_loaded_and_its_skipped_files_are_reported(spark, expor
     }
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 100])
-def test_files_too_large_for_one_task_give_the_same_rows(spark, exports, whole_file_bytes):
-    whole = read_csv_files(spark, exports)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
-    try:
-        split = read_csv_files(spark, exports, whole_file_bytes)
-        assert assert_same_rows(file_rows(split), file_rows(whole)) == 25
-        assert_same_rows(validate_files(split), validate_files(whole))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def test_csv_is_the_fallback_only_for_a_missing_source(spark, odd_dir, exports, tmp_path):
     def tickers(prices: str, fallback: str | None) -> set:
         table = features.build_features(spark, prices, str(tmp_path / "out"), fallback_csv=fallback)

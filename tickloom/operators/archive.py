@@ -5,6 +5,7 @@ keeps only the best candidate per result kind, so a run with any number of files
 everything else about a run follows from its row without a join.
 """
 
+from dataclasses import dataclass, replace
 from itertools import chain, starmap
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.text import empty_to_null, parse_integer, strip, stripped_lines
 from tickloom.settings import BASELINE, LOGISTIC_REGRESSION, RANDOM_FOREST
+from tickloom.sources.text_files import TextFiles
 
 # The names that the archive's layout gives a meaning.
 METADATA_FILE = "metadata.txt"
+LOG_FILE = "run.log"
 RESULT_FILES = {
     "model": "model_metrics.csv",
     "backtest": "backtest_metrics.csv",
@@ -40,6 +43,17 @@ _LIMIT_IN_NAME = r"(?:\A|_)limit_(\d+)(?:_|\z)"
 _MODELS_IN_NAME = (LOGISTIC_REGRESSION, RANDOM_FOREST, BASELINE)
 
 
+@dataclass(frozen=True)
+class Archive:
+    """The files of an archive, and the ``index_runs`` of those runs that are of interest."""
+
+    texts: TextFiles
+    runs: DataFrame
+
+    def where(self, condition: Column) -> "Archive":
+        return replace(self, runs=self.runs.where(condition))
+
+
 def _files_in_folders(files: DataFrame) -> DataFrame:
     path = F.col("path")
     located = files.where(path.contains("/")).withColumns(

@@ -3,12 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.archive import RESULT_FILES, STAGES, TOTAL_STAGE, metadata_value
+from tickloom.operators.archive import (
+    LOG_FILE,
+    RESULT_FILES,
+    STAGES,
+    TOTAL_STAGE,
+    Archive,
+    metadata_value,
+)
 from tickloom.operators.backtest import BUY_HOLD_STRATEGY, MODEL_STRATEGY
 from tickloom.operators.ordered import exact_medians
 from tickloom.operators.summaries import parse_results, result_rows, result_value, typed_summary
 from tickloom.sources.scratch import materialize
 
+_ERROR_LINE = "ERROR|Error:|Exception:"
 _TIMING_COLUMNS = ("engine", "ticker_count", "partitions", "runtime_seconds")
 
 
@@ -70,21 +78,21 @@ def run_outcome() -> Column:
     return F.when(succeeded, "succeeded").when(~succeeded, "failed").otherwise("unrecorded")
 
 
-def audit_runs(runs: DataFrame) -> DataFrame:
+def audit_runs(archive: Archive) -> DataFrame:
     """Per run: its outcome, the results it lacks, and the stage at which it should restart.
 
     A stage that fails is still recorded, so a failed run restarts at its last recorded stage. A
     run that was killed recorded only finished stages, so it restarts at the first one missing.
     """
     absent = (F.when(F.col(f"{kind}_copies") == 0, kind) for kind in RESULT_FILES)
-    described = runs.select(
+    described = archive.runs.select(
         "run_id",
         run_outcome().alias("outcome"),
         F.array_compact(F.array(*absent)).alias("missing_results"),
     )
     stage = result_value("stage", "stage")
     named = (
-        result_rows(parse_results(runs, "stage"))
+        result_rows(parse_results(archive, "stage"))
         .groupBy("run_id")
         .agg(F.collect_set(F.when(stage.isin(*STAGES), stage)).alias("named_stages"))
     )
@@ -102,7 +110,28 @@ def audit_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def leaderboard(runs: DataFrame, places: int = 10) -> DataFrame:
+def failure_reasons(archive: Archive) -> DataFrame:
+    """Per failed or unfinished run: its log's number of error lines, last error, and last line."""
+    pieces = archive.texts.pieces([LOG_FILE], is_csv=False)
+    lines = pieces.where(F.size(F.split("path", "/")) == 2).select(
+        F.substring_index("path", "/", 1).alias("run_id"),
+        "position",
+        F.posexplode_outer(F.split("content", r"[\r\n]")).alias("number", "raw_line"),
+    )
+    line, order = F.btrim("raw_line", F.lit(" \t")), F.struct("position", "number")
+    is_error = F.col("raw_line").rlike(_ERROR_LINE)
+    logs = lines.groupBy("run_id").agg(
+        F.when(F.count("raw_line") > 0, "ok").otherwise("unreadable").alias("log_status"),
+        F.count_if(is_error).alias("error_lines"),
+        F.max_by(line, F.when(is_error, order)).alias("reason"),
+        F.max_by(line, F.when(line != "", order)).alias("last_line"),
+    )
+    ending = run_outcome().alias("outcome"), metadata_value("exit_code").alias("exit_code")
+    stopped = archive.runs.select("run_id", *ending).where(F.col("outcome") != "succeeded")
+    return stopped.join(logs, "run_id", "left").fillna({"log_status": "missing", "error_lines": 0})
+
+
+def leaderboard(archive: Archive, places: int = 10) -> DataFrame:
     """The best runs of each universe size by Sharpe ratio, beside their benchmark and accuracy."""
 
     def last_value(kind: str, name: str, column: str, wanted: Column | str) -> Column:
@@ -113,7 +142,7 @@ def leaderboard(runs: DataFrame, places: int = 10) -> DataFrame:
         return last_value("backtest", "sharpe_ratio", "strategy", strategy)
 
     scores = (
-        result_rows(parse_results(runs.dropna(subset="ticker_limit"), "backtest", "model"))
+        result_rows(parse_results(archive.where(F.isnotnull("ticker_limit")), "backtest", "model"))
         .groupBy("run_id", "ticker_limit", "experiment_model")
         .agg(
             sharpe_of(MODEL_STRATEGY).alias("sharpe_ratio"),

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.csv_text import cell_named, data_records, header_record, split_cells
 from tickloom.functions.numeric import fixed_decimals
 from tickloom.functions.text import parse_number, parse_whole_number
-from tickloom.operators.archive import LINEAGE, result_files
+from tickloom.operators.archive import LINEAGE, RESULT_FILES, Archive, result_files
+from tickloom.sources.scratch import materialize
 
 # The columns that each kind of result file is expected to have, in their usual order.
 RESULT_COLUMNS = {
@@ -51,18 +52,14 @@ VIEW_COLUMNS = {
 }
 VIEW_ROWS = {"model": 30, "backtest": 30, "benchmark": 30, "stage": 60}
 
-# Spark's CSV source reads some 20,000 columns. More names than that mean headers that hold data.
-_MAX_SUMMARY_COLUMNS = 20_000
+# Spark's planning slows with the width of a table, so rarer names share the column ``other_cells``.
+_OWN_COLUMNS = 500
+_OTHER_CELLS = "other_cells"
 
 
-def parse_results(runs: DataFrame, *kinds: str) -> DataFrame:
-    """Per indexed run and result kind: ``header``, data ``rows``, and any ``problem``.
-
-    A file with a problem has null rows. A row longer than the header is such a problem, because
-    it shows that the file's cells do not line up with their names.
-    """
+def _split(texts: DataFrame) -> DataFrame:
     content = F.col("content")
-    split = result_files(runs, "content", *kinds).withColumns(
+    split = texts.withColumns(
         {
             "header": split_cells(header_record(content)),
             "rows": F.transform(data_records(content), split_cells),
@@ -75,21 +72,58 @@ def parse_results(runs: DataFrame, *kinds: str) -> DataFrame:
         .when(F.isnull("header"), "empty")
         .when(widest > F.size("header"), "overlong_row")
     )
-    checked = split.withColumn("problem", problem).drop("content")
-    return checked.withColumn("rows", F.when(F.isnull("problem"), F.col("rows")))
+    return split.withColumn("problem", problem).drop("content")
+
+
+def _split_pieces(archive: Archive, kinds: Sequence[str]) -> DataFrame:
+    """Split every piece under its own header. Only the pieces' row counts and problems meet."""
+    pieces = archive.texts.pieces([RESULT_FILES[kind] for kind in kinds], is_csv=True)
+    split = materialize(_split(pieces.withColumnRenamed("path", "source_file")), "result-pieces")
+    ages = archive.texts.folder.files.select(F.col("path").alias("part"), "modified")
+    piece = ["part", "position"]
+    earlier = Window.partitionBy("source_file").orderBy("modified", *piece)
+    placed = (
+        split.select("source_file", *piece, "problem", F.size("rows").alias("size"))
+        .join(ages, "part")
+        .withColumn("problem", F.max("problem").over(Window.partitionBy("source_file", "part")))
+        .withColumn("size", F.when(F.isnull("problem"), F.col("size")).otherwise(0))
+        .withColumn("rows_before", (F.sum("size").over(earlier) - F.col("size")).cast("int"))
+    )
+    chosen = result_files(archive.runs, "copies", *kinds).drop("copies")
+    found = chosen.join(placed.drop("modified", "size"), "source_file")
+    found = found.join(split.select(*piece, "header", "rows"), piece).drop(*piece)
+    missing = chosen.where(F.isnull("source_file")).withColumn("problem", F.lit("missing"))
+    return found.unionByName(missing, allowMissingColumns=True)
+
+
+def parse_results(archive: Archive, *kinds: str) -> DataFrame:
+    """Per run, result kind and piece of its file: ``header``, data ``rows``, and any ``problem``.
+
+    ``rows_before`` counts the rows of earlier pieces; a packed file is one piece. A file, or a part
+    of a report, that has a problem has null rows. A row longer than the header is such a problem,
+    because it shows that the cells do not line up with their names.
+    """
+    if archive.texts.folder is None:
+        texts = result_files(archive.runs, "content", *kinds)
+        split = _split(texts).withColumn("rows_before", F.lit(0))
+    else:
+        split = _split_pieces(archive, kinds or list(RESULT_FILES))
+    return split.withColumn("rows", F.when(F.isnull("problem"), F.col("rows")))
 
 
 def result_problems(results: DataFrame) -> DataFrame:
-    """The result files that are missing or cannot be used."""
-    troubled = results.where(F.isnotnull("problem"))
-    return troubled.select("run_id", "result_kind", "source_file", "problem")
+    """The result files that are missing, cannot be used, or are too wide for a summary's columns."""
+    too_wide = F.when(F.size("header") > _OWN_COLUMNS, "too_many_columns")
+    problems = results.withColumn("problem", F.coalesce("problem", too_wide)).dropna(subset="problem")
+    return problems.select("run_id", "result_kind", "source_file", "problem").distinct()
 
 
 def result_rows(results: DataFrame) -> DataFrame:
     """One row per data row, with its ``row_index`` from 1 and its ``cells``."""
     # An inner explode would have Spark parse every file again just to test for rows.
     rows = results.select("*", F.posexplode_outer("rows").alias("row_index", "cells")).drop("rows")
-    return rows.where(F.isnotnull("cells")).withColumn("row_index", F.col("row_index") + 1)
+    number = F.col("rows_before") + F.col("row_index") + 1
+    return rows.where(F.isnotnull("cells")).withColumn("row_index", number)
 
 
 def result_cells(results: DataFrame) -> DataFrame:
@@ -141,31 +175,38 @@ def typed_summary(results: DataFrame, kind: str, names: Sequence[str] = ()) -> D
     return summary.withColumnRenamed("rows", "row_count")
 
 
-def _column_names(results: DataFrame, kind: str) -> list[str]:
-    """The expected columns of a result kind, and then all others that its files have."""
+def _further_names(results: DataFrame, kind: str) -> list[str]:
+    """The commonest names beyond the expected ones, and one more than fit if there are more."""
     usable = results.where((F.col("result_kind") == kind) & F.isnull("problem"))
-    found = usable.select(F.explode("header")).distinct().take(_MAX_SUMMARY_COLUMNS + 1)
-    if len(found) > _MAX_SUMMARY_COLUMNS:
-        raise ValueError(f"The {kind} files have over {_MAX_SUMMARY_COLUMNS} different columns")
-    expected = RESULT_COLUMNS[kind]
-    return [*expected, *sorted(name for (name,) in found if name not in expected)]
+    names = usable.select("source_file", F.explode("header").alias("name")).distinct()
+    counts = names.where(~F.col("name").isin(*RESULT_COLUMNS[kind])).groupBy("name").count()
+    return [row.name for row in counts.orderBy(F.desc("count"), "name").take(_OWN_COLUMNS + 1)]
+
+
+def _cells_except(names: Sequence[str]) -> Column:
+    """A row's other cells that are not empty, as a JSON array of names and values."""
+    cells = F.arrays_zip(F.col("header").alias("name"), F.col("cells").alias("value"))
+    others = F.filter(cells, lambda cell: (cell["value"] != "") & ~cell["name"].isin(*names))
+    return F.nullif(F.to_json(others), F.lit("[]"))
 
 
 def text_summary(results: DataFrame, kind: str) -> DataFrame:
-    """All columns of one result kind as written, behind the lineage of their run. Runs a job.
+    """All cells of one result kind as written, behind the lineage of their run. Runs a job.
 
     A name that is already taken, in any case, gets underscores appended.
     """
-    lineage = (*_lineage_of(kind), "row_index")
-    taken = {"", *lineage}
+    lineage, further = (*_lineage_of(kind), "row_index"), _further_names(results, kind)
+    names = [*RESULT_COLUMNS[kind], *sorted(further[:_OWN_COLUMNS])]
+    overflow = [_cells_except(names).alias(_OTHER_CELLS)] if further[_OWN_COLUMNS:] else []
+    taken = {"", *lineage, *(_OTHER_CELLS for _ in overflow)}
     columns = []
-    for name in _column_names(results, kind):
+    for name in names:
         label = name
         while label.lower() in taken:
             label += "_"
         taken.add(label.lower())
         columns.append(result_text(kind, name).alias(label))
-    return _rows_of(results, kind).select(*lineage, *columns)
+    return _rows_of(results, kind).select(*lineage, *columns, *overflow)
 
 
 def summary_view(results: DataFrame, kind: str) -> DataFrame:

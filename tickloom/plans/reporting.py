@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.concurrency import run_together
 from tickloom.operators import run_reports, summaries
-from tickloom.operators.archive import METADATA_FILE, RESULT_FILES, index_runs
+from tickloom.operators.archive import METADATA_FILE, RESULT_FILES, Archive, index_runs
 from tickloom.operators.costs import fleet_cost
 from tickloom.plans.outputs import report_findings
 from tickloom.settings import Settings
@@ -24,19 +24,15 @@ PROBLEMS_FILE = "summary_problems.csv"
 SERIES_FILE = "metric_series.csv"
 
 
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The files of an archive, a folder or a packed table; a missing one is an error."""
-    return read_text_files(spark, archive, [METADATA_FILE, *RESULT_FILES.values()], "archive")
-
-
-def read_runs(spark: SparkSession, archive: str, only_timestamped: bool = False) -> DataFrame:
-    """The archive's runs, one row each."""
-    return index_runs(read_archive(spark, archive), only_timestamped)
+def read_archive(spark: SparkSession, archive: str, only_timestamped: bool = False) -> Archive:
+    """The files and runs of an archive, a folder or a packed table; a missing one is an error."""
+    texts = read_text_files(spark, archive, [METADATA_FILE], "archive")
+    return Archive(texts, index_runs(texts.files, only_timestamped))
 
 
 def read_results(spark: SparkSession, archive: str, only_timestamped: bool = False) -> DataFrame:
     """Every run's result files, parsed once and stored for the reports that read several kinds."""
-    results = summaries.parse_results(read_runs(spark, archive, only_timestamped))
+    results = summaries.parse_results(read_archive(spark, archive, only_timestamped))
     return materialize(results, "run-results", partition_by="result_kind")
 
 
@@ -64,7 +60,7 @@ def write_typed_summary(
     spark: SparkSession, archive: str, output: str, kind: str, only_timestamped: bool = False
 ) -> DataFrame:
     """Replace one summary in ``output`` by the expected columns of its kind, properly typed."""
-    results = summaries.parse_results(read_runs(spark, archive, only_timestamped), kind)
+    results = summaries.parse_results(read_archive(spark, archive, only_timestamped), kind)
     return replace_csv(summaries.typed_summary(results, kind), f"{output}/{SUMMARY_FILES[kind]}")
 
 
@@ -90,6 +86,11 @@ def write_metric_series(
     return replace_csv(in_order, f"{output}/{SERIES_FILE}")
 
 
+def write_failure_reasons(spark: SparkSession, archive: str, report: str) -> DataFrame:
+    """Replace the CSV report on why each failed or unfinished run stopped."""
+    return replace_csv(run_reports.failure_reasons(read_archive(spark, archive)), report)
+
+
 def write_rental_costs(
     spark: SparkSession, usage: str, report: str, settings: Settings = Settings()
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import costs
-from tickloom.plans.reporting import read_runs
+from tickloom.plans.reporting import read_archive
 from tickloom.queries.inputs import table, table_path
 
 
@@ -14,7 +14,7 @@ def fleet_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cost_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending by model and universe size, and what went to failed or unknown runs."""
-    runs = read_runs(spark, table_path(data_dir, "run_files"))
+    runs = read_archive(spark, table_path(data_dir, "run_files")).runs
     return costs.cost_attribution(fleet_cost(spark, data_dir), runs)
 
 

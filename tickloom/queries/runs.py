@@ -12,8 +12,12 @@ def _archive(data_dir: str) -> str:
     return table_path(data_dir, "run_files")
 
 
+def _read(spark: SparkSession, data_dir: str) -> archive.Archive:
+    return reporting.read_archive(spark, _archive(data_dir))
+
+
 def _summary(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    results = summaries.parse_results(reporting.read_runs(spark, _archive(data_dir)), kind)
+    results = summaries.parse_results(_read(spark, data_dir), kind)
     return materialize(summaries.typed_summary(results, kind), f"{kind}-summary")
 
 
@@ -29,25 +33,25 @@ def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run folders of the archive, scripted ones told from manual ones by their names."""
-    runs = reporting.read_runs(spark, _archive(data_dir))
+    runs = _read(spark, data_dir).runs
     return runs.select("run_id", "is_timestamped", "has_metadata", "file_count")
 
 
 def resolve_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one authoritative copy of each result file in every run folder."""
-    files = archive.result_files(reporting.read_runs(spark, _archive(data_dir)), "copies")
+    files = archive.result_files(_read(spark, data_dir).runs, "copies")
     found = files.dropna(subset="source_file")
     return found.select("run_id", "result_kind", "source_file", "copies")
 
 
 def parse_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's metadata file as keys and values."""
-    return archive.run_metadata(reporting.read_archive(spark, _archive(data_dir)))
+    return archive.run_metadata(_read(spark, data_dir).texts.files)
 
 
 def run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's universe size, model, time, host and commit, from its metadata or its name."""
-    return reporting.read_runs(spark, _archive(data_dir)).select(*archive.LINEAGE)
+    return _read(spark, data_dir).runs.select(*archive.LINEAGE)
 
 
 def summarize_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +96,18 @@ def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed and unfinished runs, the results they lack and the stage at which to restart."""
-    return run_reports.audit_runs(reporting.read_runs(spark, _archive(data_dir)))
+    return run_reports.audit_runs(_read(spark, data_dir))
+
+
+def run_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each failed or unfinished run stopped, as far as its log tells."""
+    return run_reports.failure_reasons(_read(spark, data_dir))
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten scripted runs of each universe size with the best Sharpe ratio."""
-    runs = reporting.read_runs(spark, _archive(data_dir), only_timestamped=True)
-    return run_reports.leaderboard(runs)
+    scripted = reporting.read_archive(spark, _archive(data_dir), only_timestamped=True)
+    return run_reports.leaderboard(scripted)
 
 
 def stage_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:

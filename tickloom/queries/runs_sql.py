@@ -191,6 +191,25 @@ SELECT run_id, outcome, missing_results, len(recorded)::INT AS stages_recorded,
 FROM facts
 """
 
+RUN_FAILURE_REASONS = rf"""
+WITH logs AS (
+    SELECT path, content, list_filter(
+        list_transform(
+            regexp_split_to_array(content, '\r\n|\r|\n'), lambda l: trim(l, ' ' || chr(9))
+        ), lambda l: l <> '') AS lines,
+        list_filter(lines, lambda l: regexp_matches(l, 'ERROR|Error:|Exception:')) AS errors
+    FROM run_files
+)
+SELECT run_id, outcome, value AS exit_code,
+    CASE WHEN path IS NULL THEN 'missing' WHEN content IS NULL THEN 'unreadable' ELSE 'ok' END
+        AS log_status,
+    coalesce(len(errors), 0) AS error_lines, errors[-1] AS reason, lines[-1] AS last_line
+FROM ({AUDIT_RUNS})
+LEFT JOIN (FROM ({PARSE_RUN_METADATA}) WHERE key = 'exit_code') USING (run_id)
+LEFT JOIN logs ON path = run_id || '/run.log'
+WHERE outcome <> 'succeeded'
+"""
+
 RUN_LEADERBOARD = f"""
 WITH backtests AS (
     SELECT run_id,

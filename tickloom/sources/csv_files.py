@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.barrier import computed_once
 from tickloom.functions.csv_text import data_records, header_record, split_cells
-from tickloom.functions.text import has_text
 from tickloom.schemas import TEXT_FILES
 from tickloom.sources.filesystem import require_path
-from tickloom.sources.scratch import materialize
+from tickloom.sources.folders import Folder, list_folder
+from tickloom.sources.pieces import read_headers, read_pieces
 from tickloom.sources.tables import is_parquet, leaves_cores_idle
-from tickloom.sources.text_files import relative_path, whole_files
-
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 _FILE_COLUMNS = ("path", "readable", "header")
 
@@ -53,41 +50,16 @@ def parse_csv_files(files: DataFrame, spread: bool) -> CsvFiles:
     return CsvFiles(described.select(*_FILE_COLUMNS), rows)
 
 
-def read_csv_files(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> CsvFiles:
-    """Read a CSV file, a folder of them, or a collection packed into a Parquet table.
+def read_csv_folder(folder: Folder) -> CsvFiles:
+    """Read the listed files. A large one is cut into pieces, each parsed like a small file."""
+    headers, pieces = read_headers(folder), read_pieces(folder, is_csv=True)
+    return CsvFiles(parse_csv_files(headers, False).headers, parse_csv_files(pieces, False).rows)
 
-    Files above ``whole_file_bytes`` are read line by line by many tasks. As with Spark's own CSV
-    source, their cells cannot hold line breaks, and lines equal to their header are skipped.
-    """
+
+def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
+    """Read a CSV file, a folder of them, or a collection packed into a Parquet table."""
     require_path(spark, path, "CSV files")
-    spread = leaves_cores_idle(spark, path)
-    if is_parquet(path):
-        return parse_csv_files(spark.read.schema(TEXT_FILES).parquet(path), spread)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
-    lines = spark.read.text(path, recursiveFileLookup=True).where(is_large)
-    small = parse_csv_files(whole_files(texts, path), spread)
-    if lines.isEmpty():
-        return small
-    large = _parse_lines(lines, path)
-    return CsvFiles(small.headers.union(large.headers), small.rows.union(large.rows))
-
-
-def _parse_lines(scan: DataFrame, root: str) -> CsvFiles:
-    lines = scan.where(has_text(F.col("value"))).select(
-        relative_path(scan.sparkSession, root).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.make_valid_utf8("value").alias("record"),
-    )
-    first_lines = (
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .groupBy("path")
-        .agg(F.min_by("record", F.struct("block", "line")).alias("first_line"))
-        .withColumns({"readable": F.lit(True), "header": _names(F.col("first_line"))})
-    )
-    # Once written, the headers have a known size, and Spark broadcasts them only if it is small.
-    headers = materialize(first_lines, "csv-headers")
-    records = lines.join(headers, "path").withColumn("record", F.nullif("record", "first_line"))
-    return CsvFiles(headers.select(*_FILE_COLUMNS), _with_cells(records))
+    if not is_parquet(path):
+        return read_csv_folder(list_folder(spark, path))
+    packed = spark.read.schema(TEXT_FILES).parquet(path)
+    return parse_csv_files(packed, spread=leaves_cores_idle(spark, path))

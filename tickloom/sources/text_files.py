@@ -1,74 +1,61 @@
 """Collections of text files, either as a real folder or packed into a Parquet table.
 
 A packed collection has one row per file: its relative ``path`` and its ``content``, null if it
-could not be read. It spares Spark from listing millions of small files. In a real folder Spark
-does not see empty files, nor names that start with ``_`` or ``.``.
+could not be read. It spares Spark from listing millions of small files. In a real folder, a report
+that Spark wrote as a folder of CSV parts counts as one file with the folder's name.
 """
 
-import re
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schemas import TEXT_FILES
-from tickloom.sources.filesystem import is_file, qualified, require_path
+from tickloom.sources.filesystem import require_path
+from tickloom.sources.folders import Folder, list_folder
+from tickloom.sources.pieces import read_pieces
 from tickloom.sources.tables import is_parquet
 
-_SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 _CSV_PART = r"(?<=\.csv)/part-[^/]*\.csv\z"
 
 
-def relative_path(spark: SparkSession, root: str) -> Column:
-    """The path below ``root`` of the file that a scanned row came from."""
-    if is_file(spark, root):
-        return F.lit(root.rsplit("/", 1)[-1])
-    prefix = re.sub(_SCHEME_AND_HOST, "", qualified(spark, root)).rstrip("/")
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(prefix) + 2))
+def _report_path() -> Column:
+    return F.regexp_replace("path", _CSV_PART, "").alias("path")
 
 
-def _as_text(content: Column) -> Column:
-    """UTF-8 without a byte order mark; anything else is unreadable, which null stands for."""
-    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"\A\uFEFF", "")
+def _is_called(names: Collection[str]) -> Column:
+    return F.substring_index(_report_path(), "/", -1).isin(*names)
 
 
-def whole_files(scan: DataFrame, root: str) -> DataFrame:
-    """``path`` and ``content`` of a whole-text scan."""
-    return scan.select(
-        relative_path(scan.sparkSession, root).alias("path"),
-        _as_text(F.col("value")).alias("content"),
-    )
+@dataclass(frozen=True)
+class TextFiles:
+    """``files`` has a ``path`` and ``content`` per file; ``folder`` is None if they are packed."""
 
+    files: DataFrame
+    folder: Folder | None = None
 
-def read_text_files(spark: SparkSession, path: str, names: Collection[str], what: str) -> DataFrame:
-    """``path`` and ``content`` of every file; in a real folder only ``names`` are opened.
+    def pieces(self, names: Collection[str], is_csv: bool) -> DataFrame:
+        """The ``content`` of the files with these names, in pieces.
 
-    A report that Spark wrote as a folder of CSV parts counts as one file with the folder's name.
-    """
+        ``part`` is the file that a piece lies in, and ``position`` orders the pieces of a part.
+        """
+        if self.folder is None:
+            whole = self.files.where(F.substring_index("path", "/", -1).isin(*names))
+            return whole.withColumns({"part": F.col("path"), "position": F.lit(0)})
+        wanted = self.folder.where(_is_called(names))
+        pieces = read_pieces(wanted, is_csv)
+        return pieces.select(_report_path(), "content", F.col("path").alias("part"), "position")
+
+
+def read_text_files(spark: SparkSession, path: str, short: Collection[str], what: str) -> TextFiles:
+    """The files at ``path``. In a real folder only those named in ``short`` are read whole."""
     require_path(spark, path, what)
     if is_parquet(path):
-        return spark.read.schema(TEXT_FILES).parquet(path)
-    scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    files = scan.select(
-        F.regexp_replace(relative_path(spark, path), _CSV_PART, "").alias("path"),
-        F.struct("modificationTime", F.col("path").alias("name")).alias("part"),
-        _as_text(F.col("content")).alias("content"),
-    )
-    is_wanted = F.substring_index("path", "/", -1).isin(*names)
-    parts = F.sort_array(F.collect_list(F.struct("part", "content")))["content"]
-    wanted = files.where(is_wanted).groupBy("path").agg(_join_parts(parts).alias("content"))
-    others = files.where(~is_wanted).select("path").distinct()
-    return wanted.unionByName(others, allowMissingColumns=True)
-
-
-def _join_parts(parts: Column) -> Column:
-    """The parts of one report in a row, under the header of the first."""
-    bodies = F.transform(
-        parts,
-        lambda text, index: F.when(index == 0, text).otherwise(
-            F.regexp_replace(text, r"\A[^\n]*\n", "")
-        ),
-    )
-    return F.when(F.forall(parts, F.isnotnull), F.array_join(bodies, ""))
+        return TextFiles(spark.read.schema(TEXT_FILES).parquet(path))
+    folder = list_folder(spark, path)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "content")))["content"]
+    content = F.when(F.count("content") > 0, F.array_join(in_order, "")).alias("content")
+    whole = read_pieces(folder.where(_is_called(short)), is_csv=False).groupBy("path").agg(content)
+    others = folder.files.where(~_is_called(short)).select(_report_path()).distinct()
+    return TextFiles(whole.unionByName(others, allowMissingColumns=True), folder)

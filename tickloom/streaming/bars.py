@@ -7,10 +7,13 @@ from tickloom.concurrency import run_together
 from tickloom.operators.price_files import best_sourced_bars, file_rows, skipped_files
 from tickloom.plans.outputs import beside
 from tickloom.plans.updates import BarStore, bar_layout
-from tickloom.schemas import BARS, PRICE_UPDATES
+from tickloom.schemas import BARS, PRICE_UPDATES, TEXT_FILES
 from tickloom.settings import Settings
-from tickloom.sources.csv_files import parse_csv_files
+from tickloom.sources.csv_files import CsvFiles, parse_csv_files, read_csv_folder
+from tickloom.sources.filesystem import require_path
+from tickloom.sources.folders import Folder
 from tickloom.sources.partitioned import Layout, PartitionedTable
+from tickloom.sources.tables import is_parquet
 from tickloom.streaming import feeds
 
 
@@ -33,7 +36,7 @@ def follow_price_files(
 
     Files that cannot be loaded are listed in the table ``<table>.skipped``.
     """
-    landed = feeds.read_landing_files(spark, files, settings.stream)
+    require_path(spark, files, "feed")
     bars = PartitionedTable.open_or_start(
         spark, table, f"{BARS}, source_file string", bar_layout(settings.storage)
     )
@@ -44,9 +47,7 @@ def follow_price_files(
         Layout("path", buckets=settings.storage.buckets),
     )
 
-    def load(batch: DataFrame, _: int) -> None:
-        # A batch often holds fewer files than there are cores.
-        exports = parse_csv_files(batch, spread=True)
+    def load(exports: CsvFiles) -> None:
         rows = file_rows(exports)
         run_together(
             spark,
@@ -54,4 +55,14 @@ def follow_price_files(
             lambda: skipped.add_distinct(skipped_files(exports)),
         )
 
-    return feeds.start(landed, load, checkpoint, settings.stream)
+    def load_listed(folder: Folder) -> None:
+        load(read_csv_folder(folder))
+
+    def load_packed(batch: DataFrame, _: int) -> None:
+        # A batch often holds fewer files than there are cores.
+        load(parse_csv_files(batch, spread=True))
+
+    if not is_parquet(files):
+        return feeds.watch_folder(spark, files, load_listed, checkpoint, settings.stream)
+    packed = feeds.read_feed(spark, files, TEXT_FILES, settings.stream)
+    return feeds.start(packed, load_packed, checkpoint, settings.stream)

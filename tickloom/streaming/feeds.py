@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tickloom.schemas import TEXT_FILES
 from tickloom.settings import StreamSettings
 from tickloom.sources.filesystem import is_file, require_path
-from tickloom.sources.tables import is_parquet
-from tickloom.sources.text_files import whole_files
+from tickloom.sources.folders import Folder, list_folder
+from tickloom.sources.partitioned import Layout, PartitionedTable
+from tickloom.sources.scratch import materialize
 
 # Takes a batch and its number.
 BatchHandler = Callable[[DataFrame, int], None]
@@ -32,14 +32,6 @@ def read_feed(spark: SparkSession, path: str, schema: str, pace: StreamSettings)
     return _open(spark, spark.readStream.format("parquet").schema(schema), path, pace)
 
 
-def read_landing_files(spark: SparkSession, path: str, pace: StreamSettings) -> DataFrame:
-    """A stream of ``path`` and ``content``, from a landing folder or a packed collection."""
-    if is_parquet(path):
-        return read_feed(spark, path, TEXT_FILES, pace)
-    reader = spark.readStream.format("text").options(wholetext=True, recursiveFileLookup=True)
-    return whole_files(_open(spark, reader, path, pace), path)
-
-
 def start(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: StreamSettings
 ) -> StreamingQuery:
@@ -47,3 +39,42 @@ def start(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(handle).trigger(**trigger).start()
+
+
+def is_time_to_compact(batch: int, pace: StreamSettings) -> bool:
+    return (batch + 1) % pace.batches_per_compaction == 0
+
+
+def record(ledger: PartitionedTable, entries: DataFrame, batch: int, pace: StreamSettings) -> None:
+    """Append entries, or now and then rewrite their partitions, to merge files and drop copies."""
+    if is_time_to_compact(batch, pace):
+        ledger.add_distinct(entries)
+    else:
+        ledger.append(entries)
+
+
+def watch_folder(
+    spark: SparkSession,
+    path: str,
+    handle: Callable[[Folder], None],
+    checkpoint: str,
+    pace: StreamSettings,
+) -> StreamingQuery:
+    """Hand the files that land in a folder to ``handle``, which must tolerate a replay.
+
+    Spark's file stream would not see empty files or hidden names. So a clock starts each batch,
+    which lists the folder and takes what its ledger does not have yet.
+    """
+    require_path(spark, path, "feed")
+    layout = Layout("path", buckets=1)
+    ledger = PartitionedTable.open_or_start(spark, f"{checkpoint}/ledger", "path string", layout)
+
+    def take_new_files(_: DataFrame, number: int) -> None:
+        folder = list_folder(spark, path)
+        new = materialize(folder.files.join(ledger.read(), "path", "left_anti"), "landed-files")
+        if not new.isEmpty():
+            handle(Folder(folder.root, new))
+            record(ledger, new.select("path"), number, pace)
+
+    clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return start(clock, take_new_files, f"{checkpoint}/progress", pace)
