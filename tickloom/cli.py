@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +28,13 @@ COMMANDS: dict[str, Callable] = {
     "ingest": ingest.ingest_downloads,
     "load-files": ingest.load_price_files,
     "clean": ingest.restate_prices,
+    "liquid-universe": ingest.select_liquid_universe,
     "store-history": updates.store_history,
     "merge-updates": updates.merge_updates,
     "revisions": updates.write_revision_history,
     "features": features.build_features,
     "refresh-features": features.refresh_features,
+    "features-as-of": features.build_features_as_of,
     "sweep": features.scaling_sweep,
     "train": training.train_models,
     "compare-lstm": training.compare_with_sequence_model,
@@ -40,10 +42,13 @@ COMMANDS: dict[str, Callable] = {
     "walk-forward": training.walk_forward,
     "score": scoring.score_features,
     "score-new-bars": scoring.score_new_bars,
+    "replay": scoring.replay_forecasts,
     "evaluate": scoring.evaluate_predictions,
     "backtest": backtesting.run_backtest,
     "forecast": backtesting.forecast_and_backtest,
     "experiment": experiment.run_experiment,
+    "watchlist": experiment.run_watchlist_experiment,
+    "failures": reporting.write_failure_reasons,
     "summarize": reporting.summarize_archive,
     "summary-views": reporting.write_summary_views,
     "metric-series": reporting.write_metric_series,
@@ -62,7 +67,7 @@ COMMANDS: dict[str, Callable] = {
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-    parse = date.fromisoformat if kind is date else kind
+    parse = kind.fromisoformat if kind in (date, datetime) else kind
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif parameter.default is parameter.empty:

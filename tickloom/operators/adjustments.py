@@ -1,12 +1,14 @@
 """Clean bars restated: adjusted for splits and payouts, or combined into longer intervals."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import relative_change
 from tickloom.functions.performance import all_dates, in_date_order, to_date_so_far
 
-INTERVALS = ("week", "month", "quarter", "year")
+# How many of each interval a year has.
+INTERVALS = {"week": 52, "month": 12, "quarter": 4, "year": 1}
+_PERIODS = "periods_per_year"
 
 # Payouts move the adjustment by a few percent. The smallest common split is five for four.
 MIN_SPLIT_RATIO = 1.2
@@ -22,8 +24,9 @@ def adjust_prices(bars: DataFrame) -> DataFrame:
 
     Features of such bars do not mistake a split for a crash. A bar that states no adjustment takes
     its ticker's latest earlier one, or else the first one; a ticker without any is left as it is.
+    Volume is counted in the shares that exist after all later splits; payouts do not change it.
     """
-    stated = _stated_adjustment()
+    stated, history = _stated_adjustment(), in_date_order(["ticker"])
     adjustment = F.coalesce(
         F.last(stated, ignorenulls=True).over(to_date_so_far(["ticker"])),
         F.first(stated, ignorenulls=True).over(all_dates(["ticker"])),
@@ -31,7 +34,13 @@ def adjust_prices(bars: DataFrame) -> DataFrame:
     )
     scaled = {name: F.col(name) * F.col("adjustment") for name in ("open", "high", "low", "close")}
     scaled["adj_close"] = scaled["close"]
-    return bars.withColumn("adjustment", adjustment).withColumns(scaled)
+    jump = F.try_divide("adjustment", F.lag("adjustment").over(history))
+    split = F.when(~jump.between(1 / MIN_SPLIT_RATIO, MIN_SPLIT_RATIO), jump).otherwise(1.0)
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    scaled["volume"] = F.col("volume") * F.coalesce(F.product("split").over(later), F.lit(1.0))
+    marked = bars.withColumn("adjustment", adjustment).withColumn("split", split)
+    return marked.withColumns(scaled).drop("split")
 
 
 def unadjusted_splits(bars: DataFrame, min_ratio: float = MIN_SPLIT_RATIO) -> DataFrame:
@@ -51,22 +60,34 @@ def unadjusted_splits(bars: DataFrame, min_ratio: float = MIN_SPLIT_RATIO) -> Da
     return steps.where(~F.col("split_ratio").between(1 / min_ratio, min_ratio))
 
 
+def stated_periods(table: DataFrame, column: str) -> dict[str, int]:
+    """``periods_per_year`` if a column's metadata states it, as that of resampled bars does."""
+    metadata = table.schema[column].metadata if column in table.columns else {}
+    return {key: value for key, value in metadata.items() if key == _PERIODS}
+
+
 def resample_bars(bars: DataFrame, interval: str = "week") -> DataFrame:
-    """One bar per ticker and interval, dated by the interval's first day, with its ``days``."""
+    """One bar per ticker and interval, with its number of ``days``.
+
+    A bar is dated by its interval's last calendar day, so it holds no price later than its date.
+    ``close`` states the periods of a year, which features and predictions hand on to the backtest.
+    """
     if interval not in INTERVALS:
         raise ValueError(f"Unknown interval {interval!r}; use one of {', '.join(INTERVALS)}")
 
     def date_if_known(name: str) -> Column:
         return F.when(F.isnotnull(name), F.col("day"))
 
+    first_day, periods = F.trunc("day", interval), INTERVALS[interval]
+    following = first_day + 7 if interval == "week" else F.add_months(first_day, 12 // periods)
     return (
         bars.withColumnRenamed("date", "day")
-        .groupBy(F.trunc("day", interval).alias("date"), "ticker")
+        .groupBy((following - 1).alias("date"), "ticker")
         .agg(
             F.min_by("open", date_if_known("open")).alias("open"),
             F.max("high").alias("high"),
             F.min("low").alias("low"),
-            F.max_by("close", "day").alias("close"),
+            F.max_by("close", "day").alias("close", metadata={_PERIODS: periods}),
             F.max_by("adj_close", date_if_known("adj_close")).alias("adj_close"),
             F.sum("volume").alias("volume"),
             F.count("*").alias("days"),

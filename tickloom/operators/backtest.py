@@ -5,7 +5,9 @@ them. Per-row work is divided by ticker; only the daily means of a backtest meet
 """
 
 import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ from tickloom.sources.scratch import materialize
 MODEL_STRATEGY = "model_long_cash"
 BUY_HOLD_STRATEGY = "equal_weight_buy_hold"
 
+_STRATEGY_PREFIXES = {MODEL_STRATEGY: "strategy", BUY_HOLD_STRATEGY: "buy_hold"}
+_NEEDED = ("date", "ticker", "future_return", "prediction")
+
 # Of rival predictions for one ticker and day, the greatest in these columns is traded.
 _RIVAL_ORDER = ("prediction", "future_return", "label", "probability_up")
 
@@ -35,7 +40,8 @@ def clean_predictions(predictions: DataFrame, keys: Sequence[str] = RUN_KEY) ->
     """One tradable row per key, ticker and date, its prediction clipped to a position in [0, 1]."""
     require_columns(predictions, REQUIRED_PREDICTION_COLUMNS, "predictions")
     chance = up_entry("probability") if "probability" in predictions.columns else F.lit(None)
-    typed = predictions.select(
+    # Unlike the test of the typed values below, these filters reach the scan.
+    typed = predictions.where(reduce(operator.and_, map(F.isnotnull, _NEEDED))).select(
         *keys,
         "ticker",
         as_date(predictions, "date").alias("date"),
@@ -43,7 +49,7 @@ def clean_predictions(predictions: DataFrame, keys: Sequence[str] = RUN_KEY) ->
         finite(chance.cast("double")).alias("probability_up"),
     )
     # Clipping comes second: it would turn a missing prediction into a position.
-    clipped = typed.dropna(subset=["date", "ticker", "future_return", "prediction"]).withColumn(
+    clipped = typed.dropna(subset=_NEEDED).withColumn(
         "prediction", F.least(F.greatest(F.lit(0.0), "prediction"), F.lit(1.0))
     )
     return greatest_per_key(clipped, ("date", "ticker", *keys), _RIVAL_ORDER).select(
@@ -95,17 +101,25 @@ def daily_portfolio(held: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame
     )
 
 
+def compound(daily: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
+    """Add the equity and drawdown of the strategy and of buy-and-hold, unless they are there."""
+    for prefix in _STRATEGY_PREFIXES.values():
+        if f"{prefix}_drawdown" not in daily.columns:
+            daily = with_equity(daily, keys, prefix)
+    return daily
+
+
 def equity_curves(daily: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
     """The daily portfolio with the compounded equity of the strategy and of buy-and-hold."""
-    return daily.select(
+    return compound(daily, keys).select(
         *keys,
         "date",
         "strategy_return",
         "buy_hold_return",
         "mean_position",
         "trades",
-        performance.equity(F.col("strategy_return"), keys).alias("strategy_equity"),
-        performance.equity(F.col("buy_hold_return"), keys).alias("buy_hold_equity"),
+        "strategy_equity",
+        "buy_hold_equity",
     )
 
 
@@ -113,12 +127,10 @@ def backtest_report(
     daily: DataFrame, keys: Sequence[str] = RUN_KEY, settings: BacktestSettings = BacktestSettings()
 ) -> DataFrame:
     """Two rows per key, the strategy and buy-and-hold. Without keys, no data gives zeros."""
-    strategies = {MODEL_STRATEGY: "strategy", BUY_HOLD_STRATEGY: "buy_hold"}
-    for prefix in strategies.values():
-        daily = with_equity(daily, keys, prefix)
+    daily = compound(daily, keys)
     measures = (
         F.struct(F.lit(name).alias("strategy"), *summary_measures(prefix, settings))
-        for name, prefix in strategies.items()
+        for name, prefix in _STRATEGY_PREFIXES.items()
     )
     counts = (*CONFUSION, "new_tickers", "prediction_rows")
     totals = daily.groupBy(*keys).agg(
@@ -164,10 +176,12 @@ def ticker_backtests(
     held: DataFrame, keys: Sequence[str] = RUN_KEY, settings: BacktestSettings = BacktestSettings()
 ) -> DataFrame:
     """Each ticker backtested alone, and its ``contribution`` to the portfolio's summed returns."""
-    counts = held.groupBy(*keys, "date").agg(F.count("*").alias("tickers"))
+    measures = "strategy_return", "strategy_drawdown", "buy_hold_return", "trade_size", "prediction"
+    compounded = with_equity(held, [*keys, "ticker"], "strategy")
+    rows = materialize(compounded.select(*keys, "ticker", "date", *measures), "positions")
+    counts = rows.groupBy(*keys, "date").agg(F.count("*").alias("tickers"))
     # Spark can split the day of a huge run in a join with a table, but not with an aggregate.
-    breadth = materialize(counts, "daily-breadth")
-    rows = with_equity(held, [*keys, "ticker"], "strategy").join(breadth, [*keys, "date"])
+    rows = rows.join(materialize(counts, "daily-breadth"), [*keys, "date"])
     returns = F.col("strategy_return")
     sharpe = performance.sharpe_ratio(returns, settings.periods_per_year, settings.risk_free_rate)
     return rows.groupBy(*keys, "ticker").agg(

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.casts import as_date, as_number
-from tickloom.operators.ordered import greatest_per_key
+from tickloom.operators.ordered import OrderedGroups, greatest_per_key
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, MEASURES, REQUIRED_BAR_COLUMNS, require_columns
+from tickloom.sources.scratch import materialize
 
 # Of rival bars for one day the greatest wins. Volume leads: it grows through the trading day.
 RIVAL_ORDER = ("volume", "close", "open", "high", "low", "adj_close")
 
-# The most tickers that a trial universe may hold, which bounds the list sent to every task.
-MAX_TRIAL_TICKERS = 1_000_000
+# The most tickers that one task picks and sends to every other.
+MAX_BROADCAST_TICKERS = 1_000_000
 
 
 def standard_columns(raw: DataFrame) -> DataFrame:
@@ -64,22 +65,29 @@ def clean_closes(raw: DataFrame) -> DataFrame:
     return deduplicate_closes(usable_bars(raw))
 
 
+def _rank_first(tickers: DataFrame, count: int) -> DataFrame:
+    if count <= MAX_BROADCAST_TICKERS:
+        return F.broadcast(
+            tickers.orderBy("ticker")
+            .limit(count)
+            .agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
+            .select(F.posexplode("tickers").alias("index", "ticker"))
+            .select("ticker", (F.col("index") + 1).alias("ticker_rank"))
+        )
+    tickers = materialize(tickers, "tickers")
+    ranked = OrderedGroups.measure(tickers, [], ["ticker"]).tally(tickers, rank=F.count("*"))
+    rank = (F.col("rank_before") + 1).cast("int").alias("ticker_rank")
+    return ranked.where(F.col("rank_before") < count).select("ticker", rank)
+
+
 def first_tickers(usable: DataFrame, count: int) -> DataFrame:
     """The clean bars of the first ``count`` tickers in code point order, with ``ticker_rank``.
 
     The tickers are picked from a narrow scan, and only their rows are shuffled to deduplicate.
     """
-    if not 1 <= count <= MAX_TRIAL_TICKERS:
-        raise ValueError(f"The number of tickers must be between 1 and {MAX_TRIAL_TICKERS}")
-    chosen = (
-        usable.select("ticker")
-        .distinct()
-        .orderBy("ticker")
-        .limit(count)
-        .agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
-        .select(F.posexplode("tickers").alias("index", "ticker"))
-        .select("ticker", (F.col("index") + 1).alias("ticker_rank"))
-    )
-    rows = usable.select(*BAR_COLUMNS).join(F.broadcast(chosen), "ticker")
+    if count < 1:
+        raise ValueError(f"The number of tickers must be positive, not {count}")
+    chosen = _rank_first(usable.select("ticker").distinct(), count)
+    rows = usable.select(*BAR_COLUMNS).join(chosen, "ticker")
     bars = greatest_per_key(rows, (*BAR_KEY, "ticker_rank"), RIVAL_ORDER)
     return bars.select(*BAR_COLUMNS, "ticker_rank")

@@ -1,6 +1,5 @@
 """Quality measures of saved direction forecasts, for any number of runs and models at once."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,14 +13,13 @@ from tickloom.functions.classification import (
     up_entry,
 )
 from tickloom.functions.numeric import finite, indicator, is_finite
+from tickloom.functions.performance import cumulative_return
 from tickloom.operators.ordered import OrderedGroups
+from tickloom.operators.sketches import weighted_points
 from tickloom.schemas import RUN_KEY, require_columns
 
 CALIBRATION_BUCKETS = 10
 
-# A sketched quantile's rank is off by at most this share of a bin.
-_SKETCH_ERROR_IN_BINS = 0.25
-
 _HITS = ("ups", "downs", *CONFUSION)
 
 
@@ -57,31 +55,14 @@ def _area_under_roc() -> Column:
     return F.try_divide(F.sum(F.col("positives") * outscored), pairs).alias("area_under_roc")
 
 
-def _binned_area(rows: DataFrame, keys: Sequence[str], bins: int, *exact: Column) -> DataFrame:
-    """Per key, the ``exact`` aggregates and an estimate of the area, shuffling only sketches.
-
-    Each label's scores are summarised by their own quantiles. The error is then at most
-    ``1.5 / bins`` for any range of scores, any ties and any imbalance between the labels.
-    """
-    centres = json.dumps([(index + 0.5) / bins for index in range(bins)])
-    shares, accuracy = F.from_json(F.lit(centres), "array<double>"), bins / _SKETCH_ERROR_IN_BINS
-
-    def bins_of(label: int) -> Column:
-        scores = F.when(F.col("label") == label, F.col("score"))
-        return F.transform(
-            F.percentile_approx(scores, shares, round(accuracy)),
-            lambda score: F.struct(score.alias("score"), F.lit(label).alias("label")),
-        )
-
-    summaries = rows.groupBy(*keys).agg(
-        F.struct(*exact).alias("exact"), F.concat(bins_of(1), bins_of(0)).alias("bins")
-    )
+def _measure(rows: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:
+    """Per key, the hit counts, further ``sums``, and the exact area, in slices if need be."""
+    groups = OrderedGroups.measure(rows.where(F.isnotnull("score")), keys, ["score"])
+    further = (total.alias(name) for name, total in sums.items())
     return (
-        OrderedGroups([*keys, "exact"], ["score"])
-        .tally(summaries.select(*keys, "exact", F.inline_outer("bins")), **_label_counts("score"))
-        .groupBy(*keys, "exact")
-        .agg(_area_under_roc())
-        .select(*keys, "exact.*", "area_under_roc")
+        groups.tally(rows, *_hit_counts(), *further, **_label_counts("score"))
+        .groupBy(*keys)
+        .agg(_area_under_roc(), *(F.sum(name).alias(name) for name in (*_HITS, *sums)))
     )
 
 
@@ -93,31 +74,59 @@ def evaluate_predictions(predictions: DataFrame, keys: Sequence[str] = RUN_KEY)
     require_columns(predictions, ("label", "prediction"), "predictions")
     has_scores = "raw_prediction" in predictions.columns
     score = finite(up_entry("raw_prediction")) if has_scores else F.lit(None).cast("double")
-    rows = _judged(predictions, score)
-    groups = OrderedGroups.measure(rows.where(F.isnotnull("score")), keys, ["score"])
-    return (
-        groups.tally(rows, *_hit_counts(), **_label_counts("score"))
-        .groupBy(*keys)
-        .agg(_area_under_roc(), *(F.sum(name).alias(name) for name in _HITS))
-        .select(*keys, *_hit_measures(), "area_under_roc")
-    )
+    measured = _measure(_judged(predictions, score), keys)
+    return measured.select(*keys, *_hit_measures(), "area_under_roc")
 
 
-def forecast_metrics(predictions: DataFrame, keys: Sequence[str], bins: int = 4000) -> DataFrame:
-    """Like ``evaluate_predictions`` in one pass, with an estimated area and the ``brier_score``."""
-    brier_score = F.avg(classification.squared_error(up_entry("probability"))).alias("brier_score")
+def forecast_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``evaluate_predictions``, with the ``brier_score`` as well."""
+    error = classification.squared_error(up_entry("probability"))
     rows = _judged(predictions, up_entry("raw_prediction"))
-    measured = _binned_area(rows, keys, bins, *_hit_counts(), brier_score)
-    return measured.select(*keys, *_hit_measures(), "area_under_roc", "brier_score")
+    measured = _measure(rows, keys, errors=F.sum(error), forecasts=F.count(error))
+    brier_score = F.try_divide("errors", "forecasts").alias("brier_score")
+    return measured.select(*keys, *_hit_measures(), "area_under_roc", brier_score)
+
+
+def ticker_outcomes(
+    tickers: DataFrame, raw_bars: DataFrame, train: DataFrame, predictions: DataFrame
+) -> DataFrame:
+    """For each of the tickers: its bars, its rows on both sides, and how its test period went."""
+    days = raw_bars.select("ticker", "date").distinct()
+    spans = days.groupBy("ticker").agg(
+        F.count("*").alias("bars"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+    trained = train.groupBy("ticker").agg(F.count("*").alias("train_rows"))
+    held = F.when(F.count("future_return") > 0, cumulative_return(F.col("future_return")))
+    tested = predictions.groupBy("ticker").agg(
+        F.count("*").alias("test_rows"),
+        F.avg(classification.squared_error(up_entry("probability"))).alias("brier_score"),
+        held.alias("buy_hold_cumulative"),
+    )
+    for facts in (spans, trained, tested):
+        tickers = tickers.join(facts, "ticker", "left")
+    return tickers.fillna(0, ["bars", "train_rows", "test_rows"])
 
 
 def binned_area_under_roc(
     predictions: DataFrame, keys: Sequence[str] = RUN_KEY, bins: int = 1000
 ) -> DataFrame:
-    """Per key, both labels' rows with a finite score, and the area estimated from score bins."""
-    rows = predictions.withColumn("score", up_entry("raw_prediction"))
-    counts = (count.alias(name) for name, count in _label_counts("score").items())
-    return _binned_area(rows.where(has_binary_label() & is_finite("score")), keys, bins, *counts)
+    """Per key, both labels' rows with a finite score, and the area estimated from score bins.
+
+    Each label's scores are summarised by their own quantiles. The error is then at most
+    ``1.5 / bins`` for any range of scores, any ties and any imbalance between the labels.
+    """
+    rows = predictions.withColumn("score", up_entry("raw_prediction")).where(is_finite("score"))
+    labels = {"positives": 1, "negatives": 0}
+    scores = {name: F.when(F.col("label") == labels[name], F.col("score")) for name in labels}
+    points = weighted_points(rows, keys, scores, bins)
+    weights = {
+        name: F.sum(F.when(F.col("name") == name, F.col("weight")).otherwise(0)) for name in labels
+    }
+    tallies = OrderedGroups.measure(points, keys, ["value"]).tally(points, **weights)
+    totals = ((F.sum(name) / bins).cast("bigint").alias(name) for name in labels)
+    return tallies.groupBy(*keys).agg(*totals, _area_under_roc())
 
 
 def roc_curve(predictions: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.barrier import computed_once
 from tickloom.functions.performance import volatility
 from tickloom.operators.ordered import OrderedGroups
+from tickloom.operators.sketches import weighted_points
 from tickloom.operators.splits import TimeSplit
 from tickloom.settings import check_model_inputs
 from tickloom.sources.scratch import materialize
@@ -23,8 +24,8 @@ _TICKS_PER_UNIT = 1e8
 _BINS_PER_E_FOLD = 1000
 _MAX_E_FOLDS = 50
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
+# A quantile's rank is off by less than one part in this many.
+_QUANTILE_POINTS = 1000
 
 _RANK_SIGNAL = "date date, feature string, tickers bigint, rank_correlation double"
 
@@ -183,14 +184,14 @@ def monthly_quantiles(
     rows: DataFrame, features: Sequence[str], percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Per month, feature and percentile, a value of about that rank, from mergeable sketches."""
-    shares = [percentile / 100 for percentile in percentiles]
-    months = rows.groupBy(F.trunc("date", "month").alias("month_start")).agg(
-        F.count("*").alias("row_count"),
-        *(F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias(name) for name in features),
-    )
-    quantiles = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "value"))
+    months = rows.withColumn("month_start", F.trunc("date", "month"))
+    values, keys = {name: F.col(name) for name in features}, ["month_start", "name"]
+    points = weighted_points(months, ["month_start"], values, _QUANTILE_POINTS)
+    ranked = OrderedGroups.measure(points, keys, ["value"]).tally(points, weight=F.sum("weight"))
+    wanted = F.col("weight_total") * F.col("percentile") / 100 - F.col("weight_before")
+    row_count = (F.col("weight_total") / _QUANTILE_POINTS).cast("bigint").alias("row_count")
     return (
-        _by_feature(months, ["month_start", "row_count"], features)
-        .select("month_start", "feature", "row_count", quantiles.alias("percentile", "value"))
-        .select("month_start", "feature", "percentile", "row_count", "value")
+        ranked.withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(((wanted > 0) | (F.col("weight_before") == 0)) & (wanted <= F.col("weight")))
+        .select("month_start", F.col("name").alias("feature"), "percentile", row_count, "value")
     )

@@ -77,9 +77,9 @@ def split_by_time(rows: DataFrame, settings: SplitSettings = SplitSettings()) ->
     """Cut at the configured date, or by fraction if there is none or it leaves a side empty."""
     if settings.train_end is None:
         return split_by_fraction(rows, settings.train_fraction)
-    is_train = F.col("date") <= settings.train_end
-    if all(rows.agg(F.bool_or(is_train), F.bool_or(~is_train)).first()):
-        return TimeSplit(rows, settings.train_end)
+    split = TimeSplit(rows, settings.train_end)
+    if not split.train.isEmpty() and not split.test.isEmpty():
+        return split
     split = split_by_fraction(rows, settings.train_fraction)
     log.warning("Cut %s leaves a side empty; falling back to %s", settings.train_end, split.cut)
     return split

@@ -1,6 +1,6 @@
-"""The ordered list of tickers that each vendor download asked for."""
+"""Lists of tickers: those that downloads asked for, a user's own, and the most traded ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import strip, stripped_lines
@@ -60,3 +60,33 @@ def downloads_without_tickers(downloads: DataFrame) -> DataFrame:
     """``download_id`` and ``source`` of the downloads whose list came out empty."""
     requests = with_requested_tickers(downloads)
     return requests.where(F.size("tickers") == 0).select("download_id", "source")
+
+
+def listed_tickers(texts: DataFrame) -> DataFrame:
+    """The distinct symbols, as ``ticker``, in a column of ticker files or of their lines."""
+    entries = texts.toDF("text").select(F.explode(ticker_file_entries(F.col("text"))).alias("entry"))
+    return entries.select(F.upper("entry").alias("ticker")).distinct()
+
+
+def liquid_universe(bars: DataFrame, size: int, min_bars: int = 10) -> DataFrame:
+    """Per month, the ``size`` tickers with the greatest median traded value in the month before.
+
+    A ticker needs ``min_bars`` bars with a positive close and a known volume in that month. It
+    ``is_new`` unless the month before had it too. Ties go to the first ticker.
+    """
+    if size < 1:
+        raise ValueError(f"The size of a universe must be positive, not {size}")
+    traded = bars.where((F.col("ticker") != "") & (F.col("close") > 0) & (F.col("volume") >= 0))
+    months = traded.groupBy((F.last_day("date") + 1).alias("month_start"), "ticker").agg(
+        F.count("*").alias("bars"), F.median(F.col("close") * F.col("volume")).alias("traded_value")
+    )
+    # Spark applies a rank limit before the shuffle too, so no task gets all tickers of a month.
+    ranking = Window.partitionBy("month_start").orderBy(F.desc("traded_value"), "ticker")
+    last_listed = F.lag("month_start").over(Window.partitionBy("ticker").orderBy("month_start"))
+    is_new = ~last_listed.eqNullSafe(F.add_months("month_start", -1))
+    return (
+        months.where(F.col("bars") >= min_bars)
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= size)
+        .select("month_start", "place", "ticker", "bars", "traded_value", is_new.alias("is_new"))
+    )

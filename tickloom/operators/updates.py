@@ -8,9 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.performance import in_date_order
 from tickloom.operators.bars import deduplicate_bars, is_usable, typed_bars, usable_bars
 from tickloom.operators.ordered import OrderedGroups, greatest_per_key
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, MEASURES
+from tickloom.settings import FeatureSettings
 from tickloom.sources.scratch import materialize
 
 VERSION_ORDER = ("fetched_at", "update_id")
@@ -40,16 +42,17 @@ def as_history(bars: DataFrame) -> DataFrame:
     )
 
 
-def newest_versions(stored: DataFrame, usable: DataFrame) -> DataFrame:
-    """Per ticker and date, the version fetched last; ties go to the greatest ``update_id``.
-
-    Only the measures that ``stored`` has are kept.
-    """
-    versions = stored.union(usable.select(*stored.columns))
-    measures = (name for name in MEASURES if name in stored.columns)
+def newest_of(versions: DataFrame) -> DataFrame:
+    """Per ticker and date, the version fetched last; ties go to the greatest ``update_id``."""
+    measures = (name for name in MEASURES if name in versions.columns)
     return greatest_per_key(versions, BAR_KEY, (*VERSION_ORDER, *measures))
 
 
+def newest_versions(stored: DataFrame, usable: DataFrame) -> DataFrame:
+    """The newest of stored and updated versions, with only the measures that ``stored`` has."""
+    return newest_of(stored.union(usable.select(*stored.columns)))
+
+
 def merge_updates(stored: DataFrame, usable: DataFrame) -> DataFrame:
     """Upsert usable updates into stored versions, keeping their ``change`` column right.
 
@@ -80,6 +83,28 @@ def bars_with_lookback(bars: DataFrame, after: date, lookback: int) -> DataFrame
     return latest_bars(bars.where(~is_new), lookback).union(bars.where(is_new))
 
 
+def bars_near_updates(bars: DataFrame, usable: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """The bars needed to recompute the features that updates affect, those with ``is_stale``.
+
+    ``bars`` already holds the updates. Windows count bars, so their keys alone first tell how far
+    back each ticker has to go; whole bars are read only from there on. Runs jobs.
+    """
+    updated = materialize(usable.select(*BAR_KEY).distinct(), "updated-bars")
+    firsts = updated.groupBy("ticker").agg(F.min("date").alias("first_update"))
+    leading = bars.select(*BAR_KEY).join(firsts, "ticker").where("date <= first_update")
+    context = latest_bars(leading, settings.horizon + settings.lookback)
+    starts = materialize(context.groupBy("ticker").agg(F.min("date").alias("start")), "starts")
+    recent = bars.where(F.col("date") >= starts.agg(F.min("start")).first()[0])
+    reach = in_date_order(["ticker"]).rowsBetween(1 - settings.lookback, settings.horizon)
+    marked = (
+        recent.join(starts, "ticker")
+        .where("date >= start")
+        .join(updated.withColumn("is_updated", F.lit(True)), list(BAR_KEY), "left")
+        .select(*bars.columns, (F.count("is_updated").over(reach) > 0).alias("is_stale"))
+    )
+    return materialize(marked, "bars-near-updates")
+
+
 def _bars_before_update(raw: DataFrame, usable: DataFrame) -> DataFrame:
     """The clean bars that have an update. If those are few, no other rows are shuffled."""
     updated = materialize(usable.select(*BAR_KEY).distinct(), "updated-bars")

@@ -1,10 +1,13 @@
 """Jobs that backtest saved predictions, alone or at the end of the whole chain from raw bars."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.concurrency import run_together
 from tickloom.models.classifiers import stack_models
 from tickloom.operators import backtest
+from tickloom.operators.adjustments import stated_periods
 from tickloom.operators.archive import RESULT_FILES
 from tickloom.plans.features import build_features
 from tickloom.plans.outputs import OutputPaths
@@ -12,7 +15,7 @@ from tickloom.plans.training import train_models
 from tickloom.schemas import run_keys
 from tickloom.settings import ALL_MODELS, LOGISTIC_REGRESSION, Settings, chosen_models
 from tickloom.sources.predictions import read_predictions
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import cached
 from tickloom.sources.tables import replace_csv
 
 EQUITY_CURVE_FILE = "equity_curve.csv"
@@ -33,13 +36,15 @@ def _replace_curves(daily: DataFrame, output: str) -> DataFrame:
 
 
 def _backtest(predictions: DataFrame, output: str, settings: Settings) -> DataFrame:
-    daily = materialize(_daily_portfolios(predictions, settings), "daily-portfolios")
-    report = backtest.backtest_report(daily, run_keys(daily), settings.backtest)
-    stored, _ = run_together(
-        daily.sparkSession,
-        lambda: replace_csv(report, f"{output}/{RESULT_FILES['backtest']}"),
-        lambda: _replace_curves(daily, output),
-    )
+    daily, keys = _daily_portfolios(predictions, settings), run_keys(predictions)
+    rules = replace(settings.backtest, **stated_periods(predictions, "future_return"))
+    with cached(backtest.compound(daily, keys)) as compounded:
+        report = backtest.backtest_report(compounded, keys, rules)
+        stored, _ = run_together(
+            daily.sparkSession,
+            lambda: replace_csv(report, f"{output}/{RESULT_FILES['backtest']}"),
+            lambda: _replace_curves(compounded, output),
+        )
     return stored
 
 
@@ -68,14 +73,16 @@ def forecast_and_backtest(
     output: str,
     model: str = LOGISTIC_REGRESSION,
     settings: Settings = Settings(),
+    adjust: bool = False,
 ) -> DataFrame:
     """Go from raw bars through features and one model, or ``all``, to the backtest report.
 
     Each stage reads what the one before it stored under ``output`` and replaces its own result,
-    so the chain stops at the first failure and can simply be started again.
+    so the chain stops at the first failure and can simply be started again. ``adjust`` takes
+    splits and payouts out of the prices first.
     """
     names, paths = chosen_models(model), OutputPaths(output)
-    build_features(spark, prices, paths.features, settings=settings)
+    build_features(spark, prices, paths.features, settings=settings, adjust=adjust)
     train_models(spark, paths.features, output, model, settings)
     saved = {name: read_predictions(spark, paths.predictions(name)) for name in names}
     predictions = stack_models(saved) if model == ALL_MODELS else saved[model]

@@ -1,18 +1,23 @@
 """One whole experiment, from vendor frames to benchmark, recorded in a folder of the archive."""
 
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators.evaluation import ticker_outcomes
 from tickloom.plans.backtesting import run_backtest
 from tickloom.plans.features import build_features, scaling_sweep
-from tickloom.plans.ingest import ingest_downloads
+from tickloom.plans.ingest import ingest_downloads, read_watchlist
 from tickloom.plans.outputs import OutputPaths
 from tickloom.plans.run_record import RunRecord
-from tickloom.plans.training import train_models
+from tickloom.plans.training import read_split, train_models
 from tickloom.settings import LOGISTIC_REGRESSION, Settings, check_model_name
 from tickloom.sources.filesystem import write_text
 from tickloom.sources.predictions import read_predictions
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import small_table
+from tickloom.sources.tables import replace_csv, small_table
 
 _STAGE_REPORT = (
     "run_id string, ticker_limit int, model string, stage_order int, stage string, "
@@ -20,6 +25,42 @@ _STAGE_REPORT = (
 )
 
 
+def _run_stages(
+    record: RunRecord,
+    ingest: Callable[[str, str], DataFrame],
+    work: OutputPaths,
+    adjust: bool,
+    settings: Settings,
+) -> dict[str, int]:
+    """Run and time the stages in turn, and return the size of each one's result."""
+    spark, model, kept = record.spark, record.metadata["model"], OutputPaths(record.folder)
+
+    def download() -> int:
+        return ingest(work.raw_parquet, work.raw_csv).count()
+
+    def feature_engineering() -> int:
+        paths = work.raw_parquet, work.features
+        return build_features(spark, *paths, settings=settings, adjust=adjust).count()
+
+    def train() -> int:
+        train_models(spark, work.features, kept.root, model, settings)
+        return read_predictions(spark, kept.predictions(model)).count()
+
+    def backtest() -> int:
+        return run_backtest(spark, kept.predictions(model), kept.results, settings).first().periods
+
+    def benchmark() -> int:
+        trials = f"{work.root}/benchmark"
+        return scaling_sweep(spark, work.raw_parquet, trials, kept.timings, settings).count()
+
+    write_text(spark, kept.settings, settings.to_json())
+    output_rows = {}
+    for stage in (download, feature_engineering, train, backtest, benchmark):
+        with record.stage(stage.__name__):
+            output_rows[stage.__name__] = stage()
+    return output_rows
+
+
 def run_experiment(
     spark: SparkSession,
     downloads: str,
@@ -29,44 +70,25 @@ def run_experiment(
     model: str = LOGISTIC_REGRESSION,
     git_commit: str = "unavailable",
     settings: Settings = Settings(),
+    adjust: bool = False,
 ) -> DataFrame:
     """Ingest, build features, train, backtest and benchmark, and archive the run.
 
     Results, predictions, model and settings go to a new run folder; raw bars and features go to a
     new scratch folder. The first stage that fails ends the run, which is then archived as failed.
-    Returns each stage's runtime and the size of its result.
+    ``adjust`` takes splits and payouts out of the prices. Returns each stage's runtime and the size
+    of its result.
     """
     if ticker_limit <= 0:
         raise ValueError(f"The ticker limit must be positive, not {ticker_limit}")
     check_model_name(model)
     work = OutputPaths(scratch_folder(spark, "experiment"))
-    record = RunRecord.start(spark, archive, ticker_limit, model, git_commit)
-    kept = OutputPaths(record.folder)
-
-    def download() -> int:
-        outputs = work.raw_parquet, work.raw_csv
-        return ingest_downloads(spark, downloads, download_rows, *outputs, ticker_limit).count()
-
-    def feature_engineering() -> int:
-        return build_features(spark, work.raw_parquet, work.features, settings=settings).count()
-
-    def train() -> int:
-        train_models(spark, work.features, kept.root, model, settings)
-        return read_predictions(spark, kept.predictions(model)).count()
-
-    def backtest() -> int:
-        return run_backtest(spark, kept.predictions(model), kept.results, settings).first().periods
-
-    def benchmark() -> int:
-        trials = f"{work.root}/benchmark"
-        return scaling_sweep(spark, work.raw_parquet, trials, kept.timings, settings).count()
-
-    output_rows = {}
+    record = RunRecord.start(
+        spark, archive, ticker_limit, model, git_commit=git_commit, adjusted=adjust
+    )
+    ingest = partial(ingest_downloads, spark, downloads, download_rows, ticker_limit=ticker_limit)
     with record.whole_run():
-        write_text(spark, kept.settings, settings.to_json())
-        for stage in (download, feature_engineering, train, backtest, benchmark):
-            with record.stage(stage.__name__):
-                output_rows[stage.__name__] = stage()
+        output_rows = _run_stages(record, ingest, work, adjust, settings)
 
     seconds = {timing["stage"]: timing["runtime_seconds"] for timing in record.stages}
     report = [
@@ -74,3 +96,44 @@ def run_experiment(
         for order, name in enumerate(seconds, start=1)
     ]
     return small_table(spark, report, _STAGE_REPORT)
+
+
+def run_watchlist_experiment(
+    spark: SparkSession,
+    downloads: str,
+    download_rows: str,
+    archive: str,
+    watchlist: str | None = None,
+    watchlist_file: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    adjust: bool = False,
+    model: str = LOGISTIC_REGRESSION,
+    git_commit: str = "unavailable",
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Run and archive an experiment on one's own tickers and dates, and report on each ticker.
+
+    A ``watchlist`` such as ``ABC,DEF`` wins over a ``watchlist_file`` with a symbol per line.
+    ``start`` is the first date to keep and ``end`` the first to leave out. The run's ticker limit is
+    the length of the list. The report is archived too, and includes the tickers without bars.
+    """
+    check_model_name(model)
+    tickers = read_watchlist(spark, watchlist or "", watchlist_file)
+    work, dates = OutputPaths(scratch_folder(spark, "experiment")), {"start": start, "end": end}
+    record = RunRecord.start(
+        spark, archive, tickers.count(), model, git_commit=git_commit, adjusted=adjust, **dates
+    )
+    kept = OutputPaths(record.folder)
+    sources = spark, downloads, download_rows
+    ingest = partial(ingest_downloads, *sources, watchlist_file=kept.watchlist, **dates)
+    with record.whole_run():
+        tickers.write.text(kept.watchlist)
+        _run_stages(record, ingest, work, adjust, settings)
+        outcomes = ticker_outcomes(
+            tickers,
+            spark.read.parquet(work.raw_parquet),
+            read_split(spark, work.features, settings).train,
+            read_predictions(spark, kept.predictions(model)),
+        )
+        return replace_csv(outcomes, f"{kept.results}/ticker_outcomes.csv")

@@ -5,17 +5,20 @@ import logging
 import math
 import time
 from dataclasses import asdict
+from datetime import UTC, datetime
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators import updates as rules
+from tickloom.operators.adjustments import adjust_prices
 from tickloom.operators.bars import deduplicate_bars, first_tickers
 from tickloom.operators.costs import DEFAULT_INSTANCE, runtime_cost
 from tickloom.operators.features import feature_table
-from tickloom.operators.updates import usable_updates
-from tickloom.plans.ingest import read_bars, read_csv_rows, read_usable_bars
+from tickloom.plans.ingest import read_bars, read_csv_rows, read_periods, read_usable_bars
 from tickloom.plans.updates import BarStore
+from tickloom.schemas import BAR_COLUMNS, BAR_KEY
 from tickloom.settings import Settings
 from tickloom.sources.filesystem import exists, total_bytes
 from tickloom.sources.partitioned import Layout, PartitionedTable, read_table
@@ -41,9 +44,10 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "feature table")
 
 
-def _made_with(settings: Settings) -> dict[str, str]:
+def _made_with(settings: Settings, adjust: bool = False) -> dict[str, str]:
     """What a feature table's schema records of its settings, which column names alone do not."""
-    return {"feature_settings": json.dumps(asdict(settings.features))}
+    prices = {"prices": "adjusted"} if adjust else {}
+    return {"feature_settings": json.dumps(asdict(settings.features))} | prices
 
 
 def _default_partitions(spark: SparkSession, source: str) -> int:
@@ -60,14 +64,19 @@ def build_features(
     partitions: int | None = None,
     fallback_csv: str | None = None,
     settings: Settings = Settings(),
+    adjust: bool = False,
+    by_period: bool = False,
 ) -> DataFrame:
     """Replace the feature table by the features of the raw prices.
 
     ``settings.features`` holds the windows, lags and horizon. The CSV files at ``fallback_csv``
-    are read only if ``prices`` does not exist, never because it is faulty.
+    are read only if ``prices`` does not exist, never because it is faulty. ``adjust`` takes splits
+    and payouts out of the prices first.
 
     Tickers are hashed into ``partitions`` files, each ticker's rows together in date order. The
-    task that computes a partition's windows also writes it, so the write adds no shuffle.
+    task that computes a partition's windows also writes it, so the write adds no shuffle. A table
+    that is to be refreshed should be written ``by_period`` instead, like the stored bars: new bars
+    then leave the files of older periods alone.
     """
     if partitions is not None and partitions < 1:
         raise ValueError(f"The number of partitions must be positive, not {partitions}")
@@ -79,10 +88,15 @@ def build_features(
     else:
         raise FileNotFoundError(f"No raw prices at {prices} or {fallback_csv}")
     buckets = partitions or _default_partitions(spark, source)
-    rows = feature_table(bars.repartition(buckets, "ticker"), settings.features)
-    layout = Layout("ticker", buckets=buckets, order=("ticker", "date"), single_files=True)
-    described = rows.withMetadata("label", _made_with(settings))
-    return PartitionedTable.create(described, output, layout).read()
+    bars = bars.repartition(buckets, "ticker")
+    rows = feature_table(adjust_prices(bars) if adjust else bars, settings.features)
+    rows = rows.withMetadata("label", _made_with(settings, adjust))
+    rows = rows.withMetadata("future_return", read_periods(spark, source))
+    if by_period:
+        layout = Layout("date", period=settings.storage.period, order=("ticker", "date"))
+    else:
+        layout = Layout("ticker", buckets=buckets, order=("ticker", "date"), single_files=True)
+    return PartitionedTable.create(rows, output, layout).read()
 
 
 def refresh_features(
@@ -92,22 +106,42 @@ def refresh_features(
     features: str,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Apply updates to the stored bars and recompute the features of the tickers they touch.
+    """Apply updates to the stored bars and recompute the feature rows that depend on them.
 
-    The tickers follow from the updates and not from what changed in the bars, so a refresh that
-    stopped between the two tables is completed by running it again.
+    Only partitions with such rows are rewritten. The rows follow from the updates and not from what
+    changed in the bars, so a refresh that stopped halfway is completed by running it again.
     """
     bars, table = (PartitionedTable.open(spark, path) for path in (bar_table, features))
     if (made_with := table.schema["label"].metadata) != _made_with(settings):
         raise ValueError(f"{features} was built with other settings: {made_with}")
     feed = read_parquet(spark, updates, "price updates")
     BarStore.at(spark, bar_table, settings.storage).apply(feed)
-    tickers = usable_updates(feed).select("ticker").distinct()
-    histories = bars.read().join(tickers, "ticker", "left_semi")
-    table.replace_keys(tickers, feature_table(histories, settings.features))
+    histories = bars.read().select(*BAR_COLUMNS)
+    nearby = rules.bars_near_updates(histories, rules.usable_updates(feed), settings.features)
+    fresh = feature_table(nearby, settings.features, extra=["is_stale"]).where("is_stale")
+    table.replace_keys(nearby.where("is_stale").select(*BAR_KEY), fresh.drop("is_stale"))
     return table.read()
 
 
+def build_features_as_of(
+    spark: SparkSession,
+    prices: str,
+    updates: str,
+    instant: datetime,
+    output: str,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Replace a feature table by that of the bars as they were known at an instant.
+
+    Updates fetched later are ignored, and no stored bar changes. An instant without a zone is UTC.
+    """
+    instant = instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+    feed = read_parquet(spark, updates, "price updates").where(F.col("fetched_at") <= instant)
+    history = rules.as_history(read_bars(spark, prices, output))
+    known = rules.newest_versions(history, rules.usable_updates(feed))
+    return replace_parquet(feature_table(known, settings.features), output)
+
+
 def scaling_sweep(
     spark: SparkSession, prices: str, output: str, report: str, settings: Settings = Settings()
 ) -> DataFrame:

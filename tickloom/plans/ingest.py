@@ -12,8 +12,10 @@ from tickloom.operators.price_files import file_rows, skipped_files
 from tickloom.plans.outputs import beside, report_findings
 from tickloom.schemas import BAR_COLUMNS, require_columns
 from tickloom.sources.csv_files import read_csv_files
-from tickloom.sources.filesystem import holds_any, read_text, require_path
+from tickloom.sources.filesystem import holds_any, read_text, require_path, write_text
+from tickloom.sources.folders import list_folder
 from tickloom.sources.partitioned import PartitionedTable, is_table
+from tickloom.sources.pieces import read_pieces
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import (
     is_parquet,
@@ -21,6 +23,7 @@ from tickloom.sources.tables import (
     read_parquet,
     replace_csv,
     replace_parquet,
+    small_table,
 )
 
 
@@ -31,6 +34,17 @@ def read_csv_rows(spark: SparkSession, path: str, output: str) -> DataFrame:
     return file_rows(files)
 
 
+def _is_plain_parquet(spark: SparkSession, path: str) -> bool:
+    return not is_table(spark, path) and (is_parquet(path) or holds_any(spark, path, "*.parquet"))
+
+
+def read_periods(spark: SparkSession, path: str) -> dict[str, int]:
+    """``periods_per_year`` if the bars at ``path`` were resampled, and nothing if they are daily."""
+    if not _is_plain_parquet(spark, path):
+        return {}
+    return adjustments.stated_periods(spark.read.parquet(path), "close")
+
+
 def read_usable_bars(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Typed, complete bars, repeats included, from a stored table or from Parquet files.
 
@@ -41,7 +55,7 @@ def read_usable_bars(spark: SparkSession, path: str, output: str) -> DataFrame:
         stored = PartitionedTable.open(spark, path).read()
         require_columns(stored, BAR_COLUMNS, "prices")
         return stored.select(*BAR_COLUMNS)
-    if is_parquet(path) or holds_any(spark, path, "*.parquet"):
+    if _is_plain_parquet(spark, path):
         return usable_bars(spark.read.parquet(path))
     return read_csv_rows(spark, path, output)
 
@@ -81,6 +95,36 @@ def resolve_universe(spark: SparkSession, downloads: str, empty_report: str) ->
     return universe.resolve_universe(requests)
 
 
+def select_liquid_universe(
+    spark: SparkSession, prices: str, ticker_file: str, size: int = 100
+) -> DataFrame:
+    """Choose each month's most traded tickers, and write the newest list as a ticker file."""
+    members = universe.liquid_universe(read_bars(spark, prices, ticker_file), size)
+    members = materialize(members, "liquid-universe")
+    newest = members.where(F.col("month_start") == members.agg(F.max("month_start")).first()[0])
+    lines = (f"{row.ticker}\n" for row in newest.orderBy("place").take(size))
+    write_text(spark, ticker_file, "".join(lines))
+    return members
+
+
+def read_watchlist(spark: SparkSession, listed: str | None, file: str | None) -> DataFrame | None:
+    """The tickers ``listed`` with commas between them, or else those of a ticker file.
+
+    None if neither is given. A list without any ticker is an error.
+    """
+    if listed is None and file is None:
+        return None
+    if listed or file is None:
+        texts = small_table(spark, [(listed.replace(",", "\n"),)], "text string")
+    else:
+        require_path(spark, file, "ticker file")
+        texts = read_pieces(list_folder(spark, file), is_csv=False).select("content")
+    tickers = materialize(universe.listed_tickers(texts), "watchlist")
+    if tickers.isEmpty():
+        raise ValueError("The watchlist names no ticker")
+    return tickers
+
+
 def reshape_frames(requests: DataFrame, download_rows: str) -> tuple[DataFrame, DataFrame]:
     """The plan of every vendor download, and the bars of the frames at ``download_rows``."""
     rows = read_parquet(requests.sparkSession, download_rows, "download rows")
@@ -105,13 +149,18 @@ def ingest_downloads(
     ticker_file: str | None = None,
     start: date | None = None,
     end: date | None = None,
+    watchlist: str | None = None,
+    watchlist_file: str | None = None,
 ) -> DataFrame:
     """Replace the raw price table, as Parquet and as CSV, by the bars of all vendor downloads.
 
     If given, ``ticker_limit`` and ``ticker_file``, with a symbol per line, replace what each
     download asked for; ``start`` is the first date to keep and ``end`` the first to leave out.
-    Rejected downloads, and requested tickers without data, are reported beside the Parquet table.
+    Of what the downloads yield, a ``watchlist`` such as ``ABC,DEF``, or else a ``watchlist_file``,
+    keeps only its tickers. Rejected downloads, and requested or listed tickers without data, are
+    reported beside the Parquet table.
     """
+    watched = read_watchlist(spark, watchlist, watchlist_file)
     listed = _ticker_file_text(spark, ticker_file) if ticker_file else None
     asked = read_parquet(spark, downloads, "downloads")
     requests = universe.override_requests(asked, ticker_limit, listed)
@@ -120,7 +169,12 @@ def ingest_downloads(
         bars = bars.where(F.col("date") >= start)
     if end is not None:
         bars = bars.where(F.col("date") < end)
+    if watched is not None:
+        bars = bars.join(watched, "ticker", "left_semi").select(*bars.columns)
     stored = replace_parquet(bars, output_parquet)
+    if watched is not None:
+        absent = watched.join(stored.select("ticker").distinct(), "ticker", "left_anti")
+        report_findings(absent, "Listed tickers without bars", beside(output_parquet, "absent.csv"))
     problems = (
         vendor.audit_downloads(plans, stored)
         .select("download_id", "status", F.explode_outer("empty_tickers").alias("empty_ticker"))

@@ -47,6 +47,10 @@ class OutputPaths:
     def settings(self) -> str:
         return f"{self.root}/config/settings.json"
 
+    @property
+    def watchlist(self) -> str:
+        return f"{self.root}/config/watchlist"
+
     def predictions(self, model: str) -> str:
         return f"{self.root}/data/predictions/{model}_predictions.parquet"
 

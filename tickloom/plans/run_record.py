@@ -1,4 +1,4 @@
-"""The metadata and stage times that an experiment keeps in its folder of the archive."""
+"""The metadata, stage times and log that an experiment keeps in its folder of the archive."""
 
 import csv
 import io
@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from tickloom.operators.archive import METADATA_FILE, RESULT_FILES, TOTAL_STAGE
+from tickloom.operators.archive import LOG_FILE, METADATA_FILE, RESULT_FILES, TOTAL_STAGE
 from tickloom.operators.summaries import RESULT_COLUMNS
 from tickloom.sources.filesystem import exists, write_text
 
@@ -25,17 +25,18 @@ def _now() -> str:
 
 @dataclass
 class RunRecord:
-    """A run's metadata and stage times, saved as they change so that a killed run leaves both."""
+    """A run's metadata, stage times and log, saved as they change so that a killed run has them."""
 
     spark: SparkSession
     run_id: str
     folder: str
     metadata: dict
     stages: list[dict] = field(default_factory=list)
+    log_lines: list[str] = field(default_factory=list)
 
     @classmethod
     def start(
-        cls, spark: SparkSession, archive: str, ticker_limit: int, model: str, git_commit: str
+        cls, spark: SparkSession, archive: str, ticker_limit: int, model: str, **parameters: object
     ) -> "RunRecord":
         """Claim a new folder named after the start time. An existing run is never written to."""
         while True:
@@ -47,9 +48,9 @@ class RunRecord:
         metadata = {
             "timestamp": started,
             "hostname": platform.node(),
-            "git_commit": git_commit,
             "ticker_limit": ticker_limit,
             "model": model,
+            **parameters,
             "python_version": platform.python_version(),
             "spark_version": spark.version,
             "os_information": platform.platform(),
@@ -63,6 +64,7 @@ class RunRecord:
     def stage(self, name: str) -> Iterator[None]:
         """Record how long the block takes, whether or not it succeeds."""
         started = time.monotonic()
+        self._note("INFO", f"Starting {name}")
         try:
             yield
         finally:
@@ -73,16 +75,27 @@ class RunRecord:
 
     @contextmanager
     def whole_run(self) -> Iterator[None]:
-        """Record the total time, the completion time and the exit code of the block."""
+        """Record the total time, the completion time and the exit code of the block, and its error."""
         exit_code = 1
         try:
             with self.stage(TOTAL_STAGE):
                 yield
             exit_code = 0
+            self._note("INFO", "Completed")
+        except BaseException as error:
+            kind, first_line = type(error).__name__, [*str(error).strip().splitlines(), ""][0]
+            # A metadata line that ends in a colon would be read as a heading.
+            self.metadata |= {"error_type": kind, "error_message": first_line.rstrip(": ")}
+            self._note("ERROR", f"{kind}: {first_line}")
+            raise
         finally:
             self.metadata |= {"completed_at": _now(), "exit_code": exit_code}
             self._save_metadata(overwrite=True)
 
+    def _note(self, level: str, message: str) -> None:
+        self.log_lines.append(f"{_now()} {level} {message}\n")
+        write_text(self.spark, f"{self.folder}/{LOG_FILE}", "".join(self.log_lines))
+
     def _save_metadata(self, overwrite: bool) -> None:
         text = "".join(f"{key}={value}\n" for key, value in self.metadata.items())
         write_text(self.spark, f"{self.folder}/{METADATA_FILE}", text, overwrite)

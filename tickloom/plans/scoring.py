@@ -5,17 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.models.classifiers import load_model, predict
+from tickloom.functions.classification import up_entry
+from tickloom.models import recurrent
+from tickloom.models.classifiers import load_model, predict, with_forecast
 from tickloom.operators import evaluation
 from tickloom.operators import updates as rules
 from tickloom.operators.bars import deduplicate_closes
-from tickloom.operators.features import feature_table
+from tickloom.operators.features import feature_table, with_features
+from tickloom.operators.replay import nightly_indicators
 from tickloom.plans.features import read_features
 from tickloom.plans.ingest import read_usable_bars
-from tickloom.schemas import run_keys
+from tickloom.schemas import BAR_KEY, run_keys
 from tickloom.settings import Settings
+from tickloom.sources.filesystem import exists
 from tickloom.sources.metrics_log import append_metrics
 from tickloom.sources.predictions import read_predictions
+from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_parquet, replace_parquet
 
 
@@ -23,13 +28,28 @@ def score_features(
     spark: SparkSession, features: str, saved_model: str, output: str, after: date | None = None
 ) -> DataFrame:
     """Score stored feature rows, or only those dated ``after`` a day, with a saved model."""
-    model = load_model(spark, saved_model)
     rows = read_features(spark, features)
+    if exists(spark, f"{saved_model}/{recurrent.MODEL_FILE}"):
+        network = recurrent.SequenceModel.load(spark, saved_model)
+        return replace_parquet(network.predict(rows, after), output)
+    model = load_model(spark, saved_model)
     if after is not None:
         rows = rows.where(F.col("date") > after)
     return replace_parquet(predict(model, rows), output)
 
 
+def _history_and_feed(
+    spark: SparkSession, history: str, updates: str, output: str
+) -> tuple[DataFrame, date, DataFrame]:
+    """The stored closes, their last date, and the usable updates."""
+    known = read_usable_bars(spark, history, output)
+    last_known = known.agg(F.max("date")).first()[0]
+    if last_known is None:
+        raise ValueError(f"No usable bars at {history}")
+    feed = rules.usable_updates(read_parquet(spark, updates, "price updates"))
+    return deduplicate_closes(known), last_known, feed
+
+
 def score_new_bars(
     spark: SparkSession,
     history: str,
@@ -43,17 +63,41 @@ def score_new_bars(
     Their features look back into the history, as corrected by the feed. No stored table changes.
     """
     model = load_model(spark, saved_model)
-    known = read_usable_bars(spark, history, output)
-    last_known = known.agg(F.max("date")).first()[0]
-    if last_known is None:
-        raise ValueError(f"No usable bars at {history}")
-    feed = rules.usable_updates(read_parquet(spark, updates, "price updates"))
-    merged = rules.newest_versions(rules.as_history(deduplicate_closes(known)), feed)
+    closes, last_known, feed = _history_and_feed(spark, history, updates, output)
+    merged = rules.newest_versions(rules.as_history(closes), feed)
     recent = rules.bars_with_lookback(merged, last_known, settings.features.lookback)
     rows = feature_table(recent, settings.features).where(F.col("date") > last_known)
     return replace_parquet(predict(model, rows), output)
 
 
+def replay_forecasts(
+    spark: SparkSession,
+    history: str,
+    updates: str,
+    saved_model: str,
+    output: str,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Write the forecasts that a saved model could really have made on each night of the feed.
+
+    Beside each stand the chance that it gives with all later corrections, and the final outcome.
+    """
+    model, features = load_model(spark, saved_model), settings.features
+    closes, last_known, feed = _history_and_feed(spark, history, updates, output)
+    closes = materialize(rules.latest_bars(closes, features.lookback), "recent-closes")
+    nights = nightly_indicators(closes, feed, last_known, features).dropna(subset=features.names)
+    chance = up_entry("probability")
+    then = with_forecast(model, nights).select(
+        *BAR_KEY, "close", chance.alias("probability_up"), "prediction"
+    )
+    merged = rules.newest_versions(rules.as_history(closes), feed)
+    final = with_features(merged, features).where(F.col("date") > last_known)
+    now = with_forecast(model, final).select(
+        *BAR_KEY, chance.alias("hindsight_probability"), "future_return"
+    )
+    return replace_parquet(then.join(now, list(BAR_KEY)), output)
+
+
 def evaluate_predictions(spark: SparkSession, predictions: str, metrics_log: str) -> DataFrame:
     """Measure every run and model of a prediction table, and add the rows to the metrics log."""
     saved = read_predictions(spark, predictions)

@@ -1,5 +1,7 @@
 """Queries that build, split and profile the feature table."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import profiling
@@ -58,13 +60,21 @@ def full_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table after recomputing the tickers that the feed has touched."""
+    """The stored feature table after recomputing the rows that the feed has touched."""
     bar_table, features = scratch_folder(spark, "bars"), new_outputs(spark).features
     store_history(spark, table_path(data_dir, "prices"), bar_table)
-    jobs.build_features(spark, bar_table, features)
+    jobs.build_features(spark, bar_table, features, by_period=True)
     return jobs.refresh_features(spark, table_path(data_dir, "price_updates"), bar_table, features)
 
 
+def features_as_of(
+    spark: SparkSession, data_dir: str, instant: datetime = datetime(2025, 1, 31, 21, 6, tzinfo=UTC)
+) -> DataFrame:
+    """The feature table as it could have been built at an instant, before later corrections."""
+    sources = table_path(data_dir, "prices"), table_path(data_dir, "price_updates")
+    return jobs.build_features_as_of(spark, *sources, instant, new_outputs(spark).features)
+
+
 def feature_scaling_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and cost of the feature job by universe size and partition count, to size a cluster."""
     settings = Settings(sweep=SweepSettings(ticker_counts=(10, 100), partition_counts=(2, 4, 8)))

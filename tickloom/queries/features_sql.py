@@ -1,6 +1,11 @@
 """The results of the feature queries in DuckDB SQL."""
 
-from tickloom.queries.prices_sql import CLEAN_PRICES, LOAD_PRICE_FILES, MERGE_PRICE_UPDATES
+from tickloom.queries.prices_sql import (
+    CLEAN_PRICES,
+    LOAD_PRICE_FILES,
+    MERGE_PRICE_UPDATES,
+    USABLE_UPDATES,
+)
 from tickloom.schemas import BAR_COLUMNS
 
 _NAMES = (
@@ -49,6 +54,18 @@ def _feature_table(bars: str, condition: str = "true") -> str:
     """
 
 
+def features_known_at(instant: str) -> str:
+    """The feature table of the bars known at an instant in UTC."""
+    return _feature_table(f"""
+    FROM (
+        FROM ({USABLE_UPDATES}) WHERE epoch_us(fetched_at) <= epoch_us(TIMESTAMP '{instant}')
+        UNION ALL BY NAME FROM ({CLEAN_PRICES})
+    )
+    QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, update_id DESC) = 1
+    """)
+
+
+FEATURES_AS_OF = features_known_at("2025-01-31 21:06:00")
 BUILD_FEATURES = _feature_table(CLEAN_PRICES)
 BUILD_FEATURES_FROM_CSV = _feature_table(LOAD_PRICE_FILES)
 REFRESH_FEATURES = _feature_table(MERGE_PRICE_UPDATES)

@@ -21,6 +21,12 @@ def first_n_tickers(spark: SparkSession, data_dir: str, count: int = 10) -> Data
     return first_tickers(usable_bars(table(spark, data_dir, "prices")), count)
 
 
+def select_liquid_universe(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+    """Each month's most traded tickers of the month before: a universe free of hindsight."""
+    ticker_file = f"{new_outputs(spark).root}/tickers.txt"
+    return ingest.select_liquid_universe(spark, table_path(data_dir, "prices"), ticker_file, size)
+
+
 def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean bars with all prices adjusted for splits and payouts."""
     return adjustments.adjust_prices(bars(spark, data_dir))
@@ -32,7 +38,7 @@ def unadjusted_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One bar per ticker and week, dated by its Monday, to forecast at a slower pace."""
+    """One bar per ticker and week, dated by its Sunday, to forecast at a slower pace."""
     return adjustments.resample_bars(bars(spark, data_dir), "week")
 
 

@@ -30,9 +30,12 @@ WITH bars AS ({_STATED_ADJUSTMENTS}),
 known AS (SELECT ticker, date, stated AS latest FROM bars WHERE stated IS NOT NULL)
 SELECT date, ticker, open * adjustment AS open, high * adjustment AS high,
     low * adjustment AS low, close * adjustment AS close, close * adjustment AS adj_close,
-    volume, adjustment
+    volume * coalesce(product(jump) FILTER (abs(ln(jump)) > ln(1.2)) OVER (
+        PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+    ), 1) AS volume, adjustment
 FROM (
-    SELECT bars.*, coalesce(latest, earliest, 1) AS adjustment
+    SELECT bars.*, coalesce(latest, earliest, 1) AS adjustment,
+        adjustment / lag(adjustment) OVER (PARTITION BY ticker ORDER BY date) AS jump
     FROM bars ASOF LEFT JOIN known USING (ticker, date)
     LEFT JOIN (SELECT ticker, arg_min(latest, date) AS earliest FROM known GROUP BY ALL)
         USING (ticker)
@@ -49,7 +52,7 @@ QUALIFY abs(ln(split_ratio)) > ln(1.2)
 """
 
 WEEKLY_BARS = f"""
-SELECT monday AS date, ticker, first(open ORDER BY day) FILTER (open IS NOT NULL) AS open,
+SELECT monday + 6 AS date, ticker, first(open ORDER BY day) FILTER (open IS NOT NULL) AS open,
     max(high) AS high, min(low) AS low, last(close ORDER BY day) AS close,
     last(adj_close ORDER BY day) FILTER (adj_close IS NOT NULL) AS adj_close,
     sum(volume) AS volume, count(*) AS days
@@ -57,6 +60,19 @@ FROM (SELECT * RENAME (date AS day), date - (isodow(date) - 1)::INT AS monday FR
 GROUP BY monday, ticker
 """
 
+SELECT_LIQUID_UNIVERSE = f"""
+WITH members AS (
+    SELECT last_day(date) + 1 AS month_start, ticker, count(*) AS bars,
+        median(close * volume) AS traded_value,
+        (row_number() OVER (PARTITION BY month_start ORDER BY traded_value DESC, ticker))::INT AS place
+    FROM ({CLEAN_PRICES}) WHERE ticker <> '' AND close > 0 AND volume >= 0
+    GROUP BY month_start, ticker HAVING bars >= 10 QUALIFY place <= 100
+)
+SELECT now.month_start, now.place, now.ticker, now.bars, now.traded_value, old.place IS NULL AS is_new
+FROM members now LEFT JOIN members old
+    ON old.ticker = now.ticker AND last_day(old.month_start) + 1 = now.month_start
+"""
+
 PRICE_QUALITY_REPORT = f"""
 WITH raw AS (
     SELECT ticker, count(*) AS raw_rows, count(*) FILTER (NOT ({_USABLE})) AS incomplete_rows

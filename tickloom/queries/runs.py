@@ -1,10 +1,13 @@
 """Queries that run an experiment and that compare the runs of the experiment archive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.operators import archive, run_reports, summaries
 from tickloom.plans import experiment, reporting
-from tickloom.queries.inputs import download_paths, new_outputs, table_path
+from tickloom.queries.inputs import download_paths, new_outputs, table, table_path
 from tickloom.sources.scratch import materialize, scratch_folder
 
 
@@ -31,6 +34,18 @@ def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.run_experiment(spark, *sources, scratch_folder(spark, "archive"))
 
 
+def run_watchlist_experiment(
+    spark: SparkSession, data_dir: str, start: date = date(2022, 9, 1), end: date = date(2024, 12, 2)
+) -> DataFrame:
+    """How each ticker that any user's ticker file names fares in an experiment on adjusted prices."""
+    files = F.concat_ws("\n", "arg_ticker_file", "config_ticker_file")
+    listed, folder = scratch_folder(spark, "tickers"), scratch_folder(spark, "archive")
+    table(spark, data_dir, "downloads").select(files).write.text(listed)
+    return experiment.run_watchlist_experiment(
+        spark, *download_paths(data_dir), folder, None, listed, start, end, adjust=True
+    )
+
+
 def discover_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run folders of the archive, scripted ones told from manual ones by their names."""
     runs = _read(spark, data_dir).runs

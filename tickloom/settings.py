@@ -133,19 +133,27 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class RecurrentSettings:
-    """An LSTM with ``units`` cells that reads a ticker's last ``steps`` feature rows."""
+    """An LSTM with ``units`` cells that reads a ticker's last ``steps`` feature rows.
+
+    Scaled inputs are clipped at ``input_limit``, or one unadjusted split would saturate the gates;
+    ``inf`` leaves them as they are.
+    """
 
     steps: int = 8
     units: int = 8
     epochs: int = 4
-    batch_size: int = 256
+    batch_size: int = 128
     learning_rate: float = 0.01
+    input_limit: float = 5.0
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class BacktestSettings:
-    """``transaction_cost`` is paid per unit of position changed; the risk-free rate is yearly."""
+    """``transaction_cost`` is paid per unit of position changed; the risk-free rate is yearly.
+
+    ``periods_per_year`` holds for daily bars. Resampled bars bring their own.
+    """
 
     transaction_cost: float = 0.001
     risk_free_rate: float = 0.0
@@ -186,8 +194,8 @@ class StreamSettings:
     """How a stream takes in files.
 
     Without an ``interval``, such as ``"1 minute"``, it works off what has landed and then stops.
-    A backlog is divided into batches of ``files_per_batch`` files. A stream that keeps a ledger
-    merges its small files once in ``batches_per_compaction`` batches.
+    A backlog of Parquet files is divided into batches of ``files_per_batch``. A stream that appends
+    to its tables merges their small files once in ``batches_per_compaction`` batches.
     """
 
     interval: str | None = None

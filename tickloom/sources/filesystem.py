@@ -69,3 +69,9 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has just written itself."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

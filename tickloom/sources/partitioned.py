@@ -7,6 +7,7 @@ has one writer at a time.
 """
 
 import json
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -15,13 +16,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.casts import as_date
-from tickloom.sources.filesystem import exists, is_file, names_in, read_text, write_text
+from tickloom.sources.filesystem import (
+    exists,
+    is_file,
+    names_in,
+    read_text,
+    remove_own,
+    write_text,
+)
 from tickloom.sources.tables import parquet_writer, read_parquet
 
 _PART = "part"
 _DESCRIPTION = "_table.json"
-_PENDING_ROWS = "_pending/rows"
-_PENDING_PARTS = "_pending/partitions.json"
+_PENDING = "_pending"
+_PENDING_ROWS = f"{_PENDING}/rows"
+_PENDING_PARTS = f"{_PENDING}/partitions.json"
+_VERSION = "version"
+
+# Up to so many keys are named in a filter, with which Parquet skips all that lies between them.
+_MAX_NAMED_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -30,6 +43,7 @@ class Layout:
 
     Either way the number of partitions does not grow with the rows. Files are sorted by ``order``.
     A large partition is written by many tasks, unless ``single_files`` asks for one per bucket.
+    With a ``key``, rows are stored with a ``version``, and only the newest row of each key counts.
     """
 
     column: str
@@ -37,6 +51,7 @@ class Layout:
     buckets: int | None = None
     order: Sequence[str] = ()
     single_files: bool = False
+    key: Sequence[str] = ()
 
     def partition_of(self, rows: DataFrame) -> Column:
         """A row's bucket, or its period as a number such as 202401; 0 if it has no date."""
@@ -102,19 +117,32 @@ class PartitionedTable:
         if is_table(spark, path):
             return cls.open(spark, path)
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        table = cls(spark, path, fields, layout)
+        versioned = StructType(list(fields)).add(_VERSION, "long")
+        table = cls(spark, path, versioned if layout.key else fields, layout)
         if exists(spark, path) and names_in(spark, path):
             raise FileExistsError(f"{path} holds data that was not stored as a whole table")
         table._describe()
         return table
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All rows, or only the partitions into which rows of ``near`` would fall."""
-        if self._pending_partitions():
-            raise RuntimeError(f"{self.path} is half changed; let its job finish, or run it again")
-        if near is None:
-            return self._scan(self.path).drop(_PART)
-        return self._read_partitions(self._partitions_of(near) & self._partitions_in(self.path))
+    def read(self) -> DataFrame:
+        return self._current(self._scan(self.path).drop(_PART))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in the layout's column.
+
+        Only their partitions are read, and for a few values only the pages that can hold them.
+        """
+        stored, name = self._partitions_in(self.path), self.layout.column
+        if not stored:
+            return self._current(self.no_rows())
+        values = wanted.select(name, self.layout.partition_of(wanted)).distinct()
+        few = values.limit(_MAX_NAMED_KEYS + 1).toArrow()
+        if len(few) > _MAX_NAMED_KEYS:
+            near = self._read_partitions(stored & self._partitions_of(wanted))
+            return self._current(near.join(wanted, name, "left_semi").select(*near.columns))
+        named, partitions = (column.to_pylist() for column in few.columns)
+        near = self._read_partitions(stored & set(partitions))
+        return self._current(near.where(F.col(name).isin(named)))
 
     def no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
@@ -137,9 +165,18 @@ class PartitionedTable:
             self._write(revised, f"{self.path}/{_PENDING_ROWS}")
             write_text(self.spark, f"{self.path}/{_PENDING_PARTS}", json.dumps(sorted(replaced)))
             self._publish_pending()
+            remove_own(self.spark, f"{self.path}/{_PENDING}")
         else:
             self._write(revised, self.path, scope="dynamic")
 
+    def upsert(self, rows: DataFrame, compact: bool = False) -> None:
+        """Append new versions of keys. With ``compact``, their partitions lose all older ones."""
+        newer = rows.withColumn(_VERSION, F.lit(time.time_ns()))
+        if compact:
+            self.rewrite(newer, lambda stored: self._newest(stored.unionByName(newer)))
+        else:
+            self.append(newer)
+
     def add_distinct(self, rows: DataFrame) -> None:
         """Insert the rows that the table does not hold yet."""
         self.rewrite(rows, lambda stored: stored.unionByName(rows).distinct())
@@ -150,6 +187,16 @@ class PartitionedTable:
             keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows)
         )
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        others = F.struct(*rows.drop(*self.layout.key).columns)
+        newest = rows.groupBy(*self.layout.key).agg(F.max_by(others, _VERSION).alias("newest"))
+        return newest.select(*self.layout.key, "newest.*").select(*self.schema.names)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if self._pending_partitions():
+            raise RuntimeError(f"{self.path} is half changed; let its job finish, or run it again")
+        return self._newest(rows).drop(_VERSION) if self.layout.key else rows
+
     def _pending_partitions(self) -> set[int]:
         return set(json.loads(read_text(self.spark, f"{self.path}/{_PENDING_PARTS}") or "[]"))
 

@@ -4,6 +4,8 @@ Two of them keep what has arrived in a ledger beside their checkpoint. A replay
 which their results ignore.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,14 +20,6 @@ from tickloom.sources.scratch import cached
 from tickloom.streaming import feeds
 
 
-def _record(ledger: PartitionedTable, entries: DataFrame, batch: int, settings: Settings) -> None:
-    """Append entries, or now and then rewrite their partitions, to merge files and drop copies."""
-    if (batch + 1) % settings.stream.batches_per_compaction:
-        ledger.append(entries)
-    else:
-        ledger.add_distinct(entries)
-
-
 def follow_feed_activity(
     spark: SparkSession, updates: str, table: str, checkpoint: str, settings: Settings = Settings()
 ) -> StreamingQuery:
@@ -40,11 +34,10 @@ def follow_feed_activity(
     published = PartitionedTable.open_or_start(spark, table, counts.schema, layout)
 
     def publish(batch: DataFrame, number: int) -> None:
-        _record(ledger, batch, number, settings)
+        feeds.record(ledger, batch, number, settings.stream)
         # The calendar bounds the hours, and shuffling by them would send a burst to one task.
         hours = F.broadcast(batch.select("window_start").distinct())
-        known = ledger.read(near=batch).join(hours, "window_start", "left_semi")
-        published.replace_keys(hours, hourly_activity(known))
+        published.replace_keys(hours, hourly_activity(ledger.look_up(hours)))
 
     return feeds.start(messages, publish, f"{checkpoint}/progress", settings.stream)
 
@@ -55,22 +48,24 @@ def follow_portfolio_risk(
     """Keep each series' equity and drawdown current; a late return takes its place by date.
 
     A series goes on from its published row. Only one that gets a return for a date it has already
-    passed is worked out again from the ledger.
+    passed is worked out again from the ledger. Both tables are sorted by series and appended to, so
+    a batch costs what its own series do.
     """
     feed = feeds.read_feed(spark, returns, PORTFOLIO_RETURNS, settings.stream)
-    layout, keys = Layout("series_id", buckets=settings.storage.buckets), list(SERIES_KEY)
+    keys = list(SERIES_KEY)
+    layout = Layout("series_id", buckets=settings.storage.buckets, order=keys)
     ledger = PartitionedTable.open_or_start(spark, f"{checkpoint}/ledger", feed.schema, layout)
-    published = PartitionedTable.open_or_start(spark, table, CURRENT_RISK, layout)
-
-    def advance(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        arrivals = batch.groupBy(*keys).agg(F.min("date").alias("date"))
-        late = stored.join(arrivals, keys).where(F.col("date") <= F.col("last_date"))
-        histories = ledger.read(near=late).join(late, keys, "left_semi")
-        return advance_risk(stored.join(late, keys, "left_anti"), batch.unionByName(histories))
+    published = PartitionedTable.open_or_start(spark, table, CURRENT_RISK, replace(layout, key=keys))
 
     def publish(batch: DataFrame, number: int) -> None:
-        _record(ledger, batch.distinct(), number, settings)
-        published.rewrite(batch, lambda stored: advance(stored, batch))
+        feeds.record(ledger, batch.distinct(), number, settings.stream)
+        arrivals = batch.groupBy(*keys).agg(F.min("date").alias("first_date"))
+        with cached(published.look_up(batch).join(arrivals, keys)) as known:
+            is_late = F.col("first_date") <= F.col("last_date")
+            late = known.where(is_late)
+            returns = batch.unionByName(ledger.look_up(late).join(late, keys, "left_semi"))
+            current = advance_risk(known.where(~is_late).drop("first_date"), returns)
+            published.upsert(current, feeds.is_time_to_compact(number, settings.stream))
 
     return feeds.start(feed, publish, f"{checkpoint}/progress", settings.stream)
 

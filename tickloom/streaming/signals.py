@@ -2,10 +2,12 @@
 
 Bars are added and corrected but never deleted, so a bar that has left the lookback window of a
 ticker's latest bar can never enter it again. The state is therefore only that window, a few dozen
-bars per ticker, and a batch never reads the full history.
+bars per ticker. A batch appends its own bars and signals and looks up only its own tickers; what
+has become obsolete goes when the tables are compacted.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +17,12 @@ from tickloom.functions.classification import up_entry
 from tickloom.models.classifiers import load_model, with_forecast
 from tickloom.operators.bars import deduplicate_closes
 from tickloom.operators.features import newest_indicators
-from tickloom.operators.updates import as_history, latest_bars, newest_versions, usable_updates
+from tickloom.operators.updates import as_history, latest_bars, newest_of, usable_updates
 from tickloom.plans.ingest import read_usable_bars
 from tickloom.schemas import PRICE_UPDATES
 from tickloom.settings import Settings
 from tickloom.sources.partitioned import Layout, PartitionedTable, is_table
+from tickloom.sources.scratch import cached
 from tickloom.streaming import feeds
 
 
@@ -41,20 +44,23 @@ def _follow_tickers(
         PartitionedTable.create(as_history(latest_bars(bars, lookback)), state, layout)
     recent = PartitionedTable.open(spark, state)
 
-    def described(windows: DataFrame) -> DataFrame:
-        return describe(newest_indicators(windows, settings.features))
+    def windows(versions: DataFrame) -> DataFrame:
+        return latest_bars(newest_of(versions.select(*recent.schema.names)), lookback)
 
-    schema = described(recent.no_rows()).schema
-    published = PartitionedTable.open_or_start(spark, table, schema, layout)
+    def described(versions: DataFrame) -> DataFrame:
+        return describe(newest_indicators(windows(versions), settings.features))
 
-    def publish(batch: DataFrame, _: int) -> None:
-        usable = usable_updates(batch)
-        tickers = usable.select("ticker").distinct()
-        recent.rewrite(
-            usable, lambda stored: latest_bars(newest_versions(stored, usable), lookback)
-        )
-        windows = recent.read(near=usable).join(tickers, "ticker", "left_semi")
-        published.replace_keys(tickers, described(windows))
+    schema, keyed = described(recent.no_rows()).schema, replace(layout, key=("ticker",))
+    published = PartitionedTable.open_or_start(spark, table, schema, keyed)
+
+    def publish(batch: DataFrame, number: int) -> None:
+        compact = feeds.is_time_to_compact(number, settings.stream)
+        with cached(windows(usable_updates(batch))) as new:
+            if compact:
+                recent.rewrite(new, lambda stored: windows(stored.unionByName(new)))
+            else:
+                recent.append(new)
+            published.upsert(described(recent.look_up(new)), compact)
 
     return feeds.start(feed, publish, f"{checkpoint}/progress", settings.stream)
 
