@@ -6,14 +6,16 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import FEATURES, stated_rows
 from tests.support import assert_same_rows, bar, day, frame, rows_of
 from tickloom import schemas
 from tickloom.operators.bootstrap import bootstrap_sharpe
-from tickloom.operators.evaluation import binned_area_under_roc
+from tickloom.operators.evaluation import binned_area_under_roc, forecast_metrics
 from tickloom.operators.quality import ticker_coverage
+from tickloom.operators.sketches import MAX_SKETCHES_SETTING, sketch_values
 from tickloom.queries import backtests, evaluation, features, prices, risk
 from tickloom.queries.backtests_sql import BACKTEST_POSITIONS
 from tickloom.queries.risk_sql import PORTFOLIO_EQUITY
@@ -36,7 +38,32 @@ def test_binned_area_is_close_to_the_share_of_rightly_ranked_pairs(spark, data_d
     assert_same_rows(evaluation.binned_roc_auc(spark, data_dir), expected, tolerance=0.0015)
 
 
-def test_binned_area_copes_with_outliers_ties_and_rare_rises(spark):
+@pytest.fixture
+def two_sketches_per_merge(spark):
+    spark.conf.set(MAX_SKETCHES_SETTING, "2")
+    yield
+    spark.conf.unset(MAX_SKETCHES_SETTING)
+
+
+def test_no_merge_takes_the_sketches_of_all_tasks(spark, two_sketches_per_merge):
+    sketches = sketch_values(spark.range(1000, numPartitions=10), [], {"x": F.col("id")}, 50)
+    assert rows_of(sketches.select("row_count")) == [(200,)] * 5
+
+
+def test_the_scores_of_one_model_are_ranked_in_slices(spark, tiny_slices, capsys):
+    rng = np.random.default_rng(2)
+    labels, chances = rng.integers(0, 2, 60) * 1.0, rng.random(60).round(1)
+    rows = [("m", label, 1.0, [1 - up, up], [0.0, up]) for label, up in zip(labels, chances)]
+    scores = "probability array<double>, raw_prediction array<double>"
+    predictions = frame(spark, rows, f"model string, label double, prediction double, {scores}")
+    measured = forecast_metrics(predictions, ["model"]).select("area_under_roc", "brier_score")
+    expected = brute_force.area_under_roc(labels, chances), np.mean((chances - labels) ** 2)
+    assert_same_rows(measured, [expected])
+    measured.explain()
+    assert "hashpartitioning(_slice" in capsys.readouterr().out
+
+
+def test_binned_area_copes_with_outliers_ties_and_rare_rises(spark, two_sketches_per_merge):
     rng = np.random.default_rng(1)
     labels = (rng.random(60_000) < 0.01) * 1.0
     scores = np.where(rng.random(60_000) < 0.4, 0.0, (rng.standard_cauchy(60_000) + labels) ** 9)
@@ -46,7 +73,7 @@ def test_binned_area_copes_with_outliers_ties_and_rare_rises(spark):
     assert estimate == pytest.approx(brute_force.area_under_roc(labels, scores), abs=0.0015)
 
 
-def test_quantiles_have_about_the_right_rank(spark, data_dir):
+def test_quantiles_have_about_the_right_rank(spark, data_dir, two_sketches_per_merge):
     rows = stated_rows(data_dir)
     months = dict(list(rows.groupby(rows.date.map(lambda date: date.replace(day=1)))))
     quantiles = features.approx_feature_quantiles(spark, data_dir).toPandas()

@@ -5,11 +5,14 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from tests.brute_force import exact_model, stated_rows
 from tests.market import reverting_bars
 from tests.support import (
     assert_same_rows,
+    day,
     frame,
     read_report,
     rows_of,
@@ -20,7 +23,7 @@ from tickloom.operators import run_reports
 from tickloom.operators.archive import STAGES
 from tickloom.plans import experiment, reporting
 from tickloom.plans.outputs import OutputPaths
-from tickloom.queries import runs
+from tickloom.queries import downloads_sql, inputs_sql, prices_sql, runs
 from tickloom.queries.inputs import download_paths
 from tickloom.schemas import DOWNLOAD_ROWS, DOWNLOADS
 from tickloom.settings import Settings, SweepSettings
@@ -71,6 +74,10 @@ def test_good_and_failed_runs_are_archived_and_summarised(spark, vendor_dir, tmp
     audit = run_reports.audit_runs(archived)
     failed = ("failed", ["model", "backtest", "benchmark"], 3, "train")
     assert_same_rows(audit.drop("run_id"), [("succeeded", [], 5, None), failed])
+    (reason,) = reporting.write_failure_reasons(spark, str(archive), f"{tmp_path}/why").collect()
+    assert re.search("ERROR ValueError: .*ma7", reason.reason) and reason.exit_code == "1"
+    recorded = (archive / reason.run_id / "metadata.txt").read_text()
+    assert re.search("error_type=ValueError\nerror_message=.*ma7", recorded)
     reporting.summarize_archive(spark, str(archive), str(archive))
     summaries = [read_report(archive / name) for name in reporting.SUMMARY_FILES.values()]
     assert [len(rows) for rows in summaries] == [1, 2, 1, 6 + 4]
@@ -80,6 +87,51 @@ def test_good_and_failed_runs_are_archived_and_summarised(spark, vendor_dir, tmp
     assert series.select("series").distinct().count() == 8
 
 
+def test_a_watchlist_run_reports_on_every_listed_ticker(spark, vendor_dir, tmp_path):
+    run = partial(
+        experiment.run_watchlist_experiment, spark, *download_paths(vendor_dir), str(tmp_path)
+    )
+    for nothing in (None, " , # none"):
+        with pytest.raises(ValueError, match="no ticker"):
+            run(nothing)
+    report = run("a,Z,A", "no such file", day(-19), day(6), adjust=True, settings=ONE_TRIAL)
+    closes = {row[0]: row[5] for row in reverting_bars("A", -29, 10)}
+    traded = "A", 25, day(-19), day(5), 14, 5, closes[day(5)] / closes[day(1)] - 1
+    assert_same_rows(report.drop("brier_score"), [traded, ("Z", 0, None, None, 0, 0, None)])
+    (folder,) = tmp_path.iterdir()
+    assert "adjusted=True\nstart=2023-12-13\nend=2024-01-07" in (folder / "metadata.txt").read_text()
+    audit = run_reports.audit_runs(reporting.read_archive(spark, str(tmp_path), True))
+    assert_same_rows(audit, [(folder.name, "succeeded", [], 5, None)])
+
+
+def test_the_sample_watchlist_matches_sql_and_the_exact_model(spark, sample_dir, tmp_path):
+    entries = f"unnest({inputs_sql.lines('concat_ws(chr(10), arg_ticker_file, config_ticker_file)')})"
+    listed = f"""
+        SELECT DISTINCT upper(line) AS ticker FROM (SELECT {entries} AS line FROM downloads)
+        WHERE line <> '' AND line NOT LIKE '#%'
+    """
+    with connect(sample_dir) as connection:
+        connection.execute(f"""
+            CREATE OR REPLACE VIEW prices AS FROM ({downloads_sql.INGEST_VENDOR_DOWNLOADS})
+            WHERE ticker IN ({listed}) AND date >= '2022-09-01' AND date < '2024-12-02'
+        """)
+        connection.sql(prices_sql.ADJUSTED_PRICES).write_parquet(f"{tmp_path}/prices.parquet")
+    rows = stated_rows(str(tmp_path))
+    train, test = rows[rows.side == "train"], rows[rows.side == "test"]
+    expected = {
+        "bars": stated_rows(str(tmp_path), "FROM prices").groupby("ticker").size(),
+        "train_rows": train.groupby("ticker").size(),
+        "test_rows": test.groupby("ticker").size(),
+        "brier_score": ((exact_model(train).chances(test) - test.label) ** 2).groupby(test.ticker).mean(),
+        "buy_hold_cumulative": (1 + test.future_return).groupby(test.ticker).prod(min_count=1) - 1,
+    }
+    report = runs.run_watchlist_experiment(spark, sample_dir).toPandas().set_index("ticker")
+    assert sorted(report.index) == sorted(stated_rows(sample_dir, listed).ticker)
+    for name, values in expected.items():
+        absent = 0 if values.dtype.kind == "i" else np.nan
+        np.testing.assert_allclose(report[name], values.reindex(report.index, fill_value=absent), atol=1e-4)
+
+
 @pytest.mark.parametrize(("limit", "model"), [(0, "baseline"), (-1, "baseline"), (1, "all")])
 def test_bad_parameters_are_refused_before_anything_is_written(spark, tmp_path, limit, model):
     with pytest.raises(ValueError):

@@ -1,6 +1,7 @@
 """What the ingestion and feature jobs read, write, report and refuse. All files are made up."""
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -70,6 +71,11 @@ def test_ingestion_reports_what_yielded_nothing_and_keeps_to_its_dates(spark, tm
     stored = ingest.ingest_downloads(spark, downloads, frames, *outputs, ticker_file=chosen)
     assert rows_of(stored.select("ticker")) == [("A",)] * 9
 
+    ingest_listed = partial(ingest.ingest_downloads, spark, downloads, frames, *outputs)
+    assert ingest_listed(watchlist_file=chosen).count() == 3
+    assert ingest_listed(watchlist="b, z", watchlist_file=chosen).isEmpty()
+    assert sorted(row["ticker"] for row in read_report(f"{outputs[0]}.absent.csv")) == ["B", "Z"]
+
 
 def test_a_real_folder_is_loaded_and_its_skipped_files_are_reported(spark, exports, tmp_path):
     write_files(Path(exports), {"binary.csv": b"\xff\xfe\x00"})
@@ -105,7 +111,7 @@ def test_restated_bars_can_stand_in_for_raw_prices(spark, odd_dir, tmp_path):
     split = restated.where("ticker = 'SPLITS'").select("open", "close", "days")
     assert_same_rows(split, [(10.0, 10.0, 7)])
     rows = rows_of(features.build_features(spark, weekly, str(tmp_path / "features")))
-    assert {row[0].strftime("%A") for row in rows} == {"Monday"}
+    assert {row[0].strftime("%A") for row in rows} == {"Sunday"}
     with pytest.raises(ValueError, match="fortnight"):
         ingest.restate_prices(spark, prices, weekly, interval="fortnight")
 

@@ -14,7 +14,7 @@ from tests.market import LAST_DAY
 from tests.support import assert_same_rows, bar, day, rows_of, write_parquet
 from tickloom import schemas
 from tickloom.models import classifiers
-from tickloom.models.recurrent import Lstm, with_sequences
+from tickloom.models.recurrent import Lstm, fit_scaling, with_sequences
 from tickloom.plans import scoring
 from tickloom.plans import training as jobs
 from tickloom.plans.backtesting import run_backtest
@@ -23,7 +23,7 @@ from tickloom.queries import streams, training
 from tickloom.queries.features_sql import REFRESH_FEATURES, indicators
 from tickloom.queries.inputs import outputs_with_features
 from tickloom.queries.prices_sql import MERGE_PRICE_UPDATES
-from tickloom.settings import MODEL_NAMES, ForestSettings, Settings
+from tickloom.settings import MODEL_NAMES, ForestSettings, RecurrentSettings, Settings
 from tickloom.sources.metrics_log import read_metrics
 
 KEY = ["ticker", "date"]
@@ -207,12 +207,21 @@ def test_the_lstm_gradient_matches_finite_differences():
 
 def test_training_sequences_do_not_depend_on_test_rows(split):
     def training_sequences(rows):
-        sequences = with_sequences(replace(split, rows=rows), FEATURES, steps=3)
-        return sequences.train.select(*KEY, "sequence")
+        scaling = fit_scaling(replace(split, rows=rows).train, FEATURES)
+        sequences = with_sequences(rows, scaling, RecurrentSettings(steps=3))
+        return replace(split, rows=sequences).train.select(*KEY, "sequence")
 
     assert_same_rows(training_sequences(split.rows), training_sequences(split.train), 1e-6)
 
 
+def test_the_saved_lstm_scores_exactly_as_before(spark, features, split, tmp_path):
+    paths = OutputPaths(str(tmp_path))
+    settings = replace(SMALL_FOREST, recurrent=RecurrentSettings(epochs=1, input_limit=np.inf))
+    jobs.compare_with_sequence_model(spark, features, paths.root, settings)
+    again = scoring.score_features(spark, features, paths.model("lstm"), f"{tmp_path}/x", split.cut)
+    assert assert_same_rows(again, spark.read.parquet(paths.predictions("lstm"))) > 0
+
+
 @pytest.mark.parametrize("leak", ["future_return", "label", "Label"])
 def test_inputs_that_look_ahead_are_refused(split, leak):
     with pytest.raises(ValueError, match=leak):

@@ -89,6 +89,11 @@ def test_scans_skip_the_columns_that_a_query_does_not_need(plan_of, name, unread
     assert unread not in schema
 
 
+def test_incomplete_predictions_are_dropped_by_the_scan(plan_of):
+    (filters,) = re.findall("PushedFilters: .*", plan_of("backtest_positions"))
+    assert all(f"IsNotNull({name})" in filters for name in ("date", "ticker", "future_return"))
+
+
 @pytest.fixture
 def nothing_is_small(spark):
     """Scale Spark's size limits down, so that small test tables are treated as huge ones."""

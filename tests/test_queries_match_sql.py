@@ -51,3 +51,8 @@ def test_with_groups_too_large_for_one_task(spark, odd_dir, tiny_slices, name):
 def test_with_too_many_updated_bars_to_broadcast(spark, odd_dir, monkeypatch):
     monkeypatch.setattr("tickloom.operators.updates.MAX_BROADCAST_BARS", 1)
     _check(spark, "bar_revision_history", odd_dir)
+
+
+def test_with_too_many_tickers_to_broadcast(spark, odd_dir, tiny_slices, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.bars.MAX_BROADCAST_TICKERS", 1)
+    _check(spark, "first_n_tickers", odd_dir)

@@ -18,6 +18,7 @@ from tests.support import (
     write_parquet,
 )
 from tickloom import schemas
+from tickloom.operators.features import feature_table
 from tickloom.plans import features, updates
 from tickloom.queries import features_sql, prices_sql
 from tickloom.settings import FeatureSettings, Settings
@@ -138,6 +139,31 @@ def test_a_refresh_rewrites_only_the_file_of_an_updated_ticker(spark, tmp_path):
     assert len(before - _files(tables[1])) == 1 < len(before)
 
 
+def test_a_refresh_rewrites_only_the_periods_that_depend_on_its_updates(spark, tmp_path):
+    histories = [reverting_bars(ticker, 0, 140) for ticker in "ABCDEFGH"]
+    known = {row[:2]: row for history in histories for row in history[:-1]}
+    tables = str(tmp_path / "bars"), str(tmp_path / "features")
+    prices = write_parquet(tmp_path / "prices.parquet", known.values(), schemas.BARS)
+    updates.store_history(spark, prices, tables[0])
+    features.build_features(spark, *tables, by_period=True)
+    # A correction of February 1 reaches back to January 31, and one of March 20 on to April 9.
+    batches = {
+        (202405,): [history[-1] for history in histories],
+        (202401, 202402): [bar(31, "A", 5.0)],
+        (202403, 202404): [bar(79, "B", 5.0, volume=0.0)],
+        (): [],
+    }
+    for months, rows in batches.items():
+        feed = write_parquet(tmp_path / f"{months}.parquet", as_updates(rows), schemas.PRICE_UPDATES)
+        before = _files(tables[1])
+        refreshed = features.refresh_features(spark, feed, *tables)
+        rewritten = {path.parent.name for path in before - _files(tables[1])}
+        assert rewritten == {f"part={month}" for month in months}
+        assert not list(tmp_path.rglob("_pending"))
+        known |= {row[:2]: row for row in rows}
+    assert_same_rows(refreshed, feature_table(frame(spark, known.values(), schemas.BARS)))
+
+
 def test_a_refresh_with_other_feature_settings_is_refused(spark, odd_dir, tmp_path):
     tables = str(tmp_path / "bars"), str(tmp_path / "features")
     feed, weekly = f"{odd_dir}/price_updates.parquet", Settings(FeatureSettings(horizon=5))

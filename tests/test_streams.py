@@ -18,10 +18,11 @@ from tests.support import (
     frame,
     rows_of,
     write_files,
+    write_parquet,
 )
 from tickloom.queries import streams, streams_sql
 from tickloom.queries.inputs import saved_default_model
-from tickloom.schemas import PRICE_UPDATES
+from tickloom.schemas import BARS, PORTFOLIO_RETURNS, PRICE_UPDATES
 from tickloom.settings import Settings, StorageSettings, StreamSettings
 from tickloom.sources.partitioned import PartitionedTable
 from tickloom.streaming import bars, feeds, monitoring, signals
@@ -111,6 +112,31 @@ def test_resumed_forecasts_equal_those_of_a_single_batch(spark, odd_dir, tmp_pat
     assert_same_rows(table, streams.stream_model_inference(spark, odd_dir))
 
 
+@pytest.mark.parametrize("stream", ["signals", "risk"])
+def test_what_a_small_batch_writes_does_not_grow_with_the_universe(spark, tmp_path, stream):
+    def land_and_follow(folder: Path, members: int, number: int) -> None:
+        file = folder / "landing" / f"{number}.parquet"
+        paths = [str(folder / name) for name in ("landing", "kept/table", "kept/checkpoint")]
+        if stream == "risk":
+            write_parquet(file, [(n, "s", day(number), 0.1) for n in range(members)], PORTFOLIO_RETURNS)
+            monitoring.follow_portfolio_risk(spark, *paths).awaitTermination()
+        else:
+            rows = [bar(number, f"T{n}", 1.0 + n) for n in range(members)]
+            write_parquet(file, as_updates(rows), PRICE_UPDATES)
+            history = write_parquet(folder / "prices.parquet", rows, BARS)
+            signals.follow_trend_signals(spark, history, *paths).awaitTermination()
+
+    def bytes_written(members: int) -> int:
+        folder = tmp_path / str(members)
+        land_and_follow(folder, members, 0)
+        before = set(folder.glob("kept/**/*.parquet"))
+        land_and_follow(folder, 3, 1)
+        assert PartitionedTable.open(spark, f"{folder}/kept/table").read().count() == members
+        return sum(path.stat().st_size for path in set(folder.glob("kept/**/*.parquet")) - before)
+
+    assert 0 < bytes_written(20_000) == pytest.approx(bytes_written(3), rel=0.01)
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     landing, table, checkpoint = (tmp_path / name for name in ("landing", "table", "checkpoint"))
     landing.mkdir()
