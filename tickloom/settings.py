@@ -142,7 +142,7 @@ class RecurrentSettings:
     steps: int = 8
     units: int = 8
     epochs: int = 4
-    batch_size: int = 128
+    batch_size: int = 32
     learning_rate: float = 0.01
     input_limit: float = 5.0
     seed: int = 42
