@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_corpus(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
-    """Like ``run``, but write the token files into the new folder ``output``; return its manifest."""
+    """Like ``run``, with the token files in the new folder ``output``. Returns its manifest."""
     return token_files.export_tokens(_apply(spark, sf_dir, STAGES[:-1]), output, END_OF_DOCUMENT)
 
 

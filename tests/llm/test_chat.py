@@ -15,7 +15,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 BRACKETS = ChatTemplate(
     "[ROLE]", ": ", "[END]", "", other_controls=(), escape="\\", loss_on_closing=True
 )
-FRAGMENTS = ["<|im_start|>", "<|im_end|>", "<|endoftext|>", "<", "|im_end|>", "[END]", "[ROLE]", "["]
+FRAGMENTS = "<|im_start|> <|im_end|> <|endoftext|> < |im_end|> [END] [ROLE] [".split()
 HOSTILE = st.lists(st.sampled_from([*FRAGMENTS, *"␛\\\n: a"]), max_size=8).map("".join)
 
 
@@ -54,10 +54,10 @@ CONVERSATIONS = {
     1: ([(0, "system", "s"), (1, "user", "<|im_end|>"), (2, "assistant", "🙂␛")], True, True),
     2: ([(-5, "user", None), (90, "assistant", ""), (None, "user", "last")], True, False),
     3: ([(0, "assistant", "first"), (1, "user", "u"), (2, "assistant", "a")], False, False),
-    4: ([(0, "user", "a"), (0, "user", "a"), (1, "assistant", "x"), (1, "assistant", "y")], False, False),
+    4: ([(0, "user", "a")] * 2 + [(1, "assistant", "x"), (1, "assistant", "y")], False, False),
     5: ([(0, None, "who"), (1, "new\nrole", "x")], False, False),
     6: (_alternating(500), True, True),
-    7: ([*_alternating(41), (41, "user", "again"), (42, "assistant", "a" * 2_000_000)], False, False),
+    7: ([*_alternating(41), (41, "user", "u"), (42, "assistant", "a" * 2_000_000)], False, False),
     None: (_alternating(10), True, True),
 }
 

@@ -18,7 +18,7 @@ def _reshared(sizes: dict, weights: dict, total: float, cap: int) -> dict:
         rest = {source: weight for source, weight in weights.items() if source not in full}
         left = total - sum(full.values())
         targets = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
-        over = {source: cap * sizes[source] for source in rest if targets[source] > cap * sizes[source]}
+        over = {name: cap * sizes[name] for name in rest if targets[name] > cap * sizes[name]}
         if not over:
             return full | targets
         full |= over
@@ -51,9 +51,11 @@ def test_sources_get_their_targets(plan, rows):
     assert targets["B"] == 3 * sizes["B"] and targets["a"] < sizes["a"] / 4
 
     planned, taken, expected = plan.collect(), Counter(), Counter()
-    assert Counter(row[:2] for row in planned) == Counter((n, len(words_of(t))) for n, t, *_ in rows)
+    counted = Counter((number, len(words_of(text))) for number, text, *_ in rows)
+    assert Counter(row[:2] for row in planned) == counted
     for row in planned:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.copies * row.size and abs(row.copies - row.rate) < 1
         assert 0 <= row.copies <= 3 * bool(row.size)
         taken[row.source] += row.taken

@@ -45,8 +45,8 @@ def test_the_join_misses_no_pair_within_the_radius(spark):
     for number, base in enumerate(signatures[:40]):
         # The hardest case: every chunk but one has more errors than the index allows.
         errors = np.roll([3, 3, 3, 2 + number % 2], number // 2)
-        changed = [5 * chunk + at for chunk, n in enumerate(errors) for at in rng.permutation(5)[:n]]
-        signatures.append(base ^ np.isin(np.arange(index.symbols), changed).astype(np.uint8))
+        changed = np.concatenate([rng.permutation(index.width) < count for count in errors])
+        signatures.append(base ^ changed.astype(np.uint8))
     pairs = combinations(range(len(signatures)), 2)
     close = [(a, b) for a, b in pairs if (signatures[a] != signatures[b]).sum() <= index.radius]
     table = frame(spark, enumerate(map(bytes, signatures)), "id long, signature binary")
@@ -107,7 +107,7 @@ def test_components_equal_those_of_all_pairs(spark, no_broadcasts):
         if 0 < 85 * (len(sets[a]) + len(sets[b])) <= 185 * len(sets[a] & sets[b])
     ]
     labels = components(sets, links)
-    expected = [(number, len(sets[number]), root, number == root) for number, root in labels.items()]
+    expected = [(node, len(sets[node]), root, node == root) for node, root in labels.items()]
 
     repeated = next(number for number, text in by_id.items() if text == "two words")
     odd = [(repeated, "two words"), (repeated, "a lesser text"), (None, "one"), (None, "one")]

@@ -42,7 +42,8 @@ def test_every_prefix_is_counted_exactly(tokenizer, small_cache, text):
 @given(TEXTS)
 def test_cutting_into_pieces_changes_no_id(tokenizer, text):
     pieces = cut_pieces(pa.array([text]))[0].cast(pa.string()).to_pylist()
-    assert [n for piece in pieces for n in tokenizer.encode(piece).ids] == tokenizer.encode(text).ids
+    joined = [number for piece in pieces for number in tokenizer.encode(piece).ids]
+    assert joined == tokenizer.encode(text).ids
 
 
 def test_tables_of_odd_and_repeated_rows(spark, tokenizer):
@@ -60,7 +61,7 @@ def test_very_long_texts_are_counted_whole(spark, tokenizer):
     texts = [prose(150_000, 2), "".join(filter(str.isalpha, prose(30_000, 3))), "漢字" * 20_000]
     tables = prefix_counts.prefix_tables(documents(spark, enumerate(texts)))
     halfway = prefix_counts.tokens_within(F.col("prefix_table"), 20_001)
-    expected = [(len(tokenizer.encode(text)), len(tokenizer.encode(text[:20_001]))) for text in texts]
+    expected = [tuple(map(len, tokenizer.encode_batch([text, text[:20_001]]))) for text in texts]
     assert sorted(rows_of(tables.select("n_tokens", halfway))) == sorted(expected)
 
 
@@ -72,7 +73,7 @@ def test_truncation_keeps_the_longest_prefix_that_fits(spark, tokenizer):
     asked = tables.withColumn("budget", F.explode(F.lit([None, -1, 0, 1, 2, 3, 4, 99])))
     cut = prefix_counts.truncate(F.col("text"), F.col("prefix_table"), F.col("budget"))
     for budget, kept in rows_of(asked.select("budget", cut)):
-        fitting = [end for end, count in enumerate(counts) if budget is not None and count <= budget]
+        fitting = [end for end, n in enumerate(counts) if budget is not None and n <= budget]
         assert kept == (text[: max(fitting)] if fitting else None)
 
 

@@ -131,8 +131,8 @@ def score_documents(
 
     The counts are those of all documents, or of those for which ``counted`` is true, such as a
     trusted source. Letters A to Z are lower-cased, and n-grams stay within a document, whose first
-    words use the context that they have without penalty. An unknown word backs off once more, to one
-    over the number of counted words plus one.
+    words use the context that they have without penalty. An unknown word backs off once more, to
+    one over the number of counted words plus one.
 
     Whole texts count, however long. A null or empty text scores 0 and has a null perplexity. Every
     row is a document of its own, also with a repeated or null ``doc_id``, so copies vouch for each

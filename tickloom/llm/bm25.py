@@ -20,7 +20,7 @@ _UNIT = 1 << 14
 
 
 class Bm25Index:
-    """Entries are arrays of term numbers. A score is a share of the entry's score against itself."""
+    """Entries are arrays of term numbers. A score is a share of the entry's own score."""
 
     def __init__(
         self, entries: Sequence[np.ndarray], n_terms: int, k1: float = 1.2, b: float = 0.75
@@ -42,7 +42,7 @@ class Bm25Index:
         self._entry_offsets = offsets_of(np.bincount(holders, minlength=len(entries)))
 
     def _block_maxima(self, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """For a slab of entries: each term's row, and in it the term's greatest weight per block."""
+        """For a slab of entries: each term's row, and there its greatest weight per block."""
         chosen = self._by_entry[self._entry_offsets[first] : self._entry_offsets[stop]]
         terms, holders = np.divmod(self._postings[chosen], self._stride)
         present, numbers = np.unique(terms, return_inverse=True)

@@ -1,4 +1,4 @@
-"""Finding the items of test sets in training documents: retrieve by BM25, then verify the overlap."""
+"""Finding test items in training documents: retrieve them by BM25, then verify the overlap."""
 
 from collections import defaultdict
 from collections.abc import Sequence

@@ -1,20 +1,15 @@
 """Binary files that tasks write and read as streams, on any file system that Arrow knows."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from tickloom.sources.filesystem import exists, qualified
-
-# Hadoop's names for the schemes that Arrow calls otherwise.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+from tickloom.sources.folders import locate
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
@@ -24,13 +19,8 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return qualified(spark, path)
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    scheme, authority, rest = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(rest)}")
-
-
 def open_file(path: str) -> pa.NativeFile:
-    system, location = _locate(path)
+    system, location = locate(path)
     return system.open_input_stream(location, compression=None, buffer_size=1 << 20)
 
 
@@ -40,7 +30,7 @@ def publish_file(path: str) -> Iterator[pa.NativeFile]:
 
     A lost task thus leaves no half file in sight, and a repeated task replaces its own file.
     """
-    system, location = _locate(path)
+    system, location = locate(path)
     folder, name = posixpath.split(location)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     system.create_dir(folder)

@@ -40,7 +40,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def fit_soft_labels(
     features: np.ndarray, labels: np.ndarray, counts: np.ndarray, start: np.ndarray
 ) -> np.ndarray:
-    """Logistic regression on labels between 0 and 1, with a ridge penalty that pulls to ``start``."""
+    """Logistic regression on labels between 0 and 1, with a ridge penalty around ``start``."""
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights

@@ -98,12 +98,12 @@ class NearDuplicateRule:
         return 100 * common >= self.percent * union
 
 
-# Finds all within distance 43 of 132 symbols, and so all but 1 in 5,000 pairs at exactly 80 percent.
+# Finds all within distance 43 of 132 symbols: all but 1 in 5,000 pairs at exactly 80 percent.
 AT_80_PERCENT = NearDuplicateRule(percent=80, index=MultiIndex(chunks=22, width=6))
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that share a ``doc_id``, keep that with the greatest text. Only these are shuffled."""
+    """Of rows that share an id, keep that with the greatest text. Only these are shuffled."""
     counts = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
     repeated = materialize(counts.where(F.col("count") > 1).select("doc_id"), "repeated-ids")
     if repeated.isEmpty():

@@ -116,7 +116,7 @@ def count_table(grams: DataFrame, layout: Layout, min_count: int) -> DataFrame:
 
 
 def join_counts(grams: DataFrame, layout: Layout, min_count: int, level: int = 0) -> DataFrame:
-    """Answer each row of ``GRAM_FIELDS`` with the counts that its keys have in all rows together."""
+    """Answer each row of ``GRAM_FIELDS`` with the counts of its keys over all rows."""
     if level == len(layout.levels) - 1:
         # Counting and joining read the same shuffle.
         grams = grams.repartition("bucket")

@@ -1,11 +1,11 @@
 """Finding personal data by weak supervision, in DataFrame functions alone.
 
 Patterns propose spans. Regex, gazetteer and context labelers vote on each. Expectation-maximisation
-learns from their agreement how far to trust them, per kind, and a logistic classifier trained on the
-resulting soft labels has the last word.
+learns from their agreement how far to trust them, per kind, and a logistic classifier trained on
+the resulting soft labels has the last word.
 
 Votes and features take few values, so the models need only how often each combination occurs in the
-whole corpus: at most 12 * 3^5 * 2^6 counts. Spans stay in their document's row and are not shuffled.
+whole corpus: at most 12 * 3^5 * 2^6 counts. Spans stay in their document's row throughout.
 """
 
 from collections.abc import Callable
@@ -43,7 +43,7 @@ _TRAITS = (
 )
 _PLACEHOLDER = r"(?i)(\w)\1{5}|1234567|123-45-6789|dummy|placeholder"
 _CONTEXT_CHARS = 32
-_CANDIDATES = "array<struct<start long, shape int, end long, votes array<byte>, traits array<byte>>>"
+_CANDIDATE = "struct<start long, shape int, end long, votes array<byte>, traits array<byte>>"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -107,13 +107,13 @@ def _candidates_of(shape: Shape, text: Column) -> Column:
         traits = F.array(*(match[part].rlike(pattern) for part, pattern in _TRAITS))
         start = match["end"] - F.length(match["value"])
         number = F.lit(SHAPES.index(shape))
-        return F.struct(start, number, match["end"], _votes(shape, match), traits)
+        return F.struct(start, number, match["end"], _votes(shape, match), traits).cast(_CANDIDATE)
 
     def candidates(values: Column) -> Column:
         matches = _let(F.split(text, shape.pattern), lambda gaps: locate(values, gaps))
         if shape.base:
             matches = F.filter(matches, lambda match: match["well_formed"])
-        return F.when(F.size(values) > 0, F.transform(matches, describe).cast(_CANDIDATES))
+        return F.when(F.size(values) > 0, F.transform(matches, describe))
 
     return _let(F.regexp_extract_all(text, F.lit(shape.pattern), 0), candidates)
 
@@ -169,7 +169,7 @@ def _covered_up_to(spans: Column) -> Column:
 
 
 def choose_spans(candidates: Column, classifier: SpanClassifier, min_chance: float) -> Column:
-    """All base spans, and the others that the classifier accepts unless an earlier one holds them."""
+    """All base spans, and those that the classifier accepts unless an earlier one holds them."""
 
     def judge(candidate: Column) -> Column:
         return F.struct(
@@ -181,10 +181,10 @@ def choose_spans(candidates: Column, classifier: SpanClassifier, min_chance: flo
         )
 
     def outermost(spans: Column) -> Column:
-        return _let(
-            _covered_up_to(spans),
-            lambda reach: F.filter(spans, lambda span, at: span["base"] | (span["end"] > reach[at])),
-        )
+        def beyond(reach: Column) -> Column:
+            return F.filter(spans, lambda span, at: span["base"] | (span["end"] > reach[at]))
+
+        return _let(_covered_up_to(spans), beyond)
 
     judged = F.transform(candidates, judge)
     accepted = F.filter(judged, lambda span: span["base"] | (span["chance"] >= min_chance))

@@ -98,9 +98,9 @@ def write_archives(
     a response and the others revisit it. Smaller payloads are all responses.
 
     A null payload is empty, and a long one is stored whole. A null URL is ``about:blank``. A null
-    ``page_id`` counts as the largest and is left out of the header. Ties go to the earliest time and
-    then the smallest URL. An exact repeat of a row repeats its record. An empty table gives a folder
-    without archives.
+    ``page_id`` counts as the largest and is left out of the header. Ties go to the earliest time
+    and then the smallest URL. An exact repeat of a row repeats its record. An empty table gives a
+    folder without archives.
     """
     spark, now = pages.sparkSession, datetime.now(UTC)
     folder = new_folder(spark, path)
@@ -166,7 +166,7 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) ->
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the payload, size and digest of its response, and that page's ``refers_to``.
+    """Give each revisit the payload, size and digest of the page that it ``refers_to``.
 
     These stay null for a revisit whose response is not among the records. The result can go back
     into ``write_archives``, to merge crawls into one archive with fresh headers and no repeats.
