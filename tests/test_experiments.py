@@ -12,6 +12,7 @@ from tests.brute_force import exact_model, stated_rows
 from tests.market import reverting_bars
 from tests.support import (
     assert_same_rows,
+    connect,
     day,
     frame,
     read_report,
@@ -99,15 +100,16 @@ def test_a_watchlist_run_reports_on_every_listed_ticker(spark, vendor_dir, tmp_p
     traded = "A", 25, day(-19), day(5), 14, 5, closes[day(5)] / closes[day(1)] - 1
     assert_same_rows(report.drop("brier_score"), [traded, ("Z", 0, None, None, 0, 0, None)])
     (folder,) = tmp_path.iterdir()
-    assert "adjusted=True\nstart=2023-12-13\nend=2024-01-07" in (folder / "metadata.txt").read_text()
+    recorded = (folder / "metadata.txt").read_text()
+    assert "adjusted=True\nstart=2023-12-13\nend=2024-01-07" in recorded
     audit = run_reports.audit_runs(reporting.read_archive(spark, str(tmp_path), True))
     assert_same_rows(audit, [(folder.name, "succeeded", [], 5, None)])
 
 
 def test_the_sample_watchlist_matches_sql_and_the_exact_model(spark, sample_dir, tmp_path):
-    entries = f"unnest({inputs_sql.lines('concat_ws(chr(10), arg_ticker_file, config_ticker_file)')})"
+    lines = inputs_sql.lines("concat_ws(chr(10), arg_ticker_file, config_ticker_file)")
     listed = f"""
-        SELECT DISTINCT upper(line) AS ticker FROM (SELECT {entries} AS line FROM downloads)
+        SELECT DISTINCT upper(line) AS ticker FROM (SELECT unnest({lines}) AS line FROM downloads)
         WHERE line <> '' AND line NOT LIKE '#%'
     """
     with connect(sample_dir) as connection:
@@ -118,18 +120,19 @@ def test_the_sample_watchlist_matches_sql_and_the_exact_model(spark, sample_dir,
         connection.sql(prices_sql.ADJUSTED_PRICES).write_parquet(f"{tmp_path}/prices.parquet")
     rows = stated_rows(str(tmp_path))
     train, test = rows[rows.side == "train"], rows[rows.side == "test"]
+    errors = (exact_model(train).chances(test) - test.label) ** 2
     expected = {
         "bars": stated_rows(str(tmp_path), "FROM prices").groupby("ticker").size(),
         "train_rows": train.groupby("ticker").size(),
         "test_rows": test.groupby("ticker").size(),
-        "brier_score": ((exact_model(train).chances(test) - test.label) ** 2).groupby(test.ticker).mean(),
+        "brier_score": errors.groupby(test.ticker).mean(),
         "buy_hold_cumulative": (1 + test.future_return).groupby(test.ticker).prod(min_count=1) - 1,
     }
     report = runs.run_watchlist_experiment(spark, sample_dir).toPandas().set_index("ticker")
     assert sorted(report.index) == sorted(stated_rows(sample_dir, listed).ticker)
     for name, values in expected.items():
-        absent = 0 if values.dtype.kind == "i" else np.nan
-        np.testing.assert_allclose(report[name], values.reindex(report.index, fill_value=absent), atol=1e-4)
+        for_all = values.reindex(report.index, fill_value=0 if values.dtype.kind == "i" else np.nan)
+        np.testing.assert_allclose(report[name], for_all, atol=1e-4)
 
 
 @pytest.mark.parametrize(("limit", "model"), [(0, "baseline"), (-1, "baseline"), (1, "all")])

@@ -63,14 +63,16 @@ def _folder_and_table(tmp_path: Path, files: dict[str, bytes]) -> tuple[str, str
 
 def test_csv_files_are_read_alike_at_any_size(spark, tmp_path, any_piece_size):
     rng, files = random.Random(0), dict(EXPORTS)
-    bits = [b'"', b'"', b'""', b",", b',"', b"\n", b"\n", b"\r\n", b"\r", b" ", b"x", BAR % (9, b"")]
+    bits = [b'"', b'"', b'""', b",", b',"', b"\n", b"\n", b"\r\n", b"\r", b" ", b"x"]
+    bits.append(BAR % (9, b""))
     for number in range(120):
         start = rng.choice([HEADER, HEADER, b"", b'\xef\xbb\xbf"a\nb",'])
         data = start + b"".join(rng.choices(bits, k=25))
         files |= {f"random/{number}.csv": data, f"random/{number}.gz": gzip.compress(data)}
     real, packed = (read_csv_files(spark, path) for path in _folder_and_table(tmp_path, files))
     for report in (file_rows, skipped_files, lambda read: read.rows.dropna(subset="cells")):
-        assert assert_same_rows(*(sorted(rows_of(report(read)), key=repr) for read in (real, packed)))
+        found, expected = (sorted(rows_of(report(read)), key=repr) for read in (real, packed))
+        assert found and found == expected
     verdicts = rows_of(validate_files(real))
     assert assert_same_rows(verdicts, validate_files(packed)) == len(files)
     assert set(VERDICTS) <= set(verdicts)
@@ -137,10 +139,10 @@ def test_each_part_of_a_log_binds_by_its_own_header(spark, tmp_path):
     append_metrics(frame(spark, [("lstm", 0.25)], "model string, brier_score double"), log)
     append_metrics(frame(spark, [("saved", "r1")], "model string, run_id string"), log)
     cells = summaries.result_cells(reporting.read_results(spark, str(tmp_path)))
-    values = cells.where("column_name != 'timestamp_utc'").select("row_index", "column_name", "value")
+    cells = cells.where("column_name != 'timestamp_utc'")
     expected = [(1, "model", "trained"), (1, "f1", "0.5"), (2, "model", "lstm")]
     expected += [(2, "brier_score", "0.25"), (3, "model", "saved"), (3, "run_id", "r1")]
-    assert_same_rows(values, expected)
+    assert_same_rows(cells.select("row_index", "column_name", "value"), expected)
 
 
 def test_an_overwide_file_is_reported_and_loses_no_cell(spark, tmp_path):

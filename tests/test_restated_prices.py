@@ -64,9 +64,10 @@ def test_weekly_bars_are_annualised_by_weeks(spark, market_dir, tmp_path):
 
 
 def test_the_newest_liquid_universe_becomes_a_ticker_file(spark, tmp_path):
-    closes = {("A", 0): 9, ("A", 31): 1, ("B", 31): 2, ("C", 31): 3}
-    rows = [bar(first + n, name, close) for (name, first), close in closes.items() for n in range(10)]
-    prices, listed = write_parquet(tmp_path / "p.parquet", rows, schemas.BARS), tmp_path / "list.txt"
+    months = [("A", 0, 9), ("A", 31, 1), ("B", 31, 2), ("C", 31, 3)]
+    rows = [bar(first + n, name, close) for name, first, close in months for n in range(10)]
+    prices = write_parquet(tmp_path / "prices.parquet", rows, schemas.BARS)
+    listed = tmp_path / "tickers.txt"
     assert ingest.select_liquid_universe(spark, prices, str(listed), size=2).count() == 3
     assert listed.read_text() == "C\nB\n"
 
@@ -79,7 +80,8 @@ def _midnight_after(number: int) -> datetime:
 def feed_dir(spark, tmp_path_factory) -> str:
     """History up to day 20, and 25 more days that come on time, just in time, late or corrected."""
     rng, folder, history, feed = random.Random(0), tmp_path_factory.mktemp("feed"), [], []
-    delays = [timedelta(hours=-3)] * 4 + [timedelta(0), timedelta(microseconds=1), timedelta(days=3)]
+    delays = [timedelta(hours=-3)] * 4
+    delays += [timedelta(0), timedelta(microseconds=1), timedelta(days=3)]
     for ticker, first in (("A", -150), ("B", -150), ("NEW", 24)):
         for number, row in enumerate(reverting_bars(ticker, first, 45), first):
             if number <= 20:
@@ -119,7 +121,9 @@ def test_replaying_needs_a_saved_model(spark, feed_dir, tmp_path):
         scoring.replay_forecasts(spark, *sources, f"{tmp_path}/none", f"{tmp_path}/out")
 
 
-@pytest.mark.parametrize(("year", "statement"), [(2000, "BUILD_FEATURES"), (2100, "REFRESH_FEATURES")])
+@pytest.mark.parametrize(
+    ("year", "statement"), [(2000, "BUILD_FEATURES"), (2100, "REFRESH_FEATURES")]
+)
 def test_features_before_and_after_all_updates(spark, feed_dir, tmp_path, year, statement):
     sources = f"{feed_dir}/prices.parquet", f"{feed_dir}/price_updates.parquet"
     built = features.build_features_as_of(spark, *sources, datetime(year, 1, 1), f"{tmp_path}/out")

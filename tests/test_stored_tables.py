@@ -154,7 +154,7 @@ def test_a_refresh_rewrites_only_the_periods_that_depend_on_its_updates(spark, t
         (): [],
     }
     for months, rows in batches.items():
-        feed = write_parquet(tmp_path / f"{months}.parquet", as_updates(rows), schemas.PRICE_UPDATES)
+        feed = write_parquet(tmp_path / f"feed {months}", as_updates(rows), schemas.PRICE_UPDATES)
         before = _files(tables[1])
         refreshed = features.refresh_features(spark, feed, *tables)
         rewritten = {path.parent.name for path in before - _files(tables[1])}

@@ -118,7 +118,8 @@ def test_what_a_small_batch_writes_does_not_grow_with_the_universe(spark, tmp_pa
         file = folder / "landing" / f"{number}.parquet"
         paths = [str(folder / name) for name in ("landing", "kept/table", "kept/checkpoint")]
         if stream == "risk":
-            write_parquet(file, [(n, "s", day(number), 0.1) for n in range(members)], PORTFOLIO_RETURNS)
+            rows = [(n, "s", day(number), 0.1) for n in range(members)]
+            write_parquet(file, rows, PORTFOLIO_RETURNS)
             monitoring.follow_portfolio_risk(spark, *paths).awaitTermination()
         else:
             rows = [bar(number, f"T{n}", 1.0 + n) for n in range(members)]

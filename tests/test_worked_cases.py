@@ -64,8 +64,8 @@ def test_ticker_backtests(check):
 
 
 def test_round_trip_trades(check):
-    trades = [(*RUN, "A", day(0), day(2), 2, 0.045, 0.002), (*RUN, "B", day(2), None, 1, 0.04, 0.001)]
-    check("round_trip_trades", trades, predictions=CALLS)
+    trades = [("A", day(0), day(2), 2, 0.045, 0.002), ("B", day(2), None, 1, 0.04, 0.001)]
+    check("round_trip_trades", [(*RUN, *trade) for trade in trades], predictions=CALLS)
 
 
 def test_transaction_cost_sweep(check):
@@ -104,7 +104,8 @@ def test_unrebalanced_buy_hold(check):
 
 
 def test_roc_curve(check):
-    points = [(0.6, 3, 1, 0.75, 0.5, 0.75), (0.5, 3, 2, 0.75, 1.0, 0.6), (0.4, 4, 2, 1.0, 1.0, 2 / 3)]
+    points = [(0.6, 3, 1, 0.75, 0.5, 0.75), (0.5, 3, 2, 0.75, 1.0, 0.6)]
+    points.append((0.4, 4, 2, 1.0, 1.0, 2 / 3))
     check("roc_curve", [("m", *point) for point in points], predictions=CALLS)
 
 
@@ -197,16 +198,16 @@ def test_trading_gaps(check):
 
 
 def test_price_quality_report(check):
-    prices = [bar(0, "A", 10), bar(0, "a", 9), bar(1, "A", 10, 0), bar(3, "A", NAN), bar(0, None, 1)]
-    prices.append((day(2), "A", 1, 1, 2, -1, 1, None))
+    prices = [bar(0, "A", 10), bar(0, "a", 9), bar(1, "A", 10, 0), bar(3, "A", NAN)]
+    prices += [(day(2), "A", 1, 1, 2, -1, 1, None), bar(0, None, 1)]
     expected = [("A", 5, 1, 1, 3, 1, 1, 2, 1, day(0), day(2)), (None, 1, 1, *[0] * 6, None, None)]
     check("price_quality_report", expected, prices=prices)
 
 
 def test_select_liquid_universe(check):
-    prices = history("B", 0, *range(1, 11)) + history("A", 0, *[5.5] * 10) + history("", 0, *[9] * 10)
+    prices = history("B", 0, *range(1, 11)) + history("A", 0, *[5.5] * 10)
     prices += history("FEW", 0, *[99] * 9, 0, None) + history("B", 31, *[1] * 10)
-    prices += history("A", 60, *[2] * 11)
+    prices += history("A", 60, *[2] * 11) + history("", 0, *[9] * 10)
     expected = [
         (day(31), 1, "A", 10, 550.0, True),
         (day(31), 2, "B", 10, 550.0, True),
@@ -244,7 +245,8 @@ def test_stage_slowdowns(check):
 
 def test_run_cost_attribution(check):
     rentals = [(1, FIRST, None, 2.0, None)] * 2 + [(2, FIRST, "t3_medium", 10.0, 3)]
-    rentals += [(3, SECOND, "T3_LARGE", 1.0, 1), (4, None, None, 4.0, 1), (5, "gone", None, -1.0, 1)]
+    rentals += [(3, SECOND, "T3_LARGE", 1.0, 1)]
+    rentals += [(4, None, None, 4.0, 1), (5, "gone", None, -1.0, 1)]
     expected = [
         ("failed", "baseline", 5, 1, 2, 0, 1.421),
         ("succeeded", "baseline", 5, 1, 1, 1, 0.0),

@@ -112,10 +112,11 @@ def parse_results(archive: Archive, *kinds: str) -> DataFrame:
 
 
 def result_problems(results: DataFrame) -> DataFrame:
-    """The result files that are missing, cannot be used, or are too wide for a summary's columns."""
+    """The result files that are missing, unusable, or too wide for a summary's columns."""
     too_wide = F.when(F.size("header") > _OWN_COLUMNS, "too_many_columns")
-    problems = results.withColumn("problem", F.coalesce("problem", too_wide)).dropna(subset="problem")
-    return problems.select("run_id", "result_kind", "source_file", "problem").distinct()
+    problems = results.withColumn("problem", F.coalesce("problem", too_wide))
+    troubled = problems.where(F.isnotnull("problem"))
+    return troubled.select("run_id", "result_kind", "source_file", "problem").distinct()
 
 
 def result_rows(results: DataFrame) -> DataFrame:

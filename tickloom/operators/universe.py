@@ -64,7 +64,7 @@ def downloads_without_tickers(downloads: DataFrame) -> DataFrame:
 
 def listed_tickers(texts: DataFrame) -> DataFrame:
     """The distinct symbols, as ``ticker``, in a column of ticker files or of their lines."""
-    entries = texts.toDF("text").select(F.explode(ticker_file_entries(F.col("text"))).alias("entry"))
+    entries = texts.select(F.explode(ticker_file_entries(texts[0])).alias("entry"))
     return entries.select(F.upper("entry").alias("ticker")).distinct()
 
 

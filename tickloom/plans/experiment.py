@@ -115,8 +115,8 @@ def run_watchlist_experiment(
     """Run and archive an experiment on one's own tickers and dates, and report on each ticker.
 
     A ``watchlist`` such as ``ABC,DEF`` wins over a ``watchlist_file`` with a symbol per line.
-    ``start`` is the first date to keep and ``end`` the first to leave out. The run's ticker limit is
-    the length of the list. The report is archived too, and includes the tickers without bars.
+    ``start`` is the first date to keep and ``end`` the first to leave out. The run's ticker limit
+    is the length of the list. The report is archived too, and includes the tickers without bars.
     """
     check_model_name(model)
     tickers = read_watchlist(spark, watchlist or "", watchlist_file)

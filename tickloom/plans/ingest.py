@@ -39,7 +39,7 @@ def _is_plain_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def read_periods(spark: SparkSession, path: str) -> dict[str, int]:
-    """``periods_per_year`` if the bars at ``path`` were resampled, and nothing if they are daily."""
+    """``periods_per_year`` if the bars at ``path`` were resampled; nothing if they are daily."""
     if not _is_plain_parquet(spark, path):
         return {}
     return adjustments.stated_periods(spark.read.parquet(path), "close")

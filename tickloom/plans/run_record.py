@@ -75,7 +75,7 @@ class RunRecord:
 
     @contextmanager
     def whole_run(self) -> Iterator[None]:
-        """Record the total time, the completion time and the exit code of the block, and its error."""
+        """Record the total time, the completion time, the exit code and any error of the block."""
         exit_code = 1
         try:
             with self.stage(TOTAL_STAGE):

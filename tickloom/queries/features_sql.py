@@ -61,7 +61,8 @@ def features_known_at(instant: str) -> str:
         FROM ({USABLE_UPDATES}) WHERE epoch_us(fetched_at) <= epoch_us(TIMESTAMP '{instant}')
         UNION ALL BY NAME FROM ({CLEAN_PRICES})
     )
-    QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, update_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, update_id DESC) = 1
     """)
 
 

@@ -64,11 +64,13 @@ SELECT_LIQUID_UNIVERSE = f"""
 WITH members AS (
     SELECT last_day(date) + 1 AS month_start, ticker, count(*) AS bars,
         median(close * volume) AS traded_value,
-        (row_number() OVER (PARTITION BY month_start ORDER BY traded_value DESC, ticker))::INT AS place
+        (row_number() OVER (PARTITION BY month_start ORDER BY traded_value DESC, ticker))::INT
+            AS place
     FROM ({CLEAN_PRICES}) WHERE ticker <> '' AND close > 0 AND volume >= 0
     GROUP BY month_start, ticker HAVING bars >= 10 QUALIFY place <= 100
 )
-SELECT now.month_start, now.place, now.ticker, now.bars, now.traded_value, old.place IS NULL AS is_new
+SELECT now.month_start, now.place, now.ticker, now.bars, now.traded_value,
+    old.place IS NULL AS is_new
 FROM members now LEFT JOIN members old
     ON old.ticker = now.ticker AND last_day(old.month_start) + 1 = now.month_start
 """

@@ -35,9 +35,12 @@ def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_watchlist_experiment(
-    spark: SparkSession, data_dir: str, start: date = date(2022, 9, 1), end: date = date(2024, 12, 2)
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2022, 9, 1),
+    end: date = date(2024, 12, 2),
 ) -> DataFrame:
-    """How each ticker that any user's ticker file names fares in an experiment on adjusted prices."""
+    """How each ticker of the downloads' ticker files fares in an experiment on adjusted prices."""
     files = F.concat_ws("\n", "arg_ticker_file", "config_ticker_file")
     listed, folder = scratch_folder(spark, "tickers"), scratch_folder(spark, "archive")
     table(spark, data_dir, "downloads").select(files).write.text(listed)

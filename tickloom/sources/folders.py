@@ -63,7 +63,8 @@ def _open_folders(
                 if _MARKERS.fullmatch(entry.base_name):
                     continue
                 if entry.type != FileType.Directory:
-                    found.append({"path": path, "size": entry.size or 0, "modified": entry.mtime_ns})
+                    size, modified = entry.size or 0, entry.mtime_ns
+                    found.append({"path": path, "size": size, "modified": modified})
                 elif to_any_depth:
                     unopened.append(path)
                 else:
@@ -72,7 +73,7 @@ def _open_folders(
 
 
 def list_folder(spark: SparkSession, path: str) -> Folder:
-    """All files below ``path``, or the one file that it names. Subfolders are dealt out to tasks."""
+    """All files below ``path``, or the one that it names. Subfolders are dealt out to tasks."""
     root = qualified(spark, path)
     if is_file(spark, path):
         parent, name = posixpath.split(root)

@@ -168,8 +168,9 @@ def _read_spans(root: str, spans: DataFrame, is_csv: bool, piece_bytes: int) ->
         for path, start, stop in (row.values() for batch in batches for row in batch.to_pylist()):
             pieces = _read_span(f"{root}/{path}", start, stop, is_csv, piece_bytes)
             for position, piece in enumerate(pieces, start):
-                text = pa.array([None if piece is None else piece.decode(errors="replace")], "string")
-                yield pa.record_batch({"path": [path], "position": [position], "content": text})
+                text = None if piece is None else piece.decode(errors="replace")
+                content = pa.array([text], pa.string())
+                yield pa.record_batch({"path": [path], "position": [position], "content": content})
 
     return spans.mapInArrow(read, _PIECES)
 
@@ -183,17 +184,17 @@ def read_headers(folder: Folder) -> DataFrame:
 
 def read_pieces(folder: Folder, is_csv: bool) -> DataFrame:
     """``path``, ``content`` and ``position``, which orders a file's pieces. Every file has one."""
-    spark, size = folder.files.sparkSession, F.col("size")
+    files, spark, size = folder.files, folder.files.sparkSession, F.col("size")
     piece_bytes = int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
     is_compressed = F.col("path").rlike(rf"(?:{'|'.join(map(re.escape, _COMPRESSED))})\z")
     has_cuts = (size > piece_bytes) & ~is_compressed
-    work, any_cuts = folder.files.agg(F.sum(size + _OPENING_COST_BYTES), F.bool_or(has_cuts)).first()
+    work, any_cuts = files.agg(F.sum(size + _OPENING_COST_BYTES), F.bool_or(has_cuts)).first()
     tasks = max(spark.sparkContext.defaultParallelism, (work or 0) // SCAN_TASK_BYTES)
 
-    spans = folder.files.where(~has_cuts).select("path", F.lit(0).alias("start"), size.alias("stop"))
+    spans = files.where(~has_cuts).select("path", F.lit(0).alias("start"), size.alias("stop"))
     if any_cuts:
         start = F.explode(F.sequence(F.lit(0), size - 1, F.lit(piece_bytes))).alias("start")
-        ranges = folder.files.where(has_cuts).select("path", start)
+        ranges = files.where(has_cuts).select("path", start)
         ranges = ranges.withColumn("stop", F.col("start") + piece_bytes)
         if is_csv:
             dealt = ranges.repartition(tasks, "path", "start")

@@ -55,7 +55,8 @@ def follow_portfolio_risk(
     keys = list(SERIES_KEY)
     layout = Layout("series_id", buckets=settings.storage.buckets, order=keys)
     ledger = PartitionedTable.open_or_start(spark, f"{checkpoint}/ledger", feed.schema, layout)
-    published = PartitionedTable.open_or_start(spark, table, CURRENT_RISK, replace(layout, key=keys))
+    keyed = replace(layout, key=keys)
+    published = PartitionedTable.open_or_start(spark, table, CURRENT_RISK, keyed)
 
     def publish(batch: DataFrame, number: int) -> None:
         feeds.record(ledger, batch.distinct(), number, settings.stream)
