@@ -44,6 +44,7 @@ class LeakRule:
     A term of a retrieved item is shared if it lies in a run of ``run_terms`` that the text around
     the passages has too. The item is verified if ``min_overlap`` of it is shared, or that much of a
     question that is long enough to be indexed apart from its answer, or ``sure_terms`` in all.
+    Fewer than ``least_terms`` happen by chance, and count only if they are the whole item.
     """
 
     part_terms: int = 32
@@ -51,6 +52,7 @@ class LeakRule:
     min_score: float = 0.5
     run_terms: int = 4
     min_overlap: float = 0.6
+    least_terms: int = 8
     sure_terms: int = 13
     apart_terms: int = 12
     index_bytes: int = 16 << 20
@@ -122,9 +124,10 @@ class ItemIndex:
         sizes = [len(side) for side in sides]
         shared = [_shared_terms(side, surroundings, rule.run_terms) for side in sides]
         overlaps = [count / size if size else None for count, size in zip(shared, sizes)]
-        verified = sum(shared) >= min(rule.sure_terms, rule.min_overlap * sum(sizes)) or (
-            sizes[0] >= rule.apart_terms and overlaps[0] >= rule.min_overlap
-        )
+        holds_item = sum(shared) >= min(rule.sure_terms, rule.min_overlap * sum(sizes))
+        holds_question = sizes[0] >= rule.apart_terms and overlaps[0] >= rule.min_overlap
+        is_no_chance = sum(shared) >= min(rule.least_terms, sum(sizes))
+        verified = (holds_item or holds_question) and is_no_chance
         return self._ids[item], score, *overlaps, sum(shared), verified
 
     def match(self, texts: pa.Array) -> list[list[tuple]]:
