@@ -168,7 +168,7 @@ def question_and_answer(text: Column) -> list[Column]:
 
 
 def _matches(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    if "question" not in items.columns:
+    if not {"question", "answer"} <= set(items.columns):
         items = items.select("item_id", *question_and_answer(F.col("text").cast("string")))
     sides = whole_text("question"), whole_text("answer")
     items = materialize(items.select(F.col("item_id").cast("long"), *sides).distinct(), "items")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import (
     backoff,
+    chat,
     decontamination,
     mixing,
     near_duplicates,
@@ -54,6 +55,11 @@ def warc_revisits(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every turn of every conversation as marked segments, with loss on the assistant's text."""
+    return chat.format_turns(read_table(spark, sf_dir, "conversations"))
+
+
 def adaptive_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality counts, and whether it is usual for its language and source."""
     return quality.assess_quality(read_table(spark, sf_dir, "documents"))
