@@ -20,7 +20,8 @@ from tickloom.llm.group_links import BLOCK_ROWS, spanning_links
 from tickloom.llm.joins import broadcast_if_small
 from tickloom.sources.scratch import materialize
 
-_KEYS_PER_TASK = 1_000_000
+# A task combines this many keys in memory. Beyond the most tasks, each takes more and spills.
+_KEYS_PER_TASK, _MAX_TASKS = 1_000_000, 200_000
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def hamming_clusters(
     items = signatures.select("id", F.col("signature").alias("item"))
     for errors in range(index.errors + 1):
         n_keys = n_signatures * index.chunks * comb(index.width, errors)
-        spread = signatures.repartition(max(cores, n_keys // _KEYS_PER_TASK), "id")
+        spread = signatures.repartition(max(cores, min(n_keys // _KEYS_PER_TASK, _MAX_TASKS)), "id")
         labelled = spread.join(broadcast_if_small(clusters), "id", "left")
         cluster = F.coalesce("root", "id")
         buckets = _chunk_keys(labelled, index, errors).groupBy("group")

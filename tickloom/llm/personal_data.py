@@ -171,7 +171,7 @@ def _covered_up_to(spans: Column) -> Column:
 def choose_spans(candidates: Column, classifier: SpanClassifier, min_chance: float) -> Column:
     """All base spans, and those that the classifier accepts unless an earlier one holds them."""
 
-    def judge(candidate: Column) -> Column:
+    def as_span(candidate: Column) -> Column:
         return F.struct(
             F.lit([shape.kind for shape in SHAPES])[candidate["shape"]].alias("kind"),
             candidate["start"].alias("start"),
@@ -186,8 +186,8 @@ def choose_spans(candidates: Column, classifier: SpanClassifier, min_chance: flo
 
         return _let(_covered_up_to(spans), beyond)
 
-    judged = F.transform(candidates, judge)
-    accepted = F.filter(judged, lambda span: span["base"] | (span["chance"] >= min_chance))
+    scored = F.transform(candidates, as_span)
+    accepted = F.filter(scored, lambda span: span["base"] | (span["chance"] >= min_chance))
     return _let(accepted, outermost)
 
 
