@@ -24,7 +24,6 @@ from tickloom.sources.scratch import materialize
 _STRATUM = ("source", "stratum")
 _STRATA_PER_E_FOLD = 32
 _STEPS_PER_JOB, _MAX_JOBS = 6, 20
-_LANE_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -165,14 +164,21 @@ def _extra_copies(strata: DataFrame) -> DataFrame:
     return quotas.select("source", F.inline("quotas")).where(F.col("wanted") > 0)
 
 
-def _locate(sized: DataFrame, quotas: DataFrame, by: str) -> DataFrame:
-    """Find the value of ``by`` at which each quota runs out, and what is then left of the quota."""
-    keys = [name for name in quotas.columns if name != "wanted"]
-    quotas = broadcast_if_small(materialize(quotas, "quotas"))
-    counts = join_with_nulls(sized, quotas, keys).groupBy(*keys, "wanted", by).count()
-    before = F.sum("count").over(Window.partitionBy(*keys).orderBy(by)) - F.col("count")
-    left = counts.withColumn("wanted", F.col("wanted") - before)
-    return left.where(F.col("wanted").between(1, F.col("count"))).drop("count")
+def _last_draws(sized: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The draw at which each stratum's quota runs out.
+
+    It is narrowed down by its first byte, its first two and then all, so no task ranks a stratum.
+    """
+    keys = list(_STRATUM)
+    for name, bits in (("first_byte", 8), ("first_bytes", 16), ("last_draw", 64)):
+        sized = sized.withColumn(name, F.shiftright("draw", 64 - bits))
+        candidates = join_with_nulls(sized, broadcast_if_small(materialize(quotas, "quotas")), keys)
+        counts = candidates.groupBy(*keys, "wanted", name).count()
+        before = F.sum("count").over(Window.partitionBy(*keys).orderBy(name)) - F.col("count")
+        left = counts.withColumn("wanted", F.col("wanted") - before)
+        quotas = left.where(F.col("wanted").between(1, F.col("count"))).drop("count")
+        keys.append(name)
+    return quotas.select(*_STRATUM, "last_draw")
 
 
 def _plan(sized: DataFrame, weights: DataFrame | Sequence[float], rule: MixRule) -> DataFrame:
@@ -183,11 +189,7 @@ def _plan(sized: DataFrame, weights: DataFrame | Sequence[float], rule: MixRule)
     sources = strata.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(_with_weights(sources, weights), rule)
     rated = balance(join_with_nulls(strata, targets, ["source"]), rule)
-
-    # The winning draw is first narrowed to a lane, so no task ranks a whole stratum.
-    in_lanes = sized.withColumn("lane", F.shiftright("draw", 64 - _LANE_BITS))
-    last = _locate(in_lanes, _locate(in_lanes, _extra_copies(rated), "lane"), "draw")
-    last = last.select(*_STRATUM, F.col("draw").alias("last_draw"))
+    last = _last_draws(sized, _extra_copies(rated))
     rates = rated.select(*_STRATUM, "source_size", "target", "rate")
     return broadcast_if_small(materialize(join_with_nulls(rates, last, _STRATUM, "left"), "mix"))
 
