@@ -84,6 +84,25 @@ def test_the_next_change_completes_one_that_stopped(spark, table):
     assert sorted(value for _, value in rows_of(table.read())) == [1, 2, 3, 4, 5, 6]
 
 
+def test_the_newest_version_of_a_key_counts_and_compaction_drops_the_rest(spark, table, tmp_path):
+    layout = Layout("date", buckets=1, key=["date"])
+    keyed = PartitionedTable.open_or_start(spark, str(tmp_path / "keyed"), SCHEMA, layout)
+    keyed.upsert(frame(spark, [(day(0), 9), (day(1), 2)], SCHEMA))
+    for compact, stored_rows in ((False, 3), (True, 2)):
+        keyed.upsert(frame(spark, [(day(0), stored_rows)], SCHEMA), compact)
+        assert_same_rows(keyed.read(), [(day(0), stored_rows), (day(1), 2)])
+        assert spark.read.parquet(keyed.path).count() == stored_rows
+    with pytest.raises(ValueError, match="without a key"):
+        table.upsert(table.no_rows())
+
+
+@pytest.mark.parametrize("count", [0, 2, 5000])
+def test_few_and_many_keys_are_looked_up_alike(spark, table, count):
+    wanted = frame(spark, [(day(number),) for number in range(1, count)], "date date")
+    expected = [row for row in rows_of(table.read()) if day(1) <= row[0] < day(count)]
+    assert_same_rows(table.look_up(wanted), expected)
+
+
 def test_other_data_is_never_taken_over(spark, tmp_path):
     write_parquet(tmp_path / "theirs.parquet", [(day(0), 1)], SCHEMA)
     with pytest.raises(FileExistsError):

@@ -34,7 +34,7 @@ _PENDING_PARTS = f"{_PENDING}/partitions.json"
 _VERSION = "version"
 
 # Up to so many keys are named in a filter, with which Parquet skips all that lies between them.
-_MAX_NAMED_KEYS = 1000
+_MAX_NAMED_KEYS = 200
 
 
 @dataclass(frozen=True)
@@ -171,6 +171,8 @@ class PartitionedTable:
 
     def upsert(self, rows: DataFrame, compact: bool = False) -> None:
         """Append new versions of keys. With ``compact``, their partitions lose all older ones."""
+        if not self.layout.key:
+            raise ValueError(f"{self.path} was stored without a key; start a new table")
         newer = rows.withColumn(_VERSION, F.lit(time.time_ns()))
         if compact:
             self.rewrite(newer, lambda stored: self._newest(stored.unionByName(newer)))
