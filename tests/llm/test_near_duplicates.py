@@ -55,13 +55,15 @@ def test_the_join_misses_no_pair_within_the_radius(spark):
 
 
 def test_a_crowd_of_close_copies_costs_a_link_each(spark):
-    index = MultiIndex(chunks=2, width=2)
-    rows = [(7, number, bytes([0, 0, number % 256, number // 256])) for number in range(3000)]
-    rows += [(7, 5000, b"\1\1\5\77"), (7, 5001, b"\1\2\6\76"), (7, 5002, b"\1\3\7\75")]
-    members = frame(spark, rows, "group long, id long, item binary")
+    index = MultiIndex(chunks=2, width=3)
+    copies = [(7, n, bytes([0, 0, 0, 0, n % 256, n // 256])) for n in range(10, 3010)]
+    # The first id is a stranger, the second is close to a single copy, the third to the second.
+    others = [(7, 0, b"\x09" * 6), (7, 1, b"\1\1\1\0\5\7"), (7, 2, b"\1\1\1\1\5\7")]
+    members = frame(spark, others + copies, "group long, id long, item binary")
     links = rows_of(spanning_links(members, index.within_radius, block_rows=100))
-    assert len(links) < 1.1 * len(rows)
-    assert set(components([row[1] for row in rows], links).values()) == {0}
+    assert len(links) < 1.01 * len(copies)
+    labels = components([row[1] for row in others + copies], links)
+    assert labels.pop(0) == 0 and set(labels.values()) == {1}
 
 
 def test_signature_distance_estimates_the_similarity():

@@ -17,26 +17,59 @@ Similarity = Callable[[Sequence[bytes], Sequence[bytes]], np.ndarray]
 
 BLOCK_ROWS = 512
 _BLOCK_BYTES = 8 << 20
+_HUBS = 64
 _TILE = ("group", "low", "high")
 
 
-def _compare_with_pivots(members: DataFrame, crowded: DataFrame, similar: Similarity) -> DataFrame:
-    """The members of crowded groups; ``in_core`` says whether one is similar to the pivot."""
-    pivots = members.join(crowded, ["group", "id"], "left_semi").select("group", "id", "item")
-    pivots = broadcast_if_small(materialize(pivots.toDF("group", "pivot", "pivot_item"), "pivots"))
+def _choose_hubs(samples: DataFrame, similar: Similarity) -> DataFrame:
+    """Of the largest connected part of each group's sample, the members with the most links."""
+
+    def choose(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, of_group in groupby(rows, lambda row: row[0]):
+            sample = list(of_group)
+            items, labels, forest = [row[-1] for row in sample], np.arange(len(sample)), Forest()
+            is_linked = similar(items, items)
+            forest.add(*np.nonzero(is_linked))
+            labels.put(*forest.drain())
+            largest = np.flatnonzero(labels == np.bincount(labels).argmax())
+            ranking = np.argsort(-is_linked[largest].sum(axis=1), kind="stable")
+            yield from (sample[at] for at in largest[ranking[:_HUBS]])
+
+    ordered = samples.repartition("group", "block").sortWithinPartitions("group", "id")
+    fields = "group long, blocks long, id long, item binary"
+    return map_rows(ordered.select("group", "blocks", "id", "item"), choose, fields, _HUBS)
 
-    def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *member, item, pivot_item in rows:
-            yield *member, item, bool(similar([item], [pivot_item])[0, 0])
 
-    paired = members.join(pivots, "group").select("group", "id", "pivot", "item", "pivot_item")
-    fields = "group long, id long, pivot long, item binary, in_core boolean"
-    return materialize(map_rows(paired, compare, fields, batch_rows=64), "crowded-groups")
+def _find_cores(members: DataFrame, crowded: DataFrame, similar: Similarity) -> DataFrame:
+    """The members of crowded groups. Those similar to a hub get the first hub's id as ``core``."""
+    dealt = members.join(crowded, "group").withColumn("block", F.pmod(F.hash("id"), "blocks"))
+    hubs = materialize(_choose_hubs(dealt.where(F.col("block") == 0), similar), "hubs")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    visitors = hubs.repartition(_HUBS, "id").withColumn("block", every_block)
+    visitors = visitors.withColumn("is_hub", F.lit(True))
+
+    def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (group, _), block in groupby(rows, lambda row: row[:2]):
+            own, visiting = {}, {}
+            for *_, member, item, is_hub in block:
+                (visiting if is_hub else own)[member] = item
+            in_core = [False] * len(own)
+            if own and visiting:
+                in_core = similar(list(own.values()), list(visiting.values())).any(axis=1)
+            core = min(visiting, default=None)
+            for (member, item), is_inside in zip(own.items(), in_core):
+                yield group, member, item, core if is_inside else None
+
+    blocks = dealt.unionByName(visitors, allowMissingColumns=True)
+    blocks = blocks.select("group", "block", "id", "item", "is_hub").repartition("group", "block")
+    fields = "group long, id long, item binary, core long"
+    marked = map_rows(blocks.sortWithinPartitions("group", "block"), compare, fields, _HUBS)
+    return materialize(marked, "crowded-groups")
 
 
 def _tile_crowds(marked: DataFrame, load: Column) -> DataFrame:
     """Deal members into blocks, and send each block to a tile with every block it has to meet."""
-    in_core = F.col("in_core")
+    in_core = F.isnotnull("core")
     blocks = marked.groupBy("group").agg(
         F.ceil(F.sum(F.when(in_core, 0).otherwise(load))).alias("outer"),
         F.ceil(F.sum(F.when(in_core, load).otherwise(0))).alias("inner"),
@@ -77,20 +110,21 @@ def spanning_links(
     """Links that connect whatever the similar pairs within each group connect.
 
     ``members`` has a ``group``, an ``id`` and a binary ``item``. A group that fits one block is
-    compared in one piece. In a crowded group, the members similar to a pivot form a core, whose
-    inner pairs can add nothing. The others meet each other and the core block by block, in many
-    tasks. A crowd of close copies thus costs linear time, and no pair that matters is left out.
+    compared in one piece. In a crowded group, one block serves as a sample in which to find hubs
+    that are connected. The members similar to any hub form a core, whose inner pairs can add
+    nothing. The others meet each other and the core block by block, in many tasks. A crowd of close
+    copies thus costs linear time, and no pair that matters is left out.
     """
     members = materialize(members.select("group", "id", "item"), "group-members")
     share_of_bytes = F.least(F.octet_length("item") / _BLOCK_BYTES, F.lit(0.5))
     load = F.greatest(F.lit(1 / block_rows), share_of_bytes)
-    sizes = members.groupBy("group").agg(F.min("id").alias("id"), F.sum(load).alias("load"))
-    crowded = materialize(sizes.where(F.col("load") > 1).drop("load"), "group-sizes")
+    sizes = members.groupBy("group").agg(F.ceil(F.sum(load)).alias("blocks"))
+    crowded = materialize(sizes.where(F.col("blocks") > 1), "group-sizes")
     first_block = [F.lit(0).cast("long").alias(name) for name in ("low", "high", "block")]
     tiles = members.select("group", *first_block, "id", "item")
     if crowded.isEmpty():
         return _link_tiles(tiles, similar)
     crowded = broadcast_if_small(crowded)
-    marked = _compare_with_pivots(members, crowded, similar)
+    marked = _find_cores(members, crowded, similar)
     tiles = tiles.join(crowded, "group", "left_anti").unionByName(_tile_crowds(marked, load))
-    return _link_tiles(tiles, similar).union(marked.where("in_core").select("id", "pivot"))
+    return _link_tiles(tiles, similar).union(marked.select("id", "core").dropna())
