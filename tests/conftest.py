@@ -9,6 +9,8 @@ from tests.market import write_market
 from tests.odd_tables import write_odd_tables
 from tickloom.operators.ordered import MAX_GROUP_ROWS_SETTING
 
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # The tests run thousands of tiny jobs, which spend most of their time being compiled.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone far from UTC and off the full hour shows any result that depends on the zone.
