@@ -3,9 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 
 Each stage is written as Parquet and read again by the next, so a lost executor costs only part of
-one stage. Odd rows fare as each operator describes: null and empty texts go in the first stage,
-rows that repeat a ``doc_id`` become one in the second, rows without one pass through, further
-columns are carried along up to the last stage, and an empty table stays empty throughout.
+one stage. All stages work on whole texts and leave an empty table empty. All but the last carry
+further columns along, whatever their names.
 """
 
 import argparse
@@ -18,28 +17,45 @@ from tickloom.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive, or unusual for their language and source."""
+    """Drop documents that are too short, repetitive, or unusual for their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own, a value on a threshold
+    stays, and repeated rows share their fate.
+    """
     return quality.drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles agree to 80 percent."""
+    """Keep the first document of each group whose five-word shingles agree to 80 percent.
+
+    Rows that repeat a ``doc_id`` become one. Rows without one, and texts without a word, all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs, near_duplicates.AT_80_PERCENT)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the table ``benchmark``."""
+    """Drop documents that hold an item of the table ``benchmark``.
+
+    Each row goes by its own text, whatever its ``doc_id``. Null and empty texts stay.
+    """
     items = read_table(spark, sf_dir, "benchmark").select("item_id", "text")
     return decontamination.drop_contaminated(docs, items)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their weights. Copies keep their id."""
+    """Leave out or repeat documents until the sources have their weights. Copies keep their id.
+
+    Null and empty texts go. A null source is a source, and repeated rows get equally many copies.
+    """
     return mixing.mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every copy as token ids, and return its place, length and checksum in the files."""
+    """Write every copy as token ids, and return its place, length and checksum in the files.
+
+    A null or empty text is the end id alone. Rows without ``doc_id`` come first, and rows that
+    share one lie side by side.
+    """
     return export_and_audit(docs)
 
 

@@ -57,6 +57,23 @@ def test_an_empty_table_passes_through_all_stages(spark, tables):
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
 
 
+@pytest.mark.parametrize("rows", [[], [(None, None, None, None)] * 2], ids=["empty", "all_null"])
+def test_the_reports_on_tables_without_any_text(spark, tables, rows):
+    documents(spark, rows).write.parquet(f"{tables}/documents.parquet")
+    reports = {
+        queries.adaptive_quality: (None, 0, 0, 0, 0, 0, True, False, "base"),
+        queries.near_duplicate_components: (None, 0, None, True),
+        queries.entropy_balanced_mix: (None, 0, 0, 0.0, 0, None, 0.0, 0),
+        queries.token_counts: (None, 0, 0, False, 0),
+        queries.backoff_scores: (None, 0, 0.0, 0, 0, None),
+    }
+    for query, row in reports.items():
+        assert rows_of(query(spark, tables)) == [row] * len(rows)
+    assert queries.benchmark_leaks(spark, tables).isEmpty()
+    written = rows_of(queries.huffman_token_files(spark, tables).select("start", "n_tokens"))
+    assert sorted(written) == [(start, 1) for start in range(len(rows))]
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

@@ -136,7 +136,7 @@ def score_documents(
 
     Whole texts count, however long. A null or empty text scores 0 and has a null perplexity. Every
     row is a document of its own, also with a repeated or null ``doc_id``, so copies vouch for each
-    other. An empty table gives an empty result.
+    other. Further columns are ignored, whatever their names. An empty table gives an empty result.
     """
     is_counted = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
     texts = docs.select(document_id(), is_counted.alias("counted"), whole_text())

@@ -65,7 +65,7 @@ def format_turns(
 
     Turns go by ``turn``, nulls last, and ties by role and text. Repeated rows are all turns. A null
     role or text is empty, and long texts stay whole. Rows without ``conv_id`` are one conversation.
-    An empty table gives an empty result.
+    Further columns are ignored, whatever their names. An empty table gives an empty result.
     """
     number = F.col("turn").cast("long")
     rows = turns.select(

@@ -196,8 +196,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     Every passage of every text is a query, and case and punctuation do not matter. Null texts are
     empty and hold nothing. The overlap of an empty question or answer is null. An item shorter than
     one run cannot be told from ordinary text and is never found. Repeated items count once, but
-    each row of ``docs`` is reported, whatever its ``doc_id``. If either table is empty, so is the
-    result.
+    each row of ``docs`` is reported, whatever its ``doc_id``. Further columns are ignored, whatever
+    their names. If either table is empty, so is the result.
     """
     return _matches(docs, items, rule).where("verified").drop("content_key", "verified")
 

@@ -210,7 +210,8 @@ def plan_mix(
 
     Sizes are those of whole texts. A null or empty text has size 0 and no copy. A null source is a
     source. Draws depend on ``doc_id``, text and seed alone, so reruns agree; exact repeats of a row
-    all count and get the same number of copies. An empty table gives an empty result.
+    all count and get the same number of copies. Further columns are ignored, whatever their names.
+    An empty table gives an empty result.
     """
     sized = materialize(_sized(docs, rule, "doc_id"), "sizes")
     taken = (F.col("copies") * F.col("size")).alias("taken")

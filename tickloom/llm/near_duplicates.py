@@ -161,7 +161,8 @@ def duplicate_components(
     are lower-cased, and whole texts count, however long. A text with fewer words than a shingle is
     one shingle. One that is null or has no word has none, links with nothing and is kept. Rows that
     share a ``doc_id`` are one document, with their greatest text. A row without ``doc_id`` cannot
-    be linked: it is kept, and its component is null. An empty table gives an empty result.
+    be linked: it is kept, and its component is null. Further columns are ignored, whatever their
+    names. An empty table gives an empty result.
     """
     return _components(_one_row_per_id(docs.select("doc_id", "text")), rule)
 

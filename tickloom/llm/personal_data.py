@@ -199,7 +199,8 @@ def find_personal_data(
     A span has ``kind``, ``start`` and exclusive ``end`` in code points, ``base`` and ``chance``.
     Spans go by start, and ties by the order of ``SHAPES``. Whole texts are searched, in time close
     to linear. A null or empty text has no spans. Rows are independent, whatever their ``doc_id``,
-    and repeated ones all count in training. An empty table gives an empty result.
+    and repeated ones all count in training. Further columns are ignored, whatever their names. An
+    empty table gives an empty result.
     """
     proposed = materialize(propose_spans(docs, keep_text), "proposed-spans")
     spans = choose_spans(F.col("candidates"), train_classifier(proposed), min_chance)

@@ -135,8 +135,9 @@ def prefix_tables(
 
     The table is the compressed count after each code point; ``tokens_within`` and ``longest_fit``
     read it. The tokenizer must be byte-level BPE. Special tokens spelled out in a text count as
-    one, and none are added. A null text is empty and has no tokens. Time is linear in the length
-    of a text, also without white space. Rows are independent, whatever their ``doc_id``.
+    one, and none are added. A null text is empty and has no tokens. Time is linear in the length of
+    a text, also without white space. Rows are independent, whatever their ``doc_id``. Further
+    columns are ignored, whatever their names. An empty table gives an empty result.
     """
     definition = read_tokenizer(tokenizer_path)
     if not is_plain_byte_bpe(definition):

@@ -172,8 +172,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     Documents that fail the base rules do not shape the thresholds. A null or empty text has no
     words and fails. A null language or source is a group like any other. A value on a fence is
-    kept. Each row is counted and judged, also with a repeated or null ``doc_id``. An empty table
-    gives an empty result.
+    kept. Each row is counted and judged, also with a repeated or null ``doc_id``. Further columns
+    are ignored, whatever their names. An empty table gives an empty result.
     """
     return _verdicts(docs, rules).select("doc_id", *_COUNTS, "base_failed", "kept", "reason")
 

@@ -126,7 +126,8 @@ def write_token_files(
 
     One code, made from the counts of all ids, serves all files. ``tokens`` is read more than once.
     Every row is written: those without ``doc_id`` first, and those that share one side by side,
-    shortest first. Null ids are none. An empty table gives an empty manifest and no file.
+    shortest first. Null ids are none. Further columns are ignored, whatever their names. An empty
+    table gives an empty manifest and no file.
     """
     spark = tokens.sparkSession
     folder = new_folder(spark, path)

@@ -99,8 +99,8 @@ def write_archives(
 
     A null payload is empty, and a long one is stored whole. A null URL is ``about:blank``. A null
     ``page_id`` counts as the largest and is left out of the header. Ties go to the earliest time
-    and then the smallest URL. An exact repeat of a row repeats its record. An empty table gives a
-    folder without archives.
+    and then the smallest URL. An exact repeat of a row repeats its record. Further columns are
+    ignored, whatever their names. An empty table gives a folder without archives.
     """
     spark, now = pages.sparkSession, datetime.now(UTC)
     folder = new_folder(spark, path)
