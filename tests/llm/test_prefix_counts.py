@@ -27,7 +27,7 @@ def _every_prefix(tokenizer, text: str) -> list[int]:
 
 @pytest.fixture(scope="module")
 def small_cache(tokenizer) -> PieceCache:
-    return PieceCache(prefix_counts.PrefixCounter(tokenizer).steps, capacity=2000)
+    return PieceCache(prefix_counts.PrefixCounter(tokenizer).steps, slot_bits=7)
 
 
 @settings(max_examples=600, deadline=None, database=None)

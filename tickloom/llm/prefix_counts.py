@@ -27,13 +27,7 @@ from tickloom.llm.batches import (
     unpack,
     whole_text,
 )
-from tickloom.llm.tokenizing import (
-    PIECE_SLICE_BYTES,
-    PieceCache,
-    is_plain_byte_bpe,
-    per_worker,
-    read_tokenizer,
-)
+from tickloom.llm.tokenizing import PieceCache, is_plain_byte_bpe, per_worker, read_tokenizer
 
 # Byte-level vocabularies spell the bytes that are invisible in Latin-1 with letters from U+0100 on.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -158,7 +152,7 @@ def prefix_tables(
     kept = [whole_text()] if keep_text else []
     texts = docs.select(document_id(), *kept, whole_text().alias("input"))
     fields = "n_bytes long, n_tokens long, prefix_table binary"
-    return derive(texts, "input", tabulate, fields, PIECE_SLICE_BYTES)
+    return derive(texts, "input", tabulate, fields)
 
 
 def counts_of(prefix_table: bytes) -> np.ndarray:

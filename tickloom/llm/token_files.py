@@ -34,6 +34,7 @@ from tickloom.sources.tables import read_parquet
 _MAGIC = b"TKH1"
 _FILE_HEADER, _SEGMENT_HEADER = "<4sII", "<IIIQ"
 _ENCODE_SLICE_BYTES = 1 << 20
+_FAST_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def count_ids(tokens: DataFrame, dtype: np.dtype) -> np.ndarray:
@@ -158,7 +159,7 @@ def export_tokens(
     A null or empty text is ``end_id`` alone.
     """
     tokens, dtype = tokenize(docs, tokenizer_path, end_id)
-    stored = materialize(tokens, "token-ids", compression="zstd")
+    stored = materialize(tokens, "token-ids", **_FAST_ZSTD)
     return write_token_files(stored, dtype, path, **layout)
 
 

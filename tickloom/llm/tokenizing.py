@@ -1,7 +1,7 @@
 """Turning texts into token ids with the ``tokenizers`` library, asking it once per distinct piece.
 
 Byte-level BPE never merges across the boundaries of its pre-tokenizer. Texts are cut at such
-boundaries into pieces of about a word, and each worker remembers the pieces it meets most. The ids
+boundaries into pieces of about a word, and each worker remembers the pieces it has met. The ids
 equal those of the whole text, at a fraction of the cost.
 """
 
@@ -9,22 +9,26 @@ import json
 import os
 from collections.abc import Callable
 from functools import partial
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tickloom.llm.batches import derive, document_id, offsets_of, to_binary, to_ragged, whole_text
+from tickloom.llm.words import MIXER, extend
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Each slice is matched against the whole cache, so slices are larger than elsewhere.
-PIECE_SLICE_BYTES = 8 << 20
-_CACHE_BYTES = 24 << 20
+# Pieces of so many bytes seldom recur. Of shorter ones, masks pick the first and the further bytes.
+_TOO_LONG = 16
+_HEAD_MASKS = np.array([256 ** min(n, 8) - 1 for n in range(_TOO_LONG + 1)], np.uint64)
+_TAIL_MASKS = np.array([256 ** min(max(n - 8, 0), 7) - 1 for n in range(_TOO_LONG + 1)], np.uint64)
+
+# The library is fastest on short phrases, so new pieces are joined wherever that is safe.
+_PIECES_PER_PHRASE = 24
 
 # A piece may begin at white space after any other character, or at punctuation after a letter.
 _SPACE, _PUNCTUATION = b" \t\n\r", b'.,;:!?)"#$%&*'
@@ -83,9 +87,8 @@ def per_worker[T](
     return built
 
 
-def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts in a row, and the offsets at which each text's pieces begin."""
-    data, offsets = to_ragged(texts)
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Flag the positions in UTF-8, up to its end, that no token can span."""
     raw = data.tobytes()
     begins = np.frombuffer(raw.translate(_BEGINS), np.uint8)
     precedes = np.frombuffer(raw.translate(_PRECEDES), np.uint8)
@@ -94,47 +97,61 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # The UTF-8 of all white space beyond ASCII starts with C2 or with E1 to E3.
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    return is_cut
+
+
+def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts in a row, and the offsets at which each text's pieces begin."""
+    data, offsets = to_ragged(texts)
+    is_cut = _safe_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return to_binary(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def _as_numbers(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit numbers per piece: its first 15 bytes, and in the last its length up to 16."""
+    data, offsets = to_ragged(pieces)
+    eight_bytes = np.ndarray(len(data) + 8, "<u8", np.pad(data, (0, 16)), strides=1)
+    starts, lengths = offsets[:-1], np.minimum(np.diff(offsets), _TOO_LONG)
+    heads = eight_bytes[starts] & _HEAD_MASKS[lengths]
+    tails = eight_bytes[starts + 8] & _TAIL_MASKS[lengths]
+    return heads, tails | lengths.view(np.uint64) << np.uint64(56)
+
+
 class PieceCache:
-    """Applies a function from pieces to lists of numbers, remembering the most used results."""
+    """Applies a function from pieces to lists of numbers, remembering the results of short pieces.
 
-    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], capacity: int = _CACHE_BYTES):
-        self._compute, self._capacity = compute, capacity
-        self._pieces = pa.array([], pa.binary())
-        self._results = compute(self._pieces)
-        self._uses = np.zeros(0, np.int64)
+    Each piece has one slot, which holds it until another takes its place.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], slot_bits: int = 21):
+        self._compute, self._shift = compute, np.uint64(64 - slot_bits)
+        self._results = compute(pa.array([], pa.binary()))
+        # A slot is the two numbers of its piece and the row of its result, or else all zero.
+        self._slots = np.zeros((1 << slot_bits, 3), np.uint64)
 
     def expand(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of each text's pieces one after the other, as a ragged array."""
         pieces, offsets = cut_pieces(texts)
-        coded = pieces.dictionary_encode()
-        slots, codes = self._slots(coded.dictionary), coded.indices.to_numpy()
-        results = self._results.take(slots).take(codes)
-        self._uses[slots] += np.bincount(codes, minlength=len(slots))
-        while self._pieces.nbytes + self._results.nbytes > self._capacity and len(self._uses):
-            self._forget_rarest()
+        rows = self._rows_of(pieces)
+        results = self._results.take(rows)
+        if len(self._results) > len(self._slots) or self._results.nbytes > self._slots.nbytes:
+            self._slots[:] = 0
+            self._results = self._compute(pieces[:0])
         return results.values.to_numpy(), results.offsets.to_numpy()[offsets].astype(np.int64)
 
-    def _slots(self, distinct: pa.Array) -> np.ndarray:
-        asked = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
-        slots = np.full(len(distinct), -1)
-        slots[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unknown = np.flatnonzero(slots < 0)
-        slots[unknown] = len(self._pieces) + np.arange(len(unknown))
-        new = distinct.take(unknown)
-        self._results = pa.concat_arrays([self._results, self._compute(new)])
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._uses = np.pad(self._uses, (0, len(new)))
-        return slots
-
-    def _forget_rarest(self) -> None:
-        kept = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) * 3 // 4])
-        self._pieces, self._results = self._pieces.take(kept), self._results.take(kept)
-        self._uses = self._uses[kept]
+    def _rows_of(self, pieces: pa.Array) -> np.ndarray:
+        heads, tails = _as_numbers(pieces)
+        places = (extend(heads, tails) * MIXER >> self._shift).view(np.int64)
+        held_heads, held_tails, rows = self._slots.take(places, axis=0).T
+        missed = np.flatnonzero((held_heads != heads) | (held_tails != tails))
+        new = pieces.take(missed).dictionary_encode()
+        rows[missed] = len(self._results) + new.indices.to_numpy()
+        self._results = pa.concat_arrays([self._results, self._compute(new.dictionary)])
+        kept = missed[tails[missed] >> np.uint64(56) < _TOO_LONG]
+        self._slots[places[kept]] = np.column_stack([heads[kept], tails[kept], rows[kept]])
+        return rows
 
 
 def _by_pieces(dtype: np.dtype, tokenizer: Tokenizer) -> Callable:
@@ -143,14 +160,16 @@ def _by_pieces(dtype: np.dtype, tokenizer: Tokenizer) -> Callable:
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
     for number, token in tokenizer.get_added_tokens_decoder().items():
         token_bytes[number] = len(token.content.encode())
-    encode = partial(tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
 
     def encode_pieces(pieces: pa.Array) -> pa.ListArray:
-        strings = pieces.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = (encode([some])[0].ids for some in batched(strings, 256))
-        ids = np.fromiter(chain.from_iterable(encoded), dtype)
-        offsets = np.searchsorted(offsets_of(token_bytes[ids]), to_ragged(pieces)[1])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        data, offsets = to_ragged(pieces)
+        is_break = ~_safe_cuts(data)[offsets]
+        is_break[::_PIECES_PER_PHRASE] = True
+        phrases = to_binary(data, offsets[is_break]).cast(pa.string()).to_pylist()
+        ids = np.fromiter(chain.from_iterable(encode([text])[0].ids for text in phrases), dtype)
+        starts = np.searchsorted(offsets_of(token_bytes[ids]), offsets)
+        return pa.ListArray.from_arrays(starts.astype(np.int32), ids)
 
     return PieceCache(encode_pieces).expand
 
@@ -184,4 +203,4 @@ def tokenize(
         return [to_binary(ids, offsets)]
 
     texts = docs.select(document_id(), whole_text())
-    return derive(texts, "text", encode, "ids binary", PIECE_SLICE_BYTES), dtype
+    return derive(texts, "text", encode, "ids binary"), dtype
