@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # NumPy's temporaries take some tens of times the bytes of the text they describe.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def whole_text(name: str = "text") -> Column:
@@ -97,6 +97,8 @@ def slices(
             marks = np.linspace(0, ends[-1], ends[-1] // limit + 2)[1:-1]
             cuts = sorted({0, *np.searchsorted(ends, marks).tolist(), len(ends)})
             yield from (batch.slice(start, stop - start) for start, stop in pairwise(cuts))
+        # Workers outlive their tasks, and Arrow would keep what it has freed from the next one.
+        pa.default_memory_pool().release_unused()
 
 
 def derive(

@@ -33,7 +33,7 @@ from tickloom.sources.tables import read_parquet
 
 _MAGIC = b"TKH1"
 _FILE_HEADER, _SEGMENT_HEADER = "<4sII", "<IIIQ"
-_ENCODE_SLICE_BYTES = 1 << 20
+_ENCODE_SLICE_BYTES, _SEGMENT_BYTES = 1 << 20, 4 << 20
 _FAST_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
@@ -96,7 +96,7 @@ def _segment(rows: pa.RecordBatch) -> bytes:
 
 def _write_parts(encoded: DataFrame, folder: str, header: bytes) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = slices(batches, "code")
+        segments = slices(batches, "code", _SEGMENT_BYTES)
         first = next(segments, None)
         if first is None:
             return

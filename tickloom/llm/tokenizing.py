@@ -125,7 +125,7 @@ class PieceCache:
     Each piece has one slot, which holds it until another takes its place.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], slot_bits: int = 21):
+    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], slot_bits: int = 20):
         self._compute, self._shift = compute, np.uint64(64 - slot_bits)
         self._results = compute(pa.array([], pa.binary()))
         # A slot is the two numbers of its piece and the row of its result, or else all zero.
