@@ -38,12 +38,16 @@ def _replace_curves(daily: DataFrame, output: str) -> DataFrame:
 def _backtest(predictions: DataFrame, output: str, settings: Settings) -> DataFrame:
     daily, keys = _daily_portfolios(predictions, settings), run_keys(predictions)
     rules = replace(settings.backtest, **stated_periods(predictions, "future_return"))
-    with cached(backtest.compound(daily, keys)) as compounded:
+    compounded = backtest.compound(daily, keys)
+
+    def write_report() -> DataFrame:
+        # Its many measures take a while to plan, and the curves are being computed meanwhile.
         report = backtest.backtest_report(compounded, keys, rules)
+        return replace_csv(report, f"{output}/{RESULT_FILES['backtest']}")
+
+    with cached(compounded):
         stored, _ = run_together(
-            daily.sparkSession,
-            lambda: replace_csv(report, f"{output}/{RESULT_FILES['backtest']}"),
-            lambda: _replace_curves(compounded, output),
+            daily.sparkSession, write_report, lambda: _replace_curves(compounded, output)
         )
     return stored
 
