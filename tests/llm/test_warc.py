@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, write_files
-from tickloom.llm import warc
+from tickloom.llm import warc, warc_format
 
 PAGES = "page_id long, url string, payload binary, fetched_at timestamp"
 BODY = b"<p>\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\xff\x00" + "é".encode() * 40
@@ -88,6 +88,56 @@ def test_crawls_merge_into_one_archive_without_repeats(spark, tmp_path):
     assert_same_rows(merged, [(5, None, BODY), (6, 5, BODY), (None, 5, BODY)])
 
 
+def _foreign(kind: str, url: str, block: bytes = b"", **more: str) -> bytes:
+    fields = {"WARC-Type": kind, "WARC-Target-URI": url, "Content-Type": "application/http"}
+    named = {f"WARC-{name.replace('_', '-')}": value for name, value in more.items()}
+    return warc_format.encode_record(fields | named, block, 1)
+
+
+def test_revisits_of_other_crawlers_are_found_by_digest_or_else_by_record(spark, tmp_path):
+    head = b"HTTP/1.1 200 OK\r\n\r\n"
+    unchanged = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
+    first = [
+        _foreign("response", "page", head + BODY, Payload_Digest="sha1:PAGE", Record_ID="<1>"),
+        _foreign("response", "mirror", head + BODY, Payload_Digest="sha1:PAGE"),
+        _foreign("response", "blank", head, Payload_Digest="sha1:NONE"),
+    ]
+    second = [
+        _foreign("revisit", "by digest", Payload_Digest="SHA1:page"),
+        _foreign("revisit", "stale record", Payload_Digest="sha1:PAGE", Refers_To="<gone>"),
+        _foreign("revisit", "by record", Payload_Digest="md5:PAGE", Refers_To="<1>"),
+        _foreign("revisit", "304", Profile=unchanged, Payload_Digest="sha1:NONE", Refers_To="<1>"),
+        _foreign("revisit", "lost", Payload_Digest="sha1:OTHER"),
+    ]
+    write_files(tmp_path, {"a.warc.gz": b"".join(first), "b.warc.gz": b"".join(second)})
+    found = ["page", "mirror", "by digest", "stale record", "by record", "304"]
+    expected = [*((url, BODY) for url in found), ("blank", b""), ("lost", None)]
+    assert_same_rows(_resolved(spark, tmp_path).select("url", "payload"), expected)
+
+
+@pytest.mark.parametrize(
+    ("body", "payload"),
+    [
+        (b"3\r\n<p>\r\nA;x=y\r\n0\r\n\r\nhello\r\n0\r\n\r\n", b"<p>0\r\n\r\nhello"),
+        (b"<p>joined by the crawler", b"<p>joined by the crawler"),
+        (b"f" * 40 + b"\r\nno chunk", b"f" * 40 + b"\r\nno chunk"),
+    ],
+)
+def test_chunked_bodies_are_joined(body, payload):
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n" + body
+    assert warc_format.payload_of({"content-type": "application/http"}, block) == payload
+
+
+def test_damage_can_be_reported_and_costs_no_earlier_record(spark, tmp_path):
+    # The damage is made up: a file that ends early, one with wrong bytes, and one of plain text.
+    good, bad = _foreign("response", "good"), _foreign("response", "bad", BODY)
+    files = {"a": good + bad[:60], "b": good + bad[:10] + b"\xff" * 60, "c": b"text", "d": good}
+    folder = write_files(tmp_path, {f"{name}.warc.gz": data for name, data in files.items()})
+    records = warc.resolve_revisits(warc.read_archives(spark, folder, report_damage=True))
+    expected = [("response", "good")] * 3 + [("damaged", f"{name}.warc.gz") for name in "abc"]
+    assert_same_rows(records.select("record_type", F.substring_index("url", "/", -1)), expected)
+
+
 def test_an_empty_table_and_a_damaged_file(spark, tmp_path):
     assert warc.write_archives(frame(spark, [], PAGES), f"{tmp_path}/empty").isEmpty()
     assert _resolved(spark, tmp_path / "empty").isEmpty()

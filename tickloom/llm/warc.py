@@ -8,9 +8,11 @@ import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -27,8 +29,14 @@ from tickloom.sources.scratch import materialize
 _PAGE_ID_FIELD = "WARC-Page-ID"
 _RECORD_FIELDS = (
     "page_id long, url string, fetched_at string, record_id string, record_type string, "
-    "refers_to_record string, payload_digest string, payload_bytes long, payload binary"
+    "refers_to_record string, declared_digest string, payload_digest string, payload_bytes long, "
+    "payload binary"
 )
+_OWN = ("page_id", "url", "fetched_at", "record_type")
+_TAKEN = ("payload_digest", "payload_bytes", "payload")
+
+# What bad bytes raise. Other errors, such as a lost connection, are left to Spark's retries.
+_DAMAGE = (ValueError, EOFError, gzip.BadGzipFile, zlib.error)
 
 
 def _record_id(*identity: object) -> str:
@@ -134,52 +142,79 @@ def write_archives(
     return spark.read.parquet(f"{folder}/_manifest")
 
 
-def _decompressed(stream: pa.NativeFile, path: str) -> io.BufferedReader:
-    return io.BufferedReader(gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else stream)
+def _decompressed(stream: pa.NativeFile, path: str) -> BinaryIO:
+    return gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else io.BufferedReader(stream)
+
+
+def _read_file(path: str, with_payloads: bool) -> Iterator[tuple]:
+    with open_file(path) as stream:
+        for fields, block in warc_format.read_records(_decompressed(stream, path)):
+            kind, page_id = fields.get("warc-type"), fields.get(_PAGE_ID_FIELD.lower())
+            names = ("warc-target-uri", "warc-date", "warc-record-id")
+            header = int(page_id) if page_id else None, *map(fields.get, names), kind
+            declared = warc_format.declared_digest(fields)
+            if kind == "revisit":
+                yield *header, fields.get("warc-refers-to"), declared, None, None, None
+            elif kind == "response":
+                payload = warc_format.payload_of(fields, block)
+                measures = hashlib.sha256(payload).hexdigest(), len(payload)
+                yield *header, None, declared, *measures, payload if with_payloads else None
 
 
-def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, with_payloads: bool = True, report_damage: bool = False
+) -> DataFrame:
     """The response and revisit records of all ``.warc`` and ``.warc.gz`` files below a folder.
 
     Files are streamed, one to a task at a time. A response's size and SHA-256 are taken from its
-    payload; a revisit has neither until it is resolved. A damaged file is an error.
+    payload; a revisit has neither until it is resolved. A damaged file is an error. With
+    ``report_damage``, it gives its records up to the damage, and then a row of ``record_type``
+    "damaged" whose ``url`` is the file.
     """
     require_path(spark, path, "folder of web archives")
 
     def read(paths: Iterator[tuple]) -> Iterator[tuple]:
         for (file,) in paths:
-            with open_file(file) as stream:
-                for fields, block in warc_format.read_records(_decompressed(stream, file)):
-                    kind, page_id = fields.get("warc-type"), fields.get(_PAGE_ID_FIELD.lower())
-                    names = ("warc-target-uri", "warc-date", "warc-record-id")
-                    header = page_id and int(page_id), *map(fields.get, names), kind
-                    if kind == "revisit":
-                        yield *header, fields.get("warc-refers-to"), None, None, None
-                    elif kind == "response":
-                        payload = warc_format.payload_of(fields, block)
-                        measures = hashlib.sha256(payload).hexdigest(), len(payload)
-                        yield *header, None, *measures, payload if with_payloads else None
+            try:
+                yield from _read_file(file, with_payloads)
+            except _DAMAGE as error:
+                if not report_damage:
+                    raise ValueError(f"{file} is damaged: {error}") from error
+                yield None, file, None, None, "damaged", None, None, None, None, None
 
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = listing.load(path, pathGlobFilter="*.{warc,warc.gz}").select("path")
     return map_rows(files, read, _RECORD_FIELDS, batch_rows=64 if with_payloads else 4096)
 
 
+def _join_originals(revisits: DataFrame, responses: DataFrame, key: str) -> DataFrame:
+    """Add to each revisit what it takes from the first of the responses with its ``key``."""
+    wanted = broadcast_if_small(materialize(revisits.select(key).distinct(), "revisited-keys"))
+    original = F.struct(F.isnull("page_id"), F.col("page_id").alias("refers_to"), *_TAKEN)
+    visited = responses.join(wanted, key, "left_semi").groupBy(key).agg(F.min(original).alias("o"))
+    visited = visited.select(key, *(f"o.{name}" for name in ("refers_to", *_TAKEN)))
+    return revisits.join(broadcast_if_small(materialize(visited, "revisited")), key, "left")
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload, size and digest of the page that it ``refers_to``.
 
-    These stay null for a revisit whose response is not among the records. The result can go back
-    into ``write_archives``, to merge crawls into one archive with fresh headers and no repeats.
+    That is the response with the smallest ``page_id`` among those that declare the same payload
+    digest, by whatever algorithm, or else the response whose record the revisit names. Without
+    either among the records, these columns stay null. Every record gives one row, and an empty
+    table none. The result can go back into ``write_archives``, to merge crawls into one archive
+    with fresh headers and no repeats.
     """
     records = materialize(records, "warc-records")
-    own = ("page_id", "url", "fetched_at", "record_type")
-    taken = ("payload_digest", "payload_bytes", "payload")
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = records.where(F.col("record_type") == "response")
-    revisits = records.where(F.col("record_type") == "revisit")
-    revisits = revisits.select(F.col("refers_to_record").alias("record_id"), *own)
-    original = F.min(F.struct(F.col("page_id").alias("refers_to"), *taken)).alias("original")
-    visited = responses.join(revisits.select("record_id").distinct(), "record_id", "left_semi")
-    visited = visited.groupBy("record_id").agg(original).select("record_id", "original.*")
-    visited = broadcast_if_small(materialize(visited, "revisited"))
-    resolved = revisits.join(visited, "record_id", "left").drop("record_id")
-    return resolved.unionByName(responses.select(*own, *taken), allowMissingColumns=True)
+    named = F.col("refers_to_record").alias("record_id")
+    revisits = records.where(is_revisit).select(*_OWN, "declared_digest", named)
+    resolved = _join_originals(revisits, responses, "declared_digest")
+    unmatched = resolved.where(F.isnull("payload_digest")).select(*revisits.columns)
+    if not unmatched.isEmpty():
+        by_record = _join_originals(unmatched, responses, "record_id")
+        resolved = resolved.where(F.isnotnull("payload_digest")).unionByName(by_record)
+    others = records.where(~is_revisit).select(*_OWN, *_TAKEN)
+    resolved = resolved.select(*_OWN, "refers_to", *_TAKEN)
+    return resolved.unionByName(others, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """Single records of the WARC 1.1 format (ISO 28500)."""
 
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
@@ -10,6 +11,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # The characters that may stand in a URI unescaped, besides letters, digits and "_.-~".
 _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
 _GZIP = 16 + zlib.MAX_WBITS
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def header_uri(url: str | None) -> str:
@@ -51,7 +54,31 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, block
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """A body without its chunk marks. Some crawlers remove them but keep the header about them."""
+    chunks, position = [], 0
+    while mark := _CHUNK_SIZE.match(body, position):
+        stop = mark.end() + int(mark[1], 16)
+        if stop == mark.end():
+            return b"".join(chunks)
+        chunks.append(body[mark.end() : stop])
+        position = min(stop + 2, len(body))
+    return body
+
+
 def payload_of(fields: Mapping[str, str], block: bytes) -> bytes:
-    """The block without its HTTP head, if it has one."""
-    is_http = fields.get("content-type", "").startswith("application/http")
-    return block.partition(b"\r\n\r\n")[2] if is_http else block
+    """The block without its HTTP head and chunk marks, if it has any."""
+    if not fields.get("content-type", "").startswith("application/http"):
+        return block
+    head, _, body = block.partition(b"\r\n\r\n")
+    return _joined_chunks(body) if _CHUNKED.search(head) else body
+
+
+def declared_digest(fields: Mapping[str, str]) -> str | None:
+    """The digest of the page by the record's own word, as ``algorithm:value`` in lower case.
+
+    A "not modified" answer has none, as some crawlers state the digest of its empty body.
+    """
+    if fields.get("warc-profile", "").endswith("/server-not-modified"):
+        return None
+    return fields.get("warc-payload-digest", "").lower() or None
