@@ -2,9 +2,10 @@
 
 import os
 import zlib
-from itertools import accumulate, product
+from itertools import accumulate, combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, rows_of
 from tickloom.llm import token_files
-from tickloom.llm.batches import offsets_of
+from tickloom.llm.batches import offsets_of, owners
 from tickloom.llm.huffman import HuffmanCode, block_layout, code_lengths
 from tickloom.llm.tokenizing import tokenize
 
@@ -89,6 +90,47 @@ def test_wide_ids_are_stored_and_a_damaged_file_is_noticed(spark, tmp_path):
         read.collect()
 
 
+@pytest.fixture(scope="module")
+def numbered(spark, tmp_path_factory):
+    """Files in blocks of four whose ids equal their positions, with the document of each."""
+    folder, dtype = tmp_path_factory.mktemp("numbered") / "tokens", np.dtype("<u2")
+    offsets = offsets_of([1 + 5 * n % 11 for n in range(60)])
+    parts = np.split(np.arange(offsets[-1], dtype=dtype), offsets[1:-1])
+    tokens = frame(spark, enumerate(map(np.ndarray.tobytes, parts)), "doc_id long, ids binary")
+    files = token_files.write_token_files(tokens, dtype, str(folder), block_ids=4, ids_per_file=50)
+    return folder, files.orderBy("part").tail(1)[0], owners(offsets).tolist()
+
+
+@pytest.mark.parametrize(("start", "stop"), [(0, 1), (3, 205), (130, 10**12), (10**6, 10**7)])
+def test_a_range_of_positions_is_read_across_files(spark, numbered, start, stop):
+    folder, _, holders = numbered
+    read = sorted(rows_of(token_files.read_token_files(spark, str(folder), start, stop)))
+    assert all((first, n_tokens) == (ids[0], len(ids)) for _, first, n_tokens, ids in read)
+    assert [(at, row[0]) for row in read for at in row[3]] == list(enumerate(holders))[start:stop]
+
+
+def _ids_between(data: bytes, held: range, start: int, stop: int) -> list[int]:
+    file = token_files.TokenFile(pa.BufferReader(data), "file", held)
+    return [number for _, ids, _ in file.read(start, stop) for number in ids.tolist()]
+
+
+def test_every_range_of_a_file_of_several_segments(numbered):
+    folder, entry, holders = numbered
+    data, ids = (folder / entry.file).read_bytes(), list(range(entry.start, len(holders))) * 2
+    doubled = data + data[12 + len(holders) :]
+    for start, stop in combinations(range(len(ids) + 1), 2):
+        assert _ids_between(doubled, range(len(ids)), start, stop) == ids[start:stop]
+
+
+def test_a_wrong_bit_or_an_early_end_anywhere_is_noticed(numbered):
+    folder, entry, _ = numbered
+    data = (folder / entry.file).read_bytes()
+    for at in range(len(data)):
+        for damaged in (data[:at], data[:at] + bytes([data[at] ^ 1]) + data[at + 1 :]):
+            with pytest.raises(ValueError, match="^file "):
+                _ids_between(damaged, range(entry.n_tokens), 0, entry.n_tokens)
+
+
 def test_an_empty_table_gives_no_files(spark, tmp_path):
     folder = str(tmp_path / "tokens")
     assert token_files.export_tokens(documents(spark, []), folder, end_id=2).isEmpty()

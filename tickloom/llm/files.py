@@ -24,6 +24,11 @@ def open_file(path: str) -> pa.NativeFile:
     return system.open_input_stream(location, compression=None, buffer_size=1 << 20)
 
 
+def open_seekable(path: str) -> pa.NativeFile:
+    system, location = locate(path)
+    return system.open_input_file(location)
+
+
 @contextmanager
 def publish_file(path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name, and take the real one only when the file is complete.

@@ -4,9 +4,11 @@ A folder holds files ``part-NNNNNN.tokens``, each for one range of ids, and a Pa
 ``_manifest`` that says how many ids precede each file. The manifest is written last. All numbers
 are little-endian, and code words fill bytes from their highest bit.
 
-    file     "TKH1", u32 ids per block, u32 size of the alphabet, u8 code length per id, segments
-    segment  u32 documents, u32 leading ones without doc_id, u32 blocks, u64 bytes of code,
-             i64 doc_id per document, u32 ids per document, u64 bit offset per block, the code
+    file     head, segments
+    head     "TKH2", u32 ids per block, u32 size of the alphabet, u8 code length per id
+    segment  sizes, u32 CRC-32 of the file's head and these sizes and this body, body
+    sizes    u32 documents, u32 leading ones without doc_id, u32 blocks, u64 ids, u64 bytes of code
+    body     i64 doc_id per document, u32 ids per document, u64 bit offset per block, the code
 
 No block spans two documents, so any part of any document can be decoded without the rest.
 """
@@ -14,7 +16,7 @@ No block spans two documents, so any part of any document can be decoded without
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +26,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.llm.batches import document_id, offsets_of, owners, slices, to_binary, to_ragged
-from tickloom.llm.files import new_folder, open_file, publish_file
+from tickloom.llm.files import new_folder, open_seekable, publish_file
 from tickloom.llm.huffman import HuffmanCode, block_layout, code_lengths
 from tickloom.llm.tokenizing import tokenize
 from tickloom.sources.filesystem import qualified
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_parquet
 
-_MAGIC = b"TKH1"
-_FILE_HEADER, _SEGMENT_HEADER = "<4sII", "<IIIQ"
+_MAGIC = b"TKH2"
+_FILE_HEADER, _SEGMENT_SIZES = "<4sII", "<IIIQQ"
+_LAST_POSITION = 2**63 - 1
 _ENCODE_SLICE_BYTES, _SEGMENT_BYTES = 1 << 20, 4 << 20
 _FAST_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
@@ -81,17 +84,23 @@ def _encode(
     return tokens.mapInArrow(encode, fields)
 
 
-def _segment(rows: pa.RecordBatch) -> bytes:
+def _checksum(head: bytes, sizes: bytes, body: bytes) -> bytes:
+    return zlib.crc32(body, zlib.crc32(head + sizes)).to_bytes(4, "little")
+
+
+def _segment(rows: pa.RecordBatch, head: bytes) -> bytes:
     data, byte_offsets = to_ragged(rows["code"])
     checkpoints, block_offsets = to_ragged(rows["checkpoints"], np.int64)
+    lengths = rows["n_tokens"].to_numpy()
     arrays = (
         rows["doc_id"].fill_null(0).to_numpy().astype("<i8"),
-        rows["n_tokens"].to_numpy().astype("<u4"),
+        lengths.astype("<u4"),
         (checkpoints + 8 * byte_offsets[owners(block_offsets)]).astype("<u8"),
         data,
     )
-    sizes = len(rows), rows["doc_id"].null_count, len(checkpoints), len(data)
-    return struct.pack(_SEGMENT_HEADER, *sizes) + b"".join(array.tobytes() for array in arrays)
+    counts = len(rows), rows["doc_id"].null_count, len(checkpoints), lengths.sum(), len(data)
+    sizes, body = struct.pack(_SEGMENT_SIZES, *counts), b"".join(map(np.ndarray.tobytes, arrays))
+    return sizes + _checksum(head, sizes, body) + body
 
 
 def _write_parts(encoded: DataFrame, folder: str, header: bytes) -> DataFrame:
@@ -104,7 +113,7 @@ def _write_parts(encoded: DataFrame, folder: str, header: bytes) -> DataFrame:
         with publish_file(f"{folder}/{name}") as stream:
             stream.write(header)
             for rows in chain([first], segments):
-                stream.write(_segment(rows))
+                stream.write(_segment(rows, header))
                 n_docs += len(rows)
                 n_tokens += int(rows["n_tokens"].to_numpy().sum())
             n_bytes = stream.tell()
@@ -163,25 +172,59 @@ def export_tokens(
     return write_token_files(stored, dtype, path, **layout)
 
 
-def read_segments(path: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """The ``doc_id`` values of each segment of one file, with their ids as a ragged array."""
-    with open_file(path) as stream:
-
-        def read(dtype: str, count: int) -> np.ndarray:
-            return np.frombuffer(stream.read(count * np.dtype(dtype).itemsize), dtype, count)
+class TokenFile:
+    """One open file, whose ids have the positions ``held`` among the ids of its folder."""
 
+    def __init__(self, stream: pa.NativeFile, name: str, held: range):
+        self._stream, self._name, self._held = stream, name, held
         header = stream.read(struct.calcsize(_FILE_HEADER))
-        if not header.startswith(_MAGIC):
-            raise ValueError(f"{path} is not a token file")
-        _, block_ids, alphabet = struct.unpack(_FILE_HEADER, header)
-        code = HuffmanCode(read("u1", alphabet))
-        while header := stream.read(struct.calcsize(_SEGMENT_HEADER)):
-            n_docs, n_unnamed, n_blocks, n_bytes = struct.unpack(_SEGMENT_HEADER, header)
-            doc_ids = pa.array(read("<i8", n_docs), mask=np.arange(n_docs) < n_unnamed)
-            offsets = offsets_of(read("<u4", n_docs))
-            checkpoints = read("<u8", n_blocks)
-            sizes = np.diff(block_layout(offsets, block_ids)[0], append=offsets[-1])
-            yield doc_ids, code.decode(read("u1", n_bytes), checkpoints, sizes), offsets
+        if not header.startswith(_MAGIC) or len(header) < struct.calcsize(_FILE_HEADER):
+            raise ValueError(f"{name} is not a token file of this version")
+        _, self._block_ids, alphabet = struct.unpack(_FILE_HEADER, header)
+        self._head = header + stream.read(min(alphabet, stream.size()))
+        self._code = HuffmanCode(np.frombuffer(self._head, np.uint8, offset=len(header)))
+
+    def _segments(self, start: int, stop: int) -> Iterator[tuple]:
+        """The doc_id values, offsets, checkpoints and code of the segments that touch a range."""
+        stream, position, width = self._stream, self._held.start, struct.calcsize(_SEGMENT_SIZES)
+        stream.seek(len(self._head))
+        while len(sizes := stream.read(width)) == width:
+            n_docs, n_unnamed, n_blocks, n_ids, n_bytes = struct.unpack(_SEGMENT_SIZES, sizes)
+            *cuts, body_bytes = accumulate([8 * n_docs, 4 * n_docs, 8 * n_blocks, n_bytes])
+            checksum = stream.read(4)
+            if body_bytes > stream.size() - stream.tell():
+                raise ValueError(f"{self._name} is damaged: a segment is cut off")
+            if position < stop and position + n_ids >= start:
+                body = stream.read(body_bytes)
+                if checksum != _checksum(self._head, sizes, body):
+                    raise ValueError(f"{self._name} is damaged: a segment fails its checksum")
+                names, lengths, checkpoints, data = np.split(np.frombuffer(body, np.uint8), cuts)
+                doc_ids = pa.array(names.view("<i8"), mask=np.arange(n_docs) < n_unnamed)
+                offsets = position + offsets_of(lengths.view("<u4"))
+                yield doc_ids, offsets, checkpoints.view("<u8"), data
+            else:
+                stream.seek(stream.tell() + body_bytes)
+            position += n_ids
+        if position != self._held.stop:
+            raise ValueError(f"{self._name} does not hold the ids that the manifest lists")
+
+    def read(self, start: int, stop: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """Per segment: the documents in a range, their ids in it, and the positions between them.
+
+        Only the blocks that reach into the range are decoded, each from its checkpoint.
+        """
+        for doc_ids, offsets, checkpoints, data in self._segments(start, stop):
+            is_inside = (offsets[:-1] < stop) & ((offsets[:-1] >= start) | (offsets[1:] > start))
+            if not is_inside.any():
+                continue
+            bounds = np.append(offsets[:-1][is_inside], offsets[1:][is_inside][-1])
+            bounds = bounds.clip(start, stop)
+            begins = block_layout(offsets, self._block_ids)[0]
+            sizes = np.diff(begins, append=offsets[-1])
+            needed = (begins < stop) & (begins + sizes > start)
+            ids = self._code.decode(data, checkpoints[needed], sizes[needed])
+            first, last = bounds[[0, -1]] - begins[needed].min(initial=bounds[0])
+            yield doc_ids.filter(is_inside), ids[first:last], bounds
 
 
 def _scan(
@@ -189,33 +232,44 @@ def _scan(
     path: str,
     describe: Callable[[np.ndarray, np.ndarray], Sequence],
     field: str,
+    start: int = 0,
+    stop: int = _LAST_POSITION,
 ) -> DataFrame:
     folder = qualified(spark, path)
     manifest = read_parquet(spark, f"{folder}/_manifest", "manifest of token files")
+    files = manifest.where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") >= start))
     schema = StructType.fromDDL(f"doc_id long, start long, n_tokens long, {field}")
     layout = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            start = entry["start"]
-            for doc_ids, ids, offsets in read_segments(f"{folder}/{entry['file']}"):
-                columns = [doc_ids, start + offsets[:-1], np.diff(offsets), describe(ids, offsets)]
-                yield pa.record_batch(columns, schema=layout)
-                start += len(ids)
-            if start != entry["start"] + entry["n_tokens"]:
-                raise ValueError(f"{entry['file']} does not hold the ids that the manifest lists")
+            name, held = entry["file"], range(entry["start"], entry["start"] + entry["n_tokens"])
+            with open_seekable(f"{folder}/{name}") as stream:
+                for doc_ids, ids, bounds in TokenFile(stream, name, held).read(start, stop):
+                    described = describe(ids, bounds - bounds[0])
+                    columns = [doc_ids, bounds[:-1], np.diff(bounds), described]
+                    yield pa.record_batch(columns, schema=layout)
 
-    n_files = (manifest.agg(F.max("part")).first()[0] or 0) + 1
-    return manifest.repartitionById(n_files, "part").mapInArrow(read, schema)
+    n_tasks = files.agg(F.max("part") - F.min("part") + 1).first()[0] or 1
+    return files.repartitionById(n_tasks, "part").mapInArrow(read, schema)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (the ids before it), ``n_tokens`` and ``ids`` of every document."""
+def read_token_files(
+    spark: SparkSession, path: str, start: int = 0, stop: int = _LAST_POSITION
+) -> DataFrame:
+    """``doc_id``, ``start`` (the ids before it), ``n_tokens`` and ``ids`` of every document.
+
+    With ``start`` or the exclusive ``stop``, only the ids at those positions are given, as when
+    training resumes: documents at the edges are cut, and files, segments and blocks outside the
+    range are passed over. Damaged bytes in what is read are an error.
+    """
+    if not 0 <= start < stop:
+        raise ValueError("start must lie before stop, and must not be negative")
 
     def as_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
 
-    return _scan(spark, path, as_lists, "ids array<int>")
+    return _scan(spark, path, as_lists, "ids array<int>", start, stop)
 
 
 def audit_token_files(spark: SparkSession, path: str) -> DataFrame:
