@@ -79,8 +79,9 @@ def test_the_reports_on_tables_without_any_text(spark, tables, rows):
     [
         (queries.near_duplicate_components, queries_sql.NEAR_DUPLICATE_COMPONENTS),
         (queries.warc_revisits, queries_sql.WARC_REVISITS),
+        (queries.backoff_scores, queries_sql.BACKOFF_SCORES),
     ],
-    ids=["near_duplicate_components", "warc_revisits"],
+    ids=["near_duplicate_components", "warc_revisits", "backoff_scores"],
 )
 def test_queries_match_their_sql(spark, sample_dir, query, statement):
     with connect(sample_dir) as connection:

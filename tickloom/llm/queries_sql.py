@@ -42,3 +42,33 @@ FROM (
     )
 )
 """
+
+BACKOFF_SCORES = f"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{_UPPER}', '{_LOWER}'), '{_WORD}') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), endings AS (
+    SELECT doc_id, place, word, lag(word) OVER in_order || ' ' || word AS two,
+        lag(word, 2) OVER in_order || ' ' || two AS three
+    FROM placed WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
+), grams AS (
+    SELECT doc_id, place, unnest(range(4)) AS n, unnest(['', word, two, three]) AS gram FROM endings
+), counted AS (
+    SELECT doc_id, place, n,
+        count(*) OVER (PARTITION BY gram) - count(*) OVER (PARTITION BY gram, doc_id) AS elsewhere
+    FROM grams WHERE gram IS NOT NULL
+), longest AS (
+    SELECT g.doc_id, max(g.n) AS matched, least(g.place, 3) - max(g.n) AS backoffs,
+        arg_max(if(g.n = 0, 1 / (g.elsewhere + 1), g.elsewhere / c.elsewhere), g.n) AS frequency
+    FROM counted g LEFT JOIN counted c
+        ON c.doc_id = g.doc_id AND c.n = g.n - 1 AND c.place = greatest(g.place - 1, 1)
+    WHERE g.n = 0 OR g.elsewhere > 0 GROUP BY g.doc_id, g.place
+)
+SELECT doc_id, count(matched) AS n_words,
+    coalesce(sum(log10(frequency) + backoffs * log10(0.4)), 0) AS log10_score,
+    coalesce(sum(backoffs), 0)::BIGINT AS n_backoffs, count(*) FILTER (matched = 0) AS n_unknown,
+    pow(10, -log10_score / nullif(n_words, 0)) AS perplexity
+FROM documents LEFT JOIN longest USING (doc_id) GROUP BY doc_id
+"""
