@@ -42,10 +42,33 @@ def test_search_finds_exactly_the_entries_above_the_threshold(threshold):
             if score >= threshold:
                 expected.append((query, number, float(score)))
     matrix = np.array([[*terms, *[n_terms] * (60 - len(terms))] for terms in asked])
-    found = list(Bm25Index(entries, n_terms).search(matrix, threshold))
+    found = list(Bm25Index(entries, n_terms, threshold).search(matrix))
     assert assert_same_rows(found, expected) > 20
 
 
+def test_a_query_visits_few_blocks_of_a_large_index(monkeypatch):
+    rng, n_terms, visits = np.random.default_rng(0), 50_000, []
+    entries = [np.append(np.arange(10), rng.integers(10, n_terms, 15)) for _ in range(20_000)]
+    index, walk = Bm25Index(entries, n_terms, 0.5), Bm25Index._walk
+
+    def counted(self, terms, firsts):
+        visits.extend(firsts)
+        return walk(self, terms, firsts)
+
+    monkeypatch.setattr(Bm25Index, "_walk", counted)
+    asked = [np.unique(entry)[:22] for entry in entries[::4]]
+    found = [(query, entry) for query, entry, _ in index.search(np.array(asked))]
+    assert sorted(found) == [(query, 4 * query) for query in range(len(asked))]
+    assert len(visits) < 1.1 * len(asked)
+
+
+def test_a_very_long_item_is_verified_as_a_whole(spark):
+    long = prose(150_000, 0)
+    docs = documents(spark, [(1, f"{prose(500, 1)} {long}"), (2, prose(500, 1))])
+    found = find_leaks(docs, frame(spark, [(7, long, None)], ITEMS))
+    assert rows_of(found.select("doc_id", "item_id", "shared_terms")) == [(1, 7, 150_000)]
+
+
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(index_bytes=8000)])
 def test_planted_items_are_found_and_nothing_else(spark, rule):
     items = [(n, prose(25, 1000 + n), prose(14, 2000 + n)) for n in range(40)]

@@ -1,32 +1,47 @@
 """A BM25 inverted index that finds every entry scoring above a threshold, by block-max WAND.
 
-Blocks are fixed ranges of entries. Their maxima first tell which blocks can reach the threshold at
-all; in those, WAND moves its cursors from pivot to pivot (Ding and Suel, 2011; Dimopoulos,
-Nepomnyachiy and Suel, 2013). Thousands of queries advance together as the rows of a matrix.
+Blocks are fixed ranges of entries. No entry reaches the threshold on its common terms alone, so a
+query visits only the blocks to which the short lists of rare terms lead (Turtle and Flood, 1995).
+A block is skipped if its maxima fall short; otherwise WAND moves its cursors through it from pivot
+to pivot (Ding and Suel, 2011). Thousands of queries advance together as the rows of a matrix.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from tickloom.llm.batches import offsets_of, owners
+from tickloom.llm.batches import offsets_of, owners, run_starts
 
 _BLOCK_ENTRIES = 8
-_SLAB_BLOCKS = 64
+_POSTINGS_AT_ONCE = 1 << 16
 _WALKS_AT_ONCE = 4096
 
+# An entry's common terms are its most frequent ones that add up to this share of the threshold. It
+# trades the length of the rare lists against the blocks visited in vain, and changes no result.
+_COMMON_SHARE = 0.6
+
 # Upper bounds are whole multiples of 1 / _UNIT, rounded up, so their sums are exact and safe.
-_UNIT = 1 << 14
+_BOUND_BITS = 15
+_UNIT = 1 << (_BOUND_BITS - 1)
+
+
+def _upper_bounds(shares: np.ndarray) -> np.ndarray:
+    return (np.minimum(shares, 1) * _UNIT).astype(np.int32) + 1
 
 
 class Bm25Index:
     """Entries are arrays of term numbers. A score is a share of the entry's own score."""
 
     def __init__(
-        self, entries: Sequence[np.ndarray], n_terms: int, k1: float = 1.2, b: float = 0.75
+        self,
+        entries: Sequence[np.ndarray],
+        n_terms: int,
+        threshold: float,
+        k1: float = 1.2,
+        b: float = 0.75,
     ):
-        self.n_terms, self._n_entries = n_terms, len(entries)
-        self._stride = len(entries) + _BLOCK_ENTRIES
+        self.n_terms, self._threshold = n_terms, threshold
+        self._stride = (len(entries) // _BLOCK_ENTRIES + 1) * _BLOCK_ENTRIES
         lengths = np.array([len(entry) for entry in entries], np.int64)
         occurrences = np.concatenate([lengths[:0], *entries]) * self._stride
         postings, counts = np.unique(occurrences + owners(offsets_of(lengths)), return_counts=True)
@@ -35,34 +50,65 @@ class Bm25Index:
         rarity = np.log1p((len(entries) - spread + 0.5) / (spread + 0.5))
         relative_length = lengths[holders] * len(entries) / max(1, lengths.sum())
         weights = rarity * counts * (k1 + 1) / (counts + k1 * (1 - b + b * relative_length))
+        weights /= np.bincount(holders, weights)[holders]
+
         # One sorted array holds all posting lists, as term * stride + entry, and then an end mark.
         self._postings = np.append(postings, (n_terms + 1) * self._stride)
-        self._weights = np.append(weights / np.bincount(holders, weights)[holders], 0)
-        self._by_entry = np.argsort(holders, kind="stable")
-        self._entry_offsets = offsets_of(np.bincount(holders, minlength=len(entries)))
-
-    def _block_maxima(self, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """For a slab of entries: each term's row, and there its greatest weight per block."""
-        chosen = self._by_entry[self._entry_offsets[first] : self._entry_offsets[stop]]
-        terms, holders = np.divmod(self._postings[chosen], self._stride)
-        present, numbers = np.unique(terms, return_inverse=True)
-        rows = np.zeros(self.n_terms + 1, np.int64)
-        rows[present] = 1 + np.arange(len(present))
-        maxima = np.zeros((len(present) + 1, -(-(stop - first) // _BLOCK_ENTRIES)), np.int32)
-        bounds = (self._weights[chosen] * _UNIT).astype(np.int32) + 1
-        np.maximum.at(maxima, (1 + numbers, (holders - first) // _BLOCK_ENTRIES), bounds)
-        return rows, maxima
-
-    def _walk(
-        self, terms: np.ndarray, bounds: np.ndarray, firsts: np.ndarray, threshold: float
-    ) -> Iterator[tuple[np.ndarray, ...]]:
+        self._weights = np.append(weights, 0)
+        opens_block = run_starts(postings // _BLOCK_ENTRIES)
+        maxima = np.maximum.reduceat(_upper_bounds(weights), np.flatnonzero(opens_block))
+        self._block_maxima = np.pad(maxima[np.cumsum(opens_block) - 1], (0, 1))
+        self._rare, self._rare_offsets = self._rare_lists(terms, holders, weights, spread)
+
+    def _rare_lists(
+        self, terms: np.ndarray, holders: np.ndarray, weights: np.ndarray, spread: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per term, the entries among whose rare terms it is, as a ragged array.
+
+        The low bits say how much the term gives of what the entry needs beyond its common terms.
+        """
+        common_first = np.lexsort((-spread, holders))
+        reached = np.cumsum(weights[common_first])
+        opens_entry = run_starts(holders[common_first])
+        reached -= (reached - weights[common_first])[opens_entry][np.cumsum(opens_entry) - 1]
+        is_rare = np.empty(len(terms), bool)
+        is_rare[common_first] = reached > _COMMON_SHARE * self._threshold
+        needed = self._threshold - np.bincount(holders, weights * ~is_rare)[holders]
+        lists = holders << _BOUND_BITS | _upper_bounds(weights / needed)
+        return lists[is_rare], offsets_of(np.bincount(terms[is_rare], minlength=self.n_terms + 1))
+
+    def _visits(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """The blocks worth a visit, in batches, as query * stride + the block's first entry."""
+        lengths = np.diff(self._rare_offsets)[queries]
+        totals, waiting = lengths.sum(axis=1), np.zeros(0, np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(totals) // _POSTINGS_AT_ONCE)) + 1
+        for some in np.split(np.arange(len(queries)), cuts):
+            sizes = lengths[some].ravel()
+            jumps = self._rare_offsets[queries[some].ravel()] - offsets_of(sizes)[:-1]
+            met = self._rare[np.repeat(jumps, sizes) + np.arange(sizes.sum())]
+            met += np.repeat(some * self._stride << _BOUND_BITS, totals[some])
+            met.sort()
+            starts = np.flatnonzero(run_starts(met >> _BOUND_BITS))
+            enough = np.add.reduceat(met & (2 * _UNIT - 1), starts) >= _UNIT
+            blocks = (met[starts[enough]] >> _BOUND_BITS) // _BLOCK_ENTRIES * _BLOCK_ENTRIES
+            waiting = np.append(waiting, blocks[run_starts(blocks)])
+            *full, waiting = np.split(waiting, range(_WALKS_AT_ONCE, len(waiting), _WALKS_AT_ONCE))
+            yield from full
+        yield waiting
+
+    def _walk(self, terms: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Run WAND for each row of ``terms`` through the block that begins at its first entry."""
         walks, lists, stops = np.arange(len(terms)), terms * self._stride, firsts + _BLOCK_ENTRIES
         cursors = np.searchsorted(self._postings, lists + firsts[:, None])
-        while len(walks):
+        bounds = self._block_maxima[cursors] * (self._postings[cursors] - lists < stops[:, None])
+        least = self._threshold * _UNIT
+        going = bounds.sum(axis=1) >= least
+        while going.any():
+            walks, lists, stops = walks[going], lists[going], stops[going]
+            cursors, bounds = cursors[going], bounds[going]
             at = self._postings[cursors] - lists
             order = np.argsort(at, axis=1)
-            enough = np.take_along_axis(bounds, order, 1).cumsum(axis=1) >= threshold * _UNIT
+            enough = np.take_along_axis(bounds, order, 1).cumsum(axis=1) >= least
             rows = np.arange(len(walks))
             pivots = at[rows, order[rows, enough.argmax(axis=1)]]
             going = pivots < stops
@@ -70,30 +116,18 @@ class Bm25Index:
             scored = np.flatnonzero(going & aligned)
             on_pivot = at[scored] == pivots[scored, None]
             scores = (self._weights[cursors[scored]] * on_pivot).sum(axis=1)
-            hits = scores >= threshold
+            hits = scores >= self._threshold
             yield walks[scored[hits]], pivots[scored[hits]], scores[hits]
             targets = (pivots + aligned)[:, None]
             behind = (at < targets) & going[:, None]
             cursors[behind] = np.searchsorted(self._postings, (lists + targets)[behind])
-            walks, lists, stops = walks[going], lists[going], stops[going]
-            cursors, bounds = cursors[going], bounds[going]
 
-    def search(self, queries: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """Every query, entry and score that reaches a positive threshold.
+    def search(self, queries: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Every query, entry and score that reaches the threshold, which must be positive.
 
         Each row of ``queries`` holds distinct term numbers, filled up with ``n_terms``.
         """
-        slab = _SLAB_BLOCKS * _BLOCK_ENTRIES
-        for first in range(0, self._n_entries, slab):
-            term_rows, maxima = self._block_maxima(first, min(first + slab, self._n_entries))
-            rows = term_rows[queries]
-            reach = np.zeros((len(queries), maxima.shape[1]), np.int32)
-            for column in rows.T:
-                reach += maxima.take(column, axis=0)
-            live = np.argwhere(reach >= threshold * _UNIT)
-            for start in range(0, len(live), _WALKS_AT_ONCE):
-                asking, blocks = live[start : start + _WALKS_AT_ONCE].T
-                bounds = maxima[rows[asking], blocks[:, None]]
-                firsts = first + blocks * _BLOCK_ENTRIES
-                for walks, found, scores in self._walk(queries[asking], bounds, firsts, threshold):
-                    yield from zip(asking[walks].tolist(), found.tolist(), scores.tolist())
+        for visits in self._visits(queries):
+            asking, firsts = np.divmod(visits, self._stride)
+            for walks, found, scores in self._walk(queries[asking], firsts):
+                yield from zip(asking[walks].tolist(), found.tolist(), scores.tolist())

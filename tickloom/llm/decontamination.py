@@ -1,7 +1,7 @@
 """Finding test items in training documents: retrieve them by BM25, then verify the overlap."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -76,11 +76,23 @@ def _runs(terms: list[int], length: int) -> zip:
 
 def _shared_terms(part: np.ndarray, surroundings: list[list[int]], run_terms: int) -> int:
     length = min(run_terms, len(part))
-    present = set().union(*(_runs(terms, length) for terms in surroundings))
-    starts = [start for start, run in enumerate(_runs(part.tolist(), length)) if run in present]
+    runs = list(_runs(part.tolist(), length))
+    absent = set(runs).difference(*(_runs(terms, length) for terms in surroundings))
+    starts = [start for start, run in enumerate(runs) if run not in absent]
     return len({start + step for start in starts for step in range(length)})
 
 
+def _stretches(starts: Iterable[int], before: int, after: int) -> list[list[int]]:
+    """The ranges around positions. Those that overlap are merged, so no term is read twice."""
+    merged = []
+    for start in sorted(starts):
+        if merged and start - before <= merged[-1][1]:
+            merged[-1][1] = start + after
+        else:
+            merged.append([max(0, start - before), start + after])
+    return merged
+
+
 class ItemIndex:
     """A bounded set of test items, ready to be searched for in texts."""
 
@@ -93,7 +105,8 @@ class ItemIndex:
         self._terms, self._offsets = coded.indices.to_numpy(), offsets
         parts = [self._parts(*self._sides(item)) for item in range(len(items))]
         self._item_of_part = owners(offsets_of(list(map(len, parts))))
-        self._index = Bm25Index([part for some in parts for part in some], len(self._vocabulary))
+        entries = [part for some in parts for part in some]
+        self._index = Bm25Index(entries, len(self._vocabulary), rule.min_score)
 
     def _sides(self, item: int) -> tuple[np.ndarray, np.ndarray]:
         start, middle, stop = self._offsets[2 * item : 2 * item + 3]
@@ -141,17 +154,16 @@ class ItemIndex:
         stops = np.minimum(starts + rule.stride + rule.part_terms, offsets[rows + 1])
 
         retrieved = defaultdict(dict)
-        queries = self._queries(terms, starts, stops)
-        for passage, part, score in self._index.search(queries, rule.min_score):
-            scores = retrieved[rows[passage], self._item_of_part[part]]
-            scores[passage] = max(score, scores.get(passage, 0))
+        for passage, part, score in self._index.search(self._queries(terms, starts, stops)):
+            row = rows[passage]
+            scores, start = retrieved[row, self._item_of_part[part]], starts[passage] - offsets[row]
+            scores[start] = max(score, scores.get(start, 0))
 
         matches = [[] for _ in range(len(texts))]
         for (row, item), scores in retrieved.items():
-            margin, hits = sum(map(len, self._sides(item))), list(scores)
-            firsts = np.maximum(starts[hits] - margin, offsets[row])
-            lasts = np.minimum(stops[hits] + margin, offsets[row + 1])
-            surroundings = [terms[first:last].tolist() for first, last in zip(firsts, lasts)]
+            own, margin = terms[offsets[row] : offsets[row + 1]], sum(map(len, self._sides(item)))
+            around = _stretches(scores, margin, rule.stride + rule.part_terms + margin)
+            surroundings = [own[first:stop].tolist() for first, stop in around]
             matches[row].append(self._verify(item, max(scores.values()), surroundings))
         return matches
 
