@@ -66,6 +66,35 @@ def test_a_crowd_of_close_copies_costs_a_link_each(spark):
     assert labels.pop(0) == 0 and set(labels.values()) == {1}
 
 
+def test_pages_from_one_template_are_not_all_compared(spark):
+    def page(n_shared: int, own: int, n_own: int) -> set[int]:
+        return {*range(n_shared), *range(1000 * own, 1000 * own + n_own)}
+
+    pages = [page(170, own, 25) for own in range(1, 600)]
+    # Near copies of two pages, a pair at exactly 85 percent, and a page just short of that pair.
+    pages += [page(170, 5, 24), page(160, 6, 25), page(170, 700, 15), page(170, 701, 15)]
+    pages += [page(170, 702, 16)]
+    # In a second group, the bare template links pages that are too far from each other.
+    others = [page(170, own, 28 + own % 5) for own in range(1, 100)] + [page(170, 0, 0)]
+    sets = dict(enumerate(pages + others))
+    rows = [(int(n < len(pages)), n, np.array(sorted(sets[n]), "u8").tobytes()) for n in sets]
+    rule, compared = NearDuplicateRule(), spark.sparkContext.accumulator(0)
+
+    def linked(left, right):
+        compared.add(len(left) * len(right))
+        return rule.linked(left, right)
+
+    members = frame(spark, rows, "group long, id long, item binary")
+    links = rows_of(spanning_links(members, linked, 10, rule.loners))
+    expected = [
+        (a, b)
+        for (group, a, _), (other, b, _) in combinations(rows, 2)
+        if group == other and 85 * (len(sets[a]) + len(sets[b])) <= 185 * len(sets[a] & sets[b])
+    ]
+    assert components(sets, links) == components(sets, expected) and len(expected) == 3 + 59
+    assert compared.value < 10 * len(sets)
+
+
 def test_signature_distance_estimates_the_similarity():
     rule, texts = NearDuplicateRule(), [prose(200, seed) for seed in range(300)]
     copies = [edited(text, 3, seed) for seed, text in enumerate(texts)]

@@ -15,11 +15,17 @@ from tickloom.sources.scratch import materialize
 # Tells, for two lists of items, which item of the first is similar to which of the second.
 Similarity = Callable[[Sequence[bytes], Sequence[bytes]], np.ndarray]
 
+# Gives the ``group`` and ``id`` of some members, of which no two in a group can be similar.
+Loners = Callable[[DataFrame], DataFrame]
+
 BLOCK_ROWS = 512
 _BLOCK_BYTES = 8 << 20
 _HUBS = 64
 _TILE = ("group", "low", "high")
 
+# Comparing this many blocks with each other costs less than looking for loners among them.
+_FEW_BLOCKS = 4
+
 
 def _choose_hubs(samples: DataFrame, similar: Similarity) -> DataFrame:
     """Of the largest connected part of each group's sample, the members with the most links."""
@@ -67,17 +73,42 @@ def _find_cores(members: DataFrame, crowded: DataFrame, similar: Similarity) ->
     return materialize(marked, "crowded-groups")
 
 
+def _mark_loners(marked: DataFrame, load: Column, find_loners: Loners | None) -> DataFrame:
+    """Add ``is_loner``, which is worked out where many members lie outside the core."""
+    if find_loners:
+        outside = marked.where(F.isnull("core")).drop("core")
+        loads = outside.groupBy("group").agg(F.sum(load).alias("blocks"))
+        large = materialize(loads.where(F.col("blocks") > _FEW_BLOCKS), "loose-groups")
+        if not large.isEmpty():
+            found = find_loners(outside.join(broadcast_if_small(large), "group", "left_semi"))
+            loners = materialize(found.withColumn("is_loner", F.lit(True)), "loners")
+            joined = marked.join(broadcast_if_small(loners), ["group", "id"], "left")
+            return joined.fillna({"is_loner": False})
+    return marked.withColumn("is_loner", F.lit(False))
+
+
 def _tile_crowds(marked: DataFrame, load: Column) -> DataFrame:
     """Deal members into blocks, and send each block to a tile with every block it has to meet."""
-    in_core = F.isnotnull("core")
-    blocks = marked.groupBy("group").agg(
-        F.ceil(F.sum(F.when(in_core, 0).otherwise(load))).alias("outer"),
-        F.ceil(F.sum(F.when(in_core, load).otherwise(0))).alias("inner"),
+
+    def numbers(first: Column, count: Column) -> Column:
+        return F.when(count > 0, F.sequence(first, first + count - 1)).otherwise(F.array())
+
+    in_core, is_loner, draw = F.isnotnull("core"), F.col("is_loner"), F.xxhash64("id")
+    kinds = {"outer": ~in_core & ~is_loner, "lone": is_loner, "inner": in_core}
+    loads = {name: F.sum(F.when(holds, load).otherwise(0)) for name, holds in kinds.items()}
+    blocks = marked.groupBy("group").agg(*(F.ceil(loads[name]).alias(name) for name in kinds))
+    outer, lone, inner = map(F.col, kinds)
+    blocks = materialize(blocks.where((outer > 0) | (lone * inner > 0)), "group-blocks")
+    block = (
+        F.when(in_core, outer + lone + F.pmod(draw, inner))
+        .when(is_loner, outer + F.pmod(draw, lone))
+        .otherwise(F.pmod(draw, outer))
+    )
+    partners = F.concat(
+        numbers(F.lit(0), outer),
+        numbers(outer, F.when(~is_loner, lone)),
+        numbers(outer + lone, F.when(~in_core, inner)),
     )
-    blocks = materialize(blocks.where(F.col("outer") > 0), "group-blocks")
-    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("id")
-    block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     return (
         marked.join(broadcast_if_small(blocks), "group")
@@ -105,15 +136,19 @@ def _link_tiles(tiles: DataFrame, similar: Similarity) -> DataFrame:
 
 
 def spanning_links(
-    members: DataFrame, similar: Similarity, block_rows: int = BLOCK_ROWS
+    members: DataFrame,
+    similar: Similarity,
+    block_rows: int = BLOCK_ROWS,
+    find_loners: Loners | None = None,
 ) -> DataFrame:
     """Links that connect whatever the similar pairs within each group connect.
 
     ``members`` has a ``group``, an ``id`` and a binary ``item``. A group that fits one block is
     compared in one piece. In a crowded group, one block serves as a sample in which to find hubs
     that are connected. The members similar to any hub form a core, whose inner pairs can add
-    nothing. The others meet each other and the core block by block, in many tasks. A crowd of close
-    copies thus costs linear time, and no pair that matters is left out.
+    nothing. The others meet each other and the core block by block, in many tasks, except that
+    loners need not meet each other. A crowd of close copies or of loners thus costs linear time,
+    and no pair that matters is left out.
     """
     members = materialize(members.select("group", "id", "item"), "group-members")
     share_of_bytes = F.least(F.octet_length("item") / _BLOCK_BYTES, F.lit(0.5))
@@ -126,5 +161,6 @@ def spanning_links(
         return _link_tiles(tiles, similar)
     crowded = broadcast_if_small(crowded)
     marked = _find_cores(members, crowded, similar)
-    tiles = tiles.join(crowded, "group", "left_anti").unionByName(_tile_crowds(marked, load))
+    crowds = _tile_crowds(_mark_loners(marked, load, find_loners), load)
+    tiles = tiles.join(crowded, "group", "left_anti").unionByName(crowds)
     return _link_tiles(tiles, similar).union(marked.select("id", "core").dropna())

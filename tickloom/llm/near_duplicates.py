@@ -19,6 +19,7 @@ from tickloom.llm.batches import (
     owners,
     run_starts,
     to_binary,
+    to_ragged,
     whole_text,
 )
 from tickloom.llm.components import connected_components
@@ -97,6 +98,27 @@ class NearDuplicateRule:
         union = sizes[: len(left), None] + sizes[None, -len(right) :] - common
         return 100 * common >= self.percent * union
 
+    def loners(self, sets: DataFrame) -> DataFrame:
+        """The sets with so many shingles of their own that no two of them can be linked.
+
+        Pages from one template are like that. Linked sets share ``2 * percent / (100 + percent)``
+        of their mean size, so one of them shares at least that much of itself with its group.
+        """
+
+        def as_lists(items: pa.Array) -> tuple[np.ndarray, pa.Array]:
+            shingles, offsets = to_ragged(items, np.int64)
+            return np.diff(offsets), pa.ListArray.from_arrays(offsets.astype(np.int32), shingles)
+
+        lists = derive(sets, "item", as_lists, "size long, shingles array<long>")
+        rows = lists.select("group", "id", "size", F.explode("shingles").alias("shingle"))
+        holders = rows.groupBy("group", "shingle").agg(
+            F.count("*").alias("holders"), F.min("id").alias("id"), F.min("size").alias("size")
+        )
+        own = holders.where(F.col("holders") == 1).groupBy("group", "id", "size").count()
+        shared = F.col("size") - F.col("count")
+        is_loner = (100 + self.percent) * shared < 2 * self.percent * F.col("size")
+        return own.where(is_loner).select("group", "id")
+
 
 # Finds all within distance 43 of 132 symbols: all but 1 in 5,000 pairs at exactly 80 percent.
 AT_80_PERCENT = NearDuplicateRule(percent=80, index=MultiIndex(chunks=22, width=6))
@@ -125,7 +147,7 @@ def _confirm(texts: DataFrame, clusters: DataFrame, rule: NearDuplicateRule) ->
         lambda some: [to_binary(*rule.shingle_sets(some))],
         "item binary",
     )
-    return connected_components(spanning_links(sets, rule.linked, rule.block_rows))
+    return connected_components(spanning_links(sets, rule.linked, rule.block_rows, rule.loners))
 
 
 def _components(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
