@@ -22,6 +22,7 @@ from tickloom.operators.features import feature_table
 from tickloom.plans import features, updates
 from tickloom.queries import features_sql, prices_sql
 from tickloom.settings import FeatureSettings, Settings
+from tickloom.sources.filesystem import move_files
 from tickloom.sources.partitioned import Layout, PartitionedTable
 
 SCHEMA = "date date, value int"
@@ -84,6 +85,54 @@ def test_the_next_change_completes_one_that_stopped(spark, table):
     assert sorted(value for _, value in rows_of(table.read())) == [1, 2, 3, 4, 5, 6]
 
 
+@pytest.fixture
+def spread_table(spark, tmp_path) -> PartitionedTable:
+    rows = frame(spark, [(day(number % 60), number) for number in range(600)], SCHEMA)
+    path = str(tmp_path / "spread")
+    return PartitionedTable.create(rows.repartition(3), path, BY_MONTH, balanced=True)
+
+
+def test_balanced_rows_are_written_by_the_tasks_that_hold_them(spread_table):
+    assert len(_files(spread_table.path)) == 3 * 2
+
+
+def test_rows_of_other_keys_go_past_a_revision(spark, spread_table):
+    before, seen = rows_of(spread_table.read()), []
+
+    def revise(stored):
+        seen.extend(rows_of(stored))
+        return stored
+
+    spread_table.rewrite(frame(spark, [(day(7), 7)], SCHEMA), revise, ["date", "value"])
+    assert seen == [(day(7), 7)]
+    assert_same_rows(spread_table.read(), before)
+
+
+def test_an_overfull_key_filter_loses_no_row(spark, spread_table, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.key_filter._FILTER_WORDS", 1)
+    spread_table.append(frame(spark, [(None, 1), (day(0), None), (day(30), 30)], SCHEMA))
+    gone = [(day(number), number) for number in range(25)]
+    left = [row for row in rows_of(spread_table.read()) if row not in gone]
+    spread_table.replace_keys(frame(spark, [*gone, (None, 1)], SCHEMA), spread_table.no_rows())
+    assert_same_rows(spread_table.read(), left)
+
+
+def test_a_stop_between_two_moves_of_staged_files_loses_no_row(spark, spread_table):
+    def move_one(session, names, source, target):
+        move_files(session, [names[0]], source, target)
+        raise Stopped
+
+    expected = [row for row in rows_of(spread_table.read()) if row[0] != day(0)] + [(day(0), -1)]
+    new = frame(spark, [(day(0), -1)], SCHEMA)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("tickloom.sources.partitioned.move_files", move_one)
+        spread_table.replace_keys(new.select("date"), new)
+    with pytest.raises(RuntimeError, match="half changed"):
+        spread_table.read()
+    spread_table.append(spread_table.no_rows())
+    assert_same_rows(spread_table.read(), expected)
+
+
 def test_the_newest_version_of_a_key_counts_and_compaction_drops_the_rest(spark, table, tmp_path):
     layout = Layout("date", buckets=1, key=["date"])
     keyed = PartitionedTable.open_or_start(spark, str(tmp_path / "keyed"), SCHEMA, layout)

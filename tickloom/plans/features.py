@@ -96,7 +96,7 @@ def build_features(
         layout = Layout("date", period=settings.storage.period, order=("ticker", "date"))
     else:
         layout = Layout("ticker", buckets=buckets, order=("ticker", "date"), single_files=True)
-    return PartitionedTable.create(rows, output, layout).read()
+    return PartitionedTable.create(rows, output, layout, balanced=True).read()
 
 
 def refresh_features(

@@ -9,7 +9,7 @@ from tickloom.concurrency import run_together
 from tickloom.operators import updates as rules
 from tickloom.plans.ingest import read_bars, read_usable_bars
 from tickloom.plans.outputs import beside
-from tickloom.schemas import BARS
+from tickloom.schemas import BAR_KEY, BARS
 from tickloom.settings import Settings, StorageSettings
 from tickloom.sources.partitioned import Layout, PartitionedTable
 from tickloom.sources.tables import read_parquet, replace_parquet
@@ -44,7 +44,9 @@ class BarStore:
         usable = rules.usable_updates(updates)
         run_together(
             self.bars.spark,
-            lambda: self.bars.rewrite(usable, lambda stored: rules.merge_updates(stored, usable)),
+            lambda: self.bars.rewrite(
+                usable, lambda stored: rules.merge_updates(stored, usable), BAR_KEY
+            ),
             lambda: self.rejected.add_distinct(rules.rejected_updates(updates)),
         )
 
@@ -54,7 +56,8 @@ def store_history(
 ) -> DataFrame:
     """Replace the stored bar table by the clean bars of the raw prices."""
     history = rules.as_history(read_bars(spark, prices, table)).withColumn("change", F.lit("kept"))
-    return PartitionedTable.create(history, table, bar_layout(settings.storage)).read()
+    layout = bar_layout(settings.storage)
+    return PartitionedTable.create(history, table, layout, balanced=True).read()
 
 
 def merge_updates(

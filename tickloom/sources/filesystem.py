@@ -71,6 +71,15 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True
         stream.close()
 
 
+def move_files(spark: SparkSession, names: list[str], source: str, target: str) -> None:
+    """Move the named files from one folder to another of the same file system."""
+    system, _ = _locate(spark, source)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    for name in names:
+        if not system.rename(path(source, name), path(target, name)):
+            raise OSError(f"Could not move {name} from {source} to {target}")
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller has just written itself."""
     system, location = _locate(spark, folder)

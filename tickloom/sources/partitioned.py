@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.casts import as_date
+from tickloom.operators.key_filter import split_by_keys
 from tickloom.sources.filesystem import (
     exists,
     is_file,
+    move_files,
     names_in,
     read_text,
     remove_own,
@@ -31,6 +33,7 @@ _DESCRIPTION = "_table.json"
 _PENDING = "_pending"
 _PENDING_ROWS = f"{_PENDING}/rows"
 _PENDING_PARTS = f"{_PENDING}/partitions.json"
+_OLD_ROWS_GONE = f"{_PENDING_ROWS}/_overwritten"
 _VERSION = "version"
 
 # Up to so many keys are named in a filter, with which Parquet skips all that lies between them.
@@ -63,11 +66,17 @@ class Layout:
         periods = {"year": F.year(date), "month": month, "day": month * 100 + F.day(date)}
         return F.coalesce(periods[self.period], F.lit(0))
 
-    def group(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column and bring each partition's rows together."""
+    def group(self, rows: DataFrame, in_place: bool = False) -> DataFrame:
+        """Add the partition column and bring each partition's rows together.
+
+        With ``in_place`` the rows stay in their tasks, each of which writes a file per month or
+        year that it holds. Days and buckets would get too many files, and are grouped all the same.
+        """
         placed = rows.withColumn(_PART, self.partition_of(rows))
         if self.single_files:
             return placed.repartition(self.buckets, self.column)
+        if in_place and self.period in ("month", "year"):
+            return placed
         return placed.hint("rebalance", _PART)
 
 
@@ -93,10 +102,15 @@ class PartitionedTable:
     layout: Layout
 
     @classmethod
-    def create(cls, rows: DataFrame, path: str, layout: Layout) -> "PartitionedTable":
-        """Store ``rows`` as a table in place of whatever is at ``path``."""
+    def create(
+        cls, rows: DataFrame, path: str, layout: Layout, balanced: bool = False
+    ) -> "PartitionedTable":
+        """Store ``rows`` as a table in place of whatever is at ``path``.
+
+        Rows that a shuffle has just ``balanced`` are written by the tasks that hold them.
+        """
         table = cls(rows.sparkSession, path, rows.schema, layout)
-        table._write(layout.group(rows), path)
+        table._write(layout.group(rows, in_place=balanced), path)
         table._describe()
         return table
 
@@ -152,15 +166,25 @@ class PartitionedTable:
         self._publish_pending()
         self._write(self._grouped(rows), self.path, mode="append")
 
-    def rewrite(self, near: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, near: DataFrame, revise: Callable[[DataFrame], DataFrame], key: Sequence[str] = ()
+    ) -> None:
         """Replace the partitions into which ``near`` falls by ``revise`` of their stored rows.
 
         ``revise`` must change nothing when applied to its own result, as a replay does just that.
+        A ``key`` promises that it changes only rows that share these columns with a row of
+        ``near``. Others may then go past it, and are copied without a shuffle.
         """
         self._publish_pending()
         stored = self._partitions_in(self.path)
         replaced = stored and stored & self._partitions_of(near)
-        revised = self._grouped(revise(self._read_partitions(replaced)))
+        old = self._read_partitions(replaced)
+        if key and replaced and not self.layout.single_files:
+            touched, untouched = split_by_keys(old, near.select(*key))
+            copied = untouched.withColumn(_PART, self.layout.partition_of(untouched))
+            revised = self._grouped(revise(touched)).unionByName(copied)
+        else:
+            revised = self._grouped(revise(old))
         if replaced:
             self._write(revised, f"{self.path}/{_PENDING_ROWS}")
             write_text(self.spark, f"{self.path}/{_PENDING_PARTS}", json.dumps(sorted(replaced)))
@@ -185,9 +209,8 @@ class PartitionedTable:
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match ``keys`` on all its columns, and insert ``rows``."""
-        self.rewrite(
-            keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows)
-        )
+        key = keys.columns
+        self.rewrite(keys, lambda old: old.join(keys, key, "left_anti").unionByName(rows), key)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         others = F.struct(*rows.drop(*self.layout.key).columns)
@@ -203,23 +226,35 @@ class PartitionedTable:
         return set(json.loads(read_text(self.spark, f"{self.path}/{_PENDING_PARTS}") or "[]"))
 
     def _publish_pending(self) -> None:
+        """Overwrite each partition with one of its staged files, and move the others in beside it.
+
+        Overwriting again would lose the files already moved, so a marker records that step.
+        """
         replaced = self._pending_partitions()
         if not replaced:
             return
         pending = f"{self.path}/{_PENDING_ROWS}"
-        self._write(self._scan(pending), self.path, scope="dynamic")
-        # A dynamic overwrite leaves alone the partitions that have lost all their rows.
-        for emptied in replaced - self._partitions_in(pending):
-            self.no_rows().write.parquet(self._folder(emptied), mode="overwrite")
+        folders = {part: f"{pending}/{_PART}={part}" for part in self._partitions_in(pending)}
+        staged = {part: sorted(names_in(self.spark, folder)) for part, folder in folders.items()}
+        if not exists(self.spark, f"{self.path}/{_OLD_ROWS_GONE}"):
+            lasts = (f"{folders[part]}/{names[-1]}" for part, names in staged.items())
+            self._write(self._scan(pending, *lasts), self.path, scope="dynamic")
+            # A dynamic overwrite leaves alone the partitions that have lost all their rows.
+            for emptied in replaced - set(staged):
+                self.no_rows().write.parquet(self._folder(emptied), mode="overwrite")
+            write_text(self.spark, f"{self.path}/{_OLD_ROWS_GONE}", "")
+        for part, names in staged.items():
+            move_files(self.spark, names[:-1], folders[part], self._folder(part))
         write_text(self.spark, f"{self.path}/{_PENDING_PARTS}", "")
 
     def _describe(self) -> None:
         description = {"layout": asdict(self.layout), "schema": self.schema.jsonValue()}
         write_text(self.spark, f"{self.path}/{_DESCRIPTION}", json.dumps(description))
 
-    def _scan(self, path: str) -> DataFrame:
+    def _scan(self, path: str, *files: str) -> DataFrame:
         with_partition = StructType(list(self.schema)).add(_PART, "integer")
-        return self.spark.read.schema(with_partition).parquet(path)
+        reader = self.spark.read.schema(with_partition)
+        return reader.option("basePath", path).parquet(*files) if files else reader.parquet(path)
 
     def _folder(self, partition: int) -> str:
         return f"{self.path}/{_PART}={partition}"
@@ -243,4 +278,7 @@ class PartitionedTable:
         self, grouped: DataFrame, path: str, mode: str = "overwrite", scope: str = "static"
     ) -> None:
         writer = parquet_writer(grouped.sortWithinPartitions(_PART, *self.layout.order))
+        if self.layout.period:
+            # Periods are written anew with every correction, so their size counts most.
+            writer = writer.option("compression", "zstd")
         writer.partitionBy(_PART).save(path, mode=mode, partitionOverwriteMode=scope)
