@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -205,6 +206,22 @@ def test_the_lstm_gradient_matches_finite_differences():
     np.testing.assert_allclose(network.gradient(weights, sequences, labels), slopes, atol=1e-7)
 
 
+def test_the_lstm_opens_all_gates_of_a_step_in_one_call(monkeypatch):
+    rng = np.random.default_rng(0)
+    network, sequences = Lstm(inputs=3, units=2), rng.normal(size=(5, 12))
+    weights = rng.normal(size=len(network.initial_weights(0)))
+    hidden = cell = np.zeros((5, 2))
+    for step in np.split(sequences, 4, axis=1):
+        sums = np.column_stack([step, hidden, np.ones(5)]) @ weights[:-3].reshape(6, 8)
+        write, keep, show = np.split(1 / (1 + np.exp(-sums[:, :6])), 3, axis=1)
+        cell = keep * cell + write * np.tanh(sums[:, 6:])
+        hidden = show * np.tanh(cell)
+    monkeypatch.setattr(np, "tanh", Mock(wraps=np.tanh))
+    expected = hidden @ weights[-3:-1] + weights[-1]
+    np.testing.assert_allclose(network.log_odds(weights, sequences), expected, rtol=1e-12)
+    assert np.tanh.call_count == 2 * 4
+
+
 def test_training_sequences_do_not_depend_on_test_rows(split):
     def training_sequences(rows):
         scaling = fit_scaling(replace(split, rows=rows).train, FEATURES)
