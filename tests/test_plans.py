@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 from tickloom.operators import backtest, vendor
 from tickloom.operators.features import feature_table
+from tickloom.plans import features
 from tickloom.queries.catalog import all_queries
 from tickloom.queries.inputs import bars
 from tickloom.schemas import DOWNLOADS
@@ -74,6 +75,12 @@ def test_writing_the_feature_table_adds_no_shuffle(spark, odd_dir, plan_of):
     assert (operators.count("Exchange"), operators.count("Window")) == (2, 2)
 
 
+@pytest.mark.parametrize("megabytes", [500, 3_000, 300_000])
+def test_a_feature_task_gets_no_more_bars_as_the_prices_grow(spark, monkeypatch, megabytes):
+    monkeypatch.setattr(features, "total_bytes", lambda *_: megabytes * 2**20)
+    assert megabytes / features._default_partitions(spark, "prices.parquet") <= 8
+
+
 @pytest.mark.parametrize(
     ("name", "unread"),
     [

@@ -23,17 +23,13 @@ from tickloom.settings import Settings
 from tickloom.sources.filesystem import exists, total_bytes
 from tickloom.sources.partitioned import Layout, PartitionedTable, read_table
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import (
-    SCAN_TASK_BYTES,
-    read_parquet,
-    replace_csv,
-    replace_parquet,
-    small_table,
-)
+from tickloom.sources.tables import read_parquet, replace_csv, replace_parquet, small_table
 
 log = logging.getLogger(__name__)
 
 _MIN_RAW_BYTES_PER_PARTITION = 512 * 1024
+# A task sorts its bars and then their feature rows, some 25 times their compressed size.
+_MAX_RAW_BYTES_PER_PARTITION = 8 * 1024 * 1024
 _MAX_DEFAULT_PARTITIONS = 100_000
 
 _TIMINGS = "engine string, ticker_count int, partitions int, rows bigint, runtime_seconds double"
@@ -51,10 +47,11 @@ def _made_with(settings: Settings, adjust: bool = False) -> dict[str, str]:
 
 
 def _default_partitions(spark: SparkSession, source: str) -> int:
-    """One per scan task of the raw data, and one per core if there is enough to go round."""
+    """Enough for each to be sorted in memory, and one per core if there is enough to go round."""
     size = total_bytes(spark, source)
     per_core = min(spark.sparkContext.defaultParallelism, 1 + size // _MIN_RAW_BYTES_PER_PARTITION)
-    return max(per_core, min(math.ceil(size / SCAN_TASK_BYTES), _MAX_DEFAULT_PARTITIONS))
+    by_size = math.ceil(size / _MAX_RAW_BYTES_PER_PARTITION)
+    return max(per_core, min(by_size, _MAX_DEFAULT_PARTITIONS))
 
 
 def build_features(
