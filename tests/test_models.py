@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -91,6 +92,25 @@ def test_a_forest_does_not_depend_on_how_its_rows_are_stored(split):
     assert_same_rows(scores(shuffled), scores(split.train), tolerance=0)
 
 
+def test_forests_that_differ_only_in_depth_share_one_fit(split, monkeypatch):
+    shapes = [ForestSettings(trees, depth) for trees, depth in ((9, 3), (9, 5), (9, 0), (4, 2))]
+    alone = [classifiers.fit_random_forests(split.train, FEATURES, [shape])[0] for shape in shapes]
+    fit, fitted = RandomForestClassifier.fit, []
+
+    def recorded_fit(forest, examples):
+        fitted.append((forest.getNumTrees(), forest.getMaxDepth()))
+        return fit(forest, examples)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recorded_fit)
+    together = classifiers.fit_random_forests(split.train, FEATURES, shapes)
+    assert sorted(fitted) == [(4, 2), (9, 5)]
+    for shape, *models in zip(shapes, together, alone, strict=True):
+        shared, own = (model.stages[-1] for model in models)
+        assert (shared.getMaxDepth(), shared.totalNumNodes) == (shape.max_depth, own.totalNumNodes)
+        assert shared.featureImportances == own.featureImportances
+        assert_same_rows(*(classifiers.predict(model, split.test) for model in models), tolerance=0)
+
+
 def test_all_models_are_saved_and_their_logged_metrics_agree_with_mllib(spark, features, tmp_path):
     paths = OutputPaths(str(tmp_path))
     metrics = jobs.train_models(spark, features, paths.root, "all")

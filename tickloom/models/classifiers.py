@@ -9,7 +9,11 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 from tickloom.concurrency import run_together
 from tickloom.functions.classification import logistic, up_entry
 from tickloom.functions.numeric import is_finite
+from tickloom.models.pruning import pruned_forest
 from tickloom.schemas import require_columns
 from tickloom.settings import (
     BASELINE,
@@ -102,21 +107,33 @@ def fit_random_forests(
 
     MLlib draws its samples per partition, so the rows get a fixed partitioning and order first.
     Consecutive days of a ticker take similar paths through a tree, which also speeds up the fit.
+    Of shapes that differ only in depth, the deepest is fitted and the others are pruned from it.
     """
-    rows = training_rows(train, inputs)
+    spark, rows = train.sparkSession, training_rows(train, inputs)
     arranged = rows.repartition(shard_count(rows.count()), "ticker", F.trunc("date", "quarter"))
     assembler = _assembler(inputs, "features")
     vectors = assembler.transform(arranged.sortWithinPartitions("ticker", "date"))
     examples = vectors.select("features", "label").withMetadata("label", _BINARY_LABEL)
+    by_depth = sorted(shapes, key=lambda shape: shape.max_depth)
+    deepest = {(shape.trees, shape.seed): shape for shape in by_depth}
 
-    def fit(shape: ForestSettings) -> PipelineModel:
+    def fit(shape: ForestSettings) -> RandomForestClassificationModel:
         forest = RandomForestClassifier(
             numTrees=shape.trees, maxDepth=shape.max_depth, impurity="gini", seed=shape.seed
         )
-        return PipelineModel([assembler, forest.fit(examples)])
+        return forest.fit(examples)
 
     with cached(examples):
-        return run_together(train.sparkSession, *(partial(fit, shape) for shape in shapes))
+        fits = (partial(fit, shape) for shape in deepest.values())
+        fitted = dict(zip(deepest, run_together(spark, *fits)))
+
+    def pipeline(shape: ForestSettings) -> PipelineModel:
+        forest = fitted[shape.trees, shape.seed]
+        if shape.max_depth < forest.getMaxDepth():
+            forest = pruned_forest(spark, forest, shape.max_depth)
+        return PipelineModel([assembler, forest])
+
+    return run_together(spark, *(partial(pipeline, shape) for shape in shapes))
 
 
 def fit_model(name: str, train: DataFrame, settings: Settings = Settings()) -> PipelineModel | None:
