@@ -24,6 +24,7 @@ from tickloom.sources.filesystem import exists, total_bytes
 from tickloom.sources.partitioned import Layout, PartitionedTable, read_table
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_parquet, replace_csv, replace_parquet, small_table
+from tickloom.task_sizes import bounded_tasks
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +94,8 @@ def build_features(
         layout = Layout("date", period=settings.storage.period, order=("ticker", "date"))
     else:
         layout = Layout("ticker", buckets=buckets, order=("ticker", "date"), single_files=True)
-    return PartitionedTable.create(rows, output, layout, balanced=True).read()
+    with bounded_tasks(spark, source):
+        return PartitionedTable.create(rows, output, layout, balanced=True).read()
 
 
 def refresh_features(
