@@ -59,6 +59,10 @@ def test_tasks_keep_their_size_and_a_failure_restores_the_session(spark, monkeyp
     assert settings() == before
 
 
+def test_features_for_repeated_reading_are_made_in_more_tasks(spark, market_dir, assert_spreads):
+    assert_spreads(lambda: inputs.feature_rows(spark, market_dir), stages=2, task_bytes=40_000)
+
+
 def test_rival_bars_are_settled_in_more_tasks(spark, market_dir, tmp_path, assert_spreads):
     prices, output = inputs.table_path(market_dir, "prices"), str(tmp_path / "features")
     assert_spreads(lambda: build_features(spark, prices, output), stages=1, task_bytes=40_000)

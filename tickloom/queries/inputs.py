@@ -11,6 +11,7 @@ from tickloom.plans.outputs import OutputPaths
 from tickloom.settings import LOGISTIC_REGRESSION
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import read_parquet
+from tickloom.task_sizes import bounded_tasks
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,7 +50,9 @@ def outputs_with_features(spark: SparkSession, data_dir: str) -> OutputPaths:
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels and features of ``prices``, stored for a query that reads them several times."""
-    return materialize(feature_table(closes(spark, data_dir)).drop("close", "volume"), "features")
+    rows = feature_table(closes(spark, data_dir)).drop("close", "volume")
+    with bounded_tasks(spark, table_path(data_dir, "prices")):
+        return materialize(rows, "features")
 
 
 def feature_split(spark: SparkSession, data_dir: str) -> TimeSplit:
