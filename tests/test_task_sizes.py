@@ -68,6 +68,11 @@ def test_rival_bars_are_settled_in_more_tasks(spark, market_dir, tmp_path, asser
     assert_spreads(lambda: build_features(spark, prices, output), stages=1, task_bytes=40_000)
 
 
+def test_the_chain_from_raw_bars_backtests_in_more_tasks(spark, market_dir, assert_spreads):
+    query = all_queries()["trend_rule_backtest"]
+    assert_spreads(lambda: query(spark, market_dir), stages=3, task_bytes=8_000)
+
+
 @pytest.fixture(scope="module")
 def features(spark, market_dir) -> str:
     return inputs.outputs_with_features(spark, market_dir).features

@@ -17,6 +17,7 @@ from tickloom.settings import ALL_MODELS, LOGISTIC_REGRESSION, Settings, chosen_
 from tickloom.sources.predictions import read_predictions
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import replace_csv
+from tickloom.task_sizes import bounded_tasks
 
 EQUITY_CURVE_FILE = "equity_curve.csv"
 
@@ -90,4 +91,5 @@ def forecast_and_backtest(
     train_models(spark, paths.features, output, model, settings)
     saved = {name: read_predictions(spark, paths.predictions(name)) for name in names}
     predictions = stack_models(saved) if model == ALL_MODELS else saved[model]
-    return _backtest(predictions, paths.results, settings)
+    with bounded_tasks(spark, *map(paths.predictions, names)):
+        return _backtest(predictions, paths.results, settings)
