@@ -76,3 +76,10 @@ def test_the_chain_from_raw_bars_backtests_in_more_tasks(spark, market_dir, asse
 @pytest.fixture(scope="module")
 def features(spark, market_dir) -> str:
     return inputs.outputs_with_features(spark, market_dir).features
+
+
+def test_quarters_are_measured_in_more_tasks(spark, features, tmp_path, assert_spreads):
+    def validate():
+        return training.walk_forward(spark, features, str(tmp_path / "predictions"))
+
+    assert_spreads(validate, stages=2, task_bytes=30_000)
