@@ -83,3 +83,11 @@ def test_quarters_are_measured_in_more_tasks(spark, features, tmp_path, assert_s
         return training.walk_forward(spark, features, str(tmp_path / "predictions"))
 
     assert_spreads(validate, stages=2, task_bytes=30_000)
+
+
+def test_the_trend_rule_is_measured_in_more_tasks(spark, features, tmp_path, assert_spreads):
+    def train():
+        metrics = training.train_models(spark, features, str(tmp_path), "baseline")
+        return metrics.drop("timestamp_utc")
+
+    assert_spreads(train, stages=1, task_bytes=8_000)
