@@ -73,6 +73,11 @@ def test_the_chain_from_raw_bars_backtests_in_more_tasks(spark, market_dir, asse
     assert_spreads(lambda: query(spark, market_dir), stages=3, task_bytes=8_000)
 
 
+def test_penalties_are_tuned_on_bars_cleaned_in_more_tasks(spark, market_dir, assert_spreads):
+    query = all_queries()["tune_logistic_regression"]
+    assert_spreads(lambda: query(spark, market_dir), stages=1, task_bytes=40_000)
+
+
 @pytest.fixture(scope="module")
 def features(spark, market_dir) -> str:
     return inputs.outputs_with_features(spark, market_dir).features
