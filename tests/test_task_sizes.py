@@ -83,6 +83,13 @@ def features(spark, market_dir) -> str:
     return inputs.outputs_with_features(spark, market_dir).features
 
 
+@pytest.mark.parametrize("job", [backtesting.run_backtest, backtesting.write_equity_curves])
+def test_saved_predictions_are_traded_in_more_tasks(spark, features, tmp_path, assert_spreads, job):
+    saved, output = str(tmp_path / "predictions"), str(tmp_path / "results")
+    training.write_walk_forward_predictions(spark, features, saved)
+    assert_spreads(lambda: job(spark, saved, output), stages=2, task_bytes=30_000)
+
+
 def test_quarters_are_measured_in_more_tasks(spark, features, tmp_path, assert_spreads):
     def validate():
         return training.walk_forward(spark, features, str(tmp_path / "predictions"))

@@ -58,7 +58,8 @@ def write_equity_curves(
 ) -> DataFrame:
     """Replace the equity curve report in the folder ``output``, each curve in date order."""
     saved = read_predictions(spark, predictions)
-    return _replace_curves(_daily_portfolios(saved, settings), output)
+    with bounded_tasks(spark, predictions):
+        return _replace_curves(_daily_portfolios(saved, settings), output)
 
 
 def run_backtest(
@@ -69,7 +70,9 @@ def run_backtest(
     ``settings.backtest`` holds the transaction cost. The metrics report, which is returned, and
     the equity curves replace their predecessors in the folder ``output``.
     """
-    return _backtest(read_predictions(spark, predictions), output, settings)
+    saved = read_predictions(spark, predictions)
+    with bounded_tasks(spark, predictions):
+        return _backtest(saved, output, settings)
 
 
 def forecast_and_backtest(
