@@ -103,3 +103,10 @@ def test_the_trend_rule_is_measured_in_more_tasks(spark, features, tmp_path, ass
         return metrics.drop("timestamp_utc")
 
     assert_spreads(train, stages=1, task_bytes=8_000)
+
+
+def test_scores_are_ranked_in_more_tasks(spark, features, tmp_path, assert_spreads):
+    def train():
+        return training.train_models(spark, features, str(tmp_path)).drop("timestamp_utc")
+
+    assert_spreads(train, stages=1, task_bytes=20_000)
