@@ -6,13 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 from tickloom.operators import backtest, vendor
 from tickloom.operators.features import feature_table
-from tickloom.plans import features
+from tickloom.plans import backtesting, features
 from tickloom.queries.catalog import all_queries
-from tickloom.queries.inputs import bars
+from tickloom.queries.inputs import bars, table
 from tickloom.schemas import DOWNLOADS
+from tickloom.settings import Settings
 from tickloom.sources.partitioned import Layout
 from tickloom.sources.scratch import materialize, scratch_folder
 
@@ -101,6 +102,26 @@ def test_incomplete_predictions_are_dropped_by_the_scan(plan_of):
     assert all(f"IsNotNull({name})" in filters for name in ("date", "ticker", "future_return"))
 
 
+def test_predictions_are_cleaned_and_traded_in_one_shuffle_and_sort(spark, odd_dir, plan_of):
+    saved = table(spark, odd_dir, "predictions")
+    daily = backtesting._daily_portfolios(saved, Settings())
+    operators = _operators(plan_of(daily))
+    before_trading = operators[: operators.index("Window")]
+    assert (before_trading.count("Exchange"), before_trading.count("Sort")) == (1, 1)
+    expected = backtest.daily_portfolio(backtest.positions(backtest.clean_predictions(saved)))
+    assert assert_same_rows(daily, expected) > 0
+
+
+def test_a_hot_tickers_predictions_are_reduced_before_any_shuffle(
+    spark, odd_dir, plan_of, tiny_slices
+):
+    saved = table(spark, odd_dir, "predictions")
+    tradable = backtest.clean_predictions(saved, by_ticker=True)
+    operators = _operators(plan_of(tradable))
+    assert "SortAggregate" in operators[: operators.index("Exchange")]
+    assert assert_same_rows(tradable, backtest.clean_predictions(saved)) > 0
+
+
 @pytest.fixture
 def nothing_is_small(spark):
     """Scale Spark's size limits down, so that small test tables are treated as huge ones."""

@@ -17,7 +17,7 @@ from tickloom.functions.casts import as_date, as_number
 from tickloom.functions.classification import CONFUSION, confusion_counts, up_entry
 from tickloom.functions.numeric import finite, indicator
 from tickloom.functions.performance import in_date_order, to_date_so_far
-from tickloom.operators.ordered import greatest_per_key
+from tickloom.operators.ordered import gather_if_small, greatest_per_key
 from tickloom.operators.risk import summary_measures, with_equity
 from tickloom.schemas import REQUIRED_PREDICTION_COLUMNS, RUN_KEY, require_columns
 from tickloom.settings import BacktestSettings
@@ -36,8 +36,14 @@ _RIVAL_ORDER = ("prediction", "future_return", "label", "probability_up")
 _NEGLIGIBLE = 1e-12
 
 
-def clean_predictions(predictions: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
-    """One tradable row per key, ticker and date, its prediction clipped to a position in [0, 1]."""
+def clean_predictions(
+    predictions: DataFrame, keys: Sequence[str] = RUN_KEY, by_ticker: bool = False
+) -> DataFrame:
+    """One tradable row per key, ticker and date, its prediction clipped to a position in [0, 1].
+
+    ``by_ticker`` counts each ticker's rows first. Unless one has too many for a task, cleaning and
+    ``positions`` then share one shuffle and one sort.
+    """
     require_columns(predictions, REQUIRED_PREDICTION_COLUMNS, "predictions")
     chance = up_entry("probability") if "probability" in predictions.columns else F.lit(None)
     # Unlike the test of the typed values below, these filters reach the scan.
@@ -52,7 +58,10 @@ def clean_predictions(predictions: DataFrame, keys: Sequence[str] = RUN_KEY) ->
     clipped = typed.dropna(subset=_NEEDED).withColumn(
         "prediction", F.least(F.greatest(F.lit(0.0), "prediction"), F.lit(1.0))
     )
-    return greatest_per_key(clipped, ("date", "ticker", *keys), _RIVAL_ORDER).select(
+    row_key = ("date", "ticker", *keys)
+    if by_ticker:
+        clipped, row_key = gather_if_small(clipped, (*keys, "ticker")), (*keys, "ticker", "date")
+    return greatest_per_key(clipped, row_key, _RIVAL_ORDER).select(
         *keys, "ticker", "date", "future_return", "label", "prediction", "probability_up"
     )
 

@@ -40,6 +40,30 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str
     return best.select(*keys, "_best.*")
 
 
+def _max_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, _DEFAULT_MAX_GROUP_ROWS))
+
+
+def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The rows of the largest group, and of all groups together."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    largest, total = sizes.agg(F.max("_size"), F.sum("_size")).first()
+    return largest or 0, total or 0
+
+
+def gather_if_small(
+    rows: DataFrame, keys: Sequence[str], partitions: int | None = None
+) -> DataFrame:
+    """Shuffle by ``keys`` once for all later steps inside these groups. This runs a Spark job.
+
+    If a group is too large for one task, the rows stay where they are, to be reduced first.
+    """
+    largest, _ = _group_sizes(rows, keys)
+    if largest > _max_group_rows(rows):
+        return rows
+    return rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Where rows are sliced: sorted ``values`` of their ``position``, as JSON of type ``kind``.
@@ -95,10 +119,9 @@ class OrderedGroups:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Plan for ``rows``, or for anything reduced from them. This runs one or two Spark jobs."""
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, _DEFAULT_MAX_GROUP_ROWS))
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-        largest, total = sizes.agg(F.max("_size"), F.sum("_size")).first()
-        if not largest or largest <= limit:
+        limit = _max_group_rows(rows)
+        largest, total = _group_sizes(rows, keys)
+        if largest <= limit:
             return cls(keys, order)
         slices = min(math.ceil(_SLICES_PER_FULL_TASK * total / limit), _MAX_SLICES)
         # Groups follow one another in the order of their hash, so a small one is seldom cut.

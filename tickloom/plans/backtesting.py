@@ -24,7 +24,7 @@ EQUITY_CURVE_FILE = "equity_curve.csv"
 
 def _daily_portfolios(predictions: DataFrame, settings: Settings) -> DataFrame:
     keys = run_keys(predictions)
-    tradable = backtest.clean_predictions(predictions.drop("probability"), keys)
+    tradable = backtest.clean_predictions(predictions.drop("probability"), keys, by_ticker=True)
     held = backtest.positions(tradable, keys, settings.backtest.transaction_cost)
     return backtest.daily_portfolio(held, keys)
 
