@@ -6,8 +6,10 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -67,6 +69,21 @@ def test_logistic_regression_finds_the_exact_minimum(spark, request, tables):
         np.testing.assert_allclose(rows[f"{name}_got"], rows[name])
 
 
+def test_rows_scaled_as_columns_give_the_model_of_the_whole_pipeline(split, monkeypatch):
+    inputs = [*FEATURES, "constant", "weekday"]
+    train = split.train.withColumns({"constant": F.lit(2.0), "weekday": F.weekday("date")})
+    train = train.coalesce(1)
+    with monkeypatch.context() as patch:
+        patch.setattr(StandardScalerModel, "transform", lambda *_: pytest.fail("scaled as vectors"))
+        assembler, scaling, fitted = classifiers.fit_logistic_regression(train, inputs).stages
+    scaler = StandardScaler(inputCol="unscaled", outputCol="features")
+    classifier = LogisticRegression(family="binomial", maxIter=50, regParam=0.01, tol=1e-7)
+    expected = Pipeline(stages=[assembler, scaler, classifier]).fit(train).stages
+    assert scaling.std == expected[1].std
+    assert fitted.coefficients == expected[2].coefficients
+    assert fitted.intercept == expected[2].intercept
+
+
 @pytest.mark.parametrize("tables", ["market_dir", "sample_dir"])
 def test_random_forest_keeps_up_with_the_logistic_model_on_held_out_rows(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
-from tickloom.operators import backtest, vendor
+from tickloom.operators import backtest, evaluation, vendor
 from tickloom.operators.features import feature_table
 from tickloom.plans import backtesting, features
 from tickloom.queries.catalog import all_queries
@@ -122,6 +122,21 @@ def test_a_hot_tickers_predictions_are_reduced_before_any_shuffle(
     assert assert_same_rows(tradable, backtest.clean_predictions(saved)) > 0
 
 
+def test_sliced_scores_are_read_once_for_their_exact_area(spark, plan_of, tiny_slices):
+    rows = spark.range(200).select(
+        F.lit("forest").alias("model"),
+        (F.col("id") % 3 == 0).cast("double").alias("label"),
+        F.lit(1.0).alias("prediction"),
+        F.array(F.lit(0.0), F.col("id") * F.col("id") % 41).alias("raw_prediction"),
+    )
+    measured = evaluation.evaluate_predictions(rows, ["model"])
+    assert _operators(plan_of(measured)).count("Range") == 1
+    ups = [number**2 % 41 for number in range(200) if number % 3 == 0]
+    downs = [number**2 % 41 for number in range(200) if number % 3]
+    pairs = [(up > down) + (up == down) / 2 for up in ups for down in downs]
+    assert measured.first().area_under_roc == sum(pairs) / len(pairs)
+
+
 @pytest.fixture
 def nothing_is_small(spark):
     """Scale Spark's size limits down, so that small test tables are treated as huge ones."""

@@ -8,10 +8,10 @@ import operator
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +80,11 @@ def _assembler(inputs: Sequence[str], output: str) -> VectorAssembler:
 def fit_logistic_regression(
     train: DataFrame, inputs: Sequence[str], settings: LogisticSettings = LogisticSettings()
 ) -> PipelineModel:
-    """Divide the inputs by their training deviations and fit a penalised logistic model."""
+    """Divide the inputs by their training deviations and fit a penalised logistic model.
+
+    Training rows are scaled as plain columns, which gives the numbers of the pipeline's first two
+    stages without packing every row into a vector twice.
+    """
     classifier = LogisticRegression(
         family="binomial",
         maxIter=settings.max_iterations,
@@ -90,8 +94,12 @@ def fit_logistic_regression(
     if not settings.elastic_net:
         classifier.setTol(_RIDGE_TOLERANCE)
     scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=False)
-    examples = training_rows(train, inputs).select(*inputs, "label")
-    return Pipeline(stages=[_assembler(inputs, "unscaled"), scaler, classifier]).fit(examples)
+    rows, numbers = training_rows(train, inputs), [F.col(name).cast("double") for name in inputs]
+    scaling = scaler.fit(rows.select(array_to_vector(F.array(numbers)).alias("unscaled")))
+    factors = [1 / deviation if deviation else 0.0 for deviation in scaling.std.toArray().tolist()]
+    scaled = array_to_vector(F.array(*map(operator.mul, numbers, factors)))
+    fitted = classifier.fit(rows.select(scaled.alias("features"), "label"))
+    return PipelineModel([_assembler(inputs, "unscaled"), scaling, fitted])
 
 
 def fit_random_forests(

@@ -14,7 +14,7 @@ from tickloom.functions.classification import (
 )
 from tickloom.functions.numeric import finite, indicator, is_finite
 from tickloom.functions.performance import cumulative_return
-from tickloom.operators.ordered import OrderedGroups
+from tickloom.operators.ordered import SLICE, OrderedGroups
 from tickloom.operators.sketches import weighted_points
 from tickloom.schemas import RUN_KEY, require_columns
 
@@ -48,22 +48,30 @@ def _label_counts(score: str) -> dict[str, Column]:
     return {"positives": F.count_if(label == 1), "negatives": F.count_if(label == 0)}
 
 
-def _area_under_roc() -> Column:
-    """Over tallies per ascending score: the share of pairs ranked rightly, ties counting half."""
-    outscored = F.col("negatives_before") + F.col("negatives") / 2
+def _pairs_ranked_rightly() -> Column:
+    """Over tallies per ascending score: how often a rise outscores a fall, ties counting half."""
+    return F.sum(F.col("positives") * (F.col("negatives_before") + F.col("negatives") / 2))
+
+
+def _area_under_roc(ranked_rightly: Column) -> Column:
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return F.try_divide(F.sum(F.col("positives") * outscored), pairs).alias("area_under_roc")
+    return F.try_divide(ranked_rightly, pairs).alias("area_under_roc")
 
 
 def _measure(rows: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:
-    """Per key, the hit counts, further ``sums``, and the exact area, in slices if need be."""
+    """Per key, the hit counts, further ``sums``, and the exact area, in slices if need be.
+
+    Pairs inside a slice are counted there. Those across slices follow from the slices' totals.
+    """
     groups = OrderedGroups.measure(rows.where(F.isnotnull("score")), keys, ["score"])
     further = (total.alias(name) for name, total in sums.items())
-    return (
-        groups.tally(rows, *_hit_counts(), *further, **_label_counts("score"))
-        .groupBy(*keys)
-        .agg(_area_under_roc(), *(F.sum(name).alias(name) for name in (*_HITS, *sums)))
-    )
+    scores = groups.tally_per_slice(rows, *_hit_counts(), *further, **_label_counts("score"))
+    totals = [F.sum(name).alias(name) for name in (*_HITS, *sums)]
+    labels = {name: F.sum(name) for name in ("positives", "negatives")}
+    inside = _pairs_ranked_rightly().alias("inside")
+    slices = OrderedGroups(keys, [SLICE]).tally(scores, inside, *totals, **labels)
+    across = F.col("positives").cast("double") * F.col("negatives_before")
+    return slices.groupBy(*keys).agg(_area_under_roc(F.sum(F.col("inside") + across)), *totals)
 
 
 def evaluate_predictions(predictions: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
@@ -126,7 +134,7 @@ def binned_area_under_roc(
     }
     tallies = OrderedGroups.measure(points, keys, ["value"]).tally(points, **weights)
     totals = ((F.sum(name) / bins).cast("bigint").alias(name) for name in labels)
-    return tallies.groupBy(*keys).agg(*totals, _area_under_roc())
+    return tallies.groupBy(*keys).agg(*totals, _area_under_roc(_pairs_ranked_rightly()))
 
 
 def roc_curve(predictions: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:

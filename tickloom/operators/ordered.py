@@ -25,8 +25,8 @@ _DEFAULT_MAX_GROUP_ROWS = "200000"
 _SLICES_PER_FULL_TASK = 8
 _MAX_SLICES = 50_000
 
+SLICE = "_slice"
 _POSITION = "_position"
-_SLICE = "_slice"
 _CARRIED = "_carried"
 _EXACT_INSTANTS = {"timestampFormat": INSTANT_FORMAT, "timeZone": "UTC"}
 
@@ -85,12 +85,12 @@ class Cuts:
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row by the cuts at or before it; a binary search finds one bit per step."""
-        rows = rows.withColumns({_POSITION: self.position, _SLICE: F.lit(0)})
+        rows = rows.withColumns({_POSITION: self.position, SLICE: F.lit(0)})
         for power in reversed(range(len(self.values).bit_length())):
             midpoints = json.dumps(self.values[2**power - 1 :: 2 ** (power + 1)])
             reachable = F.from_json(F.lit(midpoints), ArrayType(self.kind), _EXACT_INSTANTS)
-            bit = F.when(F.get(reachable, _SLICE) <= F.col(_POSITION), 1).otherwise(0)
-            rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + bit)
+            bit = F.when(F.get(reachable, SLICE) <= F.col(_POSITION), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + bit)
         return rows.drop(_POSITION)
 
 
@@ -137,15 +137,28 @@ class OrderedGroups:
         Each count also gets ``<count>_before``, its sum over the group's earlier positions, and
         ``<count>_total``. Ties are added up before the shuffle, however many there are.
         """
-        aggregates = [count.alias(name) for name, count in counts.items()]
-        tallies = rows.groupBy(*self.keys, *self.order).agg(*aggregates, *extra)
-        return self._scan(tallies, rows, counts, [])
+        return self._scan(self._tallies(rows, extra, counts), rows, counts, [])
+
+    def tally_per_slice(self, rows: DataFrame, *extra: Column, **counts: Column) -> DataFrame:
+        """Like ``tally``, but the sums start anew in each ``SLICE``, whose number is added.
+
+        Nothing is carried from slice to slice, which saves the second pass over ``rows``.
+        """
+        tallies = self._tallies(rows, extra, counts)
+        sliced = self.cuts.with_slice(tallies) if self.cuts else tallies.withColumn(SLICE, F.lit(0))
+        return replace(self, keys=(SLICE, *self.keys), cuts=None)._scan(sliced, rows, counts, [])
 
     def with_previous(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``previous_<column>``, ``rows_before`` and ``rows_total`` to rows without ties."""
         ones = rows.withColumn("rows", F.lit(1))
         return self._scan(ones, rows, {"rows": F.count("*")}, [column]).drop("rows")
 
+    def _tallies(
+        self, rows: DataFrame, extra: Sequence[Column], counts: Mapping[str, Column]
+    ) -> DataFrame:
+        aggregates = [count.alias(name) for name, count in counts.items()]
+        return rows.groupBy(*self.keys, *self.order).agg(*aggregates, *extra)
+
     def _scan(
         self, rows: DataFrame, source: DataFrame, counts: Mapping[str, Column], lags: Sequence[str]
     ) -> DataFrame:
@@ -160,7 +173,7 @@ class OrderedGroups:
             group = Window.partitionBy(*self.keys).orderBy(*order)
             totals = {f"{name}_total": _total(name, group) for name in counts}
             return rows.withColumns(totals | looking_back(group))
-        inside = Window.partitionBy(_SLICE, *self.keys).orderBy(F.desc(_CARRIED), *order)
+        inside = Window.partitionBy(SLICE, *self.keys).orderBy(F.desc(_CARRIED), *order)
         totals = {
             f"{name}_total": F.first(f"{name}_total").over(_earlier(inside)) for name in counts
         }
@@ -170,7 +183,7 @@ class OrderedGroups:
             .unionByName(self._carried_rows(source, counts, lags), allowMissingColumns=True)
             .withColumns(totals | looking_back(inside))
             .where(~F.col(_CARRIED))
-            .drop(_SLICE, _CARRIED)
+            .drop(SLICE, _CARRIED)
         )
 
     def _carried_rows(
@@ -179,13 +192,13 @@ class OrderedGroups:
         """Per slice, one row that stands for all slices before it and knows the group's totals."""
         last_by = F.min_by if self.direction is F.desc else F.max_by
         sliced = self.cuts.with_slice(source)
-        summaries = sliced.groupBy(_SLICE, *self.keys).agg(
+        summaries = sliced.groupBy(SLICE, *self.keys).agg(
             *(count.alias(name) for name, count in counts.items()),
             *(last_by(name, F.struct(*self.order)).alias(name) for name in lags),
         )
-        slices = Window.partitionBy(*self.keys).orderBy(self.direction(_SLICE))
+        slices = Window.partitionBy(*self.keys).orderBy(self.direction(SLICE))
         return summaries.select(
-            _SLICE,
+            SLICE,
             *self.keys,
             F.lit(True).alias(_CARRIED),
             *(_total(name, slices).alias(f"{name}_total") for name in counts),
