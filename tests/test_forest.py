@@ -1,5 +1,7 @@
 """The forest that is grown from blocks of rows against MLlib's, node for node."""
 
+from threading import Barrier
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -75,6 +77,26 @@ def test_training_rows_are_not_walked_through_the_trees_one_by_one(spark, monkey
     assert handed_over == [1]
 
 
+@pytest.mark.parametrize("tree_counts", [[5], [5, 9]])
+def test_only_the_compact_blocks_stay_cached_while_trees_grow(spark, monkeypatch, tree_counts):
+    def cached_tables() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before, held, grow = cached_tables(), [], BlockForestClassifier._grow
+    all_binned = Barrier(len(tree_counts), lambda: held.append(cached_tables() - before), 120)
+
+    def recorded_grow(forest, blocks, bins):
+        all_binned.wait()
+        assert blocks.storageLevel.useMemory
+        return grow(forest, blocks, bins)
+
+    monkeypatch.setattr(BlockForestClassifier, "_grow", recorded_grow)
+    keys = {"ticker": F.col("smooth").cast("string"), "date": F.lit(day(0))}
+    shapes = [ForestSettings(trees, 1) for trees in tree_counts]
+    classifiers.fit_random_forests(_examples(spark, 500).withColumns(keys), INPUTS, shapes)
+    assert list(map(len, held)) == [len(tree_counts)]
+
+
 def test_labels_other_than_zero_and_one_are_refused(spark):
     examples = _examples(spark, 50).withColumn("label", 2 * F.col("label"))
     with pytest.raises(Exception, match="labels must be 0 or 1"):

@@ -120,9 +120,16 @@ def fit_random_forests(
     )
     by_depth = sorted(shapes, key=lambda shape: shape.max_depth)
     deepest = {(shape.trees, shape.seed): shape for shape in by_depth}
+    readers = set(deepest.values())
+
+    def release(shape: ForestSettings) -> None:
+        readers.remove(shape)
+        if not readers:
+            examples.unpersist()
 
     def fit(shape: ForestSettings) -> RandomForestClassificationModel:
-        return BlockForestClassifier(shape.trees, shape.max_depth, shape.seed).fit(examples)
+        done = partial(release, shape)
+        return BlockForestClassifier(shape.trees, shape.max_depth, shape.seed, done).fit(examples)
 
     with cached(examples):
         fits = (partial(fit, shape) for shape in deepest.values())

@@ -6,7 +6,7 @@ is the model that MLlib would have fitted, and it is saved, loaded and applied a
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -145,11 +145,15 @@ def _saved_nodes(
 class BlockForestClassifier(RandomForestClassifier):
     """A Gini forest for two classes, fitted on plain columns: the inputs and then the label.
 
-    The model reads those inputs as a vector. The rows are read three times, so cache them first.
+    The model reads those inputs as a vector. The rows are read several times, so cache them first.
+    ``release`` is called as soon as they are no longer needed, which is before any tree grows.
     """
 
-    def __init__(self, trees: int, max_depth: int, seed: int):
+    def __init__(
+        self, trees: int, max_depth: int, seed: int, release: Callable[[], None] = lambda: None
+    ):
         super().__init__(numTrees=trees, maxDepth=max_depth, impurity="gini", seed=seed)
+        self._release = release
 
     def _fit(self, examples: DataFrame) -> RandomForestClassificationModel:
         spark, inputs = examples.sparkSession, len(examples.columns) - 1
@@ -175,6 +179,8 @@ class BlockForestClassifier(RandomForestClassifier):
         thresholds = [_thresholds(values, fraction * rows, bins) for values in sample.T[:-1]]
         blocks = training_blocks(examples, thresholds, self.getNumTrees(), self.getSeed())
         with cached(blocks):
+            blocks.count()
+            self._release()
             trees = self._grow(blocks, [len(cuts) + 1 for cuts in thresholds])
         return [
             {"treeID": number, "nodeData": node}
