@@ -88,13 +88,15 @@ def test_only_the_compact_blocks_stay_cached_while_trees_grow(spark, monkeypatch
     def recorded_grow(forest, blocks, bins):
         all_binned.wait()
         assert blocks.storageLevel.useMemory
-        return grow(forest, blocks, bins)
+        trees = grow(forest, blocks, bins)
+        all_binned.wait()
+        return trees
 
     monkeypatch.setattr(BlockForestClassifier, "_grow", recorded_grow)
     keys = {"ticker": F.col("smooth").cast("string"), "date": F.lit(day(0))}
     shapes = [ForestSettings(trees, 1) for trees in tree_counts]
     classifiers.fit_random_forests(_examples(spark, 500).withColumns(keys), INPUTS, shapes)
-    assert list(map(len, held)) == [len(tree_counts)]
+    assert list(map(len, held)) == [len(tree_counts)] * 2
 
 
 def test_labels_other_than_zero_and_one_are_refused(spark):
